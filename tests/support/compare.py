@@ -13,7 +13,7 @@ from walkmatch.schemas import TABLES
 
 
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
-    """The rows as tuples, with timestamps in UTC."""
+    """The rows as tuples, with timestamps as instants."""
     arrow = table.toArrow() if isinstance(table, DataFrame) else table
     return list(zip(*(column.to_pylist() for column in arrow.columns)))
 
@@ -52,7 +52,9 @@ def run_sql(name: str, data_dir: str) -> pa.Table:
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     def kind(data_type: pa.DataType) -> str:
-        return f"list<{data_type.value_type}>" if pa.types.is_list(data_type) else str(data_type)
+        if pa.types.is_list(data_type):
+            return f"list<{data_type.value_type}>"
+        return "timestamp" if pa.types.is_timestamp(data_type) else str(data_type)
 
     return [(field.name, kind(field.type)) for field in table.schema]
 

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from walkmatch.operators.matching import match_counts
-from walkmatch.operators.visits import distinct_events
+from walkmatch.operators.visits import OUTCOME_COUNTS, distinct_events
 from walkmatch.runtime.joins import lookup
 from walkmatch.runtime.scratch import store
 from walkmatch.settings import THRESHOLD
 
 BURST_GAP = timedelta(minutes=10)
+LATE_AFTER = timedelta(minutes=10)
 
 # 2^14 registers per sketch give a standard error below 1%.
 _SKETCH_BITS = 14
@@ -71,6 +72,17 @@ def hop_uniformity(log: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
+def hourly_outcomes(events: DataFrame, late_after: timedelta = LATE_AFTER) -> DataFrame:
+    """Per UTC hour: how many classified ``events`` had each outcome, and how many came late."""
+    hour = f"timestamp_seconds({period_sql('visited_at', timedelta(hours=1))} * 3600)"
+    return events.groupBy(F.expr(f"{hour} AS hour_start")).agg(
+        F.expr("count_if(outcome = 'no_match') AS no_match"),
+        F.expr("count_if(outcome = 'not_valuable') AS not_valuable"),
+        *map(F.expr, OUTCOME_COUNTS),
+        F.count_if(F.col("arrived_at") > F.col("visited_at") + late_after).alias("late"),
+    )
+
+
 def visit_bursts(log: DataFrame, gap: timedelta = BURST_GAP) -> DataFrame:
     """Per ``id``, the runs of timed events that no pause longer than ``gap`` interrupts.
 
@@ -79,7 +91,8 @@ def visit_bursts(log: DataFrame, gap: timedelta = BURST_GAP) -> DataFrame:
     """
     events = distinct_events(log.where("visited_at IS NOT NULL"), "id", "run_id", "visited_at")
     span = (F.expr("min(first_at) AS first_at"), F.expr("max(last_at) AS last_at"))
-    per_run = events.groupBy("id", F.expr(f"{period_sql('visited_at', gap)} AS period"), "run_id").agg(
+    period = F.expr(f"{period_sql('visited_at', gap)} AS period")
+    per_run = events.groupBy("id", period, "run_id").agg(
         F.expr("min(visited_at) AS first_at"),
         F.expr("max(visited_at) AS last_at"),
         F.expr("count(1) AS events"),

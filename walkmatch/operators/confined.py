@@ -1,78 +1,137 @@
-"""The last steps of walks that cannot leave a small region, taken inside one task per region."""
+"""Finishing walks that cannot leave a small region.
+
+A trapped walker runs to the step cap, which as joins would cost a pass over the graph for every
+one of those steps. If all that it can still reach fits the task limit, a task takes its remaining
+steps instead. The same goes for the many small graphs of separate sites.
+"""
 
 import hashlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import reduce
-from itertools import count, islice
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from walkmatch.operators.propagation import shortest_paths
+from walkmatch.operators.terrain import Terrain
+from walkmatch.runtime import limits
+from walkmatch.runtime.joins import lookup
+from walkmatch.runtime.scratch import Counted, store
 
 _BATCH_ROWS = 65_536
+_PLACE = ("first_slot", "degree", "halts", "first_match", "n_matches")
 _VISIT = {"step": pa.int32(), "id": pa.int64(), "next_id": pa.int64(), "stop_reason": pa.string()}
 
 
-def _visits(rows: dict[str, list], seed: int, stop_below: int) -> Iterator[tuple]:
+def _visits(rows: dict[str, list], step: int, seed: int, stop_below: int) -> Iterator[tuple]:
     """The row number of a walker, then step, id, next id and stop reason, for every visit."""
-    fields = zip(*(rows[c] for c in ("first_slot", "degree", "halts", "first_match", "n_matches")))
-    places = dict(zip(rows["id"], fields))
+    places = dict(zip(rows["id"], zip(*(rows[column] for column in _PLACE))))
     targets = dict(zip(rows["slot"], rows["dst"]))
     decoys = set(rows.get("rank", ()))
 
-    def draw(tag: str, step: int, vertex: int) -> int:
+    def draw(tag: str, vertex: int) -> int:
         return int(hashlib.md5(f"{seed}:{tag}:{step}:{vertex}".encode()).hexdigest()[:15], 16)
 
-    def leave(step: int, vertex: int, cap: int) -> tuple[int | None, str | None]:
-        first_slot, degree, halts, first_match, n_matches = places.get(vertex, (None,) * 5)
-        if halts or (n_matches and first_match + draw("match", step, vertex) % n_matches in decoys):
+    def leave(vertex: int, cap: int) -> tuple[int | None, str | None]:
+        first_slot, degree, halts, first_match, n_matches = places.get(vertex, [None] * len(_PLACE))
+        if halts or (n_matches and first_match + draw("match", vertex) % n_matches in decoys):
             return None, "halt"
         if not degree:
             return None, "sink"
-        if stop_below and draw("stop", step, vertex) < stop_below:
+        if stop_below and draw("stop", vertex) < stop_below:
             return None, "random"
-        return targets[first_slot + draw("hop", step, vertex) % degree], "cap" if step == cap else None
+        return targets[first_slot + draw("hop", vertex) % degree], "cap" if step == cap else None
 
     walkers = [row for row, start in enumerate(rows["start"]) if start is not None]
     lanes = {rows["lane"][row]: row for row in walkers}
     frontier = {(lanes[rows["lane"][row]], rows["start"][row]) for row in walkers}
-    for step in count(rows["step"][walkers[0]] if walkers else 0):
-        if not frontier:
-            return
-        visits = [(row, step, at, *leave(step, at, rows["cap"][row])) for row, at in frontier]
+    while frontier:
+        visits = [(row, step, vertex, *leave(vertex, rows["cap"][row])) for row, vertex in frontier]
         yield from visits
         frontier = {(row, target) for row, _, _, target, reason in visits if reason is None}
+        step += 1
+
+
+def _reachable_places(terrain: Terrain, frontier: DataFrame) -> DataFrame:
+    """The places that the walkers could still visit.
+
+    The search names a vertex by its first slot, which is unique even across separate graphs.
+    """
+    by, places = terrain.adjacency.by, terrain.places
+    passable = places.frame.where("degree > 0 AND halts IS NOT TRUE")
+    sources = passable.selectExpr(*by, "id AS src", "first_slot AS source")
+    edges = lookup(terrain.adjacency.slots.frame, sources, [*by, "src"], "inner")
+    edges = edges.selectExpr(*by, "source", "dst AS id").distinct()
+    arrivals = store(lookup(edges, places, terrain.keys, "inner"))
+    here = lookup(frontier.select(terrain.keys).distinct(), places, terrain.keys, "inner")
+    onward = arrivals.frame.where("degree > 0")
+    links = onward.selectExpr("source AS src", "first_slot AS dst", "0 AS weight")
+    seeds = here.where("degree > 0").selectExpr("first_slot AS id", "0 AS distance", "0L AS origin")
+    reached = shortest_paths(Counted(links, arrivals.rows), seeds).selectExpr("id AS source")
+    later = lookup(arrivals.frame, reached, "source", "semi").drop("source")
+    return store(here.unionByName(later).distinct()).frame
+
+
+def _region_tables(terrain: Terrain, places: DataFrame) -> Iterator[DataFrame]:
+    """By ``region``: its places, the slots that leave them, and the ranks that halt a walker."""
+    by = terrain.adjacency.by
+    yield places.select("region", "id", *_PLACE)
+    sources = places.selectExpr("region", *by, "id AS src")
+    slots = lookup(terrain.adjacency.slots.frame, sources, [*by, "src"], "inner")
+    yield slots.select("region", "slot", "dst")
+    if terrain.decoys:
+        runs = places.where("n_matches > 0").select("region", "first_match", "n_matches").distinct()
+        ranks = "explode(sequence(first_match, first_match + n_matches - 1)) AS rank"
+        yield lookup(runs.selectExpr("region", ranks), terrain.decoys, "rank", "semi")
 
 
-def walk_confined(
-    walkers: DataFrame,
-    parts: Sequence[DataFrame],
-    carried: Sequence[str],
-    cap: str,
-    seed: int,
-    stop_below: int,
-) -> DataFrame:
-    """All remaining visits of ``walkers``, exactly as joins would give them.
+def finish_confined(
+    terrain: Terrain, frontier: Counted, step: int, cap: str, seed: int, stop_below: int
+) -> tuple[DataFrame | None, Counted]:
+    """Finish the walks whose region is within the task limit, exactly as joins would.
 
-    Visits leave the task in batches, so a long walk needs no more memory than its region.
+    At step 0 a region is a whole separate graph, and later it is what that graph's walkers can
+    still reach. Visits leave a task in batches, so a long walk needs no more memory than a short
+    one.
 
     Args:
-        walkers: ``region, step, id`` and the ``carried`` columns, all at the same step.
-        parts: by ``region``, its places, its slots and, if any, the ranks that halt a walker.
+        frontier: the ``id`` of each walker at ``step``, and columns that pass through.
         cap: the SQL of a walker's last step.
-        stop_below: a walker stops if its draw for that is below this number.
+        stop_below: a walker chooses to finish if its draw for that is below this number.
+
+    Returns:
+        The remaining visits of those walks, or None if there are none, and the other walkers.
     """
+    carried = [column for column in frontier.frame.columns if column not in ("step", "id")]
+    region = f"struct({', '.join(terrain.adjacency.by) or 0}) AS region"
+    places = _reachable_places(terrain, frontier.frame) if step else terrain.places.frame
+    places, walkers = places.selectExpr("*", region), frontier.frame.selectExpr("*", region)
+
+    weights = places.selectExpr("region", "1 + nvl(degree, 0) + nvl(n_matches, 0) AS size")
+    sizes = weights.union(walkers.selectExpr("region", "1")).groupBy("region")
+    fits = F.expr(f"sum(size) <= {limits.task_rows(places.sparkSession)} AS fits")
+    regions = store(sizes.agg(fits), too_large="count_if(NOT fits)")
+    large = Counted(regions.frame.where("NOT fits"), regions.metrics["too_large"])
+    if large.rows == regions.rows:
+        return None, frontier
+    others = Counted(frontier.frame.where("false"), 0)
+    if large.rows:
+        others = store(lookup(walkers, large, "region", "semi").drop("region"))
+        places, walkers = (lookup(rows, large, "region", "anti") for rows in (places, walkers))
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        region = pa.Table.from_batches(batches).drop_columns("region")
-        visits = _visits(region.drop_columns(carried).to_pydict(), seed, stop_below)
-        while batch := list(islice(visits, _BATCH_ROWS)):
+        table = pa.Table.from_batches(batches)
+        rows = table.drop_columns(["region", *carried]).to_pydict()
+        for batch in batched(_visits(rows, step, seed, stop_below), _BATCH_ROWS):
             walker_rows, *fields = zip(*batch)
-            kept = [region[name].take(pa.array(walker_rows)).combine_chunks() for name in carried]
+            kept = [table[name].take(pa.array(walker_rows)).combine_chunks() for name in carried]
             made = [pa.array(values, kind) for values, kind in zip(fields, _VISIT.values())]
             yield pa.record_batch([*kept, *made], names=[*carried, *_VISIT])
 
     lane = f"to_json(struct({', '.join([*carried, 'step'])})) AS lane"
-    starts = walkers.selectExpr("region", *carried, "step", "id AS start", f"{cap} AS cap", lane)
-    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts, starts)
-    result = walkers.selectExpr(*carried, "step", "id", "id AS next_id", "'' AS stop_reason")
-    return rows.groupBy("region").applyInArrow(finish, result.schema.toNullable())
+    starts = walkers.selectExpr("region", *carried, "id AS start", f"{cap} AS cap", lane)
+    rows = reduce(lambda a, b: a.unionByName(b, True), _region_tables(terrain, places), starts)
+    visits = walkers.selectExpr(*carried, "step", "id", "id AS next_id", "'' AS stop_reason")
+    return rows.groupBy("region").applyInArrow(finish, visits.schema.toNullable()), others

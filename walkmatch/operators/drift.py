@@ -66,7 +66,7 @@ def calibrate_threshold(
                                 'tolerance', {tolerance})"""
 
     cases = f"inline(array({', '.join(case_sql(*case) for case in cutoffs.items())}))"
-    tested = count_within(pairs.where("holdout").selectExpr("*", cases), baseline, "tolerance")
+    tested = count_within(pairs.where("holdout").selectExpr("*", cases), baseline)
     every_case = observed.sparkSession.sql(f"SELECT {cases}, 0L AS n_matches")
     return (
         tested.unionByName(every_case, allowMissingColumns=True)

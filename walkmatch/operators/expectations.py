@@ -136,10 +136,13 @@ def visit_shares(
     if not ids.metrics["declared"]:
         return ids.frame.where("false").selectExpr("id", "start AS visit_share")
 
-    restarts = ids.frame.selectExpr("id", "start AS visits", "start AS aged", "0D AS newest", "per_edge")
+    restarts = ids.frame.selectExpr(
+        "id", "start AS visits", "start AS aged", "0D AS newest", "per_edge"
+    )
     state = restarts.withColumn("newest", F.col("visits"))
-    sums = ("visits", "aged", "newest")
-    sent = ["dst AS id", *[f"{s} * per_edge * edges AS {s}" for s in sums], "NULL AS per_edge"]
+    sums = {"visits": "visits", "aged": "(aged + visits)", "newest": "newest"}
+    shares = [f"{value} * per_edge * edges AS {name}" for name, value in sums.items()]
+    sent = ["dst AS id", *shares, "NULL AS per_edge"]
     gathered = [F.expr(f"sum({s}) AS {s}") for s in (*sums, "per_edge")]
     target = tolerance / (1 + tolerance)
     hops, error, saved = 0, math.inf, None

@@ -71,17 +71,15 @@ def similarity_join(
 
 
 def count_within(
-    left: DataFrame, right: DataFrame, tolerance: str, by: Sequence[str] = ()
+    left: DataFrame, right: DataFrame, tolerance: str = "tolerance", by: Sequence[str] = ()
 ) -> DataFrame:
-    """:func:`match_counts` for a ``tolerance`` as :func:`with_band` takes it, maybe one per row."""
+    """:func:`match_counts` for a ``tolerance_sql``, or for a column ``tolerance`` of them."""
     points = right.where(HAS_VALUE).selectExpr(
         *by, "id", "stored_value AS position", "1 AS n_matches", "IF(valuable, 1, 0) AS n_valuable"
     )
-    bands = with_band(left, "stored_value", tolerance)
+    bands = with_band(left, "stored_value", tolerance).drop("tolerance")
     counts = count_in_ranges(bands, points, ["n_matches", "n_valuable"], by)
-    return counts.selectExpr(
-        *left.columns, "n_matches", "n_valuable", "n_matches_below AS first_match"
-    )
+    return counts.withColumnRenamed("n_matches_below", "first_match").drop("n_valuable_below")
 
 
 def match_counts(
@@ -128,7 +126,7 @@ def sweep_thresholds(
     )
     each_threshold = f"inline(array({cases}))"
     values = observed.groupBy("stored_value").agg(F.expr("count(1) AS vertices"))
-    counts = count_within(values.selectExpr("*", each_threshold), baseline, "tolerance")
+    counts = count_within(values.selectExpr("*", each_threshold), baseline)
     zeros = observed.sparkSession.sql(f"SELECT {each_threshold}, 0L AS vertices, 0L AS n_matches")
     return (
         counts.unionByName(zeros, allowMissingColumns=True)

@@ -24,6 +24,10 @@ _HOPS_PER_LEG = 4
 _TAIL_SHARE = 0.25
 _TAIL_LEGS = 3
 
+# Jumps are built through ids with at most this many ways to go on.
+_THIN_FAN_OUT = 3
+_DOUBLINGS_PER_LEG = 2
+
 
 @dataclass(frozen=True)
 class Links:
@@ -114,7 +118,8 @@ def _useful_links(links: DataFrame, labels: Stored) -> DataFrame:
         | (F.col("distance") > least)
         | ((F.col("distance") == least) & (F.col("origin") > labels.metrics["origin"]))
     )
-    return lookup(links, Counted(targets, labels.rows), "dst").where(improvable).select(links.columns)
+    judged = lookup(links, Counted(targets, labels.rows), "dst")
+    return judged.where(improvable).select(links.columns)
 
 
 def _dijkstra(table: pa.Table) -> pa.Table:
@@ -149,12 +154,31 @@ def is_tail(rows: int, links: Counted, legs: int) -> bool:
     return late and rows <= limits.task_rows(links.frame.sparkSession)
 
 
+def _thin(links: DataFrame) -> DataFrame:
+    """The links along the stretches of the graph that hardly branch."""
+    fan_outs = links.groupBy("src").agg(F.expr("count(1) AS fan_out"))
+    return lookup(links, fan_outs.where(f"fan_out <= {_THIN_FAN_OUT}"), "src", "semi")
+
+
+def _doubled(jumps: DataFrame) -> DataFrame:
+    """Thin jumps that are twice as long as the thin ``jumps``.
+
+    Each stands for a real path, so adding them changes no distance. They only bring the far end of
+    a chain within fewer hops. Elsewhere the search just follows the links.
+    """
+    onward = jumps.selectExpr("src AS dst", "dst AS far", "weight AS further")
+    twice = jumps.join(onward, "dst").where("src != far").repartition("src")
+    lightest = twice.groupBy("src", "far").agg(F.expr("min(weight + further) AS weight"))
+    counted = lightest.selectExpr("*", "count(1) OVER (PARTITION BY src) AS fan_out")
+    return counted.where(f"fan_out <= {_THIN_FAN_OUT}").selectExpr("src", "far AS dst", "weight")
+
+
 def shortest_paths(links: Counted, seeds: DataFrame) -> DataFrame:
     """The least ``distance`` of every ``id`` that a seed reaches, over paths of any length.
 
     After each leg the links that can no longer improve anything are dropped, so late hops read
-    little. What is left then is mostly long thin chains. Once they fit the task limit they are
-    finished in one step, instead of one shuffle per hop.
+    little. What is left then is mostly long thin chains. They are finished in one step once they
+    fit the task limit, and until then crossed in jumps that keep doubling in length.
 
     Args:
         links: ``src, dst, weight``, one row per pair, with weights of at least 0.
@@ -162,17 +186,21 @@ def shortest_paths(links: Counted, seeds: DataFrame) -> DataFrame:
             its nearest seed, the lowest on a tie.
     """
     labels = _store_labels(seeds.selectExpr("id", "distance", "origin", "true AS fresh"))
-    remaining, legs = links, 0
+    remaining, jumps, legs = links, None, 0
     while labels.metrics["fresh"] and remaining.rows:
         if is_tail(remaining.rows + labels.metrics["fresh"], links, legs):
             tail = search_tail(remaining.frame, labels.frame.where("fresh"))
             finished = labels.frame.unionByName(tail.selectExpr("*", "false AS fresh"))
             return _lowest_labels(finished).drop("fresh")
-        previous, labels = labels, _search_leg(labels, remaining)
-        previous.release()
+        spent = [labels, remaining] if legs else [labels]
+        labels, legs = _search_leg(labels, remaining), legs + 1
         if labels.metrics["fresh"]:
-            previous, remaining = remaining, store(_useful_links(remaining.frame, labels))
-            if legs:
-                previous.release()
-        legs += 1
+            candidates = remaining.frame
+            for _ in range(_DOUBLINGS_PER_LEG if legs > _TAIL_LEGS else 0):
+                if jumps is None or jumps.rows:
+                    jumps = store(_doubled(jumps.frame if jumps else _thin(remaining.frame)))
+                    candidates = candidates.unionByName(jumps.frame)
+            remaining = store(_useful_links(candidates, labels))
+        for table in spent:
+            table.release()
     return labels.frame.drop("fresh")

@@ -28,7 +28,8 @@ def hops_from(ids: DataFrame, edges: DataFrame, starts: DataFrame) -> DataFrame:
     links = edges.where("src != dst").select("src", "dst").distinct().selectExpr("*", "1 AS weight")
     seeds = starts.where("id IS NOT NULL").select("id").distinct()
     reached = shortest_paths(store(links), seeds.selectExpr("id", "0 AS distance", "id AS origin"))
-    return ids.join(reached, "id", "left").selectExpr("id", "distance AS hops", "origin AS start_id")
+    labelled = ids.join(reached, "id", "left")
+    return labelled.selectExpr("id", "distance AS hops", "origin AS start_id")
 
 
 def hops_to_sink(ids: DataFrame, edges: DataFrame) -> DataFrame:

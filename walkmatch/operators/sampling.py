@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from walkmatch.functions.draws import draw_sql, pick_sql
 from walkmatch.operators.ordering import numbered
-from walkmatch.runtime.joins import lookup
+from walkmatch.runtime.joins import lookup, probe
 from walkmatch.runtime.scratch import Counted, store
 from walkmatch.settings import SEED
 
@@ -53,41 +53,55 @@ class Adjacency:
         )
 
 
-def sample_vertices(
-    vertices: DataFrame, count: int | None = None, seed: int = SEED, by: Sequence[str] = ()
-) -> DataFrame:
-    """Draw exactly ``count`` of the distinct ids, uniformly and with replacement.
+@dataclass(frozen=True)
+class VertexIndex:
+    """Distinct ids numbered in ascending order.
 
-    Returns ``walker``, from 0, and ``id``. Without ``count`` there are as many draws as ids. With
-    ``by``, every group gets ``count`` draws among its own ids.
+    Attributes:
+        ids: ``id`` and its ``number``.
+        groups: one row per separate graph, with its ``first`` number and its ``size``.
     """
-    if by and count is None:
-        raise ValueError("sampling by group needs a count")
-    ids = numbered(vertices.select(*by, "id").distinct(), [*by, "id"], "number")
-    if by:
-        groups = ids.frame.groupBy(*by).agg(
-            F.expr("min(number) AS first"), F.expr("count(1) AS size")
-        )
-        walkers = groups.selectExpr("*", f"explode(sequence(0L, {int(count)})) AS walker")
-        walkers = walkers.where(f"walker < {int(count)}")
-    else:
-        walkers = vertices.sparkSession.range(ids.rows if count is None else count)
-        walkers = walkers.selectExpr("id AS walker", "0 AS first", f"{ids.rows}L AS size")
-    number = pick_sql(draw_sql(seed, "seed", "walker", "0"), "first", "size")
-    drawn = walkers.selectExpr("walker", f"{number} AS number")
-    return lookup(drawn, ids, "number", "inner").select(*by, "walker", "id")
 
+    ids: Counted
+    groups: Counted
+    by: tuple[str, ...]
 
-def sample_neighbor(rows: DataFrame, adjacency: Adjacency, number: str) -> DataFrame:
+    @classmethod
+    def build(cls, vertices: DataFrame, by: Sequence[str] = ()) -> "VertexIndex":
+        """Index the ids of ``vertices``. An id that repeats gains no weight."""
+        ids = numbered(vertices.select(*by, "id").distinct(), [*by, "id"], "number")
+        if not by:
+            whole = vertices.sparkSession.sql(f"SELECT 0L AS first, {ids.rows}L AS size")
+            return cls(ids, Counted(whole, 1), ())
+        spans = F.expr("min(number) AS first"), F.expr("count(1) AS size")
+        return cls(ids, store(ids.frame.groupBy(*by).agg(*spans)), tuple(by))
+
+    def sample(self, count: int, seed: int = SEED) -> Counted:
+        """Exactly ``count`` rows ``walker, id`` per graph, drawn uniformly and with replacement."""
+        count = int(count) if self.ids.rows else 0
+        if self.by:
+            walkers = self.groups.frame.selectExpr("*", f"explode(sequence(0L, {count})) AS walker")
+            walkers = walkers.where(f"walker < {count}")
+        else:
+            walkers = self.ids.frame.sparkSession.range(count)
+            walkers = walkers.selectExpr("id AS walker", "0L AS first", f"{self.ids.rows}L AS size")
+        number = pick_sql(draw_sql(seed, "seed", "walker", "0"), "first", "size")
+        drawn = walkers.selectExpr("walker", f"{number} AS number")
+        total = count * self.groups.rows
+        picks = probe(Counted(drawn, total), self.ids, "number")
+        return Counted(picks.select(*self.by, "walker", "id"), total)
+
+
+def sample_neighbor(rows: Counted, adjacency: Adjacency, number: str) -> DataFrame:
     """Add ``out_degree`` and ``next_id``: the target of one out-edge of ``id``, or ``id`` itself.
 
     ``number`` is the SQL of the draw that picks the edge. Parallel edges add weight.
     """
-    located = lookup(rows, adjacency.sources, [*adjacency.by, "id"])
+    located = probe(rows, adjacency.sources, [*adjacency.by, "id"])
     drawn = located.selectExpr("*", f"{pick_sql(number, 'first_slot', 'degree')} AS slot")
     targets = Counted(adjacency.slots.frame.select("slot", "dst"), adjacency.slots.rows)
-    return lookup(drawn, targets, "slot").selectExpr(
-        *rows.columns, "coalesce(degree, 0) AS out_degree", "coalesce(dst, id) AS next_id"
+    return probe(Counted(drawn, rows.rows), targets, "slot").selectExpr(
+        *rows.frame.columns, "coalesce(degree, 0) AS out_degree", "coalesce(dst, id) AS next_id"
     )
 
 

@@ -105,7 +105,7 @@ def advance(frontier: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def merge_frontier(arrivals: DataFrame, **distinct_counts: str) -> DataFrame:
-    """One row per ``run_id, step, id``. Each keyword names a count of a column's distinct values."""
+    """One row per ``run_id, step, id``. Each keyword counts the distinct values of a column."""
     counts = [F.expr(f"count(DISTINCT {c}) AS {name}") for name, c in distinct_counts.items()]
     walkers = F.expr("count(DISTINCT walker_id) AS walkers")
     return arrivals.groupBy("run_id", "step", "id").agg(walkers, *counts)

@@ -16,9 +16,10 @@ from walkmatch.functions.draws import draw_sql
 from walkmatch.functions.records import outcome_sql
 from walkmatch.functions.similarity import double_sql
 from walkmatch.operators.matching import match_counts, rank_by_value
-from walkmatch.operators.sampling import Adjacency, sample_match, sample_neighbor, sample_vertices
-from walkmatch.operators.visits import OUTCOME_COUNTS
-from walkmatch.operators.walks import Hazards, MergingWalk
+from walkmatch.operators.sampling import Adjacency, VertexIndex, sample_match, sample_neighbor
+from walkmatch.operators.terrain import Hazards, Terrain
+from walkmatch.operators.visits import OUTCOME_COUNTS, outcome_counts
+from walkmatch.operators.walks import MergingWalk
 from walkmatch.runtime.joins import lookup
 from walkmatch.runtime.scratch import Counted, store
 from walkmatch.runtime.session import concurrently
@@ -32,6 +33,12 @@ def _count_matches(
     return store(match_counts(narrow, baseline, threshold, by).drop("stored_value"))
 
 
+def entry_points(picks: Counted, adjacency: Adjacency, seed: int) -> DataFrame:
+    """Move each ``walker`` from the ``id`` that it picked to where its walk starts, one hop on."""
+    entered = sample_neighbor(picks, adjacency, draw_sql(seed, "entry", "walker", "id"))
+    return entered.selectExpr(*adjacency.by, "walker", "next_id AS id")
+
+
 @dataclass(frozen=True)
 class MatchedGraph:
     """An observed graph, indexed so that a hop and a match each cost one lookup.
@@ -39,7 +46,7 @@ class MatchedGraph:
     Attributes:
         adjacency: the observed edges.
         ranked: the baseline vertices in value order.
-        counts: one row per observed vertex, with its run of matches in ``ranked``.
+        counts: one row per matched observed vertex, with its run of matches in ``ranked``.
     """
 
     adjacency: Adjacency
@@ -56,7 +63,7 @@ class MatchedGraph:
         settings: RunSettings,
         by: Sequence[str] = (),
     ) -> "MatchedGraph":
-        """Index two vertex tables and the observed edges."""
+        """Index the baseline vertices, the observed ones to be matched, and the observed edges."""
         tables = concurrently(
             observed.sparkSession,
             lambda: Adjacency.build(edges, by),
@@ -65,17 +72,10 @@ class MatchedGraph:
         )
         return cls(*tables, settings.seed)
 
-    def enter(self, picks: DataFrame) -> DataFrame:
-        """Move each ``walker`` from the ``id`` it picked to where its walk starts, one hop on."""
-        number = draw_sql(self.seed, "entry", "walker", "id")
-        return sample_neighbor(picks, self.adjacency, number).selectExpr(
-            *self.adjacency.by, "walker", "next_id AS id"
-        )
-
     def walk(self) -> MergingWalk:
         """The walk over this graph that a failure halts."""
         hazards = Hazards.failed_matches(self.counts.frame, self.ranked)
-        return MergingWalk(self.adjacency, hazards, seed=self.seed)
+        return MergingWalk(Terrain.build(self.adjacency, hazards), self.seed)
 
     def classify(self, visits: DataFrame) -> DataFrame:
         """Add the ``match_id`` that each visit of :meth:`walk` drew, and its ``outcome``."""
@@ -92,23 +92,24 @@ def walk_and_match(
     settings: RunSettings = RunSettings(),
     by: Sequence[str] = (),
 ) -> DataFrame:
-    """Every visit of one run, with its ``match_id`` and ``outcome``.
+    """The ``successes`` and ``failures`` of one run. Only valuable vertices need matching for that.
 
     With ``by``, each group is a separate pair of snapshots with its own walkers and step cap.
     """
-    graph, picks = concurrently(
-        observed.sparkSession,
-        lambda: MatchedGraph.build(baseline, observed, edges, settings, by),
-        lambda: sample_vertices(observed, settings.walkers, settings.seed, by),
+    spark = observed.sparkSession
+    graph, index = concurrently(
+        spark,
+        lambda: MatchedGraph.build(baseline, observed.where("valuable"), edges, settings, by),
+        lambda: VertexIndex.build(observed, by),
     )
-    starts = graph.enter(picks).drop("walker")
+    picks = index.sample(settings.walkers, settings.seed)
+    starts = entry_points(picks, graph.adjacency, settings.seed).drop("walker")
+    max_steps = settings.visit_multiple * index.ids.rows
     if by:
-        cap = F.expr(f"{settings.visit_multiple} * count(1) AS max_steps")
-        starts = lookup(starts, graph.counts.frame.groupBy(*by).agg(cap), by)
-        visits = graph.walk().visits(store(starts.distinct()).frame).drop("max_steps")
-    else:
-        visits = graph.walk().visits(starts, settings.visit_multiple * graph.counts.rows)
-    return graph.classify(visits)
+        caps = index.groups.frame.selectExpr(*by, f"{settings.visit_multiple} * size AS max_steps")
+        starts, max_steps = lookup(starts, Counted(caps, index.groups.rows), by), None
+    walk, frontier = concurrently(spark, graph.walk, lambda: store(starts.distinct()))
+    return outcome_counts(graph.classify(walk.visits(frontier, max_steps)), by)
 
 
 def sweep_settings(
@@ -124,20 +125,23 @@ def sweep_settings(
     All runs share one index of the edges and of the baseline, and the runs of one threshold share
     their joins. ``settings`` supplies the seed and the visit multiple.
     """
-    spark = observed.sparkSession
-    adjacency, ranked, picks, *counts = concurrently(
+    spark, claimed = observed.sparkSession, observed.where("valuable")
+    thresholds = list(dict.fromkeys(thresholds))
+    adjacency, ranked, index, *counts = concurrently(
         spark,
         lambda: Adjacency.build(edges),
         lambda: rank_by_value(baseline),
-        lambda: sample_vertices(observed, max(walker_counts), settings.seed),
-        *[partial(_count_matches, observed, baseline, threshold) for threshold in thresholds],
+        lambda: VertexIndex.build(observed),
+        *[partial(_count_matches, claimed, baseline, threshold) for threshold in thresholds],
     )
+    picks = index.sample(max(walker_counts), settings.seed)
+    entered = entry_points(picks, adjacency, settings.seed)
     sizes = f"explode(array({', '.join(str(int(n)) for n in walker_counts)})) AS walkers"
+    starts = store(entered.selectExpr("*", sizes).where("walker < walkers").drop("walker"))
 
     def run(threshold: float, matches: Counted) -> DataFrame:
         graph = MatchedGraph(adjacency, ranked, matches, settings.seed)
-        starts = graph.enter(picks).selectExpr("*", sizes).where("walker < walkers").drop("walker")
-        visits = graph.walk().visits(starts, settings.visit_multiple * matches.rows)
+        visits = graph.walk().visits(starts, settings.visit_multiple * index.ids.rows)
         return graph.classify(visits).selectExpr(f"{double_sql(threshold)} AS threshold", "*")
 
     runs = concurrently(spark, *[partial(run, *case) for case in zip(thresholds, counts)])

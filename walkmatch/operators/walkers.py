@@ -87,7 +87,7 @@ def pair_hops(log: DataFrame, timeout: timedelta = HOP_TIMEOUT) -> DataFrame:
     departures = distinct_events(
         timed.where("next_id IS NOT NULL"), *WALKER, "step", "id", "next_id", "visited_at"
     ).withColumn("step", F.expr("step + 1L"))
-    arrivals = timed.selectExpr(*WALKER, "step + 0L AS step", "id AS next_id", "visited_at", "event_id")
+    arrivals = timed.selectExpr(*WALKER, "step", "id AS next_id", "visited_at", "event_id")
     keys = [*WALKER, "step", "next_id"]
     paired = as_of_join(departures, arrivals, keys, "visited_at", "arrival", forward=True)
     waited = "unix_micros(arrival.visited_at) - unix_micros(visited_at)"

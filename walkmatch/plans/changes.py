@@ -1,118 +1,36 @@
 """Keeping stored vertices and match pairs up to date with a feed of machine changes."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from walkmatch.operators import changes
-from walkmatch.operators.matching import similarity_join
 from walkmatch.operators.visits import distinct_events
 from walkmatch.runtime.scratch import store
 from walkmatch.runtime.session import concurrently
-from walkmatch.schemas import NODE, NODE_CHANGES
 from walkmatch.settings import THRESHOLD
-from walkmatch.sinks.batches import AppendTable, UpsertTable
+from walkmatch.sinks.network import PairTable, VertexTable
 from walkmatch.sinks.output import OutputFolder
 from walkmatch.sources.tables import DataFolder
 
-_SNAPSHOT_BATCH = 0
-_VERSIONED_NODE = StructType([*NODE, NODE_CHANGES["change_id"], NODE_CHANGES["changed_at"]])
 
-
-def _check_batch(batch: int) -> None:
-    if batch <= _SNAPSHOT_BATCH:
-        raise ValueError("batches of changes are numbered from 1")
-
-
-class VertexTable:
-    """The current observed vertices, in ``<folder>/vertices``.
-
-    Each id keeps its newest change, so the changes of a feed may come in any order and repeat.
-    """
-
-    def __init__(self, folder: OutputFolder) -> None:
-        spark = folder.spark
-        self._versions = UpsertTable(
-            spark, folder.path("vertices"), _VERSIONED_NODE, ["id"], changes.VERSION
-        )
-        self.quarantine = AppendTable(spark, folder.path("quarantine"), NODE_CHANGES)
-
-    def initialize(self, vertices: DataFrame) -> None:
-        """Start the table from a snapshot, unless it has been started already."""
-        if not self._versions.batches():
-            self._versions.merge(changes.snapshot_versions(vertices), _SNAPSHOT_BATCH)
-
-    def apply(self, feed: DataFrame, batch: int) -> None:
-        """Merge a batch of changes. Those with an invalid ``op`` go to ``<folder>/quarantine``."""
-        _check_batch(batch)
-        concurrently(
-            feed.sparkSession,
-            lambda: self._versions.merge(changes.change_versions(feed), batch),
-            lambda: self.quarantine.write(feed.where(f"NOT ({changes.VALID_CHANGE})"), batch),
-        )
-
-    def read(self, among: DataFrame | None = None) -> DataFrame:
-        """All vertices or those ``among`` some ids, with the ``change_id`` that last wrote each."""
-        return self._versions.read(among=among).drop("changed_at")
-
-
-class PairTable:
-    """The current matches between observed and baseline vertices, in ``<folder>/pairs``."""
-
-    def __init__(self, folder: OutputFolder, baseline: DataFrame, threshold: float) -> None:
-        schema = "id bigint, match_id bigint, score double"
-        self._pairs = UpsertTable(folder.spark, folder.path("pairs"), schema, ["id", "match_id"])
-        self._baseline = baseline.select("id", "stored_value")
-        self._threshold = threshold
-
-    def _match(self, vertices: DataFrame) -> DataFrame:
-        values = vertices.select("id", "stored_value")
-        return similarity_join(values, self._baseline, self._threshold)
-
-    def initialize(self, vertices: DataFrame) -> None:
-        """Start the table from a snapshot, unless it has been started already."""
-        if not self._pairs.batches():
-            self._pairs.merge(self._match(vertices), _SNAPSHOT_BATCH)
-
-    def refresh(self, touched: DataFrame, current: DataFrame, batch: int) -> DataFrame:
-        """Match only the ``touched`` ids again, merge the differences and return them.
-
-        ``current`` holds the vertices that those ids have now.
-        """
-        _check_batch(batch)
-        old = self._pairs.read(before=batch, among=touched)
-        differences = store(changes.diff_pairs(old, self._match(current))).frame
-        rows = differences.selectExpr("*", "new_score AS score", "change = 'removed' AS deleted")
-        self._pairs.merge(rows, batch)
-        return differences
-
-    def read(self) -> DataFrame:
-        """``id, match_id, score`` of all current pairs."""
-        return self._pairs.read()
-
-
-def vertex_upsert(
-    spark: SparkSession, data_dir: str, output: str | None = None, batch: int = 1
-) -> DataFrame:
+def vertex_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the feed of machine changes into the stored observed vertices, and return them.
 
-    Give each new feed the next ``batch`` number. Running a batch again leaves the same table.
+    The first run with an ``output`` starts the table from the observed snapshot, and each later one
+    merges the feed that it finds. Merging a feed again leaves the same table.
     """
     data, table = DataFolder(spark, data_dir), VertexTable(OutputFolder(spark, output))
     table.initialize(data.vertices("observed"))
-    table.apply(data.table("node_changes"), batch)
+    table.apply(data.table("node_changes"))
     return table.read()
 
 
 def match_table_refresh(
-    spark: SparkSession,
-    data_dir: str,
-    output: str | None = None,
-    batch: int = 1,
-    threshold: float = THRESHOLD,
+    spark: SparkSession, data_dir: str, output: str | None = None, threshold: float = THRESHOLD
 ) -> DataFrame:
     """Bring the stored match pairs up to date with the feed, and return the pairs that changed.
 
-    The stored vertices are kept beside them, as by :func:`vertex_upsert`.
+    Only the ids in the feed are matched again. The stored vertices are kept beside the pairs, as by
+    :func:`vertex_upsert`.
     """
     data, folder = DataFolder(spark, data_dir), OutputFolder(spark, output)
     feed = data.table("node_changes")
@@ -121,9 +39,11 @@ def match_table_refresh(
         spark,
         lambda: store(feed.where(changes.VALID_CHANGE).select("id").distinct()).frame,
         lambda: pairs.initialize(data.vertices("observed")),
-        lambda: vertex_upsert(spark, data_dir, folder.folder, batch),
+        lambda: vertex_upsert(spark, data_dir, folder.folder),
     )
-    return pairs.refresh(touched, VertexTable(folder).read(among=touched), batch)
+    differences = pairs.differences(touched, VertexTable(folder).read(among=touched))
+    pairs.merge(differences)
+    return differences
 
 
 def visit_as_of_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from walkmatch.operators.audit import require_nodes
 from walkmatch.operators.graph import to_edges, to_vertices
-from walkmatch.operators.visits import outcome_counts
 from walkmatch.operators.walk_match import MatchedGraph, sweep_settings, walk_and_match
 from walkmatch.runtime import files
 from walkmatch.runtime.scratch import store
@@ -45,9 +44,9 @@ def run_report(
     seen = read_snapshot(spark, observed, format)
     require_nodes(baseline=known, observed=seen.nodes)
     edges = to_edges(seen.actions, keep=["seq"])
-    visits = walk_and_match(to_vertices(known), to_vertices(seen.nodes), edges, settings)
+    counts = walk_and_match(to_vertices(known), to_vertices(seen.nodes), edges, settings)
     folder = OutputFolder(spark, output)
-    counts = folder.write("counts", outcome_counts(visits))
+    counts = folder.write("counts", counts)
     write_report(counts, folder.folder)
     return counts
 
@@ -112,12 +111,10 @@ def walk_match_visit_log(
 
     edges = data.edges("observed", keep=["seq"])
     graph = MatchedGraph.build(*map(data.vertices, SIDES), edges, settings)
-    graph.walk().run(
-        starts,
-        settings.visit_multiple * graph.counts.rows,
-        on_leg=lambda step, visits: table.write(graph.classify(visits.distinct()), step),
-        first_step=first_step,
-    )
+    max_steps = settings.visit_multiple * graph.counts.rows
+    walk, frontier = concurrently(spark, graph.walk, lambda: store(starts.distinct()))
+    for step, visits in walk.legs(frontier, max_steps, first_step):
+        table.write(graph.classify(visits.distinct()), step)
     return table.read()
 
 
@@ -164,8 +161,8 @@ def run_site_reports(
     )
     baseline, observed = (vertices.where(f"side = '{side}'") for side in SIDES)
     edges = to_edges(actions.where("side = 'observed'"), keep=["site_id", "seq"])
-    visits = walk_and_match(baseline, observed, edges, settings, by=["site_id"])
-    counted = sites.join(outcome_counts(visits, by=["site_id"]), "site_id", "left").selectExpr(
+    counts = walk_and_match(baseline, observed, edges, settings, by=["site_id"])
+    counted = sites.join(counts, "site_id", "left").selectExpr(
         *sites.columns,
         *[f"IF(status = 'ok', coalesce({n}, 0), NULL) AS {n}" for n in ("successes", "failures")],
     )

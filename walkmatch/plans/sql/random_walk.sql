@@ -3,7 +3,8 @@ WITH RECURSIVE walk(step, id, next_id, stop_reason) AS (
     UNION
     SELECT step, id,
         if(reason IS NULL OR reason = 'cap',
-           ids[1 + ('0x' || md5(concat_ws(':', '42:hop', step, id))[:15])::BIGINT % len(ids)], NULL),
+           ids[1 + ('0x' || md5(concat_ws(':', '42:hop', step, id))[:15])::BIGINT % len(ids)],
+           NULL),
         reason
     FROM (SELECT *,
               CASE WHEN ids IS NULL THEN 'sink'

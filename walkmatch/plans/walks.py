@@ -4,9 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from walkmatch.functions.draws import draw_sql
 from walkmatch.operators import walks
-from walkmatch.operators.sampling import Adjacency, sample_neighbor, sample_vertices
+from walkmatch.operators.sampling import Adjacency, VertexIndex, sample_neighbor
+from walkmatch.operators.terrain import Hazards, Terrain
 from walkmatch.operators.visits import mark_starts
-from walkmatch.operators.walks import Hazards, MergingWalk
+from walkmatch.operators.walks import MergingWalk
+from walkmatch.runtime.scratch import Counted
 from walkmatch.runtime.session import concurrently
 from walkmatch.settings import SEED, SHORT_WALK_STEPS, VISIT_MULTIPLE
 from walkmatch.sinks.output import OutputFolder
@@ -17,36 +19,49 @@ def _adjacency(data: DataFolder) -> Adjacency:
     return Adjacency.build(data.edges("observed", keep=["seq"]))
 
 
-def _starts(data: DataFolder) -> DataFrame:
-    return data.table("walk_starts").select("id")
+def _terrain_and_starts(
+    data: DataFolder, *columns: str, hazards: Hazards | None = None
+) -> tuple[Terrain, Counted]:
+    """The observed graph laid out for walking, and the ``id`` and ``columns`` of the starts."""
+    terrain, starts = concurrently(
+        data.spark,
+        lambda: Terrain.build(_adjacency(data), hazards),
+        lambda: Counted.of(data.table("walk_starts").select("id", *columns)),
+    )
+    return terrain, starts
 
 
 def start_mark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark the vertices of the observed graph on which walkers start."""
     data = DataFolder(spark, data_dir)
-    return mark_starts(data.ids("observed"), _starts(data))
+    return mark_starts(data.ids("observed"), data.table("walk_starts"))
 
 
 def vertex_sample(
     spark: SparkSession, data_dir: str, count: int | None = None, seed: int = SEED
 ) -> DataFrame:
     """Draw observed vertices uniformly and with replacement; by default as many as there are."""
-    return sample_vertices(DataFolder(spark, data_dir).table("observed_nodes"), count, seed)
+    index = VertexIndex.build(DataFolder(spark, data_dir).table("observed_nodes"))
+    return index.sample(index.ids.rows if count is None else count, seed).frame
 
 
 def neighbor_sample(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Give each walker its entry hop: a random out-edge of its start, or the start at a sink."""
     data = DataFolder(spark, data_dir)
-    walkers = data.table("walk_starts").where("id IS NOT NULL")
-    return sample_neighbor(walkers, _adjacency(data), draw_sql(seed, "entry", "walker_id", "id"))
+    walkers, adjacency = concurrently(
+        spark,
+        lambda: Counted.of(data.table("walk_starts").where("id IS NOT NULL")),
+        lambda: _adjacency(data),
+    )
+    return sample_neighbor(walkers, adjacency, draw_sql(seed, "entry", "walker_id", "id"))
 
 
 def random_walk(
     spark: SparkSession, data_dir: str, max_steps: int = SHORT_WALK_STEPS, seed: int = SEED
 ) -> DataFrame:
     """Run merging random walks of bounded length from all starts, and return every visit."""
-    data = DataFolder(spark, data_dir)
-    return MergingWalk(_adjacency(data), seed=seed).visits(_starts(data), max_steps)
+    terrain, starts = _terrain_and_starts(DataFolder(spark, data_dir))
+    return MergingWalk(terrain, seed).visits(starts, max_steps)
 
 
 def walk_until(
@@ -59,7 +74,8 @@ def walk_until(
     """Run merging random walks that end on the first vertex whose attributes meet a condition."""
     data = DataFolder(spark, data_dir)
     hazards = Hazards.where(data.vertices("observed"), condition)
-    return MergingWalk(_adjacency(data), hazards, seed=seed).visits(_starts(data), max_steps)
+    terrain, starts = _terrain_and_starts(data, hazards=hazards)
+    return MergingWalk(terrain, seed).visits(starts, max_steps)
 
 
 def walk_random_stop(
@@ -71,19 +87,19 @@ def walk_random_stop(
 ) -> DataFrame:
     """Run merging random walks in which a walker may choose to finish at each visit."""
     data = DataFolder(spark, data_dir)
-    adjacency, vertices = concurrently(
-        spark, lambda: _adjacency(data), data.vertices("observed").count
+    (terrain, starts), vertices = concurrently(
+        spark, lambda: _terrain_and_starts(data), data.vertices("observed").count
     )
-    walk = MergingWalk(adjacency, stop_probability=stop_probability, seed=seed)
-    return walk.visits(_starts(data), visit_multiple * vertices)
+    walk = MergingWalk(terrain, seed, stop_probability)
+    return walk.visits(starts, visit_multiple * vertices)
 
 
 def independent_walks(
     spark: SparkSession, data_dir: str, max_hops: int = SHORT_WALK_STEPS, seed: int = SEED
 ) -> DataFrame:
     """Give each walker a random route of its own, without merging walkers that meet."""
-    data = DataFolder(spark, data_dir)
-    return walks.independent_walks(_adjacency(data), data.table("walk_starts"), max_hops, seed)
+    terrain, starts = _terrain_and_starts(DataFolder(spark, data_dir), "walker_id")
+    return walks.independent_walks(terrain, starts, max_hops, seed)
 
 
 def walk_subgraph(

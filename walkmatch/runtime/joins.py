@@ -33,6 +33,18 @@ def lookup(
     return _forget_partitioning(facts.join(_forget_partitioning(table), keys, how))
 
 
+def probe(facts: Counted, table: Counted, on: str | Sequence[str]) -> DataFrame:
+    """A left :func:`lookup` that only scans a large ``table`` if the ``facts`` are few.
+
+    The kept side of an outer join cannot be broadcast. So its keys are, to pick the few rows of the
+    table that matter. ``facts`` is read twice and has to be deterministic.
+    """
+    if facts.small and not table.small:
+        wanted = F.broadcast(facts.frame.select(on))
+        table = Counted(table.frame.join(wanted, on, "semi"), facts.rows)
+    return lookup(facts.frame, table, on)
+
+
 def flag_present(facts: DataFrame, keys: DataFrame, name: str) -> DataFrame:
     """Add the boolean ``name``: does some row of ``keys`` equal the fact in all its columns?"""
     present = keys.distinct().selectExpr("*", f"true AS {name}")

@@ -58,6 +58,11 @@ class Counted:
     frame: DataFrame
     rows: int
 
+    @classmethod
+    def of(cls, frame: DataFrame) -> "Counted":
+        """Count a table that is cheap to read twice."""
+        return cls(frame, frame.count())
+
     @property
     def small(self) -> bool:
         """Whether the table is within the broadcast limit."""

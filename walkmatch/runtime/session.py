@@ -8,10 +8,21 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# The jobs build many small plans and compile many stages, which the first three settings make
+# cheaper. The last keeps the state of streams off the heap. No result depends on any of them.
+RECOMMENDED = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
 
 def get_session(name: str = "walkmatch") -> SparkSession:
     """The session of a command-line run. Master and resources come from ``spark-submit``."""
-    return SparkSession.builder.appName(name).getOrCreate()
+    return SparkSession.builder.appName(name).config(map=RECOMMENDED).getOrCreate()
 
 
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:

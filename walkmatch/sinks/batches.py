@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 from walkmatch.runtime import files
 from walkmatch.runtime.joins import lookup
 
+MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 class AppendTable:
     """A table that holds the rows of all its batches."""
@@ -34,8 +36,7 @@ class AppendTable:
 
     def write(self, rows: DataFrame, batch: int) -> None:
         """Create or replace one batch."""
-        writer = rows.to(self.schema).write.mode("overwrite")
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer = rows.to(self.schema).write.mode("overwrite").option(MARK_COMPLETE, True)
         writer.parquet(self._folder(batch))
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
@@ -79,8 +80,16 @@ class UpsertTable:
         """The numbers of the batches merged so far."""
         return sorted({*self._changes.batches(), *self._copies.batches()})
 
-    def merge(self, rows: DataFrame, batch: int) -> None:
-        """Add one row per key as a batch. Rows with a true column ``deleted`` remove their key."""
+    def merge(self, rows: DataFrame, batch: int | None = None) -> None:
+        """Add one row per key as a batch. Rows with a true column ``deleted`` remove their key.
+
+        ``batch`` is the next number by default. The last batch may also be written again.
+        """
+        last = max(self.batches(), default=-1)
+        if batch is None:
+            batch = last + 1
+        elif batch < last:
+            raise ValueError(f"batch {batch} is older than batch {last} of {self._changes.path}")
         if "deleted" not in rows.columns:
             rows = rows.selectExpr("*", "false AS deleted")
         self._changes.write(rows.selectExpr("*", f"{int(batch)}L AS written_in"), batch)
@@ -107,7 +116,7 @@ class UpsertTable:
         rows = self._changes.read(changes)
         if copies:
             rows = rows.unionByName(self._copies.read(copies))
-        if among is not None:
+        if among is not None and copies + changes:
             rows = lookup(rows, among, among.columns, "semi")
         if len(copies) + len(changes) <= 1:
             return rows

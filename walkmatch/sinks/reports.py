@@ -34,7 +34,7 @@ def write_reports(counts: DataFrame, key: str, folder: str) -> None:
     """
     document = F.concat(F.format_string(f"--- # {key}=%d\n", key), report_text())
     sharded = counts.select(document.alias("value"), F.expr(f"pmod({key}, {_SHARDS}) AS shard"))
-    writer = sharded.repartition(_SHARDS, "shard").write.option("partitionOverwriteMode", "static")
+    writer = sharded.hint("rebalance", "shard").write.option("partitionOverwriteMode", "static")
     writer.mode("overwrite").partitionBy("shard").text(folder, lineSep=_DOCUMENT_END)
 
 

@@ -78,7 +78,7 @@ class DecodedArchive:
     def decode(cls, archive: DataFrame) -> "DecodedArchive":
         """Parse every line of ``archive`` once."""
         line = f"line -> IF({blank_sql('line')}, NULL, {decode_line_sql('line')})"
-        lines = f"transform(split(content, '\r?\n'), {line})"
+        lines = f"transform(split(replace(content, '\r\n', '\n'), '\n'), {line})"
         parsed = _use_all_cores(archive).selectExpr(*_FILE, f"explode(array({lines})) AS lines")
         corrupt = "c.problem IS NOT NULL"
         nodes, edges = (_count_lines_sql(f"c.kind = '{kind}'") for kind in ("node", "edge"))

@@ -27,7 +27,7 @@ _STRICT_JSON = """map('columnNameOfCorruptRecord', 'rejected',
 
 def blank_sql(text: str) -> str:
     """SQL that is true for a line of nothing but spaces and tabs."""
-    return f"btrim({text}, ' \t') = ''"
+    return f"({text} NOT RLIKE '[^ \t]')"
 
 
 def _incomplete_sql(record: str, kind: str) -> str:

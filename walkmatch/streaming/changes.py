@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from walkmatch.functions.similarity import band_cells_sql, cell_sql, tolerance_sql, with_band
 from walkmatch.operators.changes import VALUABLE_CLAIM, decoy_alerts
 from walkmatch.operators.matching import HAS_VALUE
-from walkmatch.plans.changes import VertexTable
 from walkmatch.runtime.joins import lookup
 from walkmatch.runtime.scratch import Counted, store
 from walkmatch.settings import THRESHOLD
 from walkmatch.sinks.batches import AppendTable
+from walkmatch.sinks.network import VertexTable
 from walkmatch.sinks.output import OutputFolder
 from walkmatch.sources.tables import DataFolder
 from walkmatch.streaming.runner import Pace, run_stream
@@ -56,5 +56,5 @@ def stream_vertex_upsert(
     table = VertexTable(folder)
     table.initialize(data.vertices("observed"))
     feed = data.stream("node_changes", pace.files_per_batch)
-    run_stream(feed, lambda arrived, batch: table.apply(arrived, batch + 1), folder, pace)
+    run_stream(feed, lambda arrived, batch: table.apply(arrived), folder, pace)
     return table.read()

@@ -28,18 +28,16 @@ def run_stream(
     write_batch: Callable[[DataFrame, int], None],
     folder: OutputFolder,
     pace: Pace,
-    mode: str = "append",
-    name: str = "main",
 ) -> None:
-    """Call ``write_batch`` with each micro-batch and its number, from where ``name`` stopped."""
+    """Call ``write_batch`` with each micro-batch and its number, from the last checkpoint."""
 
     def write_and_tidy(rows: DataFrame, batch: int) -> None:
         with scratch_scope():
             write_batch(rows, batch)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode(mode).foreachBatch(write_and_tidy).trigger(**trigger)
-    query = writer.option("checkpointLocation", folder.path(f"checkpoint/{name}")).start()
+    writer = stream.writeStream.foreachBatch(write_and_tidy).trigger(**trigger)
+    query = writer.option("checkpointLocation", folder.path("checkpoint")).start()
     try:
         query.awaitTermination()
     finally:

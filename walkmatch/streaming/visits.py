@@ -5,13 +5,11 @@ their events in a table instead of in per-key state, so that a hot key never has
 Each micro-batch works out again only the results that its own events touch.
 """
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from walkmatch.operators.activity import BURST_GAP, period_sql, visit_bursts
-from walkmatch.operators.visits import OUTCOME_COUNTS, WALKER, classify_visits
+from walkmatch.operators.activity import BURST_GAP, hourly_outcomes, visit_bursts
+from walkmatch.operators.visits import WALKER, classify_visits
 from walkmatch.operators.walkers import pair_hops, walker_tallies
 from walkmatch.runtime.joins import lookup
 from walkmatch.runtime.scratch import store
@@ -22,8 +20,6 @@ from walkmatch.sinks.output import OutputFolder
 from walkmatch.sources.tables import DataFolder
 from walkmatch.streaming.runner import Pace, run_stream
 
-LATE_AFTER = timedelta(minutes=10)
-
 HOURS = """hour_start timestamp, no_match bigint, not_valuable bigint, successes bigint,
            failures bigint, late bigint"""
 WALKERS = """run_id bigint, walker_id bigint, visits bigint, successes bigint, failed_step int,
@@ -64,34 +60,22 @@ def stream_outcome_windows(
     """
     data, folder = DataFolder(spark, data_dir), OutputFolder(spark, output)
     hours = UpsertTable(spark, folder.path("hours"), HOURS, ["hour_start"])
-    quarantine = UpsertTable(spark, folder.path("quarantine"), VISIT_LOG, ["event_id"])
-    log = data.stream("visit_log", pace.files_per_batch)
+    quarantine = AppendTable(spark, folder.path("quarantine"), VISIT_LOG)
+    flagged = _valuable_ids(data, "observed", "baseline")
 
-    def count() -> None:
-        events = log.where("visited_at IS NOT NULL").select(
-            "event_id",
-            "id",
-            "match_id",
-            F.expr(f"{period_sql('visited_at', timedelta(hours=1))} AS hour"),
-            (F.col("arrived_at") > F.col("visited_at") + LATE_AFTER).alias("is_late"),
+    def write_batch(unseen: DataFrame, batch: int) -> None:
+        events = store(unseen, session=spark).frame
+        new = hourly_outcomes(classify_visits(events.where("visited_at IS NOT NULL"), *flagged))
+        earlier = hours.read(before=batch, among=new.select("hour_start"))
+        sums = [F.expr(f"sum({name}) AS {name}") for name in new.columns[1:]]
+        concurrently(
+            spark,
+            lambda: hours.merge(new.unionByName(earlier).groupBy("hour_start").agg(*sums), batch),
+            lambda: quarantine.write(events.where("visited_at IS NULL"), batch),
         )
-        flagged = _valuable_ids(data, "observed", "baseline")
-        classified = classify_visits(events.dropDuplicates(["event_id"]), *flagged)
-        counts = classified.groupBy(F.expr("timestamp_seconds(hour * 3600) AS hour_start")).agg(
-            F.expr("count_if(outcome = 'no_match') AS no_match"),
-            F.expr("count_if(outcome = 'not_valuable') AS not_valuable"),
-            *map(F.expr, OUTCOME_COUNTS),
-            F.expr("count_if(is_late) AS late"),
-        )
-        run_stream(counts, hours.merge, folder, pace, mode="update")
-
-    def set_aside(untimed: DataFrame, batch: int) -> None:
-        quarantine.merge(untimed.distinct(), batch)
 
-    untimed = log.where("visited_at IS NULL")
-    concurrently(
-        spark, count, lambda: run_stream(untimed, set_aside, folder, pace, name="quarantine")
-    )
+    log = data.stream("visit_log", pace.files_per_batch)
+    run_stream(log.dropDuplicates(["event_id"]), write_batch, folder, pace)
     return hours.read()
 
 
