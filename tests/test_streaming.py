@@ -8,7 +8,11 @@ from walkmatch.catalog import jobs
 from walkmatch.schemas import TABLES
 from walkmatch.sinks.batches import AppendTable
 from walkmatch.streaming.runner import Pace
-from walkmatch.streaming.visits import stream_vertex_bursts, stream_walker_state
+from walkmatch.streaming.visits import (
+    stream_outcome_windows,
+    stream_vertex_bursts,
+    stream_walker_state,
+)
 
 # Each job's input table, and the table that it writes last.
 STREAMS = {
@@ -77,6 +81,15 @@ def test_each_snapshot_file_is_ingested_or_rejected_once(
     assert_rows(rejected.select("path"), [(file.path,) for file in files if file not in valid])
 
 
+def test_bounded_state_still_counts_late_events_and_ignores_redelivery(spark, tmp_path):
+    first, pace = event(1, 1, 0), Pace(disorder="1 hour")
+    data = write_tables(tmp_path / "data", visit_log=[first, event(2, 1, 600)])
+    stream_outcome_windows(spark, data, str(tmp_path), pace)
+    write_part(data, "visit_log", [first, event(3, 1, 5, arrived_at=at(610))])
+    hours = stream_outcome_windows(spark, data, str(tmp_path), pace)
+    assert_rows(hours, [(at(0), 2, 0, 0, 0, 1), (at(600), 1, 0, 0, 0, 0)])
+
+
 def test_a_late_event_joins_two_bursts(spark, tmp_path):
     log = [event(number, 1, minutes) for number, minutes in enumerate([-30, -8, 0, 20, 30.1])]
     data = write_tables(tmp_path / "data", observed_nodes=[node(1, valuable=True)], visit_log=log)

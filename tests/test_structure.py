@@ -44,7 +44,9 @@ def test_paths_of_any_length(spark, stringy_dir, name):
     assert_rows(result, getattr(brute_force, name)(stringy_dir))
 
 
-@pytest.mark.parametrize("name", ["reachable_from_starts", "weak_components"])
+@pytest.mark.parametrize(
+    "name", ["reachable_from_starts", "cheapest_route_to_valuable", "weak_components"]
+)
 def test_long_chains_take_far_fewer_jobs_than_hops_even_on_joins(spark, stringy_dir, name):
     spark.sparkContext.setJobGroup(name, name)
     with configured(spark, {limits.TASK_ROWS: "0"}):

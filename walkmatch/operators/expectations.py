@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from walkmatch.functions.similarity import double_sql
 from walkmatch.operators.graph import build_graph, edge_counts
 from walkmatch.operators.matching import reconcile
-from walkmatch.operators.propagation import Links, open_links
+from walkmatch.operators.propagation import open_links
 from walkmatch.operators.reach import reverse
-from walkmatch.runtime.scratch import Stored, store
+from walkmatch.runtime.joins import lookup
+from walkmatch.runtime.scratch import Counted, Stored, store
 from walkmatch.runtime.session import concurrently
 from walkmatch.settings import SHORT_WALK_STEPS, THRESHOLD
 
@@ -23,44 +24,33 @@ def _single_visits(
 ) -> DataFrame:
     """What one visit to each id yields on average, and the chance that the walker ``survives``."""
     claims = reconcile(observed, baseline, threshold).where("n_matches > 0")
-    return build_graph(observed.select("id"), edges).join(claims, "id", "left").selectExpr(
+    vertices = build_graph(observed.select("id"), edges)
+    return vertices.join(claims, "id", "left").selectExpr(
         "id",
         "implicit",
-        "1D AS own_visits",
-        "coalesce(n_valuable / n_matches, 0D) AS own_successes",
-        "coalesce(failure_chance, 0D) AS own_failures",
+        "out_degree",
+        "1D AS visits",
+        "coalesce(n_valuable / n_matches, 0D) AS successes",
+        "coalesce(failure_chance, 0D) AS failures",
         "coalesce(n_valuable / n_matches, 1D) AS survives",
     )
 
 
-def _look_ahead(outlook: DataFrame, single: DataFrame, backward: Links) -> DataFrame:
-    """The columns of ``single``, and the mean of ``outlook`` over each id's edges if it has any."""
-    received = backward.leaving(outlook).selectExpr("dst AS id", "edges", *_MEASURES)
-    own = [F.expr(f"max({column}) AS {column}") for column in single.columns if column != "id"]
-    ahead = [F.expr(f"sum(edges * {m}) / sum(edges) AS next_{m}") for m in _MEASURES]
-    return received.unionByName(single, allowMissingColumns=True).groupBy("id").agg(*own, *ahead)
-
-
-def _outlook(single: DataFrame, backward: Links, max_steps: int) -> DataFrame:
+def _outlooks(single: Counted, edges: DataFrame, max_steps: int) -> Stored:
     """The expected totals of a walk from each id, built up from its last step to its first."""
-    outlook = single.selectExpr("id", *[f"own_{m} AS {m}" for m in _MEASURES])
-    for step in range(1, max_steps + 1):
-        outlook = _look_ahead(outlook, single, backward).selectExpr(
-            "id", *[f"own_{m} + survives * coalesce(next_{m}, 0D) AS {m}" for m in _MEASURES]
-        )
-        if step % _STEPS_PER_LEG == 0:
-            outlook = store(outlook).frame
-    return outlook
-
-
-def _prepare(
-    observed: DataFrame, edges: DataFrame, baseline: DataFrame, threshold: float
-) -> list[Stored]:
-    return concurrently(
-        observed.sparkSession,
-        lambda: store(_single_visits(observed, edges, baseline, threshold)),
-        lambda: store(reverse(edge_counts(edges))),
-    )
+    sources = Counted(single.frame.withColumnRenamed("id", "src"), single.rows)
+    passable = lookup(edge_counts(edges), sources, "src").where("survives > 0")
+    links = store(reverse(passable.selectExpr("src", "dst", "survives * edges / out_degree AS p")))
+    outlook = own = single.frame.select("id", *_MEASURES)
+    sent = ["dst AS id", *[f"p * {measure} AS {measure}" for measure in _MEASURES]]
+    sums = [F.expr(f"sum({measure}) AS {measure}") for measure in _MEASURES]
+    with open_links(links) as backward:
+        for step in range(max_steps):
+            if step and step % _STEPS_PER_LEG == 0:
+                outlook = store(outlook).frame
+            received = backward.leaving(outlook).selectExpr(*sent)
+            outlook = received.union(own).groupBy("id").agg(*sums)
+        return store(outlook)
 
 
 def expected_outcomes(
@@ -71,10 +61,8 @@ def expected_outcomes(
     max_steps: int = SHORT_WALK_STEPS,
 ) -> DataFrame:
     """For a lone walker starting at each id: its expected visits, successes and chance to fail."""
-    single, links = _prepare(observed, edges, baseline, threshold)
-    with open_links(links) as backward:
-        outlook = store(_outlook(single.frame, backward, max_steps))
-    return outlook.frame.selectExpr(
+    single = store(_single_visits(observed, edges, baseline, threshold))
+    return _outlooks(single, edges, max_steps).frame.selectExpr(
         "id",
         "visits AS expected_visits",
         "successes AS expected_successes",
@@ -90,15 +78,18 @@ def outcome_rates(
     max_steps: int = SHORT_WALK_STEPS,
 ) -> DataFrame:
     """One row of exact means for a walker that picks a vertex at random and makes an entry hop."""
-    single, links = _prepare(observed, edges, baseline, threshold)
-    with open_links(links) as backward:
-        entered = _look_ahead(_outlook(single.frame, backward, max_steps), single.frame, backward)
-        means = entered.where("NOT implicit").selectExpr(
-            "avg(coalesce(next_failures, own_failures)) AS failure_rate",
-            "avg(coalesce(next_successes, own_successes)) AS mean_successes",
-            "avg(coalesce(next_visits, own_visits)) AS mean_visits",
-        )
-        return store(means).frame
+    single = store(_single_visits(observed, edges, baseline, threshold))
+    picks = single.frame.where("NOT implicit").selectExpr("id AS src", "out_degree")
+    moved = lookup(edges, Counted(picks, single.rows), "src", "inner")
+    entries = moved.selectExpr("dst AS id", "1 / out_degree AS weight").union(
+        picks.where("out_degree = 0").selectExpr("src", "1D")
+    )
+    starts = entries.groupBy("id").agg(F.expr("sum(weight) AS weight"))
+    return starts.join(_outlooks(single, edges, max_steps).for_join(), "id").selectExpr(
+        "sum(weight * failures) / sum(weight) AS failure_rate",
+        "sum(weight * successes) / sum(weight) AS mean_successes",
+        "sum(weight * visits) / sum(weight) AS mean_visits",
+    )
 
 
 def _relative_error_bound(hops: int, newest_share: float, oldest_mean_age: float) -> float:

@@ -28,6 +28,9 @@ _TAIL_LEGS = 3
 _THIN_FAN_OUT = 3
 _DOUBLINGS_PER_LEG = 2
 
+# Jumps add up doubles in another order. Relative gains this small are not worth passing on.
+_FLOAT_NOISE = 1e-13
+
 
 @dataclass(frozen=True)
 class Links:
@@ -73,10 +76,12 @@ def open_links(links: Counted) -> Iterator[Links]:
         yield Links(table, hubs)
 
 
-def _lowest_labels(labels: DataFrame) -> DataFrame:
-    """Each id's least label. An old label beats a ``fresh`` one that only equals it."""
-    lowest = labels.groupBy("id").agg(F.expr("min(struct(distance, origin, fresh)) AS label"))
-    return lowest.select("id", "label.*")
+def _lowest_labels(labels: DataFrame, margin: float = 0.0) -> DataFrame:
+    """Each id's least label. A ``fresh`` one must be better by more than a relative ``margin``."""
+    label = "struct(distance, origin, fresh)"
+    handicapped = f"struct(distance * IF(fresh, 1D + {margin}D, 1D), origin, fresh)"
+    lowest = f"min_by({label}, {handicapped})" if margin else f"min({label})"
+    return labels.groupBy("id").agg(F.expr(f"{lowest} AS label")).select("id", "label.*")
 
 
 def _offers(labels: DataFrame, links: Links) -> DataFrame:
@@ -91,13 +96,14 @@ def _offers(labels: DataFrame, links: Links) -> DataFrame:
     )
 
 
-def _search_leg(labels: Stored, links: Counted) -> Stored:
+def _search_leg(labels: Stored, links: Counted, margin: float) -> Stored:
     """Spread the fresh labels for a few hops, touching the other labels only once at the end."""
     with open_links(links) as opened:
         offers = _offers(labels.frame.where("fresh"), opened)
         for _ in range(_HOPS_PER_LEG - 1):
-            offers = _offers(_lowest_labels(offers), opened)
-        return _store_labels(_lowest_labels(offers.unionByName(labels.frame.where("NOT fresh"))))
+            offers = _offers(_lowest_labels(offers, margin), opened)
+        everything = offers.unionByName(labels.frame.where("NOT fresh"))
+        return _store_labels(_lowest_labels(everything, margin))
 
 
 def _store_labels(labels: DataFrame) -> Stored:
@@ -160,17 +166,18 @@ def _thin(links: DataFrame) -> DataFrame:
     return lookup(links, fan_outs.where(f"fan_out <= {_THIN_FAN_OUT}"), "src", "semi")
 
 
-def _doubled(jumps: DataFrame) -> DataFrame:
-    """Thin jumps that are twice as long as the thin ``jumps``.
+def _doubled(jumps: DataFrame, links: DataFrame) -> DataFrame:
+    """Thin jumps twice as long as the thin ``jumps``, between ids that ``links`` does not join.
 
     Each stands for a real path, so adding them changes no distance. They only bring the far end of
     a chain within fewer hops. Elsewhere the search just follows the links.
     """
     onward = jumps.selectExpr("src AS dst", "dst AS far", "weight AS further")
-    twice = jumps.join(onward, "dst").where("src != far").repartition("src")
-    lightest = twice.groupBy("src", "far").agg(F.expr("min(weight + further) AS weight"))
+    twice = jumps.join(onward, "dst").selectExpr("src", "far AS dst", "weight + further AS weight")
+    new = twice.where("src != dst").join(links, ["src", "dst"], "anti")
+    lightest = new.repartition("src").groupBy("src", "dst").agg(F.expr("min(weight) AS weight"))
     counted = lightest.selectExpr("*", "count(1) OVER (PARTITION BY src) AS fan_out")
-    return counted.where(f"fan_out <= {_THIN_FAN_OUT}").selectExpr("src", "far AS dst", "weight")
+    return counted.where(f"fan_out <= {_THIN_FAN_OUT}").drop("fan_out")
 
 
 def shortest_paths(links: Counted, seeds: DataFrame) -> DataFrame:
@@ -186,6 +193,7 @@ def shortest_paths(links: Counted, seeds: DataFrame) -> DataFrame:
             its nearest seed, the lowest on a tie.
     """
     labels = _store_labels(seeds.selectExpr("id", "distance", "origin", "true AS fresh"))
+    inexact = dict(labels.frame.dtypes)["distance"] == "double"
     remaining, jumps, legs = links, None, 0
     while labels.metrics["fresh"] and remaining.rows:
         if is_tail(remaining.rows + labels.metrics["fresh"], links, legs):
@@ -193,12 +201,13 @@ def shortest_paths(links: Counted, seeds: DataFrame) -> DataFrame:
             finished = labels.frame.unionByName(tail.selectExpr("*", "false AS fresh"))
             return _lowest_labels(finished).drop("fresh")
         spent = [labels, remaining] if legs else [labels]
-        labels, legs = _search_leg(labels, remaining), legs + 1
+        margin = _FLOAT_NOISE if jumps and inexact else 0.0
+        labels, legs = _search_leg(labels, remaining, margin), legs + 1
         if labels.metrics["fresh"]:
             candidates = remaining.frame
             for _ in range(_DOUBLINGS_PER_LEG if legs > _TAIL_LEGS else 0):
                 if jumps is None or jumps.rows:
-                    jumps = store(_doubled(jumps.frame if jumps else _thin(remaining.frame)))
+                    jumps = store(_doubled(jumps.frame if jumps else _thin(candidates), candidates))
                     candidates = candidates.unionByName(jumps.frame)
             remaining = store(_useful_links(candidates, labels))
         for table in spent:

@@ -26,7 +26,7 @@ WITH baseline AS (
           UNION SELECT snapshot, src FROM all_edges
           UNION SELECT snapshot, dst FROM all_edges) i
     LEFT JOIN all_vertices v ON v.snapshot = i.snapshot AND v.id = i.id
-), targets AS (
+), targets AS MATERIALIZED (
     SELECT src, list(dst ORDER BY dst) AS ids FROM edges GROUP BY src
 ), matches AS (
     SELECT o.id, b.id AS match_id, 1e0 - abs(b.stored_value - o.stored_value) AS score,
@@ -34,7 +34,7 @@ WITH baseline AS (
     FROM observed o
     JOIN baseline b ON b.stored_value BETWEEN o.stored_value - 0.002 AND o.stored_value + 0.002
     WHERE isfinite(score) AND score > 0.999e0
-), candidates AS (
+), candidates AS MATERIALIZED (
     SELECT id, valuable, list(match_id ORDER BY match_value, match_id) AS ids,
         list(match_valuable ORDER BY match_value, match_id) AS flags
     FROM matches GROUP BY id, valuable

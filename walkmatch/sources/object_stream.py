@@ -38,11 +38,11 @@ class _Class:
 
 class _Reader:
     def __init__(self, data: bytes) -> None:
-        self._stream = io.BytesIO(data)
+        self._read = io.BytesIO(data).read
         self._handles: dict[int, Any] = {}
 
     def _unpack(self, layout: str) -> tuple:
-        return struct.unpack(layout, self._stream.read(struct.calcsize(layout)))
+        return struct.unpack(layout, self._read(struct.calcsize(layout)))
 
     def _sized(self, length_layout: str) -> bytes:
         return self._unpack(f"{self._unpack(length_layout)[0]}s")[0]
@@ -55,7 +55,7 @@ class _Reader:
         return value
 
     def value(self) -> Any:
-        (code,) = self._unpack("B")
+        code = self._read(1)[0]
         if code == _HANDLE:
             return self._handles[self._unpack(">i")[0]]
         if code == _OBJECT:
@@ -114,7 +114,7 @@ def read_list(data: bytes) -> list[dict[str, Any]]:
         raise StreamError("not an object stream")
     try:
         root = _Reader(data[len(_HEADER) :]).value()
-    except (struct.error, KeyError, AttributeError, RecursionError) as error:
+    except (struct.error, LookupError, AttributeError, RecursionError) as error:
         raise StreamError("truncated or malformed stream") from error
     if not isinstance(root, dict) or _WRITTEN not in root:
         raise StreamError("the stream does not hold a list")

@@ -12,7 +12,7 @@ from walkmatch.sinks.batches import AppendTable
 from walkmatch.sinks.network import VertexTable
 from walkmatch.sinks.output import OutputFolder
 from walkmatch.sources.tables import DataFolder
-from walkmatch.streaming.runner import Pace, run_stream
+from walkmatch.streaming.runner import Pace, drop_redelivered, run_stream
 
 ALERTS = "change_id bigint, id bigint, changed_at timestamp, n_matches bigint, best_score double"
 
@@ -43,8 +43,8 @@ def stream_decoy_alerts(
         alerts.write(decoy_alerts(claims.frame, store(nearby).frame, threshold), batch)
 
     claims = data.stream("node_changes", pace.files_per_batch).where(VALUABLE_CLAIM)
-    narrow = claims.select("change_id", "id", "changed_at", "stored_value")
-    run_stream(narrow.dropDuplicates(["change_id"]), write_batch, folder, pace)
+    narrow = claims.select("change_id", "id", "changed_at", "arrived_at", "stored_value")
+    run_stream(drop_redelivered(narrow, "change_id", pace), write_batch, folder, pace)
     return alerts.read()
 
 

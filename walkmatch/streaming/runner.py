@@ -17,10 +17,21 @@ class Pace:
         files_per_batch: the most input files in one micro-batch; by default all that are waiting.
         interval: keep running and look for new files this often, such as ``"1 minute"``. By default
             the job returns once it has caught up.
+        disorder: a promise that no row is first read more than this long, such as ``"1 day"``,
+            behind the latest ``arrived_at`` seen. Ids remembered against redelivery then expire.
+            By default any order is accepted, and they are kept for good.
     """
 
     files_per_batch: int | None = None
     interval: str | None = None
+    disorder: str | None = None
+
+
+def drop_redelivered(stream: DataFrame, key: str, pace: Pace) -> DataFrame:
+    """The first delivery of each ``key``. A redelivered row repeats its first ``arrived_at``."""
+    if pace.disorder:
+        stream = stream.withWatermark("arrived_at", pace.disorder)
+    return stream.dropDuplicates([key, "arrived_at"])
 
 
 def run_stream(

@@ -18,7 +18,7 @@ from walkmatch.schemas import VISIT_LOG
 from walkmatch.sinks.batches import AppendTable, UpsertTable
 from walkmatch.sinks.output import OutputFolder
 from walkmatch.sources.tables import DataFolder
-from walkmatch.streaming.runner import Pace, run_stream
+from walkmatch.streaming.runner import Pace, drop_redelivered, run_stream
 
 HOURS = """hour_start timestamp, no_match bigint, not_valuable bigint, successes bigint,
            failures bigint, late bigint"""
@@ -75,7 +75,7 @@ def stream_outcome_windows(
         )
 
     log = data.stream("visit_log", pace.files_per_batch)
-    run_stream(log.dropDuplicates(["event_id"]), write_batch, folder, pace)
+    run_stream(drop_redelivered(log, "event_id", pace), write_batch, folder, pace)
     return hours.read()
 
 
