@@ -10,7 +10,6 @@ from walkmatch.runtime import limits
 # Makes tiny tables take the paths that large ones take: nothing is broadcast, sorted data spans
 # several slices, and only the smallest pieces of graph are finished inside a task.
 AS_IF_LARGE = {
-    limits.BROADCAST_ROWS: "0",
     limits.TASK_ROWS: "20",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",

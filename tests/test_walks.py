@@ -9,7 +9,6 @@ from tests.support.builders import action, frame, node, write_tables
 from tests.support.compare import assert_rows, rows_of
 from tests.support.settings import AS_IF_LARGE, configured
 from walkmatch.functions.draws import draw
-from walkmatch.operators.sampling import Adjacency
 from walkmatch.operators.terrain import Terrain
 from walkmatch.operators.walks import MergingWalk
 from walkmatch.plans import walks
@@ -88,14 +87,14 @@ def test_finishing_in_a_task_equals_walking_by_joins(spark):
     rng = random.Random(2)
     sizes = {1: 4, 2: 6, 3: 40}
     edges = [(g, *rng.choices(range(n), k=2)) for g, n in sizes.items() for _ in range(3 * n)]
-    adjacency = Adjacency.build(frame(spark, "g int, src bigint, dst bigint", edges), by=["g"])
+    terrain = Terrain.build(frame(spark, "g int, src bigint, dst bigint", edges), by=["g"])
     starts = [(g, team, 3 * g, id) for g in sizes for team in "ab" for id in range(5)]
     starts = Counted.of(frame(spark, "g int, team string, max_steps int, id bigint", starts))
-    walk = MergingWalk(Terrain.build(adjacency), seed=7, stop_probability=0.1)
+    walk = MergingWalk(terrain, seed=7, stop_probability=0.1)
 
     def visits(task_rows: int):
         with configured(spark, {limits.TASK_ROWS: str(task_rows)}):
-            return walk.visits(starts).toArrow()
+            return walk.visits(starts).frame.toArrow()
 
     by_joins = rows_of(visits(0))
     assert {row[-1] for row in by_joins} == {None, "sink", "random", "cap"}

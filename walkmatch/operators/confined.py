@@ -6,7 +6,8 @@ steps instead. The same goes for the many small graphs of separate sites.
 """
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import batched
 
@@ -15,123 +16,165 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from walkmatch.operators.propagation import shortest_paths
-from walkmatch.operators.terrain import Terrain
+from walkmatch.operators.sampling import Adjacency
+from walkmatch.operators.terrain import Hazards
 from walkmatch.runtime import limits
 from walkmatch.runtime.joins import lookup
 from walkmatch.runtime.scratch import Counted, store
 
 _BATCH_ROWS = 65_536
-_PLACE = ("first_slot", "degree", "halts", "first_match", "n_matches")
 _VISIT = {"step": pa.int32(), "id": pa.int64(), "next_id": pa.int64(), "stop_reason": pa.string()}
 
 
 def _visits(rows: dict[str, list], step: int, seed: int, stop_below: int) -> Iterator[tuple]:
     """The row number of a walker, then step, id, next id and stop reason, for every visit."""
-    places = dict(zip(rows["id"], zip(*(rows[column] for column in _PLACE))))
-    targets = dict(zip(rows["slot"], rows["dst"]))
+
+    def columns(*names: str) -> Iterator[tuple]:
+        return zip(*(rows.get(name, ()) for name in names))
+
+    sources = dict(zip(rows["source"], columns("first_slot", "degree")))
+    targets = dict(columns("slot", "dst"))
+    hazards = dict(zip(columns("variant", "hazard"), columns("halts", "first_match", "n_matches")))
     decoys = set(rows.get("rank", ()))
 
     def draw(tag: str, vertex: int) -> int:
         return int(hashlib.md5(f"{seed}:{tag}:{step}:{vertex}".encode()).hexdigest()[:15], 16)
 
-    def leave(vertex: int, cap: int) -> tuple[int | None, str | None]:
-        first_slot, degree, halts, first_match, n_matches = places.get(vertex, [None] * len(_PLACE))
+    def leave(walker: int, vertex: int) -> tuple[int | None, str | None]:
+        halts, first_match, n_matches = hazards.get((rows["variant"][walker], vertex), (0, 0, 0))
         if halts or (n_matches and first_match + draw("match", vertex) % n_matches in decoys):
             return None, "halt"
-        if not degree:
+        if vertex not in sources:
             return None, "sink"
         if stop_below and draw("stop", vertex) < stop_below:
             return None, "random"
-        return targets[first_slot + draw("hop", vertex) % degree], "cap" if step == cap else None
+        first_slot, degree = sources[vertex]
+        target = targets[first_slot + draw("hop", vertex) % degree]
+        return target, "cap" if step == rows["cap"][walker] else None
 
     walkers = [row for row, start in enumerate(rows["start"]) if start is not None]
     lanes = {rows["lane"][row]: row for row in walkers}
     frontier = {(lanes[rows["lane"][row]], rows["start"][row]) for row in walkers}
     while frontier:
-        visits = [(row, step, vertex, *leave(vertex, rows["cap"][row])) for row, vertex in frontier]
+        visits = [(row, step, vertex, *leave(row, vertex)) for row, vertex in frontier]
         yield from visits
         frontier = {(row, target) for row, _, _, target, reason in visits if reason is None}
         step += 1
 
 
-def _reachable_places(terrain: Terrain, frontier: DataFrame) -> DataFrame:
-    """The places that the walkers could still visit.
-
-    The search names a vertex by its first slot, which is unique even across separate graphs.
-    """
-    by, places = terrain.adjacency.by, terrain.places
-    passable = places.frame.where("degree > 0 AND halts IS NOT TRUE")
-    sources = passable.selectExpr(*by, "id AS src", "first_slot AS source")
-    edges = lookup(terrain.adjacency.slots.frame, sources, [*by, "src"], "inner")
-    edges = edges.selectExpr(*by, "source", "dst AS id").distinct()
-    arrivals = store(lookup(edges, places, terrain.keys, "inner"))
-    here = lookup(frontier.select(terrain.keys).distinct(), places, terrain.keys, "inner")
-    onward = arrivals.frame.where("degree > 0")
-    links = onward.selectExpr("source AS src", "first_slot AS dst", "0 AS weight")
-    seeds = here.where("degree > 0").selectExpr("first_slot AS id", "0 AS distance", "0L AS origin")
-    reached = shortest_paths(Counted(links, arrivals.rows), seeds).selectExpr("id AS source")
-    later = lookup(arrivals.frame, reached, "source", "semi").drop("source")
-    return store(here.unionByName(later).distinct()).frame
-
-
-def _region_tables(terrain: Terrain, places: DataFrame) -> Iterator[DataFrame]:
-    """By ``region``: its places, the slots that leave them, and the ranks that halt a walker."""
-    by = terrain.adjacency.by
-    yield places.select("region", "id", *_PLACE)
-    sources = places.selectExpr("region", *by, "id AS src")
-    slots = lookup(terrain.adjacency.slots.frame, sources, [*by, "src"], "inner")
-    yield slots.select("region", "slot", "dst")
-    if terrain.decoys:
-        runs = places.where("n_matches > 0").select("region", "first_match", "n_matches").distinct()
-        ranks = "explode(sequence(first_match, first_match + n_matches - 1)) AS rank"
-        yield lookup(runs.selectExpr("region", ranks), terrain.decoys, "rank", "semi")
-
-
-def finish_confined(
-    terrain: Terrain, frontier: Counted, step: int, cap: str, seed: int, stop_below: int
-) -> tuple[DataFrame | None, Counted]:
-    """Finish the walks whose region is within the task limit, exactly as joins would.
-
-    At step 0 a region is a whole separate graph, and later it is what that graph's walkers can
-    still reach. Visits leave a task in batches, so a long walk needs no more memory than a short
-    one.
-
-    Args:
-        frontier: the ``id`` of each walker at ``step``, and columns that pass through.
-        cap: the SQL of a walker's last step.
-        stop_below: a walker chooses to finish if its draw for that is below this number.
-
-    Returns:
-        The remaining visits of those walks, or None if there are none, and the other walkers.
-    """
-    carried = [column for column in frontier.frame.columns if column not in ("step", "id")]
-    region = f"struct({', '.join(terrain.adjacency.by) or 0}) AS region"
-    places = _reachable_places(terrain, frontier.frame) if step else terrain.places.frame
-    places, walkers = places.selectExpr("*", region), frontier.frame.selectExpr("*", region)
-
-    weights = places.selectExpr("region", "1 + nvl(degree, 0) + nvl(n_matches, 0) AS size")
-    sizes = weights.union(walkers.selectExpr("region", "1")).groupBy("region")
-    fits = F.expr(f"sum(size) <= {limits.task_rows(places.sparkSession)} AS fits")
-    regions = store(sizes.agg(fits), too_large="count_if(NOT fits)")
-    large = Counted(regions.frame.where("NOT fits"), regions.metrics["too_large"])
-    if large.rows == regions.rows:
-        return None, frontier
-    others = Counted(frontier.frame.where("false"), 0)
-    if large.rows:
-        others = store(lookup(walkers, large, "region", "semi").drop("region"))
-        places, walkers = (lookup(rows, large, "region", "anti") for rows in (places, walkers))
-
-    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches)
-        rows = table.drop_columns(["region", *carried]).to_pydict()
-        for batch in batched(_visits(rows, step, seed, stop_below), _BATCH_ROWS):
-            walker_rows, *fields = zip(*batch)
-            kept = [table[name].take(pa.array(walker_rows)).combine_chunks() for name in carried]
-            made = [pa.array(values, kind) for values, kind in zip(fields, _VISIT.values())]
-            yield pa.record_batch([*kept, *made], names=[*carried, *_VISIT])
-
-    lane = f"to_json(struct({', '.join([*carried, 'step'])})) AS lane"
-    starts = walkers.selectExpr("region", *carried, "id AS start", f"{cap} AS cap", lane)
-    rows = reduce(lambda a, b: a.unionByName(b, True), _region_tables(terrain, places), starts)
-    visits = walkers.selectExpr(*carried, "step", "id", "id AS next_id", "'' AS stop_reason")
-    return rows.groupBy("region").applyInArrow(finish, visits.schema.toNullable()), others
+def _packed_sql(columns: Sequence[str]) -> str:
+    """SQL for one string that stands for the values of any number of columns."""
+    return f"to_json(struct({', '.join(columns)}))" if columns else "''"
+
+
+@dataclass(frozen=True)
+class Regions:
+    """Walkers and the part of their graph that they are confined to, one region per graph."""
+
+    walkers: Counted
+    sources: DataFrame
+    slots: DataFrame
+    hazards: Hazards | None
+    by: tuple[str, ...]
+
+    @classmethod
+    def around(
+        cls, walkers: Counted, step: int, adjacency: Adjacency, hazards: Hazards | None
+    ) -> "Regions":
+        """The whole graphs at step 0, and later only what their ``walkers`` can still reach.
+
+        The search names a vertex by a hash of its keys. A collision would only enlarge a region.
+        """
+        sources, slots, by = adjacency.sources.frame, adjacency.slots.frame, adjacency.by
+        if step == 0:
+            return cls(walkers, sources, slots, hazards, by)
+
+        def name(column: str) -> str:
+            return f"xxhash64({', '.join([*by, column])})"
+
+        links = slots.selectExpr(f"{name('src')} AS src", f"{name('dst')} AS dst", "0 AS weight")
+        seeds = walkers.frame.selectExpr(f"{name('id')} AS id", "0 AS distance", "0L AS origin")
+        found = shortest_paths(store(links.distinct()), seeds.distinct())
+        reached = store(found.selectExpr("id AS name"))
+
+        def within(rows: DataFrame, column: str) -> DataFrame:
+            return lookup(rows.selectExpr("*", f"{name(column)} AS name"), reached, "name", "semi")
+
+        if hazards:
+            nearby = Counted(within(hazards.vertices.frame, "id"), hazards.vertices.rows)
+            hazards = replace(hazards, vertices=nearby)
+        return cls(walkers, within(sources, "id"), within(slots, "src"), hazards, by)
+
+    def _sizes(self) -> Iterator[DataFrame]:
+        """Upper bounds on the rows that each vertex and walker adds to its region's task."""
+        yield self.walkers.frame.selectExpr(*self.by, "1L AS size")
+        yield self.sources.selectExpr(*self.by, "1 + degree")
+        if self.hazards:
+            yield self.hazards.vertices.frame.selectExpr(*self.by, "1 + n_matches")
+
+    def _task_rows(self, confined: Callable[[DataFrame], DataFrame]) -> Iterator[DataFrame]:
+        """The tables that a task looks things up in, for the regions that are ``confined``."""
+        yield confined(self.sources).selectExpr("region", "id AS source", "first_slot", "degree")
+        yield confined(self.slots).select("region", "slot", "dst")
+        if self.hazards:
+            rules = confined(self.hazards.vertices.frame)
+            keys = ["region", f"{_packed_sql(self.hazards.by)} AS variant", "id AS hazard"]
+            yield rules.selectExpr(*keys, "halts", "first_match", "n_matches")
+            if self.hazards.decoys:
+                runs = rules.where("n_matches > 0").select("region", "first_match", "n_matches")
+                ranks = "explode(sequence(first_match, first_match + n_matches - 1)) AS rank"
+                drawable = runs.distinct().selectExpr("region", ranks)
+                yield lookup(drawable, self.hazards.decoys, "rank", "semi")
+
+    def finish(
+        self, step: int, cap: str, seed: int, stop_below: int
+    ) -> tuple[DataFrame | None, Counted]:
+        """Finish the walks whose region is within the task limit, exactly as joins would.
+
+        Visits leave a task in batches, so a long walk needs no more memory than a short one.
+
+        Args:
+            step: the step that the walkers are about to take.
+            cap: the SQL of a walker's last step.
+            stop_below: a walker chooses to finish if its draw for that is below this number.
+
+        Returns:
+            The remaining visits of those walks, or None if there are none, and the other walkers.
+        """
+        walkers = self.walkers.frame
+        carried = [column for column in walkers.columns if column not in ("step", "id")]
+        region = f"{_packed_sql(self.by)} AS region"
+        fits = F.expr(f"sum(size) <= {limits.task_rows(walkers.sparkSession)} AS fits")
+        sizes = reduce(DataFrame.union, self._sizes()).groupBy(F.expr(region))
+        regions = store(sizes.agg(fits), too_large="count_if(NOT fits)")
+        large = Counted(regions.frame.where("NOT fits"), regions.metrics["too_large"])
+        if large.rows == regions.rows:
+            return None, self.walkers
+
+        def confined(rows: DataFrame) -> DataFrame:
+            rows = rows.selectExpr("*", region)
+            return lookup(rows, large, "region", "anti") if large.rows else rows
+
+        def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            table = pa.Table.from_batches(batches)
+            rows = table.drop_columns(["region", *carried]).to_pydict()
+            for batch in batched(_visits(rows, step, seed, stop_below), _BATCH_ROWS):
+                numbers, *fields = zip(*batch)
+                kept = [table[name].take(pa.array(numbers)).combine_chunks() for name in carried]
+                made = [pa.array(values, kind) for values, kind in zip(fields, _VISIT.values())]
+                yield pa.record_batch([*kept, *made], names=[*carried, *_VISIT])
+
+        rows = confined(walkers).selectExpr(
+            "region",
+            *carried,
+            "id AS start",
+            f"{cap} AS cap",
+            f"{_packed_sql(carried)} AS lane",
+            f"{_packed_sql(self.hazards.by if self.hazards else ())} AS variant",
+        )
+        for table in self._task_rows(confined):
+            rows = rows.unionByName(table, allowMissingColumns=True)
+        visits = walkers.selectExpr(*carried, "step", "id", "id AS next_id", "'' AS stop_reason")
+        finished = rows.groupBy("region").applyInArrow(walk, visits.schema.toNullable())
+        others = lookup(walkers.selectExpr("*", region), large, "region", "semi").drop("region")
+        return finished, store(others) if large.rows else Counted(others, 0)

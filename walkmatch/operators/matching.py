@@ -70,6 +70,15 @@ def similarity_join(
     return pairs.unionByName(lonely.select(*left.columns), allowMissingColumns=True)
 
 
+def each_threshold_sql(thresholds: Sequence[float]) -> str:
+    """SQL that repeats a row for each distinct ``threshold``, with its ``tolerance``."""
+    cases = ", ".join(
+        f"named_struct('threshold', {double_sql(t)}, 'tolerance', {tolerance_sql(t)})"
+        for t in dict.fromkeys(thresholds)
+    )
+    return f"inline(array({cases}))"
+
+
 def count_within(
     left: DataFrame, right: DataFrame, tolerance: str = "tolerance", by: Sequence[str] = ()
 ) -> DataFrame:
@@ -120,11 +129,7 @@ def sweep_thresholds(
     observed: DataFrame, baseline: DataFrame, thresholds: Sequence[float]
 ) -> DataFrame:
     """One row per threshold with its number of pairs and of unmatched and ambiguous vertices."""
-    cases = ", ".join(
-        f"named_struct('threshold', {double_sql(t)}, 'tolerance', {tolerance_sql(t)})"
-        for t in dict.fromkeys(thresholds)
-    )
-    each_threshold = f"inline(array({cases}))"
+    each_threshold = each_threshold_sql(thresholds)
     values = observed.groupBy("stored_value").agg(F.expr("count(1) AS vertices"))
     counts = count_within(values.selectExpr("*", each_threshold), baseline)
     zeros = observed.sparkSession.sql(f"SELECT {each_threshold}, 0L AS vertices, 0L AS n_matches")

@@ -77,7 +77,10 @@ class VertexIndex:
         return cls(ids, store(ids.frame.groupBy(*by).agg(*spans)), tuple(by))
 
     def sample(self, count: int, seed: int = SEED) -> Counted:
-        """Exactly ``count`` rows ``walker, id`` per graph, drawn uniformly and with replacement."""
+        """Exactly ``count`` draws per graph, uniform and with replacement.
+
+        Each has its ``walker``, from 0, the ``id`` drawn and the ``size`` of its graph.
+        """
         count = int(count) if self.ids.rows else 0
         if self.by:
             walkers = self.groups.frame.selectExpr("*", f"explode(sequence(0L, {count})) AS walker")
@@ -86,10 +89,10 @@ class VertexIndex:
             walkers = self.ids.frame.sparkSession.range(count)
             walkers = walkers.selectExpr("id AS walker", "0L AS first", f"{self.ids.rows}L AS size")
         number = pick_sql(draw_sql(seed, "seed", "walker", "0"), "first", "size")
-        drawn = walkers.selectExpr("walker", f"{number} AS number")
+        drawn = walkers.selectExpr("walker", "size", f"{number} AS number")
         total = count * self.groups.rows
         picks = probe(Counted(drawn, total), self.ids, "number")
-        return Counted(picks.select(*self.by, "walker", "id"), total)
+        return Counted(picks.select(*self.by, "walker", "id", "size"), total)
 
 
 def sample_neighbor(rows: Counted, adjacency: Adjacency, number: str) -> DataFrame:
@@ -105,7 +108,7 @@ def sample_neighbor(rows: Counted, adjacency: Adjacency, number: str) -> DataFra
     )
 
 
-def sample_match(rows: DataFrame, ranked: Counted, number: str) -> DataFrame:
+def sample_match(rows: Counted, ranked: Counted, number: str) -> DataFrame:
     """Add ``match_id`` and ``match_valuable`` of one uniformly chosen match, or nulls.
 
     Args:
@@ -113,5 +116,6 @@ def sample_match(rows: DataFrame, ranked: Counted, number: str) -> DataFrame:
         ranked: the same baseline, as ``matching.rank_by_value`` returns it.
         number: the SQL of the draw that picks the match.
     """
-    drawn = rows.selectExpr("*", f"{pick_sql(number, 'first_match', 'n_matches')} AS rank")
-    return lookup(drawn, ranked, "rank").select(*rows.columns, "match_id", "match_valuable")
+    drawn = rows.frame.selectExpr("*", f"{pick_sql(number, 'first_match', 'n_matches')} AS rank")
+    matched = probe(Counted(drawn, rows.rows), ranked, "rank")
+    return matched.select(*rows.frame.columns, "match_id", "match_valuable")

@@ -6,83 +6,117 @@ visit is a failure and ends the walk.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import partial, reduce
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from walkmatch.functions.draws import draw_sql
 from walkmatch.functions.records import outcome_sql
-from walkmatch.functions.similarity import double_sql
-from walkmatch.operators.matching import match_counts, rank_by_value
-from walkmatch.operators.sampling import Adjacency, VertexIndex, sample_match, sample_neighbor
+from walkmatch.operators.matching import count_within, each_threshold_sql, rank_by_value
+from walkmatch.operators.sampling import VertexIndex, sample_match, sample_neighbor
 from walkmatch.operators.terrain import Hazards, Terrain
 from walkmatch.operators.visits import OUTCOME_COUNTS, outcome_counts
 from walkmatch.operators.walks import MergingWalk
-from walkmatch.runtime.joins import lookup
+from walkmatch.runtime.joins import probe
 from walkmatch.runtime.scratch import Counted, store
 from walkmatch.runtime.session import concurrently
 from walkmatch.settings import RunSettings
 
 
-def _count_matches(
-    observed: DataFrame, baseline: DataFrame, threshold: float, by: Sequence[str] = ()
-) -> Counted:
-    narrow = observed.select(*by, "id", "stored_value", "valuable")
-    return store(match_counts(narrow, baseline, threshold, by).drop("stored_value"))
-
-
-def entry_points(picks: Counted, adjacency: Adjacency, seed: int) -> DataFrame:
-    """Move each ``walker`` from the ``id`` that it picked to where its walk starts, one hop on."""
-    entered = sample_neighbor(picks, adjacency, draw_sql(seed, "entry", "walker", "id"))
-    return entered.selectExpr(*adjacency.by, "walker", "next_id AS id")
-
-
 @dataclass(frozen=True)
-class MatchedGraph:
-    """An observed graph, indexed so that a hop and a match each cost one lookup.
+class Matches:
+    """The matches of observed vertices, indexed so that drawing one costs two lookups.
 
     Attributes:
-        adjacency: the observed edges.
         ranked: the baseline vertices in value order.
-        counts: one row per matched observed vertex, with its run of matches in ``ranked``.
+        counts: one row per observed vertex and ``threshold``, with its run of ranks.
+        by: the columns besides ``id`` that a visit is looked up by; ``threshold`` is among them.
     """
 
-    adjacency: Adjacency
     ranked: Counted
     counts: Counted
-    seed: int
+    by: tuple[str, ...]
 
     @classmethod
     def build(
         cls,
         baseline: DataFrame,
         observed: DataFrame,
-        edges: DataFrame,
-        settings: RunSettings,
+        thresholds: Sequence[float],
         by: Sequence[str] = (),
-    ) -> "MatchedGraph":
-        """Index the baseline vertices, the observed ones to be matched, and the observed edges."""
-        tables = concurrently(
+    ) -> "Matches":
+        """Index the matches of the ``observed`` vertices at each of ``thresholds``."""
+        cases = observed.selectExpr(
+            *by, "id", "stored_value", "valuable", each_threshold_sql(thresholds)
+        )
+        ranked, counts = concurrently(
             observed.sparkSession,
-            lambda: Adjacency.build(edges, by),
             lambda: rank_by_value(baseline, by),
-            lambda: _count_matches(observed, baseline, settings.threshold, by),
+            lambda: store(count_within(cases, baseline, by=by).drop("stored_value")),
         )
-        return cls(*tables, settings.seed)
+        return cls(ranked, counts, (*by, "threshold"))
 
-    def walk(self) -> MergingWalk:
-        """The walk over this graph that a failure halts."""
-        hazards = Hazards.failed_matches(self.counts.frame, self.ranked)
-        return MergingWalk(Terrain.build(self.adjacency, hazards), self.seed)
+    def walk(self, terrain: Terrain, seed: int) -> MergingWalk:
+        """The walk that a failure halts. Each of its starts needs a ``threshold``."""
+        return MergingWalk(terrain, Hazards.failed_matches(self.counts, self.ranked, self.by), seed)
 
-    def classify(self, visits: DataFrame) -> DataFrame:
+    def classify(self, visits: Counted, seed: int) -> DataFrame:
         """Add the ``match_id`` that each visit of :meth:`walk` drew, and its ``outcome``."""
-        located = lookup(visits, self.counts, [*self.adjacency.by, "id"])
-        matched = sample_match(located, self.ranked, draw_sql(self.seed, "match", "step", "id"))
+        located = Counted(probe(visits, self.counts, [*self.by, "id"]), visits.rows)
+        matched = sample_match(located, self.ranked, draw_sql(seed, "match", "step", "id"))
         outcome = outcome_sql("match_id", "valuable", "match_valuable")
-        return matched.selectExpr(*visits.columns, "match_id", f"{outcome} AS outcome")
+        return matched.selectExpr(*visits.frame.columns, "match_id", f"{outcome} AS outcome")
+
+
+def _drop_walkers(
+    observed: DataFrame, edges: DataFrame, settings: RunSettings, by: Sequence[str]
+) -> tuple[Terrain, Counted]:
+    """The observed graph, and the ``id`` and ``max_steps`` that each ``walker`` starts with.
+
+    A walker picks a vertex at random and makes one entry hop from there.
+    """
+    terrain, index = concurrently(
+        observed.sparkSession,
+        lambda: Terrain.build(edges, by),
+        lambda: VertexIndex.build(observed, by),
+    )
+    picks = index.sample(settings.walkers, settings.seed)
+    entry = draw_sql(settings.seed, "entry", "walker", "id")
+    starts = sample_neighbor(picks, terrain.adjacency, entry).selectExpr(
+        *by, "walker", "next_id AS id", f"{settings.visit_multiple} * size AS max_steps"
+    )
+    return terrain, store(starts)
+
+
+def _classified_runs(
+    baseline: DataFrame,
+    observed: DataFrame,
+    edges: DataFrame,
+    thresholds: Sequence[float],
+    walker_counts: Sequence[int],
+    settings: RunSettings,
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """The visits of the run at each ``threshold`` and number of ``walkers``, all in one walk.
+
+    Only a valuable vertex can be a success or a failure, so no other is matched.
+    """
+    matches, (terrain, starts) = concurrently(
+        observed.sparkSession,
+        lambda: Matches.build(baseline, observed.where("valuable"), thresholds, by),
+        lambda: _drop_walkers(observed, edges, replace(settings, walkers=max(walker_counts)), by),
+    )
+    sizes = f"explode(array({', '.join(str(int(n)) for n in walker_counts)})) AS walkers"
+    runs = (
+        starts.frame.selectExpr("*", sizes)
+        .where("walker < walkers")
+        .selectExpr("*", each_threshold_sql(thresholds))
+        .drop("walker", "tolerance")
+    )
+    walk = matches.walk(terrain, settings.seed)
+    visits = walk.visits(Counted(runs, starts.rows * len(thresholds) * len(walker_counts)))
+    return matches.classify(visits, settings.seed)
 
 
 def walk_and_match(
@@ -92,24 +126,12 @@ def walk_and_match(
     settings: RunSettings = RunSettings(),
     by: Sequence[str] = (),
 ) -> DataFrame:
-    """The ``successes`` and ``failures`` of one run. Only valuable vertices need matching for that.
+    """The ``successes`` and ``failures`` of one run over two vertex tables and the observed edges.
 
     With ``by``, each group is a separate pair of snapshots with its own walkers and step cap.
     """
-    spark = observed.sparkSession
-    graph, index = concurrently(
-        spark,
-        lambda: MatchedGraph.build(baseline, observed.where("valuable"), edges, settings, by),
-        lambda: VertexIndex.build(observed, by),
-    )
-    picks = index.sample(settings.walkers, settings.seed)
-    starts = entry_points(picks, graph.adjacency, settings.seed).drop("walker")
-    max_steps = settings.visit_multiple * index.ids.rows
-    if by:
-        caps = index.groups.frame.selectExpr(*by, f"{settings.visit_multiple} * size AS max_steps")
-        starts, max_steps = lookup(starts, Counted(caps, index.groups.rows), by), None
-    walk, frontier = concurrently(spark, graph.walk, lambda: store(starts.distinct()))
-    return outcome_counts(graph.classify(walk.visits(frontier, max_steps)), by)
+    case = [settings.threshold], [settings.walkers]
+    return outcome_counts(_classified_runs(baseline, observed, edges, *case, settings, by), by)
 
 
 def sweep_settings(
@@ -122,36 +144,13 @@ def sweep_settings(
 ) -> DataFrame:
     """One summary row for the run at each combination of a threshold and a number of walkers.
 
-    All runs share one index of the edges and of the baseline, and the runs of one threshold share
-    their joins. ``settings`` supplies the seed and the visit multiple.
+    All runs share their indexes and their joins. ``settings`` supplies the seed and the visit
+    multiple.
     """
-    spark, claimed = observed.sparkSession, observed.where("valuable")
-    thresholds = list(dict.fromkeys(thresholds))
-    adjacency, ranked, index, *counts = concurrently(
-        spark,
-        lambda: Adjacency.build(edges),
-        lambda: rank_by_value(baseline),
-        lambda: VertexIndex.build(observed),
-        *[partial(_count_matches, claimed, baseline, threshold) for threshold in thresholds],
-    )
-    picks = index.sample(max(walker_counts), settings.seed)
-    entered = entry_points(picks, adjacency, settings.seed)
-    sizes = f"explode(array({', '.join(str(int(n)) for n in walker_counts)})) AS walkers"
-    starts = store(entered.selectExpr("*", sizes).where("walker < walkers").drop("walker"))
-
-    def run(threshold: float, matches: Counted) -> DataFrame:
-        graph = MatchedGraph(adjacency, ranked, matches, settings.seed)
-        visits = graph.walk().visits(starts, settings.visit_multiple * index.ids.rows)
-        return graph.classify(visits).selectExpr(f"{double_sql(threshold)} AS threshold", "*")
-
-    runs = concurrently(spark, *[partial(run, *case) for case in zip(thresholds, counts)])
-    return (
-        reduce(DataFrame.unionByName, runs)
-        .groupBy("threshold", "walkers")
-        .agg(
-            F.expr("count_if(step = 0) AS starts"),
-            F.expr("count(1) AS visits"),
-            F.expr("max(step) AS last_step"),
-            *map(F.expr, OUTCOME_COUNTS),
-        )
+    visits = _classified_runs(baseline, observed, edges, thresholds, walker_counts, settings)
+    return visits.groupBy("threshold", "walkers").agg(
+        F.expr("count_if(step = 0) AS starts"),
+        F.expr("count(1) AS visits"),
+        F.expr("max(step) AS last_step"),
+        *map(F.expr, OUTCOME_COUNTS),
     )

@@ -9,6 +9,7 @@ from walkmatch.operators import drift, matching
 from walkmatch.operators.alignment import align
 from walkmatch.operators.edge_matching import confirm_edges
 from walkmatch.operators.sampling import sample_match
+from walkmatch.runtime.scratch import store
 from walkmatch.runtime.session import concurrently
 from walkmatch.settings import SEED, THRESHOLD
 from walkmatch.sources.tables import DataFolder
@@ -52,7 +53,7 @@ def match_sample(
     observed, baseline = _values(spark, data_dir)
     counts, ranked = concurrently(
         spark,
-        lambda: matching.match_counts(observed, baseline, threshold),
+        lambda: store(matching.match_counts(observed, baseline, threshold)),
         lambda: matching.rank_by_value(baseline),
     )
     picked = sample_match(counts, ranked, fast_draw_sql(seed, "match", "id"))

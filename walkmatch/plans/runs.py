@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from walkmatch.operators.audit import require_nodes
 from walkmatch.operators.graph import to_edges, to_vertices
-from walkmatch.operators.walk_match import MatchedGraph, sweep_settings, walk_and_match
+from walkmatch.operators.terrain import Terrain
+from walkmatch.operators.walk_match import Matches, sweep_settings, walk_and_match
 from walkmatch.runtime import files
-from walkmatch.runtime.scratch import store
+from walkmatch.runtime.scratch import Counted, store
 from walkmatch.runtime.session import concurrently
 from walkmatch.schemas import SIDES
 from walkmatch.settings import RunSettings
@@ -109,12 +110,16 @@ def walk_match_visit_log(
             return table.read()
         starts, first_step = going_on.selectExpr("next_id AS id"), last_step + 1
 
-    edges = data.edges("observed", keep=["seq"])
-    graph = MatchedGraph.build(*map(data.vertices, SIDES), edges, settings)
-    max_steps = settings.visit_multiple * graph.counts.rows
-    walk, frontier = concurrently(spark, graph.walk, lambda: store(starts.distinct()))
-    for step, visits in walk.legs(frontier, max_steps, first_step):
-        table.write(graph.classify(visits.distinct()), step)
+    matches, terrain, frontier = concurrently(
+        spark,
+        lambda: Matches.build(*map(data.vertices, SIDES), [settings.threshold]),
+        lambda: Terrain.build(data.edges("observed", keep=["seq"])),
+        lambda: store(starts.distinct().withColumn("threshold", F.lit(float(settings.threshold)))),
+    )
+    max_steps = settings.visit_multiple * matches.counts.rows
+    for step, leg in matches.walk(terrain, settings.seed).legs(frontier, max_steps, first_step):
+        visits = Counted(leg.frame.distinct(), leg.rows)
+        table.write(matches.classify(visits, settings.seed), step)
     return table.read()
 
 

@@ -15,17 +15,15 @@ from walkmatch.sinks.output import OutputFolder
 from walkmatch.sources.tables import DataFolder
 
 
-def _adjacency(data: DataFolder) -> Adjacency:
-    return Adjacency.build(data.edges("observed", keep=["seq"]))
+def _edges(data: DataFolder) -> DataFrame:
+    return data.edges("observed", keep=["seq"])
 
 
-def _terrain_and_starts(
-    data: DataFolder, *columns: str, hazards: Hazards | None = None
-) -> tuple[Terrain, Counted]:
+def _terrain_and_starts(data: DataFolder, *columns: str) -> tuple[Terrain, Counted]:
     """The observed graph laid out for walking, and the ``id`` and ``columns`` of the starts."""
     terrain, starts = concurrently(
         data.spark,
-        lambda: Terrain.build(_adjacency(data), hazards),
+        lambda: Terrain.build(_edges(data)),
         lambda: Counted.of(data.table("walk_starts").select("id", *columns)),
     )
     return terrain, starts
@@ -42,7 +40,7 @@ def vertex_sample(
 ) -> DataFrame:
     """Draw observed vertices uniformly and with replacement; by default as many as there are."""
     index = VertexIndex.build(DataFolder(spark, data_dir).table("observed_nodes"))
-    return index.sample(index.ids.rows if count is None else count, seed).frame
+    return index.sample(index.ids.rows if count is None else count, seed).frame.drop("size")
 
 
 def neighbor_sample(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
@@ -51,7 +49,7 @@ def neighbor_sample(spark: SparkSession, data_dir: str, seed: int = SEED) -> Dat
     walkers, adjacency = concurrently(
         spark,
         lambda: Counted.of(data.table("walk_starts").where("id IS NOT NULL")),
-        lambda: _adjacency(data),
+        lambda: Adjacency.build(_edges(data)),
     )
     return sample_neighbor(walkers, adjacency, draw_sql(seed, "entry", "walker_id", "id"))
 
@@ -61,7 +59,7 @@ def random_walk(
 ) -> DataFrame:
     """Run merging random walks of bounded length from all starts, and return every visit."""
     terrain, starts = _terrain_and_starts(DataFolder(spark, data_dir))
-    return MergingWalk(terrain, seed).visits(starts, max_steps)
+    return MergingWalk(terrain, seed=seed).visits(starts, max_steps).frame
 
 
 def walk_until(
@@ -73,9 +71,12 @@ def walk_until(
 ) -> DataFrame:
     """Run merging random walks that end on the first vertex whose attributes meet a condition."""
     data = DataFolder(spark, data_dir)
-    hazards = Hazards.where(data.vertices("observed"), condition)
-    terrain, starts = _terrain_and_starts(data, hazards=hazards)
-    return MergingWalk(terrain, seed).visits(starts, max_steps)
+    (terrain, starts), hazards = concurrently(
+        spark,
+        lambda: _terrain_and_starts(data),
+        lambda: Hazards.where(data.vertices("observed"), condition),
+    )
+    return MergingWalk(terrain, hazards, seed).visits(starts, max_steps).frame
 
 
 def walk_random_stop(
@@ -90,8 +91,8 @@ def walk_random_stop(
     (terrain, starts), vertices = concurrently(
         spark, lambda: _terrain_and_starts(data), data.vertices("observed").count
     )
-    walk = MergingWalk(terrain, seed, stop_probability)
-    return walk.visits(starts, visit_multiple * vertices)
+    walk = MergingWalk(terrain, seed=seed, stop_probability=stop_probability)
+    return walk.visits(starts, visit_multiple * vertices).frame
 
 
 def independent_walks(

@@ -3,15 +3,28 @@
 A limit only chooses between two exact ways to compute a result. It never drops a row.
 """
 
+import re
+
 from pyspark.sql import SparkSession
 
 BROADCAST_ROWS = "spark.walkmatch.broadcastRows"
 TASK_ROWS = "spark.walkmatch.taskRows"
 
+_NARROW_ROW_BYTES = 20
+
+
+def _bytes(size: str) -> int:
+    number, unit = re.fullmatch(r"(-?\d+)\s*([kmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) * 1024 ** " kmgtp".index(unit or " ")
+
 
 def broadcast_rows(spark: SparkSession) -> int:
-    """The most rows of a narrow table that is broadcast. Larger tables are shuffled."""
-    return int(spark.conf.get(BROADCAST_ROWS, "500000"))
+    """The most rows of a narrow table that is broadcast. Larger tables are shuffled.
+
+    Unless it is set, it follows Spark's own threshold, so turning that off turns this off too.
+    """
+    threshold = _bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
+    return int(spark.conf.get(BROADCAST_ROWS, None) or threshold // _NARROW_ROW_BYTES)
 
 
 def task_rows(spark: SparkSession) -> int:
