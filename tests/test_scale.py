@@ -4,7 +4,7 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
 from tests.support.compare import assert_matches_sql
 from tests.support.settings import AS_IF_LARGE, configured
@@ -111,6 +111,12 @@ def test_scratch_tables_live_in_the_checkpoint_folder_until_their_scope_ends(spa
     assert [path.name for path in tmp_path.rglob("*") if path.is_file()] == ["keep"]
 
 
+def test_a_table_is_measured_again_if_its_observation_is_lost(spark, monkeypatch):
+    monkeypatch.setattr(Observation, "get", {})
+    table = store(spark.range(5), total="sum(id)")
+    assert (table.rows, table.metrics) == (5, {"total": 10})
+
+
 def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

@@ -8,8 +8,6 @@ from walkmatch.functions.similarity import score_sql
 from walkmatch.models.linear import LogisticModel
 from walkmatch.operators.matching import HAS_VALUE, nearest_match
 from walkmatch.runtime.joins import lookup
-from walkmatch.runtime.scratch import store
-from walkmatch.runtime.session import concurrently
 from walkmatch.schemas import INTEGER_ATTRIBUTES
 
 # The attributes that a candidate has to share: all of them, or one of two halves, so that a change
@@ -54,9 +52,6 @@ def candidate_origins(observed: DataFrame, baseline: DataFrame) -> DataFrame:
     block of attributes with it, the one nearest in value. That is an exact search over the whole
     block, however large, and lists no pairs.
     """
-    observed, baseline = concurrently(
-        observed.sparkSession, lambda: store(observed).frame, lambda: store(baseline).frame
-    )
     nearest = nearest_match(_blocked(observed), _blocked(baseline), by=["block"])
     found = nearest.where("match_id != id").selectExpr("id", "match_id AS origin_id").distinct()
     pairs = found.unionByName(observed.selectExpr("id", "id AS origin_id"))

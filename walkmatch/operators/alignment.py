@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from walkmatch.functions.similarity import double_sql, score_sql
 from walkmatch.operators.matching import HAS_VALUE, mutual_matches, nearest_match
 from walkmatch.runtime.joins import lookup
-from walkmatch.runtime.scratch import store
-from walkmatch.runtime.session import concurrently
+from walkmatch.runtime.scratch import store, store_all
 from walkmatch.settings import THRESHOLD
 
 
@@ -75,16 +74,15 @@ def align(
     goes on until a pass grows the alignment by no more than the share ``min_growth``.
     """
     matching = f"score > {double_sql(threshold)}"
+    observed, baseline = store_all(*(v.select("id", "stored_value") for v in (observed, baseline)))
     aligned = store(_unique_values(observed, baseline).where(matching))
 
     def left_over(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
         return _unaligned(observed, pairs, "id"), _unaligned(baseline, pairs, "match_id")
 
     left, right = left_over(aligned.frame)
-    seen, known = concurrently(
-        observed.sparkSession,
-        lambda: store(_neighborhoods(left, observed_edges)).frame,
-        lambda: store(_neighborhoods(right, baseline_edges)).frame,
+    seen, known = store_all(
+        _neighborhoods(left, observed_edges), _neighborhoods(right, baseline_edges)
     )
     growing = aligned.rows > 0
     while growing:

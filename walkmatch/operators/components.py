@@ -7,9 +7,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from walkmatch.operators.graph import degrees
-from walkmatch.operators.propagation import is_tail, open_links, search_tail, shortest_paths
-from walkmatch.operators.reach import reverse
+from walkmatch.operators.graph import degrees, reverse
+from walkmatch.operators.paths import is_tail, search_tail, shortest_paths
+from walkmatch.operators.propagation import open_links
 from walkmatch.runtime import limits
 from walkmatch.runtime.joins import lookup
 from walkmatch.runtime.scratch import Counted, Stored, store

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from walkmatch.operators.propagation import shortest_paths
+from walkmatch.operators.paths import shortest_paths
 from walkmatch.operators.sampling import Adjacency
 from walkmatch.operators.terrain import Hazards
 from walkmatch.runtime import limits

@@ -13,8 +13,7 @@ from walkmatch.functions.similarity import band_cells_sql, cell_sql, tolerance_s
 from walkmatch.operators.matching import HAS_VALUE
 from walkmatch.operators.ordering import count_in_ranges, numbered
 from walkmatch.runtime.joins import lookup
-from walkmatch.runtime.scratch import store
-from walkmatch.runtime.session import concurrently
+from walkmatch.runtime.scratch import store, store_all
 from walkmatch.settings import THRESHOLD
 
 SPARSE_CELL_POINTS = 512
@@ -90,10 +89,8 @@ def confirm_edges(
     ``support`` counts the distinct baseline edges whose two ends match the edge's ends by value.
     ``same_ids`` tells whether the baseline has the edge by id.
     """
-    points, ends = concurrently(
-        observed.sparkSession,
-        lambda: store(_points(baseline_edges, baseline, threshold)).frame,
-        lambda: store(_end_values(observed_edges, observed)).frame,
+    points, ends = store_all(
+        _points(baseline_edges, baseline, threshold), _end_values(observed_edges, observed)
     )
     rectangles = _rectangles(ends, threshold)
     sizes = points.groupBy(*_CELL).agg(F.expr("count(1) AS size"))

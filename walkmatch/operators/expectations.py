@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from walkmatch.functions.similarity import double_sql
-from walkmatch.operators.graph import build_graph, edge_counts
+from walkmatch.operators.graph import build_graph, edge_counts, reverse
 from walkmatch.operators.matching import reconcile
 from walkmatch.operators.propagation import open_links
-from walkmatch.operators.reach import reverse
 from walkmatch.runtime.joins import lookup
 from walkmatch.runtime.scratch import Counted, Stored, store
 from walkmatch.runtime.session import concurrently

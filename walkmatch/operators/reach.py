@@ -7,19 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from walkmatch.functions.similarity import finite_sql
-from walkmatch.operators.propagation import open_links, shortest_paths
+from walkmatch.operators.graph import reverse
+from walkmatch.operators.paths import shortest_paths
+from walkmatch.operators.propagation import open_links
 from walkmatch.runtime.scratch import store
 
 # 2^9 registers per sketch give a standard error of about 5%.
 _SKETCH_BITS = 9
 
 
-def reverse(edges: DataFrame) -> DataFrame:
-    """The same edges, pointing the other way."""
-    others = [column for column in edges.columns if column not in ("src", "dst")]
-    return edges.selectExpr("dst AS src", "src AS dst", *others)
-
-
 def hops_from(ids: DataFrame, edges: DataFrame, starts: DataFrame) -> DataFrame:
     """The fewest ``hops`` from any of ``starts``, and the lowest ``start_id`` at that distance.
 

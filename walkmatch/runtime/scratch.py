@@ -12,15 +12,19 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, field
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from walkmatch.runtime import files, limits
+from walkmatch.runtime.session import concurrently
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_OBSERVATION_SECONDS = 30
+
 _application_folders: dict[tuple[str, str], str] = {}
 _lock = threading.Lock()
 _scope: ContextVar[list["Stored"] | None] = ContextVar("scratch_scope", default=None)
@@ -86,6 +90,15 @@ class Stored(Counted):
         system.delete(location, True)
 
 
+def _observed(observation: Observation) -> dict[str, Any]:
+    """The values of a finished observation; empty if a busy listener bus has dropped them."""
+    values: dict[str, Any] = {}
+    waiting = threading.Thread(target=lambda: values.update(observation.get), daemon=True)
+    waiting.start()
+    waiting.join(_OBSERVATION_SECONDS)
+    return dict(values)
+
+
 def store(frame: DataFrame, *, session: SparkSession | None = None, **metrics: str) -> Stored:
     """Write ``frame`` to a scratch table and return a handle that reads it back.
 
@@ -95,16 +108,23 @@ def store(frame: DataFrame, *, session: SparkSession | None = None, **metrics: s
     spark = session or frame.sparkSession
     path = scratch_path(spark, "table")
     observation = Observation()
-    aggregates = [F.expr(f"{sql} AS {name}") for name, sql in metrics.items()]
-    frame.observe(observation, F.expr("count(1) AS _rows"), *aggregates).write.parquet(path)
-    measured = dict(observation.get)
+    wanted = {"_rows": "count(1)", **metrics}
+    aggregates = [F.expr(f"{sql} AS {name}") for name, sql in wanted.items()]
+    frame.observe(observation, *aggregates).write.parquet(path)
     written = spark.read.schema(frame.schema).parquet(path)
+    measured = _observed(observation) or written.agg(*aggregates).first().asDict()
     stored = Stored(written, measured.pop("_rows"), measured, path)
     if (tables := _scope.get()) is not None:
         tables.append(stored)
     return stored
 
 
+def store_all(*frames: DataFrame) -> list[DataFrame]:
+    """Work out side by side several tables that will each be read more than once."""
+    tables = concurrently(frames[0].sparkSession, *[partial(store, frame) for frame in frames])
+    return [table.frame for table in tables]
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Release every table that is stored inside the block when it ends.
