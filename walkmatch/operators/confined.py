@@ -6,14 +6,17 @@ steps instead. The same goes for the many small graphs of separate sites.
 """
 
 import hashlib
-from collections.abc import Callable, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
-from itertools import batched
+from itertools import batched, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from walkmatch.operators.paths import shortest_paths
 from walkmatch.operators.sampling import Adjacency
@@ -22,44 +25,48 @@ from walkmatch.runtime import limits
 from walkmatch.runtime.joins import lookup
 from walkmatch.runtime.scratch import Counted, store
 
-_BATCH_ROWS = 65_536
-_VISIT = {"step": pa.int32(), "id": pa.int64(), "next_id": pa.int64(), "stop_reason": pa.string()}
+_BATCH_ROWS = 10_000
 
 
-def _visits(rows: dict[str, list], step: int, seed: int, stop_below: int) -> Iterator[tuple]:
-    """The row number of a walker, then step, id, next id and stop reason, for every visit."""
-
-    def columns(*names: str) -> Iterator[tuple]:
-        return zip(*(rows.get(name, ()) for name in names))
-
-    sources = dict(zip(rows["source"], columns("first_slot", "degree")))
-    targets = dict(columns("slot", "dst"))
-    hazards = dict(zip(columns("variant", "hazard"), columns("halts", "first_match", "n_matches")))
-    decoys = set(rows.get("rank", ()))
+def _visits(rows: Iterable[dict], step: int, seed: int, stop_below: int) -> Iterator[dict]:
+    """The visits of the walkers among the rows of one region."""
+    tables = defaultdict(list)
+    for row in rows:
+        tables[row["part"]].append(row[row["part"]])
+    sources = {source["id"]: source for source in tables["source"]}
+    targets = {edge["slot"]: edge["dst"] for edge in tables["edge"]}
+    hazards = {(hazard["variant"], hazard["id"]): hazard for hazard in tables["hazard"]}
+    decoys = {decoy["rank"] for decoy in tables["decoy"]}
+    lanes = {walker["lane"]: walker for walker in tables["walker"]}
 
     def draw(tag: str, vertex: int) -> int:
         return int(hashlib.md5(f"{seed}:{tag}:{step}:{vertex}".encode()).hexdigest()[:15], 16)
 
-    def leave(walker: int, vertex: int) -> tuple[int | None, str | None]:
-        halts, first_match, n_matches = hazards.get((rows["variant"][walker], vertex), (0, 0, 0))
-        if halts or (n_matches and first_match + draw("match", vertex) % n_matches in decoys):
+    def halts(hazard: dict) -> bool:
+        if hazard["halts"]:
+            return True
+        return hazard["first_match"] + draw("match", hazard["id"]) % hazard["n_matches"] in decoys
+
+    def leave(walker: dict, vertex: int) -> tuple[int | None, str | None]:
+        hazard, source = hazards.get((walker["variant"], vertex)), sources.get(vertex)
+        if hazard and halts(hazard):
             return None, "halt"
-        if vertex not in sources:
+        if not source:
             return None, "sink"
         if stop_below and draw("stop", vertex) < stop_below:
             return None, "random"
-        first_slot, degree = sources[vertex]
-        target = targets[first_slot + draw("hop", vertex) % degree]
-        return target, "cap" if step == rows["cap"][walker] else None
+        target = targets[source["first_slot"] + draw("hop", vertex) % source["degree"]]
+        return target, "cap" if step == walker["cap"] else None
 
-    walkers = [row for row, start in enumerate(rows["start"]) if start is not None]
-    lanes = {rows["lane"][row]: row for row in walkers}
-    frontier = {(lanes[rows["lane"][row]], rows["start"][row]) for row in walkers}
+    frontier = {(walker["lane"], walker["id"]) for walker in tables["walker"]}
     while frontier:
-        visits = [(row, step, vertex, *leave(row, vertex)) for row, vertex in frontier]
-        yield from visits
-        frontier = {(row, target) for row, _, _, target, reason in visits if reason is None}
-        step += 1
+        arrivals = set()
+        for lane, vertex in frontier:
+            target, reason = leave(lanes[lane], vertex)
+            yield dict(lanes[lane], step=step, id=vertex, next_id=target, stop_reason=reason)
+            if reason is None:
+                arrivals.add((lane, target))
+        frontier, step = arrivals, step + 1
 
 
 def _packed_sql(columns: Sequence[str]) -> str:
@@ -67,6 +74,11 @@ def _packed_sql(columns: Sequence[str]) -> str:
     return f"to_json(struct({', '.join(columns)}))" if columns else "''"
 
 
+def _part(rows: DataFrame, name: str, *fields: str) -> DataFrame:
+    """The ``fields`` of ``rows`` as the struct ``name``, ready to be united with other parts."""
+    return rows.selectExpr("region", f"'{name}' AS part", f"struct({', '.join(fields)}) AS {name}")
+
+
 @dataclass(frozen=True)
 class Regions:
     """Walkers and the part of their graph that they are confined to, one region per graph."""
@@ -112,19 +124,23 @@ class Regions:
         if self.hazards:
             yield self.hazards.vertices.frame.selectExpr(*self.by, "1 + n_matches")
 
-    def _task_rows(self, confined: Callable[[DataFrame], DataFrame]) -> Iterator[DataFrame]:
+    def _lookup_parts(self, confined: Callable[[DataFrame], DataFrame]) -> Iterator[DataFrame]:
         """The tables that a task looks things up in, for the regions that are ``confined``."""
-        yield confined(self.sources).selectExpr("region", "id AS source", "first_slot", "degree")
-        yield confined(self.slots).select("region", "slot", "dst")
+        yield _part(confined(self.sources), "source", "id", "first_slot", "degree")
+        yield _part(confined(self.slots), "edge", "slot", "dst")
         if self.hazards:
             rules = confined(self.hazards.vertices.frame)
-            keys = ["region", f"{_packed_sql(self.hazards.by)} AS variant", "id AS hazard"]
-            yield rules.selectExpr(*keys, "halts", "first_match", "n_matches")
+            yield _part(rules, "hazard", self._variant, "id", "halts", "first_match", "n_matches")
             if self.hazards.decoys:
                 runs = rules.where("n_matches > 0").select("region", "first_match", "n_matches")
                 ranks = "explode(sequence(first_match, first_match + n_matches - 1)) AS rank"
                 drawable = runs.distinct().selectExpr("region", ranks)
-                yield lookup(drawable, self.hazards.decoys, "rank", "semi")
+                yield _part(lookup(drawable, self.hazards.decoys, "rank", "semi"), "decoy", "rank")
+
+    @property
+    def _variant(self) -> str:
+        """SQL for the key that a walker shares with the hazards that it meets."""
+        return f"{_packed_sql(self.hazards.by if self.hazards else ())} AS variant"
 
     def finish(
         self, step: int, cap: str, seed: int, stop_below: int
@@ -155,26 +171,21 @@ class Regions:
             rows = rows.selectExpr("*", region)
             return lookup(rows, large, "region", "anti") if large.rows else rows
 
+        visit = walkers.selectExpr(*carried, "step", "id", "id AS next_id", "'' AS stop_reason")
+        schema = visit.schema.toNullable()
+
         def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            table = pa.Table.from_batches(batches)
-            rows = table.drop_columns(["region", *carried]).to_pydict()
-            for batch in batched(_visits(rows, step, seed, stop_below), _BATCH_ROWS):
-                numbers, *fields = zip(*batch)
-                kept = [table[name].take(pa.array(numbers)).combine_chunks() for name in carried]
-                made = [pa.array(values, kind) for values, kind in zip(fields, _VISIT.values())]
-                yield pa.record_batch([*kept, *made], names=[*carried, *_VISIT])
-
-        rows = confined(walkers).selectExpr(
-            "region",
-            *carried,
-            "id AS start",
-            f"{cap} AS cap",
-            f"{_packed_sql(carried)} AS lane",
-            f"{_packed_sql(self.hazards.by if self.hazards else ())} AS variant",
-        )
-        for table in self._task_rows(confined):
-            rows = rows.unionByName(table, allowMissingColumns=True)
-        visits = walkers.selectExpr(*carried, "step", "id", "id AS next_id", "'' AS stop_reason")
-        finished = rows.groupBy("region").applyInArrow(walk, visits.schema.toNullable())
+            records = (record for batch in batches for record in batch.to_pylist())
+            groups = groupby(records, itemgetter("region"))
+            visits = (v for _, group in groups for v in _visits(group, step, seed, stop_below))
+            for batch in batched(visits, _BATCH_ROWS):
+                yield pa.RecordBatch.from_pylist(list(batch), to_arrow_schema(schema))
+
+        lane = (f"{_packed_sql(carried)} AS lane", f"{cap} AS cap", self._variant)
+        parts = _part(confined(walkers), "walker", "id", *carried, *lane)
+        for part in self._lookup_parts(confined):
+            parts = parts.unionByName(part, allowMissingColumns=True)
+        grouped = parts.repartition("region").sortWithinPartitions("region")
+        finished = grouped.mapInArrow(walk, schema)
         others = lookup(walkers.selectExpr("*", region), large, "region", "semi").drop("region")
         return finished, store(others) if large.rows else Counted(others, 0)

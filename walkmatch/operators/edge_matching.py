@@ -21,26 +21,35 @@ SPARSE_CELL_POINTS = 512
 _CELL = ["x_cell", "y_cell"]
 
 
-def _end_values(edges: DataFrame, vertices: DataFrame) -> DataFrame:
-    """The distinct edges whose ends both have a finite value, with those as ``x`` and ``y``."""
-    values = vertices.where(HAS_VALUE)
+def _with_ends(edges: DataFrame, vertices: DataFrame) -> DataFrame:
+    """The distinct edges between ``vertices``, with their columns as ``x_...`` and ``y_...``."""
     pairs = edges.select("src", "dst").distinct()
-    pairs = lookup(pairs, values.selectExpr("id AS src", "stored_value AS x"), "src", "inner")
-    return lookup(pairs, values.selectExpr("id AS dst", "stored_value AS y"), "dst", "inner")
+    for end, axis in (("src", "x"), ("dst", "y")):
+        names = [end if column == "id" else f"{axis}_{column}" for column in vertices.columns]
+        pairs = lookup(pairs, vertices.toDF(*names), end, "inner")
+    return pairs
 
 
 def _points(edges: DataFrame, vertices: DataFrame, threshold: float) -> DataFrame:
-    points = _end_values(edges, vertices).groupBy("x", "y").agg(F.expr("count(1) AS support"))
+    """Each distinct point ``x, y`` with its cell, and its number of edges as ``support``."""
+    ends = _with_ends(edges, vertices.where(HAS_VALUE).select("id", "stored_value"))
+    values = ends.selectExpr("x_stored_value AS x", "y_stored_value AS y")
+    points = values.groupBy("x", "y").agg(F.expr("count(1) AS support"))
     return points.selectExpr("*", *[f"{cell_sql(a, threshold)} AS {a}_cell" for a in "xy"])
 
 
-def _rectangles(ends: DataFrame, threshold: float) -> DataFrame:
-    """Each edge's rectangle, once for each of the up to four cells that it touches."""
-    for axis in "xy":
-        ends = with_band(ends, axis, tolerance_sql(threshold), f"{axis}_").selectExpr(
-            "*", f"explode({band_cells_sql(threshold, f'{axis}_')}) AS {axis}_cell"
-        )
-    return ends.drop("x", "y")
+def _rectangles(edges: DataFrame, vertices: DataFrame, threshold: float) -> DataFrame:
+    """Each edge with the bands of its two ends."""
+    bands = with_band(vertices.where(HAS_VALUE), "stored_value", tolerance_sql(threshold))
+    return _with_ends(edges, bands.select("id", "low", "high"))
+
+
+def _per_cell(rectangles: DataFrame, threshold: float) -> DataFrame:
+    """Each rectangle once for each of the up to four cells that it touches."""
+    for axis in ("x_", "y_"):
+        cells = band_cells_sql(threshold, axis)
+        rectangles = rectangles.selectExpr("*", f"explode({cells}) AS {axis}cell")
+    return rectangles
 
 
 def _count_by_sorting(rectangles: DataFrame, points: DataFrame, largest_cell: int) -> DataFrame:
@@ -89,10 +98,11 @@ def confirm_edges(
     ``support`` counts the distinct baseline edges whose two ends match the edge's ends by value.
     ``same_ids`` tells whether the baseline has the edge by id.
     """
-    points, ends = store_all(
-        _points(baseline_edges, baseline, threshold), _end_values(observed_edges, observed)
+    points, rectangles = store_all(
+        _points(baseline_edges, baseline, threshold),
+        _rectangles(observed_edges, observed, threshold),
     )
-    rectangles = _rectangles(ends, threshold)
+    rectangles = _per_cell(rectangles, threshold)
     sizes = points.groupBy(*_CELL).agg(F.expr("count(1) AS size"))
     crowded = store(sizes.where(f"size > {sparse_cell_points}"), largest="max(size)")
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from walkmatch.functions.draws import draw_sql, pick_sql
 from walkmatch.operators.ordering import numbered
+from walkmatch.runtime import limits
 from walkmatch.runtime.joins import lookup, probe
 from walkmatch.runtime.scratch import Counted, store
 from walkmatch.settings import SEED
@@ -81,12 +82,14 @@ class VertexIndex:
 
         Each has its ``walker``, from 0, the ``id`` drawn and the ``size`` of its graph.
         """
+        spark = self.ids.frame.sparkSession
         count = int(count) if self.ids.rows else 0
         if self.by:
-            walkers = self.groups.frame.selectExpr("*", f"explode(sequence(0L, {count})) AS walker")
+            groups = self.groups.frame.repartition(limits.shuffle_partitions(spark), *self.by)
+            walkers = groups.selectExpr("*", f"explode(sequence(0L, {count})) AS walker")
             walkers = walkers.where(f"walker < {count}")
         else:
-            walkers = self.ids.frame.sparkSession.range(count)
+            walkers = spark.range(count)
             walkers = walkers.selectExpr("id AS walker", "0L AS first", f"{self.ids.rows}L AS size")
         number = pick_sql(draw_sql(seed, "seed", "walker", "0"), "first", "size")
         drawn = walkers.selectExpr("walker", "size", f"{number} AS number")

@@ -72,7 +72,7 @@ class Matches:
 def _drop_walkers(
     observed: DataFrame, edges: DataFrame, settings: RunSettings, by: Sequence[str]
 ) -> tuple[Terrain, Counted]:
-    """The observed graph, and the ``id`` and ``max_steps`` that each ``walker`` starts with.
+    """The observed graph, and each start's ``id``, ``max_steps`` and lowest ``walker``.
 
     A walker picks a vertex at random and makes one entry hop from there.
     """
@@ -86,7 +86,8 @@ def _drop_walkers(
     starts = sample_neighbor(picks, terrain.adjacency, entry).selectExpr(
         *by, "walker", "next_id AS id", f"{settings.visit_multiple} * size AS max_steps"
     )
-    return terrain, store(starts)
+    merged = starts.groupBy(*by, "id", "max_steps").agg(F.expr("min(walker) AS walker"))
+    return terrain, store(merged)
 
 
 def _classified_runs(

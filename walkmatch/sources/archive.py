@@ -20,6 +20,9 @@ SITE_SIDE = ("site_id", "side")
 _FILE = ("path", *SITE_SIDE, "written_at")
 _LAYOUT = r"site-(-?\d+)/([^/]+)/[^/]+$"
 
+# Splitting on one character needs no regular expression, and is several times faster.
+_LINES = "IF(contains(content, '\r'), split(content, '\r?\n'), split(content, '\n'))"
+
 
 def read_archive(spark: SparkSession, path: str, format: str = "table") -> DataFrame:
     """The archive in a file, folder or glob.
@@ -78,7 +81,7 @@ class DecodedArchive:
     def decode(cls, archive: DataFrame) -> "DecodedArchive":
         """Parse every line of ``archive`` once."""
         line = f"line -> IF({blank_sql('line')}, NULL, {decode_line_sql('line')})"
-        lines = f"transform(split(replace(content, '\r\n', '\n'), '\n'), {line})"
+        lines = f"transform({_LINES}, {line})"
         parsed = _use_all_cores(archive).selectExpr(*_FILE, f"explode(array({lines})) AS lines")
         corrupt = "c.problem IS NOT NULL"
         nodes, edges = (_count_lines_sql(f"c.kind = '{kind}'") for kind in ("node", "edge"))

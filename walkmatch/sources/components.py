@@ -30,14 +30,12 @@ def blank_sql(text: str) -> str:
     return f"({text} NOT RLIKE '[^ \t]')"
 
 
-def _incomplete_sql(record: str, kind: str) -> str:
-    return f"""{record}.seq IS NULL OR {kind} IS NULL
-               OR ({kind} = 'node' AND {record}.node.id IS NULL)
-               OR ({kind} = 'edge'
-                   AND ({record}.edge.from_id IS NULL OR {record}.edge.to_id IS NULL))"""
-
-
-def _component_sql(record: str, kind: str, problem: str, text: str) -> str:
+def _component_sql(record: str, kind: str, damage: str, text: str) -> str:
+    """SQL for the component of a parsed ``record``, unless it has ``damage`` or lacks a field."""
+    incomplete = f"""{record}.seq IS NULL OR {kind} IS NULL
+        OR ({kind} = 'node' AND {record}.node.id IS NULL)
+        OR ({kind} = 'edge' AND ({record}.edge.from_id IS NULL OR {record}.edge.to_id IS NULL))"""
+    problem = f"coalesce({damage}, IF({incomplete}, 'missing field', NULL))"
     sound = f"""named_struct('seq', {record}.seq, 'kind', {kind},
                              'node', IF({kind} = 'node', {record}.node, NULL),
                              'edge', IF({kind} = 'edge', {record}.edge, NULL),
@@ -47,21 +45,27 @@ def _component_sql(record: str, kind: str, problem: str, text: str) -> str:
     return f"IF({problem} IS NULL, {sound}, {corrupt})"
 
 
+def _let_sql(name: str, value: str, body: str) -> str:
+    """SQL for ``body``, in which ``name`` stands for a ``value`` that is computed only once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def decode_line_sql(text: str) -> str:
     """SQL for the struct of the component on the non-blank JSON line ``text``."""
     marker = f"xxhash64({text})"
     envelope = f"""concat('{{"items":[', {text}, ',{{"seq":', {marker}, '}}]}}')"""
     record = "get(parsed.items, 0)"
-    kind = f"CAST({record}.kind AS STRING)"
-    problem = f"""CASE
+    damage = f"""CASE
         WHEN (size(parsed.items) = 2 AND get(parsed.items, 1).seq = {marker}) IS NOT TRUE
           OR {record} IS NULL THEN 'not one JSON object'
         WHEN parsed.rejected IS NOT NULL
-          OR schema_of_variant({record}.kind) NOT IN ('STRING', 'VOID') THEN 'mistyped field'
-        WHEN {_incomplete_sql(record, kind)} THEN 'missing field' END"""
-    # The lambda names the parsed line, so that it is parsed once however often it is used.
-    parsed = f"array(from_json({envelope}, '{_ENVELOPE}', {_STRICT_JSON}))"
-    return f"transform({parsed}, parsed -> {_component_sql(record, kind, problem, text)})[0]"
+          OR schema_of_variant({record}.kind) NOT IN ('STRING', 'VOID') THEN 'mistyped field' END"""
+    component = _component_sql(record, "kind", damage, text)
+    return _let_sql(
+        "parsed",
+        f"from_json({envelope}, '{_ENVELOPE}', {_STRICT_JSON})",
+        _let_sql("kind", f"CAST({record}.kind AS STRING)", component),
+    )
 
 
 def read_components(
@@ -83,8 +87,7 @@ def read_components(
         rows, component = lines.where(f"NOT {blank_sql('line')}"), decode_line_sql("line")
     else:
         rows = reader.schema(COMPONENT).parquet(path).selectExpr(origin, "struct(*) AS record")
-        problem = f"IF({_incomplete_sql('record', 'record.kind')}, 'missing field', NULL)"
-        component = _component_sql("record", "record.kind", problem, "to_json(record)")
+        component = _component_sql("record", "record.kind", "NULL", "to_json(record)")
     return rows.selectExpr("path", f"inline(array({component}))")
 
 
