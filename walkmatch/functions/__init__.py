@@ -1 +1,6 @@
-"""Column expressions: similarity scores, reproducible draws and node records."""
+"""Expressions: similarity scores, reproducible draws and node records.
+
+A function whose name ends in ``_sql`` takes and returns SQL text, for ``selectExpr`` and ``expr``.
+Text reaches the JVM in one call, while a column costs several calls per operation, which adds up
+in jobs that build a new plan for every step.
+"""
