@@ -42,14 +42,14 @@ CORRUPT_LINES = [
     '{"seq":1,"kind":"node","node":{"id":1,"valuable":"true"}}',
     '{"seq":1,"kind":"edge","edge":{"from_id":1}}',
     '{"seq":1,"kind":"edge","edge":{"from_id":1,"to_id":2,"to_node":{"id":"x"}}}',
-    " ",
+    "\u00a0",
 ]
 
 HARMLESS_LINES = [
     "",
     " \t ",
     '{"seq":900,"kind":"Node","node":{"id":1}}',
-    ' {"seq":901,"kind":"remark","note":"zeñu ルカネ \\n  "}\t',
+    ' {"seq":901,"kind":"remark","note":"zeñu ルカネ \\n \u2028"}\t',
     '{"seq":902,"kind":"node","extra":[1,{}],"node":{"id":99,"stored_value":3,"ID":"x"}}',
 ]
 

@@ -1,6 +1,7 @@
 """Properties of plans and of scratch storage that matter on a cluster."""
 
 import re
+import tempfile
 
 import pyarrow.parquet as pq
 import pytest
@@ -123,3 +124,12 @@ def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda conf, key, default: default)
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
         scratch_path(spark, "table")
+
+
+def test_a_local_session_without_the_setting_gets_a_folder_of_its_own(spark, monkeypatch, tmp_path):
+    named = [None]
+    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
+    monkeypatch.setattr(spark.sparkContext, "setCheckpointDir", named.append)
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: named[-1])
+    monkeypatch.setattr(type(spark.conf), "get", lambda conf, key, default: default)
+    assert scratch_path(spark, "table").startswith(str(tmp_path))

@@ -84,6 +84,7 @@ def test_json_lines_are_read_in_splits_and_corrupt_ones_quarantined(spark, tmp_p
 def test_parquet_components_survive_a_damaged_file(spark, tmp_path):
     rows = [(0, "node", node(1), None), (1, "edge", None, action(1, 2)), (2, "edge", None, None)]
     frame(spark, COMPONENT, rows).write.parquet(str(tmp_path / "in"))
+    # The damaged file is made up for the test.
     (tmp_path / "in" / "damaged.parquet").write_text("made-up garbage")
     listed = ingest.load_components(spark, str(tmp_path / "in"), format="parquet")
     assert_rows(listed.select("kind", "seq"), [("node", 0), ("edge", 1), ("corrupt", None)])
@@ -126,6 +127,7 @@ def test_skipped_and_unusable_files_are_reported(spark, awkward_dir, tmp_path):
 
 def test_binary_snapshots_convert_and_damaged_ones_are_skipped(spark, binary_snapshot, tmp_path):
     (tmp_path / "in").mkdir()
+    # The first two files are made up for the test, and damaged on purpose.
     contents = {"a-cut": binary_snapshot[:-40], "b-text": b"made up", "c": binary_snapshot}
     for name, content in contents.items():
         (tmp_path / "in" / name).write_bytes(content)

@@ -65,7 +65,7 @@ def state_at_visit(visits: DataFrame, changes: DataFrame, vertices: DataFrame) -
     history = changes.where(VALID_CHANGE).selectExpr(
         "id", "changed_at AS visited_at", "change_id", f"IF(op = 'upsert', {values}, NULL) AS new"
     )
-    changed = as_of_join(visits, history, ["id"], "visited_at", "change")
+    changed = as_of_join(visits, history.distinct(), ["id"], "visited_at", "change")
     known = lookup(changed, vertices.selectExpr("id", f"{values} AS original"), "id")
     current = "IF(change IS NULL, original, change.new)"
     return known.selectExpr(

@@ -72,7 +72,8 @@ def _count_by_sorting(rectangles: DataFrame, points: DataFrame, largest_cell: in
         ["run"],
         by=_CELL,
     )
-    covered = runs.where("run > 0").selectExpr("*", levels).selectExpr(
+    per_level = runs.where("run > 0").selectExpr("*", levels)
+    covered = per_level.selectExpr(
         "*",
         "shiftright(run_below - 1, level) + 1 AS first_block",
         "shiftright(run_below + run, level) - 1 AS last_block",

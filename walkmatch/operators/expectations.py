@@ -1,17 +1,13 @@
 """What random walkers do on average, computed from the graph instead of by sampling."""
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from walkmatch.functions.similarity import double_sql
 from walkmatch.operators.graph import build_graph, edge_counts, reverse
 from walkmatch.operators.matching import reconcile
 from walkmatch.operators.propagation import open_links
 from walkmatch.runtime.joins import lookup
 from walkmatch.runtime.scratch import Counted, Stored, store
-from walkmatch.runtime.session import concurrently
 from walkmatch.settings import SHORT_WALK_STEPS, THRESHOLD
 
 _STEPS_PER_LEG = 10
@@ -89,69 +85,3 @@ def outcome_rates(
         "sum(weight * successes) / sum(weight) AS mean_successes",
         "sum(weight * visits) / sum(weight) AS mean_visits",
     )
-
-
-def _relative_error_bound(hops: int, newest_share: float, oldest_mean_age: float) -> float:
-    """A proven bound on the share of any id's visits that comes after ``hops`` hops.
-
-    Let M be one hop, x the visits so far, d their newest term and z the visits weighted by age.
-    Then z - Mz equals x less a multiple of d. So a multiple of z that covers d covers all later
-    terms too.
-    """
-    margin = 1 - (hops + 1) * newest_share
-    return oldest_mean_age * newest_share / margin if margin > 0 else math.inf
-
-
-def visit_shares(
-    declared: DataFrame, edges: DataFrame, restart: float = 0.15, tolerance: float = 0.01
-) -> DataFrame:
-    """Each id's long-run ``visit_share`` for a walker that restarts on a random declared id.
-
-    The walker restarts with probability ``restart``, and always at a sink. Shares are proportional
-    to the visits between two restarts, which are summed hop by hop until every share, however
-    small, is certain to be within the relative ``tolerance``.
-    """
-    if not 0 < restart < 1 or not 0 < tolerance < 1:
-        raise ValueError("restart and tolerance must lie between 0 and 1")
-    sources = build_graph(declared.select("id").distinct(), edges).selectExpr(
-        "id",
-        "IF(implicit, 0D, 1D) AS start",
-        f"try_divide({double_sql(1 - restart)}, out_degree) AS per_edge",
-    )
-    ids, links = concurrently(
-        edges.sparkSession,
-        lambda: store(sources, declared="sum(start)"),
-        lambda: store(edge_counts(edges)),
-    )
-    if not ids.metrics["declared"]:
-        return ids.frame.where("false").selectExpr("id", "start AS visit_share")
-
-    restarts = ids.frame.selectExpr(
-        "id", "start AS visits", "start AS aged", "0D AS newest", "per_edge"
-    )
-    state = restarts.withColumn("newest", F.col("visits"))
-    sums = {"visits": "visits", "aged": "(aged + visits)", "newest": "newest"}
-    shares = [f"{value} * per_edge * edges AS {name}" for name, value in sums.items()]
-    sent = ["dst AS id", *shares, "NULL AS per_edge"]
-    gathered = [F.expr(f"sum({s}) AS {s}") for s in (*sums, "per_edge")]
-    target = tolerance / (1 + tolerance)
-    hops, error, saved = 0, math.inf, None
-    with open_links(links) as forward:
-        while error > target:
-            needed = math.log(error / target) / -math.log(1 - restart)
-            for _ in range(math.ceil(min(needed, _STEPS_PER_LEG))):
-                received = forward.leaving(state).selectExpr(*sent)
-                state = received.union(restarts).groupBy("id").agg(*gathered)
-                hops += 1
-            previous = saved
-            saved = store(
-                state,
-                total="sum(visits)",
-                newest_share="max(try_divide(newest, visits))",
-                mean_age="max(try_divide(aged, visits))",
-            )
-            if previous:
-                previous.release()
-            state, measured = saved.frame, saved.metrics
-            error = _relative_error_bound(hops, measured["newest_share"], measured["mean_age"])
-    return state.selectExpr("id", f"visits / {double_sql(measured['total'])} AS visit_share")

@@ -133,6 +133,7 @@ def as_of_join(
     With ``forward`` it is the earliest row at or after it. Both sides have the non-null column
     ``time``. Ties in time are decided by the other columns of ``right`` in their order: the highest
     wins, or with ``forward`` the lowest. The row is added as the struct ``name``, null if none.
+    Exact copies of a row cannot be spread over tasks, so both sides should be distinct.
     """
     fields = [*on, time, *[column for column in right.columns if column not in (*on, time)]]
     probes = left.selectExpr("*", "0 AS _side", "hash(*) AS _tie")

@@ -32,11 +32,6 @@ def first_events(log: DataFrame, keys: Sequence[str], columns: Sequence[str]) ->
     return log.groupBy(*keys).agg(*[F.expr(f"min_by({c}, event_id) AS {c}") for c in columns])
 
 
-def latest_step_sql(*columns: str) -> str:
-    """SQL that aggregates to the struct of the event at the highest step and lowest event id."""
-    return f"max(struct(step, ~event_id AS earliest, {', '.join(columns)}))"
-
-
 def mark_membership(vertices: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Add ``member``, if the watchlist has the vertex's exact record, and ``id_listed``."""
     record = f"{record_sql()} AS record"

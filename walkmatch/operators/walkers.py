@@ -6,13 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from walkmatch.operators.ordering import as_of_join, running
-from walkmatch.operators.visits import (
-    WALKER,
-    classify_visits,
-    distinct_events,
-    first_events,
-    latest_step_sql,
-)
+from walkmatch.operators.visits import WALKER, classify_visits, distinct_events, first_events
 from walkmatch.runtime.joins import flag_present, lookup
 
 HOP_TIMEOUT = timedelta(minutes=10)
@@ -39,11 +33,13 @@ def step_profile(
 ) -> DataFrame:
     """Per step: how many walkers ended there for each reason, and the share that outlived it.
 
-    ``claimed`` and ``confirmed`` are as for ``classify_visits``.
+    A walker ends with its event at the highest step, the lowest ``event_id`` on a tie. ``claimed``
+    and ``confirmed`` are as for ``classify_visits``.
     """
-    final = F.expr(f"{latest_step_sql('id', 'next_id', 'match_id')} AS final")
+    final = F.expr("max_by(struct(step, id, next_id, match_id), struct(step, ~event_id)) AS final")
     ends = classify_visits(log.groupBy(*WALKER).agg(final).select("final.*"), claimed, confirmed)
-    fates = flag_present(ends, edges.selectExpr("src AS id"), "has_exit").groupBy("step").agg(
+    ends = flag_present(ends, edges.selectExpr("src AS id"), "has_exit")
+    fates = ends.groupBy("step").agg(
         F.expr("count_if(halt) AS failed"),
         F.expr("count_if(NOT halt AND NOT has_exit) AS stuck"),
         F.expr("count_if(NOT halt AND has_exit AND next_id IS NULL) AS finished"),
@@ -84,10 +80,9 @@ def pair_hops(log: DataFrame, timeout: timedelta = HOP_TIMEOUT) -> DataFrame:
     ``hop_micros``, which are null if the walker went missing.
     """
     timed = log.where("visited_at IS NOT NULL")
-    departures = distinct_events(
-        timed.where("next_id IS NOT NULL"), *WALKER, "step", "id", "next_id", "visited_at"
-    ).withColumn("step", F.expr("step + 1L"))
-    arrivals = timed.selectExpr(*WALKER, "step", "id AS next_id", "visited_at", "event_id")
+    events = distinct_events(timed, *WALKER, "step", "id", "next_id", "visited_at")
+    departures = events.where("next_id IS NOT NULL").withColumn("step", F.expr("step + 1L"))
+    arrivals = events.selectExpr(*WALKER, "step", "id AS next_id", "visited_at", "event_id")
     keys = [*WALKER, "step", "next_id"]
     paired = as_of_join(departures, arrivals, keys, "visited_at", "arrival", forward=True)
     waited = "unix_micros(arrival.visited_at) - unix_micros(visited_at)"

@@ -15,8 +15,8 @@ _COMPONENT = ("path", "seq", "kind", "node", "edge")
 _LISTED_ATTRIBUTES = ("current_depth", "stored_value", "valuable")
 
 
-def _decoded_archive(spark: SparkSession, data_dir: str) -> DecodedArchive:
-    return DecodedArchive.decode(DataFolder(spark, data_dir).table("snapshot_files"))
+def _decoded_archive(spark: SparkSession, data_dir: str, node_copies: bool) -> DecodedArchive:
+    return DecodedArchive.decode(DataFolder(spark, data_dir).table("snapshot_files"), node_copies)
 
 
 def _write_components(components: DataFrame, output: str | None, strict: bool) -> DataFrame:
@@ -81,8 +81,9 @@ def component_scan(
 
 def component_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the sound records of the snapshot archive by kind, each with all of its own fields."""
-    nodes, actions, _ = split_components(_decoded_archive(spark, data_dir).components, "kind")
-    return nodes.unionByName(actions.drop("from_node", "to_node"), allowMissingColumns=True)
+    archive = _decoded_archive(spark, data_dir, node_copies=False)
+    nodes, actions, _ = split_components(archive.components, "kind")
+    return nodes.unionByName(actions, allowMissingColumns=True)
 
 
 def scan_skip_corrupt(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -90,7 +91,7 @@ def scan_skip_corrupt(spark: SparkSession, data_dir: str, output: str | None = N
 
     Writes the ``components`` of the readable files, and the ``skipped`` files with their problem.
     """
-    archive = _decoded_archive(spark, data_dir)
+    archive = _decoded_archive(spark, data_dir, node_copies=True)
     kept = archive.components.where("readable AND kind IN ('node', 'edge')").select(*_COMPONENT)
     OutputFolder(spark, output).write_all({"components": kept, "skipped": archive.skipped()})
     return archive.files.select(
@@ -104,7 +105,7 @@ def first_snapshot(spark: SparkSession, data_dir: str, output: str | None = None
     Writes ``vertices`` and ``edges``. ``unusable`` lists each site and side that has no readable
     file or whose first one has no nodes.
     """
-    archive = _decoded_archive(spark, data_dir)
+    archive = _decoded_archive(spark, data_dir, node_copies=False)
     chosen = store(archive.first_readable()).frame
     nodes, actions, _ = split_components(archive.components_of(chosen), *SITE_SIDE)
     snapshot = [*SITE_SIDE, "path"]

@@ -151,7 +151,7 @@ def run_site_reports(
     ``invalid`` has no counts. The others get a text report in ``<output>/reports``, and unreadable
     files are listed in ``<output>/skipped``.
     """
-    archive = DecodedArchive.decode(read_archive(spark, snapshots, format))
+    archive = DecodedArchive.decode(read_archive(spark, snapshots, format), node_copies=False)
     sites = store(_site_status(archive.first_readable())).frame
     chosen = sites.where("status = 'ok'").selectExpr(
         "explode(array(baseline_path, observed_path)) AS path"

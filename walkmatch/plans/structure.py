@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from walkmatch.operators import components, expectations, reach
+from walkmatch.operators import components, expectations, ranking, reach
 from walkmatch.operators.graph import build_graph
 from walkmatch.operators.visits import mark_starts
 from walkmatch.settings import SHORT_WALK_STEPS, THRESHOLD
@@ -61,7 +61,7 @@ def walk_rank(
     """Rank machines by the long-run share of visits that restarting walkers pay them."""
     data = DataFolder(spark, data_dir)
     nodes, edges = data.table("observed_nodes"), data.edges("observed")
-    return expectations.visit_shares(nodes, edges, restart, tolerance)
+    return ranking.visit_shares(nodes, edges, restart, tolerance)
 
 
 def expected_outcomes(

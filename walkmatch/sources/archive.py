@@ -78,8 +78,11 @@ class DecodedArchive:
     components: DataFrame
 
     @classmethod
-    def decode(cls, archive: DataFrame) -> "DecodedArchive":
-        """Parse every line of ``archive`` once."""
+    def decode(cls, archive: DataFrame, node_copies: bool = True) -> "DecodedArchive":
+        """Parse every line of ``archive`` once.
+
+        Without ``node_copies``, the nodes embedded in edge records are checked but not kept.
+        """
         line = f"line -> IF({blank_sql('line')}, NULL, {decode_line_sql('line')})"
         lines = f"transform({_LINES}, {line})"
         parsed = _use_all_cores(archive).selectExpr(*_FILE, f"explode(array({lines})) AS lines")
@@ -95,7 +98,10 @@ class DecodedArchive:
             f"IF(readable, {edges}, 0) AS n_edges",
         )
         per_file = [column for column in counted.columns if column != "lines"]
-        rows = store(counted.selectExpr(*per_file, "posexplode_outer(lines) AS (line, c)")).frame
+        rows = counted.selectExpr(*per_file, "posexplode_outer(lines) AS (line, c)")
+        if not node_copies:
+            rows = rows.withColumn("c", F.col("c").dropFields("edge.from_node", "edge.to_node"))
+        rows = store(rows).frame
         problem = """CASE WHEN readable THEN NULL
                           WHEN corrupt_lines = 0 THEN 'no content'
                           ELSE concat('line ', first_corrupt_line, ': ', c.problem) END"""
