@@ -13,8 +13,9 @@ from walkmatch.catalog import jobs
 from walkmatch.operators.propagation import open_links
 from walkmatch.operators.sampling import Adjacency
 from walkmatch.runtime import limits
+from walkmatch.runtime.files import exists
 from walkmatch.runtime.joins import lookup
-from walkmatch.runtime.scratch import CHECKPOINT_DIR, scratch_path, scratch_scope, store
+from walkmatch.runtime.scratch import CHECKPOINT_DIR, scratch_path, scratch_scope, store, store_only
 from walkmatch.runtime.session import concurrently
 
 EIGHT_PARTITIONS = {**AS_IF_LARGE, "spark.sql.shuffle.partitions": "8"}
@@ -112,6 +113,17 @@ def test_scratch_tables_live_in_the_checkpoint_folder_until_their_scope_ends(spa
     assert [path.name for path in tmp_path.rglob("*") if path.is_file()] == ["keep"]
 
 
+def test_tables_needed_only_on_the_way_are_released(spark):
+    steps = []
+
+    def build() -> DataFrame:
+        steps.append(store(spark.range(5)).frame)
+        return steps[0].where("id > 1")
+
+    assert store_only(build).frame.count() == 3
+    assert not any(exists(spark, file) for file in steps[0].inputFiles())
+
+
 def test_a_table_is_measured_again_if_its_observation_is_lost(spark, monkeypatch):
     monkeypatch.setattr(Observation, "get", {})
     table = store(spark.range(5), total="sum(id)")

@@ -5,13 +5,15 @@ COSN 2013). Each aligned pair is an *anchor*: for every unaligned neighbour of i
 it votes for the most similar unaligned neighbour of its baseline vertex.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from walkmatch.functions.similarity import double_sql, score_sql
 from walkmatch.operators.matching import HAS_VALUE, mutual_matches, nearest_match
 from walkmatch.runtime.joins import lookup
-from walkmatch.runtime.scratch import store, store_all
+from walkmatch.runtime.scratch import store, store_all, store_only
 from walkmatch.settings import THRESHOLD
 
 
@@ -43,8 +45,8 @@ def _unaligned(rows: DataFrame, aligned: DataFrame, side: str) -> DataFrame:
     return lookup(rows, aligned.selectExpr(f"{side} AS id"), "id", "anti")
 
 
-def _elect(seen: DataFrame, known: DataFrame, aligned: DataFrame, matching: str) -> DataFrame:
-    """New pairs: each vertex asks for its best-voted partner, who accepts the best-voted asker."""
+def _grown(aligned: DataFrame, seen: DataFrame, known: DataFrame, matching: str) -> DataFrame:
+    """Add pairs: each vertex asks for its best-voted partner, who accepts the best-voted asker."""
     anchors = aligned.selectExpr("id AS anchor", "match_id AS known_anchor")
     asking = lookup(_unaligned(seen, aligned, "id"), anchors, "anchor", "inner").selectExpr(
         "known_anchor AS anchor", "outward", "id", "stored_value"
@@ -56,7 +58,7 @@ def _elect(seen: DataFrame, known: DataFrame, aligned: DataFrame, matching: str)
     best = F.expr(f"max_by(struct(id, match_id, score, votes), {merit}) AS best")
     for side in ("id", "match_id"):
         pairs = pairs.groupBy(side).agg(best).select("best.*")
-    return pairs.selectExpr("*", "'neighbors' AS evidence")
+    return aligned.unionByName(pairs.selectExpr("*", "'neighbors' AS evidence"))
 
 
 def align(
@@ -86,8 +88,8 @@ def align(
     )
     growing = aligned.rows > 0
     while growing:
-        elected = _elect(seen, known, aligned.frame, matching)
-        previous, aligned = aligned, store(aligned.frame.unionByName(elected))
+        previous = aligned
+        aligned = store_only(partial(_grown, previous.frame, seen, known, matching))
         growing = aligned.rows > (1 + min_growth) * previous.rows
         previous.release()
 

@@ -7,7 +7,7 @@ from walkmatch.operators.graph import build_graph, edge_counts, reverse
 from walkmatch.operators.matching import reconcile
 from walkmatch.operators.propagation import open_links
 from walkmatch.runtime.joins import lookup
-from walkmatch.runtime.scratch import Counted, Stored, store
+from walkmatch.runtime.scratch import Counted, Stored, store, store_only
 from walkmatch.settings import SHORT_WALK_STEPS, THRESHOLD
 
 _STEPS_PER_LEG = 10
@@ -56,7 +56,7 @@ def expected_outcomes(
     max_steps: int = SHORT_WALK_STEPS,
 ) -> DataFrame:
     """For a lone walker starting at each id: its expected visits, successes and chance to fail."""
-    single = store(_single_visits(observed, edges, baseline, threshold))
+    single = store_only(lambda: _single_visits(observed, edges, baseline, threshold))
     return _outlooks(single, edges, max_steps).frame.selectExpr(
         "id",
         "visits AS expected_visits",
@@ -73,7 +73,7 @@ def outcome_rates(
     max_steps: int = SHORT_WALK_STEPS,
 ) -> DataFrame:
     """One row of exact means for a walker that picks a vertex at random and makes an entry hop."""
-    single = store(_single_visits(observed, edges, baseline, threshold))
+    single = store_only(lambda: _single_visits(observed, edges, baseline, threshold))
     picks = single.frame.where("NOT implicit").selectExpr("id AS src", "out_degree")
     moved = lookup(edges, Counted(picks, single.rows), "src", "inner")
     entries = moved.selectExpr("dst AS id", "1 / out_degree AS weight").union(

@@ -19,7 +19,7 @@ from walkmatch.operators.terrain import Hazards, Terrain
 from walkmatch.operators.visits import OUTCOME_COUNTS, outcome_counts
 from walkmatch.operators.walks import MergingWalk
 from walkmatch.runtime.joins import probe
-from walkmatch.runtime.scratch import Counted, store
+from walkmatch.runtime.scratch import Counted, store, store_only
 from walkmatch.runtime.session import concurrently
 from walkmatch.settings import RunSettings
 
@@ -53,7 +53,7 @@ class Matches:
         ranked, counts = concurrently(
             observed.sparkSession,
             lambda: rank_by_value(baseline, by),
-            lambda: store(count_within(cases, baseline, by=by).drop("stored_value")),
+            lambda: store_only(lambda: count_within(cases, baseline, by=by).drop("stored_value")),
         )
         return cls(ranked, counts, (*by, "threshold"))
 

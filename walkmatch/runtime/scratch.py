@@ -8,9 +8,9 @@ import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from dataclasses import dataclass, field
 from functools import partial
 from typing import Any
@@ -139,3 +139,10 @@ def scratch_scope() -> Iterator[None]:
         _scope.reset(token)
         for table in tables:
             table.release()
+
+
+def store_only(build: Callable[[], DataFrame], **metrics: str) -> Stored:
+    """:func:`store` what ``build`` returns, and release the tables that it needed on the way."""
+    outside = copy_context()
+    with scratch_scope():
+        return outside.run(store, build(), **metrics)
