@@ -98,7 +98,9 @@ def write_part(folder: Path, table: str, rows: list[dict]) -> None:
     location.mkdir(parents=True, exist_ok=True)
     records = [{"seq": position, **row} for position, row in enumerate(rows)]
     part = location / f"part-{len(list(location.iterdir())):03}.parquet"
-    pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(TABLES[table])), part)
+    unfinished = location / "_unfinished"
+    pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(TABLES[table])), unfinished)
+    unfinished.rename(part)
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:

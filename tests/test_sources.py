@@ -17,6 +17,7 @@ from walkmatch.errors import CorruptInputError, SnapshotError
 from walkmatch.plans import ingest
 from walkmatch.plans.runs import run_report
 from walkmatch.schemas import COMPONENT
+from walkmatch.sources.archive import read_archive
 from walkmatch.sources.object_stream import StreamError, read_list
 from walkmatch.sources.snapshots import read_snapshot
 
@@ -106,6 +107,16 @@ def test_the_first_readable_file_of_a_location_is_loaded(spark, tmp_path):
     assert_rows(read_snapshot(spark, str(tmp_path), "json").nodes.select("id"), [(2,)])
 
 
+def test_an_archive_of_raw_files_can_be_named_by_a_glob(spark, tmp_path):
+    for site, content in ((1, LINES[0]), (-2, "")):
+        for side in ("baseline", "observed"):
+            (tmp_path / f"site-{site}" / side).mkdir(parents=True)
+            (tmp_path / f"site-{site}" / side / "export 1.jsonl").write_text(content)
+    archive = read_archive(spark, str(tmp_path / "site-*/observed/*.jsonl"), "json")
+    expected = [(1, "observed", LINES[0]), (-2, "observed", "")]
+    assert_rows(archive.select("site_id", "side", "content"), expected)
+
+
 def test_skipped_and_unusable_files_are_reported(spark, awkward_dir, tmp_path):
     files = brute_force.archive(awkward_dir)
     ingest.scan_skip_corrupt(spark, awkward_dir, str(tmp_path))

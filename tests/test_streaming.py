@@ -1,3 +1,6 @@
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -90,6 +93,23 @@ def test_bounded_state_still_counts_late_events_and_ignores_redelivery(spark, tm
     assert_rows(hours, [(at(0), 2, 0, 0, 0, 1), (at(600), 1, 0, 0, 0, 0)])
 
 
+def test_with_an_interval_a_job_follows_its_input_until_stopped(spark, tmp_path):
+    data = write_tables(tmp_path / "data", visit_log=[event(1, 1)])
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(stream_walker_state, spark, data, None, Pace(interval="1 second"))
+        while not spark.streams.active and not job.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            write_part(data, "visit_log", [event(2, 5, step=1)])
+            while sum(progress.numInputRows for progress in query.recentProgress) < 2:
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_rows(job.result(), [(1, 1, 2, 0, None, 0, 5)])
+
+
 def test_a_late_event_joins_two_bursts(spark, tmp_path):
     log = [event(number, 1, minutes) for number, minutes in enumerate([-30, -8, 0, 20, 30.1])]
     data = write_tables(tmp_path / "data", observed_nodes=[node(1, valuable=True)], visit_log=log)

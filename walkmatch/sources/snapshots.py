@@ -39,7 +39,7 @@ def read_snapshot(spark: SparkSession, location: str, format: str = "tables") ->
             ``<location>_nodes.parquet`` and ``<location>_actions.parquet``.
         parquet: Parquet files of components, which together are one snapshot.
         json, native: a file, folder or glob in which each file is a whole snapshot. The readable
-            one with the lowest path is loaded.
+            one with the lowest path is loaded. Empty files are passed over.
     """
     if format not in FORMATS:
         raise ValueError(f"format must be one of {FORMATS}, not {format!r}")
