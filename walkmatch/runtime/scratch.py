@@ -23,6 +23,7 @@ from walkmatch.runtime.session import concurrently
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _OBSERVATION_SECONDS = 30
 
 _application_folders: dict[tuple[str, str], str] = {}
@@ -146,3 +147,18 @@ def store_only(build: Callable[[], DataFrame], **metrics: str) -> Stored:
     outside = copy_context()
     with scratch_scope():
         return outside.run(store, build(), **metrics)
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each action in the block as soon as the action ends.
+
+    Otherwise they stay until a garbage collection finds them, although nothing reads a shuffle
+    again once the table made from it is stored.
+    """
+    earlier = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, earlier)
