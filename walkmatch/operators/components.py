@@ -89,6 +89,16 @@ def weak_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     return lookup(members.select("id", "label"), components, "label").drop("label")
 
 
+def lowest_connected(edges: DataFrame) -> DataFrame:
+    """``id, lowest``: the lowest id connected to each end of an edge, self-loops aside."""
+    links = _undirected_links(edges)
+    if not links.rows:
+        return links.frame.toDF("id", "lowest")
+    members = store(_island_labels(links, links, level=1))
+    lowest = members.frame.groupBy("label").agg(F.expr("min(id) AS lowest"))
+    return lookup(members.frame, Counted(lowest, members.rows), "label").drop("label")
+
+
 def _kosaraju(table: pa.Table) -> pa.Table:
     """``id, label`` for the strongly connected components of one bounded piece of graph."""
     forward, backward = defaultdict(list), defaultdict(list)
