@@ -145,18 +145,20 @@ def _plan(sized: DataFrame, weights: Weights, settings: MixSettings) -> Stored:
 def _round_lot(lot: pa.Table) -> pa.Table:
     """Round the rates of one lot up or down at random, keeping its total of words.
 
-    Long documents go first, and what each one gains or loses is spread over those still to come.
+    Long documents go first, and what each one gains or loses is spread over the chances of those
+    still to come, most of it where a chance is far from both 0 and 1.
     Chance has no say where one choice would leave more, or less, than the rest can make up for.
     """
     lot = lot.sort_by([("size", "descending"), ("draw", "ascending")])
     sizes, rates, draws = (lot[name].to_numpy() for name in ("size", "rate", "draw"))
     copies = np.floor(rates).astype(np.int32)
     undecided = np.flatnonzero(rates > copies)
-    owed = planned = float(sizes @ (rates - copies))
-    left = int(sizes[undecided].sum())
-    for row, size, part in zip(undecided, sizes[undecided].tolist(), (rates - copies)[undecided]):
-        chance = part + (owed - planned) / left
-        left, planned = left - size, planned - size * part
+    parts = rates - copies
+    owed = planned = float(sizes @ parts)
+    left, leeway = int(sizes[undecided].sum()), float(sizes @ (parts * (1 - parts)))
+    for row, size, part in zip(undecided, sizes[undecided].tolist(), parts[undecided].tolist()):
+        chance = part + (owed - planned) * part * (1 - part) / max(leeway, 1e-9)
+        left, planned, leeway = left - size, planned - size * part, leeway - size * part * (1 - part)
         too_many, too_few = max(size - owed, 0), max(owed - left, 0)
         if too_many < too_few or (too_many == too_few and draws[row] < chance):
             copies[row] += 1
