@@ -2,9 +2,8 @@
 
 A toxic text is mostly ordinary words, so dictionaries of each class's commonest substrings would be
 nearly equal. Each dictionary is trained contrastively instead, on the terms that set its class
-apart. Before compression every word is replaced by fixed-width codes for itself and its stems, so
-that zstandard finds whole terms and not chance runs of letters, and a short insult weighs as much as
-a long one.
+apart. Before compression every word is replaced by a fixed-width code, so that zstandard finds
+whole words and not chance runs of letters, and a short insult weighs as much as a long one.
 """
 
 from dataclasses import dataclass
@@ -15,21 +14,16 @@ from pyspark.sql import DataFrame
 
 from walkmatch.llm.columns import map_texts, text_of
 from walkmatch.llm.training import Calibration, Sample, SizeMeter
-from walkmatch.llm.words import AT_PUNCTUATION, Words, mix, portions, ranges
+from walkmatch.llm.words import AT_PUNCTUATION, Words, portions, ranges
 
-# A word is coded whole and by its first so many bytes.
-_STEMS = (None, 5, 7)
-_WINDOW_WORDS = 24
+_WINDOW_WORDS = 32
+_CODE_BYTES = 8
 # zstandard stores a block as it is unless compressing saves a margin. This lead-in earns the margin.
 _LEAD_IN = bytes(64)
 _THRESHOLDS = (2, 4, 7, 10)
 _FOLDS = 4
-
-
-def _codes(words: Words) -> np.ndarray:
-    """One row of term codes per word."""
-    kinds = [mix(words.hashes(stem) + np.uint64(stem or 0)) for stem in _STEMS]
-    return np.column_stack(kinds)
+# The evidence that a term needs, relative to what the luckiest of its rivals would get by chance.
+_CAUTION = 0.7
 
 
 def _term_counts(sample: Sample) -> tuple[np.ndarray, np.ndarray]:
@@ -37,7 +31,7 @@ def _term_counts(sample: Sample) -> tuple[np.ndarray, np.ndarray]:
     per_text = []
     for portion in portions(sample.texts):
         words = Words(portion, AT_PUNCTUATION)
-        for codes in np.split(_codes(words), words.first[1:]):
+        for codes in np.split(words.hashes(), words.first[1:]):
             per_text.append(np.unique(codes, return_counts=True)[0])
     classes = []
     for toxic in (False, True):
@@ -56,9 +50,9 @@ def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.
 def _dictionary(terms: np.ndarray, own: np.ndarray, other: np.ndarray, size: int) -> bytes:
     """The codes of the terms that are far commoner in one class than in the other.
 
-    A term has to be ten times as common, by a log-likelihood ratio (Dunning, 1993) that chance
-    would rarely give to any of the terms that are at least as frequent. The strongest come last,
-    where zstandard reaches them most cheaply.
+    A term has to be ten times as common, with a log-likelihood ratio (Dunning, 1993) that stands
+    out among its rivals, the terms that are at least as frequent. The strongest come last, where
+    zstandard reaches them most cheaply.
     """
     total = own + other
     share = (own.sum() + 1) / (total.sum() + 2)
@@ -67,7 +61,7 @@ def _dictionary(terms: np.ndarray, own: np.ndarray, other: np.ndarray, size: int
         for seen, expected in ((own, share), (other, 1 - share))
     )
     rivals = len(total) - np.searchsorted(np.sort(total), total)
-    telling = (own * (1 - share) >= 10 * other * share) & (evidence > np.log(rivals))
+    telling = (own * (1 - share) >= 10 * other * share) & (evidence > _CAUTION * np.log(rivals))
     ranked = terms[telling][np.argsort(evidence[telling], kind="stable")]
     return _LEAD_IN + ranked.tobytes()[-size:] + _LEAD_IN
 
@@ -84,31 +78,47 @@ def _window_gains(texts: pa.Array, toxic: bytes, ordinary: bytes) -> list[np.nda
     gains = []
     for portion in portions(texts):
         words = Words(portion, AT_PUNCTUATION)
-        coded, width = _codes(words).tobytes(), 8 * len(_STEMS)
+        coded = words.hashes().tobytes()
         counts = -(-words.counts // _WINDOW_WORDS)
         starts = np.repeat(words.first, counts) + ranges(0 * counts, counts) * _WINDOW_WORDS
         ends = np.minimum(starts + _WINDOW_WORDS, np.repeat(words.first + words.counts, counts))
-        spans = zip((starts * width).tolist(), (ends * width).tolist())
+        spans = zip((starts * _CODE_BYTES).tolist(), (ends * _CODE_BYTES).tolist())
         windows = [_LEAD_IN + coded[start:end] + _LEAD_IN for start, end in spans]
         saved = as_ordinary.sizes(windows) - as_toxic.sizes(windows)
         gains += np.split(saved, np.cumsum(counts)[:-1])
     return gains
 
 
-def _measure(gains: list[np.ndarray], threshold: int) -> np.ndarray:
-    """Per text: whether, how often and how densely windows gain at least ``threshold`` bytes."""
-    flagged = np.array([np.count_nonzero(gain >= threshold) for gain in gains])
-    windows = np.array([len(gain) for gain in gains])
-    return np.column_stack([flagged > 0, np.log1p(flagged), np.sqrt(flagged / (windows + 1))])
+def _flagged(gains: list[np.ndarray], threshold: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per text: how many windows gain at least ``threshold`` bytes, and how many there are."""
+    flagged = np.array([np.count_nonzero(gain >= threshold) for gain in gains], np.int64)
+    return flagged, np.array([len(gain) for gain in gains], np.int64)
+
+
+def _measure(flagged: np.ndarray, windows: np.ndarray, chance: float) -> np.ndarray:
+    """Per text: how surprising its flagged windows would be in an ordinary text, and how dense.
+
+    The surprise is a Poisson log-likelihood ratio, so a stray hit means little in a long text.
+    """
+    expected = chance * np.maximum(windows, 1)
+    seen = np.maximum(flagged, expected)
+    surprise = np.maximum(seen * np.log(seen / expected) - seen + expected, 0)
+    return np.column_stack([np.log1p(surprise), np.sqrt(flagged / (windows + 1))])
 
 
 @dataclass(frozen=True)
 class ToxicityClassifier:
-    """Two zstandard dictionaries, the gain from which a window counts as toxic, and a calibration."""
+    """Two zstandard dictionaries, and what turns the sizes that they give into a probability.
+
+    Attributes:
+        threshold: a window is flagged if the toxic dictionary saves at least so many bytes.
+        chance: the share of flagged windows in ordinary text.
+    """
 
     toxic: bytes
     ordinary: bytes
     threshold: int
+    chance: float
     calibration: Calibration
 
     @classmethod
@@ -127,16 +137,17 @@ class ToxicityClassifier:
         labels = np.concatenate([part.labels for part in parts])
         trials = []
         for threshold in _THRESHOLDS:
-            measured = _measure(gains, threshold)
+            flagged, windows = _flagged(gains, threshold)
+            chance = float(flagged[~labels].sum() + 1) / float(windows[~labels].sum() + 2)
+            measured = _measure(flagged, windows, chance)
             calibration = Calibration.fit(measured, labels, penalty=0.02)
-            trials.append((calibration.error(measured, labels), threshold, calibration))
-        _, threshold, calibration = min(trials)
-        return cls(*_dictionaries(counts, dictionary_bytes), threshold, calibration)
+            trials.append((calibration.error(measured, labels), threshold, chance, calibration))
+        return cls(*_dictionaries(counts, dictionary_bytes), *min(trials)[1:])
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """The chance that each text is toxic."""
         gains = _window_gains(texts, self.toxic, self.ordinary)
-        return self.calibration.probability(_measure(gains, self.threshold))
+        return self.calibration.probability(_measure(*_flagged(gains, self.threshold), self.chance))
 
     def score(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Add ``score``, from 0 to 1, over all windows of each text. Nothing is shuffled.

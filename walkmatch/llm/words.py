@@ -70,11 +70,9 @@ class Words:
         bounds = np.searchsorted(self.starts, self.offsets)
         self.first, self.counts = bounds[:-1], np.diff(bounds)
 
-    def hashes(self, stem: int | None = None) -> np.ndarray:
-        """A 64-bit hash of each word, or of its first ``stem`` bytes."""
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word."""
         lengths = self.ends - self.starts
-        if stem:
-            lengths = np.minimum(lengths, stem)
         eights = np.ndarray((len(self.data) - 7,), "<u8", self.data, strides=(1,))
         head = eights[self.starts] & _LOW_BYTES[np.minimum(lengths, 8)]
         hashes = mix(lengths.astype(np.uint64) * GOLDEN ^ head)
