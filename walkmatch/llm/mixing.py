@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from walkmatch.llm.columns import named, spare_name, text_of, word_count
 from walkmatch.operators.ordering import numbered
 from walkmatch.runtime.joins import lookup
-from walkmatch.runtime.scratch import Counted, Stored, store, store_only
+from walkmatch.runtime.scratch import Stored, store, store_only
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
@@ -27,6 +27,7 @@ _NEWTON_STEPS = 200
 # Documents are rounded in lots of about this many words. Each also counts as so many words itself.
 _LOT_WORDS = 1 << 19
 _ROW_WORDS = 1 << 10
+_LOT_TOLERANCE = 2e-4
 
 
 @dataclass(frozen=True)
@@ -142,27 +143,46 @@ def _plan(sized: DataFrame, weights: Weights, settings: MixSettings) -> Stored:
     return store_only(build)
 
 
+def _duel(sizes: np.ndarray, chances: np.ndarray, draws: np.ndarray) -> tuple[np.ndarray, int]:
+    """Turn all chances but one into 0 or 1, and tell which one is left.
+
+    Two documents at a time trade words until one of them has all or none, at odds that change
+    neither's expectation nor their sum (the pivotal method; Deville and Tillé, 1998).
+    """
+    full, held, last = sizes.tolist(), (sizes * chances).tolist(), 0
+    for new in range(1, len(full)):
+        gain = min(full[last] - held[last], held[new])
+        loss = min(full[new] - held[new], held[last])
+        taker, giver = (last, new) if draws[new] * (gain + loss) < loss else (new, last)
+        both = held[taker] + held[giver]
+        held[taker], held[giver] = min(both, full[taker]), max(both - full[taker], 0)
+        last = taker if both < full[taker] else giver
+    return held / sizes, last
+
+
 def _round_lot(lot: pa.Table) -> pa.Table:
     """Round the rates of one lot up or down at random, keeping its total of words.
 
-    Long documents go first, and what each one gains or loses is spread over the chances of those
-    still to come, most of it where a chance is far from both 0 and 1.
-    Chance has no say where one choice would leave more, or less, than the rest can make up for.
+    Long documents go first, so the one that is left over is mostly tiny. If it is not, it is
+    rounded to the nearest, and the others are drawn again with chances that make up for that.
     """
     lot = lot.sort_by([("size", "descending"), ("draw", "ascending")])
     sizes, rates, draws = (lot[name].to_numpy() for name in ("size", "rate", "draw"))
     copies = np.floor(rates).astype(np.int32)
-    undecided = np.flatnonzero(rates > copies)
-    parts = rates - copies
-    owed = planned = float(sizes @ parts)
-    left, leeway = int(sizes[undecided].sum()), float(sizes @ (parts * (1 - parts)))
-    for row, size, part in zip(undecided, sizes[undecided].tolist(), parts[undecided].tolist()):
-        chance = part + (owed - planned) * part * (1 - part) / max(leeway, 1e-9)
-        left, planned, leeway = left - size, planned - size * part, leeway - size * part * (1 - part)
-        too_many, too_few = max(size - owed, 0), max(owed - left, 0)
-        if too_many < too_few or (too_many == too_few and draws[row] < chance):
-            copies[row] += 1
-            owed -= size
+    rows = np.flatnonzero(rates > copies)
+    chances = (rates - copies)[rows]
+    while len(rows):
+        outcome, last = _duel(sizes[rows], chances, draws[rows])
+        extra = np.rint(outcome).astype(np.int32)
+        missed = abs(outcome[last] - extra[last]) * sizes[rows[last]]
+        if missed <= max(sizes[rows[-1]] / 2, _LOT_TOLERANCE * (sizes @ rates)):
+            copies[rows] += extra
+            break
+        copies[rows[last]] += extra[last]
+        owed = (chances[last] - extra[last]) * sizes[rows[last]]
+        rows, chances = np.delete(rows, last), np.delete(chances, last)
+        room = 1 - chances if owed > 0 else chances
+        chances = chances + room * owed / max(sizes[rows] @ room, abs(owed), 1e-9)
     return lot.append_column("copies", pa.array(copies))
 
 
@@ -179,7 +199,7 @@ def _rounded(docs: DataFrame, weights: Weights, settings: MixSettings, names: di
         F.greatest(size.cast("long"), F.lit(0)).alias("size"),
         F.xxhash64(named(names.get("id", "doc_id"))).alias("hash"),
     )
-    plan: Counted = _plan(sized, weights, settings)
+    plan = _plan(sized, weights, settings)
     rated = lookup(sized, plan, "key", "inner").select(
         *("row", "key", "size", "source_size", "target"),
         _rate(settings).alias("rate"),
