@@ -7,6 +7,8 @@ whole words and not chance runs of letters, and a short insult weighs as much as
 """
 
 from dataclasses import dataclass
+from itertools import compress
+from math import log
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,8 @@ _CODE_BYTES = 8
 # zstandard stores a block as it is unless compressing saves a margin. This lead-in earns the margin.
 _LEAD_IN = bytes(64)
 _THRESHOLDS = (2, 4, 7, 10)
+# Numbers of consecutive windows that are judged together.
+_STRETCHES = (8, 64)
 _FOLDS = 4
 # The evidence that a term needs, relative to what the luckiest of its rivals would get by chance.
 _CAUTION = 0.7
@@ -89,21 +93,28 @@ def _window_gains(texts: pa.Array, toxic: bytes, ordinary: bytes) -> list[np.nda
     return gains
 
 
-def _flagged(gains: list[np.ndarray], threshold: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per text: how many windows gain at least ``threshold`` bytes, and how many there are."""
-    flagged = np.array([np.count_nonzero(gain >= threshold) for gain in gains], np.int64)
-    return flagged, np.array([len(gain) for gain in gains], np.int64)
+def _hits(gains: list[np.ndarray], threshold: int) -> list[np.ndarray]:
+    """For each text, how many times over each window gains ``threshold`` bytes."""
+    return [np.maximum(gain, 0) // threshold for gain in gains]
 
 
-def _measure(flagged: np.ndarray, windows: np.ndarray, chance: float) -> np.ndarray:
-    """Per text: how surprising its flagged windows would be in an ordinary text, and how dense.
+def _surprise(hits: np.ndarray, chance: float) -> float:
+    """How unlikely the hits of one text would be in an ordinary text of its length.
 
-    The surprise is a Poisson log-likelihood ratio, so a stray hit means little in a long text.
+    That is the highest Poisson log-likelihood ratio of the whole text or of any stretch of it, less
+    a toll for the number of such stretches. So one toxic passage stands out in a long text, and a
+    few stray hits do not.
     """
-    expected = chance * np.maximum(windows, 1)
-    seen = np.maximum(flagged, expected)
-    surprise = np.maximum(seen * np.log(seen / expected) - seen + expected, 0)
-    return np.column_stack([np.log1p(surprise), np.sqrt(flagged / (windows + 1))])
+    sums, best = np.concatenate([[0], np.cumsum(hits)]), 0.0
+    for windows in {min(stretch, len(hits)) for stretch in (*_STRETCHES, len(hits))}:
+        seen, expected = (sums[windows:] - sums[:-windows]).max(), chance * windows
+        if seen > expected:
+            best = max(best, seen * log(seen / expected) - seen + expected - log(len(hits) / windows))
+    return best
+
+
+def _measure(hits: list[np.ndarray], chance: float) -> np.ndarray:
+    return np.log1p([_surprise(own, chance) if own.any() else 0 for own in hits]).reshape(-1, 1)
 
 
 @dataclass(frozen=True)
@@ -111,8 +122,8 @@ class ToxicityClassifier:
     """Two zstandard dictionaries, and what turns the sizes that they give into a probability.
 
     Attributes:
-        threshold: a window is flagged if the toxic dictionary saves at least so many bytes.
-        chance: the share of flagged windows in ordinary text.
+        threshold: a window has one hit for every so many bytes that the toxic dictionary saves.
+        chance: the hits per window of ordinary text.
     """
 
     toxic: bytes
@@ -137,9 +148,9 @@ class ToxicityClassifier:
         labels = np.concatenate([part.labels for part in parts])
         trials = []
         for threshold in _THRESHOLDS:
-            flagged, windows = _flagged(gains, threshold)
-            chance = float(flagged[~labels].sum() + 1) / float(windows[~labels].sum() + 2)
-            measured = _measure(flagged, windows, chance)
+            hits = _hits(gains, threshold)
+            chance = float(np.concatenate([[0, 1], *compress(hits, ~labels)]).mean())
+            measured = _measure(hits, chance)
             calibration = Calibration.fit(measured, labels, penalty=0.02)
             trials.append((calibration.error(measured, labels), threshold, chance, calibration))
         return cls(*_dictionaries(counts, dictionary_bytes), *min(trials)[1:])
@@ -147,7 +158,7 @@ class ToxicityClassifier:
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """The chance that each text is toxic."""
         gains = _window_gains(texts, self.toxic, self.ordinary)
-        return self.calibration.probability(_measure(*_flagged(gains, self.threshold), self.chance))
+        return self.calibration.probability(_measure(_hits(gains, self.threshold), self.chance))
 
     def score(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Add ``score``, from 0 to 1, over all windows of each text. Nothing is shuffled.
