@@ -1,10 +1,11 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from walkmatch.runtime import limits
 from walkmatch.runtime.scratch import Counted
@@ -33,8 +34,25 @@ def lookup(
     return _forget_partitioning(facts.join(_forget_partitioning(table), keys, how))
 
 
-def probe(facts: Counted, table: Counted, on: str | Sequence[str]) -> DataFrame:
-    """A left :func:`lookup` that only scans a large ``table`` if the ``facts`` are few.
+def sparse_lookup(facts: DataFrame, table: DataFrame | Counted, on: str) -> DataFrame:
+    """A left :func:`lookup` on a 64-bit key that is null in many of the ``facts``.
+
+    All nulls would be shuffled to one partition. They go by a hash of their row instead.
+    """
+    if isinstance(table, Counted) and table.small:
+        return lookup(facts, table, on)
+    rows = table.frame if isinstance(table, Counted) else table
+    plain = [field.name for field in facts.schema if isinstance(field.dataType, AtomicType)]
+    absent = f"{on} IS NULL AS _absent"
+    spread = facts.selectExpr("*", f"coalesce({on}, xxhash64({', '.join(plain)})) AS _key", absent)
+    keyed = rows.selectExpr(f"* EXCEPT ({on})", f"{on} AS _key", absent)
+    return lookup(spread, keyed, ["_key", "_absent"]).drop("_key", "_absent")
+
+
+def probe(
+    facts: Counted, table: Counted, on: str | Sequence[str], join: Callable = lookup
+) -> DataFrame:
+    """A left :func:`lookup`, or other ``join``, that only scans a large ``table`` for few ``facts``.
 
     The kept side of an outer join cannot be broadcast. So its keys are, to pick the few rows of the
     table that matter. ``facts`` is read twice and has to be deterministic.
@@ -42,7 +60,7 @@ def probe(facts: Counted, table: Counted, on: str | Sequence[str]) -> DataFrame:
     if facts.small and not table.small:
         wanted = F.broadcast(facts.frame.select(on))
         table = Counted(table.frame.join(wanted, on, "semi"), facts.rows)
-    return lookup(facts.frame, table, on)
+    return join(facts.frame, table, on)
 
 
 def flag_present(facts: DataFrame, keys: DataFrame, name: str) -> DataFrame:

@@ -8,8 +8,8 @@ import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar, copy_context
 from dataclasses import dataclass, field
 from functools import partial
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from walkmatch.runtime import files, limits
-from walkmatch.runtime.session import concurrently
+from walkmatch.runtime.session import concurrently, overridden
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -100,18 +100,26 @@ def _observed(observation: Observation) -> dict[str, Any]:
     return dict(values)
 
 
-def store(frame: DataFrame, *, session: SparkSession | None = None, **metrics: str) -> Stored:
+def store(
+    frame: DataFrame,
+    *,
+    session: SparkSession | None = None,
+    partition_by: Sequence[str] | None = None,
+    options: Mapping[str, str] | None = None,
+    **metrics: str,
+) -> Stored:
     """Write ``frame`` to a scratch table and return a handle that reads it back.
 
     ``metrics`` are SQL aggregates over all rows. They cost no extra pass. The table is read back
-    in ``session``, by default the frame's own.
+    in ``session``, by default the frame's own. ``partition_by`` and ``options`` go to the writer.
     """
     spark = session or frame.sparkSession
     path = scratch_path(spark, "table")
     observation = Observation()
     wanted = {"_rows": "count(1)", **metrics}
     aggregates = [F.expr(f"{sql} AS {name}") for name, sql in wanted.items()]
-    frame.observe(observation, *aggregates).write.parquet(path)
+    writer = frame.observe(observation, *aggregates).write.options(**options or {})
+    writer.parquet(path, partitionBy=partition_by)
     written = spark.read.schema(frame.schema).parquet(path)
     measured = _observed(observation) or written.agg(*aggregates).first().asDict()
     stored = Stored(written, measured.pop("_rows"), measured, path)
@@ -149,16 +157,10 @@ def store_only(build: Callable[[], DataFrame], **metrics: str) -> Stored:
         return outside.run(store, build(), **metrics)
 
 
-@contextmanager
-def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager:
     """Have Spark drop the shuffle files of each action in the block as soon as the action ends.
 
     Otherwise they stay until a garbage collection finds them, although nothing reads a shuffle
     again once the table made from it is stored.
     """
-    earlier = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, earlier)
+    return overridden(spark, _SHUFFLE_CLEANUP, "true")

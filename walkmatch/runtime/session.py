@@ -1,30 +1,47 @@
 """Starting a session, and running independent Spark jobs side by side."""
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# The jobs build many small plans and compile many stages, which the first three settings make
-# cheaper. The last keeps the state of streams off the heap. No result depends on any of them.
+# The jobs build many small plans and compile many stages, which these settings make cheaper. No
+# result depends on any of them.
 RECOMMENDED = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
+_overrides: dict[tuple[SparkSession, str], list[str]] = {}
+_lock = threading.Lock()
+
 
 def get_session(name: str = "walkmatch") -> SparkSession:
     """The session of a command-line run. Master and resources come from ``spark-submit``."""
     return SparkSession.builder.appName(name).config(map=RECOMMENDED).getOrCreate()
 
 
+@contextmanager
+def overridden(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a setting for a block. If blocks overlap, it is restored when the last one ends."""
+    with _lock:
+        _overrides.setdefault((spark, key), []).append(spark.conf.get(key))
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        with _lock:
+            spark.conf.set(key, _overrides[spark, key].pop())
+            if not _overrides[spark, key]:
+                del _overrides[spark, key]
+
+
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Submit jobs that do not depend on each other together, and return their results in order.
 
