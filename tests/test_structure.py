@@ -1,13 +1,14 @@
 """Graph algorithms on shapes that are hard for them: long chains, rings and hubs."""
 
 import random
-from itertools import pairwise
+from itertools import pairwise, permutations
 
 import pytest
 
 from tests.support import brute_force
 from tests.support.builders import action, node, write_tables
 from tests.support.compare import assert_rows
+from tests.support.events import recorded
 from tests.support.settings import configured
 from walkmatch.plans import structure
 from walkmatch.runtime import limits
@@ -39,22 +40,21 @@ def stringy_dir(tmp_path_factory) -> str:
         "cycle_groups",
     ],
 )
-def test_paths_of_any_length(spark, stringy_dir, name):
-    result = getattr(structure, name)(spark, stringy_dir)
+def test_long_chains_take_far_fewer_jobs_than_hops_on_joins(spark, stringy_dir, tmp_path, name):
+    with configured(spark, {limits.TASK_ROWS: "0"}), recorded(spark, tmp_path / "log") as work:
+        result = getattr(structure, name)(spark, stringy_dir)
     assert_rows(result, getattr(brute_force, name)(stringy_dir))
+    assert work.jobs < 200 and not any("Arrow" in plan for plan in work.plans)
 
 
-@pytest.mark.parametrize(
-    "name", ["reachable_from_starts", "cheapest_route_to_valuable", "weak_components"]
-)
-def test_long_chains_take_far_fewer_jobs_than_hops_even_on_joins(spark, stringy_dir, name):
-    spark.sparkContext.setJobGroup(name, name)
-    with configured(spark, {limits.TASK_ROWS: "0"}):
-        result = getattr(structure, name)(spark, stringy_dir)
-    submitted = spark.sparkContext.statusTracker().getJobIdsForGroup(name)
-    spark.sparkContext.setJobGroup("", "")
-    assert len(submitted) < 200
-    assert_rows(result, getattr(brute_force, name)(stringy_dir))
+def test_cycles_that_are_too_dense_to_peel_are_split_by_pivots(spark, tmp_path):
+    rng = random.Random(2)
+    cliques = [rng.sample(range(10 * n, 10 * n + 10), 5) for n in range(8)]
+    edges = [edge for clique in cliques for edge in permutations(clique, 2)]
+    edges += [(a[0], b[1]) for a, b in pairwise(cliques)]
+    edges += [*pairwise([cliques[3][2], 100, 101, 102, cliques[2][3]]), (cliques[7][0], 103)]
+    data = write_tables(tmp_path, observed_actions=[action(*edge) for edge in edges])
+    assert_rows(structure.cycle_groups(spark, data), brute_force.cycle_groups(data))
 
 
 def test_rank_is_accurate_for_tiny_shares_and_slow_rings(spark, tmp_path):

@@ -1,22 +1,24 @@
 """Weakly and strongly connected components."""
 
-from collections import defaultdict
-from itertools import count
+from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from walkmatch.operators.graph import degrees, reverse
-from walkmatch.operators.paths import is_tail, search_tail, shortest_paths
+from walkmatch.operators.graph import degrees
+from walkmatch.operators.paths import shortest_paths
 from walkmatch.operators.propagation import open_links
-from walkmatch.runtime import limits
 from walkmatch.runtime.joins import lookup
-from walkmatch.runtime.scratch import Counted, Stored, store
-from walkmatch.runtime.session import concurrently
+from walkmatch.runtime.scratch import Counted, Stored, store, store_only
 
 _HOPS_PER_CONTRACTION = 4
 
+# Peeling goes on while a round removes an id for every so many edges.
+_EDGES_PER_PEELED_ID = 16
+
+# The at most two sources and two targets of a peeled id. A single one is named twice.
+_NEIGHBORS = ("first_in", "last_in", "first_out", "last_out")
+
 
 def _label_ends(edges: DataFrame, labels: Counted, how: str = "inner") -> DataFrame:
     """Add ``src_label`` and ``dst_label`` from a table of ``id, label``."""
@@ -42,7 +44,7 @@ def _nearby_minimum(links: Counted) -> Stored:
         return store(labels)
 
 
-def _island_labels(links: Stored, original: Counted, level: int) -> DataFrame:
+def _island_labels(links: Stored, level: int = 1) -> DataFrame:
     """``id, label`` for the ends of ``links``, equal exactly within a component.
 
     Ids that share a nearby minimum are merged into one, and the smaller graph is solved in the
@@ -50,19 +52,13 @@ def _island_labels(links: Stored, original: Counted, level: int) -> DataFrame:
     so even a long chain takes logarithmically many levels (Boegeholz, Brand and Todor, ICDE 2020).
     """
     own = f"named_struct('level', {level}, 'id', label) AS label"
-    if level > 1 and is_tail(links.rows, original, level):
-        seeds = links.frame.where("src = dst").selectExpr(
-            "src AS id", "0 AS distance", "src AS origin"
-        )
-        lowest = search_tail(links.frame.selectExpr("*", "0 AS weight"), seeds)
-        return lowest.withColumnRenamed("origin", "label").selectExpr("id", own)
     labels = _nearby_minimum(links)
     between = _label_ends(links.frame.where("src < dst"), labels)
     contracted = _undirected_links(between.selectExpr("src_label AS src", "dst_label AS dst"))
     links.release()
     if not contracted.rows:
         return labels.frame.selectExpr("id", own)
-    merged = _island_labels(contracted, original, level + 1)
+    merged = _island_labels(contracted, level + 1)
     merged = Counted(merged.selectExpr("id AS merged_id", "label AS merged_label"), contracted.rows)
     members = labels.frame.selectExpr("id", "label AS merged_id", own)
     return lookup(members, merged, "merged_id").selectExpr(
@@ -78,7 +74,7 @@ def weak_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """
     summed = [column for column in vertices.columns if column != "id"]
     links = _undirected_links(edges)
-    labelled = vertices.join(_island_labels(links, links, level=1), "id", "left")
+    labelled = vertices.join(_island_labels(links), "id", "left")
     alone = "named_struct('level', 0, 'id', id)"
     members = store(labelled.withColumn("label", F.expr(f"coalesce(label, {alone})"))).frame
     components = members.groupBy("label").agg(
@@ -94,89 +90,118 @@ def lowest_connected(edges: DataFrame) -> DataFrame:
     links = _undirected_links(edges)
     if not links.rows:
         return links.frame.toDF("id", "lowest")
-    members = store(_island_labels(links, links, level=1))
+    members = store(_island_labels(links))
     lowest = members.frame.groupBy("label").agg(F.expr("min(id) AS lowest"))
     return lookup(members.frame, Counted(lowest, members.rows), "label").drop("label")
 
 
-def _kosaraju(table: pa.Table) -> pa.Table:
-    """``id, label`` for the strongly connected components of one bounded piece of graph."""
-    forward, backward = defaultdict(list), defaultdict(list)
-    for src, dst in zip(table["src"].to_pylist(), table["dst"].to_pylist()):
-        forward[src].append(dst)
-        backward[dst].append(src)
-    finished, seen = [], set()
-    stack = [(vertex, False) for vertex in forward]
-    while stack:
-        vertex, explored = stack.pop()
-        if explored:
-            finished.append(vertex)
-        elif vertex not in seen:
-            seen.add(vertex)
-            stack.append((vertex, True))
-            stack.extend((dst, False) for dst in forward[vertex])
-    labels = {}
-    stack = [(vertex, vertex) for vertex in finished]
-    while stack:
-        vertex, root = stack.pop()
-        if vertex not in labels:
-            labels[vertex] = root
-            stack.extend((src, root) for src in backward[vertex])
-    return pa.table({"id": list(labels), "label": list(labels.values())})
-
-
-def _pivots(edges: Counted, attempt: int) -> Stored:
+def _pivots(edges: Counted, level: int, favour_hubs: bool) -> DataFrame:
     """``id, label``, where the label pairs the best-placed ancestor and descendant of the id.
 
-    Places are random, except that the first attempt favours well-connected ids, which tend to sit
-    in the largest component.
+    Places are random, or favour well-connected ids, which tend to sit in the largest component.
+    Both directions are one search, over the graph beside its mirror image.
     """
+
+    def sided(column: str) -> str:
+        return f"CAST(struct({column}, forward) AS STRUCT<id: BIGINT, forward: BOOLEAN>)"
+
+    both_ways = "explode(array(true, false)) AS forward"
     spark = edges.frame.sparkSession
     inner = degrees(spark.range(0), edges.frame).where("in_degree > 0 AND out_degree > 0")
-    favour = "shiftleft(floor(log2(in_degree) + log2(out_degree)), 32)" if attempt == 0 else "0L"
-    seeds = inner.selectExpr("id", f"hash(id, {attempt}) - {favour} AS distance", "id AS origin")
+    favour = "shiftleft(floor(log2(in_degree) + log2(out_degree)), 32)" if favour_hubs else "0L"
+    seeds = inner.selectExpr("*", both_ways).selectExpr(
+        f"{sided('id')} AS id", f"hash(id, {level}) - {favour} AS distance", "id AS origin"
+    )
+    links = edges.frame.selectExpr("*", both_ways).selectExpr(
+        f"{sided('IF(forward, src, dst)')} AS src",
+        f"{sided('IF(forward, dst, src)')} AS dst",
+        "0L AS weight",
+    )
+    label = """named_struct('ancestor', max(origin) FILTER (WHERE forward),
+                            'descendant', max(origin) FILTER (WHERE NOT forward)) AS label"""
+    found = shortest_paths(Counted(links, 2 * edges.rows), seeds).select("id.*", "origin")
+    labels = found.groupBy("id").agg(F.expr(label))
+    return labels.where("label.ancestor IS NOT NULL AND label.descendant IS NOT NULL")
+
+
+def _within_pieces(edges: DataFrame, pivots: Counted) -> DataFrame:
+    """The edges that may still lie on a cycle once the components of the pivots are settled."""
+    unsettled = "src_label = dst_label AND src_label.ancestor != src_label.descendant"
+    return _label_ends(edges, pivots).where(unsettled).select("src", "dst")
 
-    def spread(along: DataFrame, name: str) -> DataFrame:
-        links = Counted(along.selectExpr("src", "dst", "0L AS weight"), edges.rows)
-        return shortest_paths(links, seeds).selectExpr("id", f"origin AS {name}")
 
-    ancestors, descendants = concurrently(
-        spark,
-        lambda: spread(edges.frame, "ancestor"),
-        lambda: spread(reverse(edges.frame), "descendant"),
+def _peelable(edges: DataFrame, level: int) -> DataFrame:
+    """The ids that can be taken out together, each with its ``_NEIGHBORS``.
+
+    Those are the ids without a way in or a way out, and the ids with at most two of each that hash
+    lower than all their neighbours, so that no two of them are adjacent.
+    """
+    ends = edges.selectExpr("stack(2, src, NULL, dst, dst, src, NULL) AS (id, source, target)")
+    around = ends.groupBy("id").agg(
+        *[
+            F.expr(f"{pick}({end}) AS {place}_{way}")
+            for end, way in (("source", "in"), ("target", "out"))
+            for pick, place in (("min", "first"), ("max", "last"), ("count", "ways"))
+        ],
+        F.expr(f"min(xxhash64({level}, coalesce(source, target))) AS rival"),
     )
-    both = ancestors.join(descendants, "id")
-    return store(both.selectExpr("id", "struct(ancestor, descendant) AS label"))
+    thin = f"greatest(ways_in, ways_out) <= 2 AND xxhash64({level}, id) < rival"
+    return around.where(f"least(ways_in, ways_out) = 0 OR ({thin})").select("id", *_NEIGHBORS)
+
+
+def _bypassed(edges: DataFrame, peeled: Counted) -> DataFrame:
+    """The graph without the ``peeled`` ids, in which the others reach each other as before."""
+    for end in ("src", "dst"):
+        gone = Counted(peeled.frame.selectExpr(f"id AS {end}"), peeled.rows)
+        edges = lookup(edges, gone, end, "anti")
+    pairs = ", ".join(f"{src}, {dst}" for src in _NEIGHBORS[:2] for dst in _NEIGHBORS[2:])
+    bypasses = peeled.frame.selectExpr(f"stack(4, {pairs}) AS (src, dst)").where("src != dst")
+    return edges.unionByName(bypasses).distinct()
+
+
+def _put_back(peeled: DataFrame, labels: Counted) -> DataFrame:
+    """``id, label`` of the peeled ids that have a source and a target in one component."""
+    rows = peeled.dropna()
+    for end in _NEIGHBORS:
+        named = Counted(labels.frame.withColumnRenamed("id", end), labels.rows)
+        rows = lookup(rows, named, end).withColumn(end, F.coalesce("label", end)).drop("label")
+    label = """CASE WHEN first_in IN (first_out, last_out) THEN first_in
+                    WHEN last_in IN (first_out, last_out) THEN last_in END AS label"""
+    return rows.selectExpr("id", label).where("label IS NOT NULL")
 
 
 def _cycle_labels(edges: DataFrame) -> DataFrame:
-    """``id, label`` for at least all ids on a cycle. A label is the id of a fellow member.
+    """``id, label``, where a label is the id of a fellow member. Other ids are their own label.
 
-    An id whose best-placed ancestor is also its best-placed descendant shares that pivot's
-    component. The other ids fall into pieces by their two pivots, and no component spans two
-    pieces. Pieces within the task limit are solved in tasks and the rest are split again.
+    Chains and rings of any length are peeled off, about a third of their ids per round. When that
+    no longer pays, pivots split the rest: an id whose best-placed ancestor is also its best-placed
+    descendant shares that pivot's component, and no component spans ids with different pivots.
+    Once no edge is left, the peeled ids are put back in reverse order.
     """
-    limit = limits.task_rows(edges.sparkSession)
-    open_edges = store(edges.where("src != dst").select("src", "dst").distinct())
-    found = edges.sparkSession.range(0).selectExpr("id", "id AS label")
-    for attempt in count():
-        pivots = _pivots(open_edges, attempt)
-        unsettled = store(
-            _label_ends(open_edges.frame, pivots)
-            .where("src_label = dst_label AND src_label.ancestor != src_label.descendant")
-            .select("src", "dst", "src_label.*")
-        )
-        piece = ["ancestor", "descendant"]
-        solvable, open_edges = unsettled.frame, None
-        if unsettled.rows > limit:
-            large = store(solvable.groupBy(*piece).count().where(f"count > {limit}"))
-            open_edges = store(lookup(solvable, large, piece, "semi").select("src", "dst"))
-            solvable = lookup(solvable, large, piece, "anti")
-        settled = pivots.frame.where("label.ancestor = label.descendant")
-        found = found.unionByName(settled.selectExpr("id", "label.ancestor AS label"))
-        found = found.unionByName(solvable.groupBy(*piece).applyInArrow(_kosaraju, found.schema))
-        if open_edges is None or not open_edges.rows:
-            return found
+    remaining = store(edges.where("src != dst").select("src", "dst").distinct())
+    peelings, splits = [], []
+    while remaining.rows:
+        spent, level = remaining, len(peelings) + len(splits)
+        peeled = store(_peelable(spent.frame, level))
+        if peeled.rows * _EDGES_PER_PEELED_ID >= spent.rows:
+            peelings.append(peeled)
+            remaining = store(_bypassed(spent.frame, peeled))
+        else:
+            peeled.release()
+            splits.append(store_only(partial(_pivots, spent, level, favour_hubs=not splits)))
+            remaining = store(_within_pieces(spent.frame, splits[-1]))
+        spent.release()
+
+    settled = remaining.frame.toDF("id", "label")
+    for pivots in splits:
+        own = pivots.frame.where("label.ancestor = label.descendant")
+        settled = settled.union(own.select("id", "label.ancestor"))
+    labels = Counted(settled, sum(pivots.rows for pivots in splits))
+    for peeled in reversed(peelings):
+        found = store(_put_back(peeled.frame, labels))
+        labels = Counted(labels.frame.union(found.frame), labels.rows + found.rows)
+        peeled.release()
+    return labels.frame
 
 
 def strong_components(ids: DataFrame, edges: DataFrame) -> DataFrame:

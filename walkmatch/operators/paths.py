@@ -4,29 +4,24 @@ Every id that has been reached has a *label*: its distance and the origin of its
 label is *fresh* until it has been offered to the id's targets.
 """
 
-import heapq
-from collections import defaultdict
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from walkmatch.operators.propagation import Links, open_links
-from walkmatch.runtime import limits
 from walkmatch.runtime.joins import lookup
 from walkmatch.runtime.scratch import Counted, Stored, store
 
 _HOPS_PER_LEG = 4
 
-# A search is in its tail once this share of the links is left, or after this many legs.
-_TAIL_SHARE = 0.25
-_TAIL_LEGS = 3
+# A search that outlasts this many legs is crawling along chains, and starts to jump.
+_LEGS_BEFORE_JUMPS = 2
 
 # Jumps are built through ids with at most this many ways to go on.
 _THIN_FAN_OUT = 3
 _DOUBLINGS_PER_LEG = 2
 
-# Jumps add up doubles in another order. Relative gains this small are not worth passing on.
+# Sums of doubles that differ by no more than this share count as equal. Jumps add up the same path
+# in another order, and passing on each such gain would take a leg per hop of a chain.
 _FLOAT_NOISE = 1e-13
 
 
@@ -82,42 +77,11 @@ def _useful_links(links: DataFrame, labels: Stored) -> DataFrame:
     return judged.where(improvable).select(links.columns)
 
 
-def _dijkstra(table: pa.Table) -> pa.Table:
-    column = table.to_pydict()
-    leaving = defaultdict(list)
-    for src, dst, weight in zip(column["src"], column["dst"], column["weight"]):
-        leaving[src].append((dst, weight))
-    seeds = zip(column["distance"], column["origin"], column["id"])
-    queue = sorted(seed for seed in seeds if seed[2] is not None)
-    settled = {}
-    while queue:
-        distance, origin, vertex = heapq.heappop(queue)
-        if vertex not in settled:
-            settled[vertex] = {"id": vertex, "distance": distance, "origin": origin}
-            for dst, weight in leaving[vertex]:
-                if dst not in settled:
-                    heapq.heappush(queue, (distance + weight, origin, dst))
-    schema = table.select(["id", "distance", "origin"]).schema
-    return pa.Table.from_pylist(list(settled.values()), schema)
-
-
-def search_tail(links: DataFrame, seeds: DataFrame) -> DataFrame:
-    """:func:`shortest_paths` in one task, for a remainder whose size the caller has checked."""
-    seeds = seeds.select("id", "distance", "origin")
-    rows = seeds.unionByName(links, allowMissingColumns=True).selectExpr("*", "0 AS tail")
-    return rows.groupBy("tail").applyInArrow(_dijkstra, seeds.schema)
-
-
-def is_tail(rows: int, links: Counted, legs: int) -> bool:
-    """Whether the ``rows`` left of a job over ``links`` are few enough to finish in one task."""
-    late = rows <= _TAIL_SHARE * links.rows or legs >= _TAIL_LEGS
-    return late and rows <= limits.task_rows(links.frame.sparkSession)
-
-
 def _thin(links: DataFrame) -> DataFrame:
     """The links along the stretches of the graph that hardly branch."""
-    fan_outs = links.groupBy("src").agg(F.expr("count(1) AS fan_out"))
-    return lookup(links, fan_outs.where(f"fan_out <= {_THIN_FAN_OUT}"), "src", "semi")
+    lightest = links.groupBy("src", "dst").agg(F.expr("min(weight) AS weight"))
+    fan_outs = lightest.groupBy("src").agg(F.expr("count(weight) AS fan_out"))
+    return lookup(lightest, fan_outs.where(f"fan_out <= {_THIN_FAN_OUT}"), "src", "semi")
 
 
 def _doubled(jumps: DataFrame, links: DataFrame) -> DataFrame:
@@ -147,28 +111,23 @@ def shortest_paths(links: Counted, seeds: DataFrame) -> DataFrame:
     """The least ``distance`` of every ``id`` that a seed reaches, over paths of any length.
 
     After each leg the links that can no longer improve anything are dropped, so late hops read
-    little. What is left then is mostly long thin chains. They are finished in one step once they
-    fit the task limit, and until then crossed in jumps that keep doubling in length.
+    little. What is left then is mostly long thin chains. They are crossed in jumps that keep
+    doubling in length. The steps are the same at every size of graph.
 
     Args:
-        links: ``src, dst, weight``, one row per pair, with weights of at least 0.
+        links: ``src, dst, weight``, with weights of at least 0. Repeated pairs only cost time.
         seeds: ``id, distance, origin``, one row per id. Each result row carries the ``origin`` of
             its nearest seed, the lowest on a tie.
     """
     labels = _store_labels(seeds.selectExpr("id", "distance", "origin", "true AS fresh"))
-    inexact = dict(labels.frame.dtypes)["distance"] == "double"
+    margin = _FLOAT_NOISE if dict(labels.frame.dtypes)["distance"] == "double" else 0.0
     remaining, jumps, legs = links, None, 0
     while labels.metrics["fresh"] and remaining.rows:
-        if is_tail(remaining.rows + labels.metrics["fresh"], links, legs):
-            tail = search_tail(remaining.frame, labels.frame.where("fresh"))
-            finished = labels.frame.unionByName(tail.selectExpr("*", "false AS fresh"))
-            return _lowest_labels(finished).drop("fresh")
         spent = [labels, remaining] if legs else [labels]
-        margin = _FLOAT_NOISE if jumps and inexact else 0.0
         labels, legs = _search_leg(labels, remaining, margin), legs + 1
         if labels.metrics["fresh"]:
             candidates = remaining.frame
-            if legs > _TAIL_LEGS:
+            if legs > _LEGS_BEFORE_JUMPS:
                 candidates, jumps = _with_longer_jumps(candidates, jumps)
             remaining = store(_useful_links(candidates, labels))
         for table in spent:
