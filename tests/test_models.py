@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 
 from tests.support.brute_force import Network, is_match, load
 from tests.support.builders import action, node, write_tables
@@ -84,14 +85,17 @@ def test_embeddings_of_joined_machines_are_closer(spark, sample_dir):
     assert chance_of_outscoring(joined, strangers) >= 0.85
 
 
-def test_alignment_tells_clones_apart_by_their_neighbors(spark, tmp_path):
+@pytest.mark.parametrize("unrelated", [0, 10_000])
+def test_alignment_tells_clones_apart_by_their_neighbors(spark, tmp_path, unrelated):
+    others = range(100, 100 + unrelated)
     known, seen = [1, 2, 3, 4], [10, 4, 2, 3]
     snapshots = {}
     for side, ids in (("baseline", known), ("observed", seen)):
         snapshots[f"{side}_nodes"] = [node(ids[0], 5.0), *(node(id, 0.5) for id in ids[1:])]
+        snapshots[f"{side}_nodes"] += [node(id, float(id)) for id in others]
         snapshots[f"{side}_actions"] = [action(*edge) for edge in zip(ids, ids[1:])]
     pairs = structural_alignment(spark, write_tables(tmp_path, **snapshots))
-    assert_rows(pairs.select("id", "match_id"), zip(seen, known))
+    assert_rows(pairs.select("id", "match_id"), [*zip(seen, known), *zip(others, others)])
 
 
 def test_alignment_is_one_to_one_and_beats_values_alone(spark, sample_dir):

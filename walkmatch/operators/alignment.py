@@ -67,13 +67,12 @@ def align(
     baseline: DataFrame,
     baseline_edges: DataFrame,
     threshold: float = THRESHOLD,
-    min_growth: float = 0.01,
 ) -> DataFrame:
     """Pairs ``id, match_id`` that match by value, with no vertex in two of them.
 
     ``evidence`` tells how a pair was found: by a ``unique_value``, by the ``votes`` of aligned
     ``neighbors``, and for the rest by the ``same_id`` or as each other's ``nearest_value``. Voting
-    goes on until a pass grows the alignment by no more than the share ``min_growth``.
+    goes on until a pass adds nothing, and involves only the anchors with unaligned neighbours.
     """
     matching = f"score > {double_sql(threshold)}"
     observed, baseline = store_all(*(v.select("id", "stored_value") for v in (observed, baseline)))
@@ -86,17 +85,20 @@ def align(
     seen, known = store_all(
         _neighborhoods(left, observed_edges), _neighborhoods(right, baseline_edges)
     )
-    growing = aligned.rows > 0
+    bordering = seen.selectExpr("anchor AS id").distinct()
+    anchors = store(aligned.frame.join(bordering, "id", "semi"))
+    growing = anchors.rows > 0
     while growing:
-        previous = aligned
-        aligned = store_only(partial(_grown, previous.frame, seen, known, matching))
-        growing = aligned.rows > (1 + min_growth) * previous.rows
+        previous = anchors
+        anchors = store_only(partial(_grown, previous.frame, seen, known, matching))
+        growing = anchors.rows > previous.rows
         previous.release()
+    voted = aligned.frame.unionByName(anchors.frame.where("evidence = 'neighbors'"))
 
-    left, right = left_over(aligned.frame)
+    left, right = left_over(voted)
     by_id = left.join(right.selectExpr("id", "stored_value AS known"), "id").selectExpr(
         "id", "id AS match_id", f"{score_sql('stored_value', 'known')} AS score", "0L", "'same_id'"
     )
-    pairs = store(aligned.frame.union(by_id.where(matching))).frame
+    pairs = store(voted.union(by_id.where(matching))).frame
     by_value = mutual_matches(*left_over(pairs), threshold)
     return pairs.union(by_value.selectExpr("*", "0L", "'nearest_value'"))
