@@ -232,9 +232,11 @@ def parse_line(line: str) -> dict | None:
         record = json.loads(line, parse_constant=int)
     except ValueError:
         return None
-    if not record or not _fits(record, COMPONENT):
+    if type(record) is not dict:
         return None
     kind = record.get("kind")
+    if not _fits({name: record[name] for name in record if name in ("seq", "kind", kind)}, COMPONENT):
+        return None
     keys = {"node": ["id"], "edge": ["from_id", "to_id"]}.get(kind, [])
     required = [record.get("seq"), kind, *((record.get(kind) or {}).get(key) for key in keys)]
     return None if None in required else record
@@ -282,15 +284,19 @@ def component_scan(data_dir: str):
         yield from ((file.path, "corrupt", *[None] * 12) for _ in file.corrupt)
 
 
+def _typed(value, data_type):
+    if value is not None and isinstance(data_type, StructType):
+        return {field.name: _typed(value.get(field.name), field.dataType) for field in data_type}
+    return _double(value) if data_type.simpleString() == "double" else value
+
+
 def component_split(data_dir: str):
-    node, edge = (COMPONENT[kind].dataType.names for kind in ("node", "edge"))
-    fields = [name for name in node + edge if not name.endswith("_node")]
+    node, edge = (COMPONENT[kind].dataType for kind in ("node", "edge"))
     for file in archive(data_dir):
-        for kind, own, records in (("node", node, file.nodes), ("edge", edge, file.edges)):
-            for record in records:
-                record |= {name: _double(record.get(name)) for name in ("stored_value", "cost")}
-                values = [record.get(name) if name in own else None for name in fields]
-                yield file.path, kind, record["seq"], *values
+        for n in file.nodes:
+            yield file.path, "node", n["seq"], *_typed(n, node).values(), *[None] * len(edge)
+        for e in file.edges:
+            yield file.path, "edge", e["seq"], *[None] * len(node), *_typed(e, edge).values()
 
 
 def scan_skip_corrupt(data_dir: str):

@@ -51,6 +51,8 @@ HARMLESS_LINES = [
     '{"seq":900,"kind":"Node","node":{"id":1}}',
     ' {"seq":901,"kind":"remark","note":"zeñu ルカネ \\n \u2028"}\t',
     '{"seq":902,"kind":"node","extra":[1,{}],"node":{"id":99,"stored_value":3,"ID":"x"}}',
+    '{"seq":903,"kind":"remark","node":"rack 7"}',
+    '{"node":[{"id":[]}],"edge":{"cost":{"a":[1]},"to_node":7},"kind":"remark","seq":904}',
 ]
 
 _ODD_VALUES = [None, math.nan, math.inf, -math.inf, -0.0, 1e-20, -0.001, 1e29, -1e300, 2.0**44]

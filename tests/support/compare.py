@@ -19,6 +19,7 @@ def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
 
 
 def _sort_key(row: tuple) -> tuple:
+    row = [repr(v) if isinstance(v, dict) else v for v in row]
     exact = [(0,) if v is None or isinstance(v, float) else (1, v) for v in row]
     return exact, [f"{v + 0.0:.6e}" if isinstance(v, float) else "" for v in row]
 

@@ -1,6 +1,7 @@
 """The jobs as they are operated: settings, outputs, reruns, failures and the command line."""
 
 import math
+import random
 from pathlib import Path
 
 import pytest
@@ -10,10 +11,14 @@ from py4j.protocol import Py4JJavaError
 from tests.support import brute_force
 from tests.support.builders import action, component_lines, frame, node, write_tables
 from tests.support.compare import assert_matches_sql, assert_rows, rows_of
+from tests.support.events import recorded
+from tests.support.settings import configured
 from walkmatch import cli
 from walkmatch.catalog import jobs
 from walkmatch.errors import SchemaError, SnapshotError
 from walkmatch.plans import logs, runs, snapshots, walks
+from walkmatch.runtime import files, limits
+from walkmatch.schemas import SIDES
 from walkmatch.settings import RunSettings
 from walkmatch.sinks.batches import MARK_COMPLETE, AppendTable
 from walkmatch.sinks.reports import read_report, write_report, write_reports
@@ -42,6 +47,17 @@ def test_command_line_saves_a_result_and_reports_bad_input(spark, tiny_dir, tmp_
     assert "no table of nodes" in capsys.readouterr().err
 
 
+def test_without_an_output_folder_the_report_goes_to_the_warehouse(spark, tmp_path, caplog):
+    data = write_tables(tmp_path, baseline_nodes=[node(1)], observed_nodes=[node(1, valuable=True)])
+    assert cli.main(["walk_match_report", data]) == 0
+    runs.run_report(spark, f"{data}/baseline", f"{data}/observed")
+    folders = [record.args[-1] for record in caplog.records if record.name.startswith("walkmatch")]
+    assert len(folders) == 2
+    for folder in folders:
+        assert folder.startswith(spark.conf.get("spark.sql.warehouse.dir"))
+        assert files.read_text(spark, f"{folder}/results.yaml") == report(0, 1)
+
+
 def test_every_job_is_in_the_readme():
     readme = (Path(__file__).parents[1] / "README.md").read_text()
     assert [name for name in jobs() if f"`{name}`" not in readme] == []
@@ -122,7 +138,7 @@ def test_sites_run_from_a_folder_of_raw_files(spark, tmp_path):
     contents = {
         "site-1/baseline/a b.jsonl": sound,
         "site-1/observed/a.jsonl": sound[:-9],
-        "site-1/observed/b.jsonl": sound,
+        "site-1/observed/b/2025/a.jsonl": sound,
         "site-2/baseline/a.jsonl": "",
         "site-2/baseline/b.jsonl": sound,
         "site-2/observed/é.jsonl": sound,
@@ -138,7 +154,22 @@ def test_sites_run_from_a_folder_of_raw_files(spark, tmp_path):
     found = [read_report(spark, str(tmp_path / "reports"), "site_id", site) for site in (1, 2)]
     assert found == [report(3, 0), None]
     skipped = spark.read.parquet(str(tmp_path / "skipped")).drop("path")
-    assert_rows(skipped, [(1, "observed", "line 2: not one JSON object")])
+    stray = (None, None, "not in a folder site-<id>/<side>")
+    assert_rows(skipped, [(1, "observed", "line 2: not one JSON object"), stray])
+
+
+def test_a_site_beyond_the_task_limit_runs_beside_small_ones(spark, tmp_path):
+    rng, rows = random.Random(1), []
+    for site, size in enumerate([3, 4, 14, 5]):
+        for side in SIDES:
+            nodes = [node(id, id // 2 / 1, rng.random() < 0.8) for id in range(size)]
+            edges = [action(*rng.choices(range(size), k=2)) for _ in range(4 * size)]
+            content = "\n".join(component_lines(nodes, edges))
+            rows.append({"path": f"{site}{side}", "site_id": site, "side": side, "content": content})
+    data = write_tables(tmp_path / "data", snapshot_files=rows)
+    with configured(spark, {limits.TASK_ROWS: "60"}), recorded(spark, tmp_path / "log") as work:
+        assert_rows(runs.site_reports_from_files(spark, data), brute_force.site_reports_from_files(data))
+    assert all(any(way in plan for plan in work.plans) for way in ("MapInArrow", "42:hop"))
 
 
 def test_graph_build_replaces_its_tables_and_can_follow_embedded_nodes(spark, tmp_path):

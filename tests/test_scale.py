@@ -6,16 +6,27 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from tests.support.compare import assert_matches_sql
+from tests.support.events import recorded
 from tests.support.settings import AS_IF_LARGE, configured
 from walkmatch.catalog import jobs
 from walkmatch.operators.propagation import open_links
 from walkmatch.operators.sampling import Adjacency
+from walkmatch.operators.terrain import Terrain
+from walkmatch.operators.walks import MergingWalk
 from walkmatch.runtime import limits
 from walkmatch.runtime.files import exists
-from walkmatch.runtime.joins import lookup
-from walkmatch.runtime.scratch import CHECKPOINT_DIR, scratch_path, scratch_scope, store, store_only
+from walkmatch.runtime.joins import lookup, sparse_lookup
+from walkmatch.runtime.scratch import (
+    CHECKPOINT_DIR,
+    Counted,
+    scratch_path,
+    scratch_scope,
+    store,
+    store_only,
+)
 from walkmatch.runtime.session import concurrently
 
 EIGHT_PARTITIONS = {**AS_IF_LARGE, "spark.sql.shuffle.partitions": "8"}
@@ -47,11 +58,17 @@ def hub_edges(spark, count: int = 30_000) -> DataFrame:
         "visit_classify",
         "visit_as_of_lookup",
         "independent_walks",
+        "match_sample",
+        "walk_until",
+        "weak_components",
+        "cheapest_route_to_valuable",
     ],
 )
-def test_plans_have_only_equi_joins_and_no_python(spark, tiny_dir, as_if_large, plan_of, name):
-    plan = plan_of(jobs()[name](spark, tiny_dir))
-    assert not re.search("Cartesian|NestedLoop|Python|Arrow|Pandas", plan)
+def test_no_stage_has_a_nested_loop_or_python(spark, tiny_dir, as_if_large, tmp_path, name):
+    with recorded(spark, tmp_path / "log") as work:
+        jobs()[name](spark, tiny_dir).write.format("noop").mode("overwrite").save()
+    assert work.plans
+    assert not re.search("Cartesian|NestedLoop|Python|Arrow|Pandas", "".join(work.plans))
 
 
 def test_scans_read_only_the_columns_that_are_used(spark, tiny_dir, plan_of):
@@ -89,12 +106,33 @@ def test_the_links_of_a_hub_span_several_partitions(spark):
     assert sum(sizes) == 30_000 and max(sizes) < 30_000 / 4
 
 
-def test_few_walkers_only_scan_a_large_graph(spark, sample_dir):
+def test_few_walkers_give_the_same_result_on_a_graph_too_large_to_broadcast(spark, sample_dir):
     with configured(spark, {**AS_IF_LARGE, limits.BROADCAST_ROWS: "500"}):
         counts = jobs()["walk_match_report"](spark, sample_dir)
         assert_matches_sql(counts, "walk_match_report", sample_dir)
 
 
+def test_few_walkers_read_a_small_share_of_a_large_graph_per_step(spark, tmp_path):
+    edges, steps = 500_000, 10
+    graph = spark.range(edges).selectExpr("id % 20000 AS src", "pmod(xxhash64(id), 20000) AS dst")
+    with configured(spark, {**EIGHT_PARTITIONS, limits.BROADCAST_ROWS: "5000"}):
+        terrain = Terrain.build(graph)
+        assert not terrain.hops.small
+        with recorded(spark, tmp_path / "log") as work:
+            visits = MergingWalk(terrain).visits(Counted(spark.range(100), 100), steps - 1)
+    assert visits.rows == 100 * steps
+    assert work.rows_read / steps < edges / 30
+
+
+def test_null_keys_do_not_gather_in_one_partition(spark):
+    facts = spark.range(30_000).selectExpr("id AS number", "IF(id % 10 = 0, id, NULL) AS id")
+    with configured(spark, EIGHT_PARTITIONS):
+        found = sparse_lookup(facts, spark.range(100).selectExpr("id", "1 AS hit"), "id")
+        sizes = found.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("hit")).collect()
+    assert [sum(row[column] for row in sizes) for column in (1, 2)] == [30_000, 10]
+    assert max(row[1] for row in sizes) < 30_000 / 6
+
+
 def test_only_tables_within_the_limit_are_broadcast(spark, plan_of):
     with configured(spark, {**AS_IF_LARGE, limits.BROADCAST_ROWS: "10"}):
         small, large = (lookup(spark.range(99), store(spark.range(n)), "id") for n in (10, 11))

@@ -1,4 +1,6 @@
+import gzip
 import random
+import zlib
 
 import pytest
 
@@ -82,13 +84,72 @@ def test_json_lines_are_read_in_splits_and_corrupt_ones_quarantined(spark, tmp_p
     assert_rows(quarantine, [(f"file:{tmp_path}/a.jsonl", line) for line in CORRUPT_LINES])
 
 
-def test_parquet_components_survive_a_damaged_file(spark, tmp_path):
+def test_a_damaged_parquet_file_is_reported_and_the_others_are_loaded(spark, tmp_path):
     rows = [(0, "node", node(1), None), (1, "edge", None, action(1, 2)), (2, "edge", None, None)]
     frame(spark, COMPONENT, rows).write.parquet(str(tmp_path / "in"))
     # The damaged file is made up for the test.
     (tmp_path / "in" / "damaged.parquet").write_text("made-up garbage")
     listed = ingest.load_components(spark, str(tmp_path / "in"), format="parquet")
-    assert_rows(listed.select("kind", "seq"), [("node", 0), ("edge", 1), ("corrupt", None)])
+    assert_rows(listed.select("kind", "seq"), [("node", 0), ("edge", 1), *[("corrupt", None)] * 2])
+    assert listed.where("endswith(path, 'damaged.parquet')").count() == 1
+
+
+def write_damaged_files(folder) -> set[str]:
+    """Files that cannot be read to their end. They are made up, and damaged on purpose."""
+    text = "\n".join(component_lines([node(id, id / 7) for id in range(5000)])).encode()
+    contents = {
+        "a cut.jsonl.gz": gzip.compress(text)[:-9000],
+        "a-garbage.jsonl.gz": b"made-up garbage",
+        "a-other.jsonl.deflate": zlib.compress(text)[:-9000],
+    }
+    folder.mkdir()
+    for name, content in contents.items():
+        (folder / name).write_bytes(content)
+    return {f"file:{folder}/{name}".replace(" ", "%20") for name in contents}
+
+
+def test_every_file_is_either_loaded_whole_or_reported(spark, tmp_path):
+    damaged = write_damaged_files(tmp_path / "in")
+    (tmp_path / "in/b.jsonl.gz").write_bytes(gzip.compress("\n".join(LINES).encode()))
+    listed = ingest.load_components(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    sound = [(f"file:{tmp_path}/in/b.jsonl.gz", kind) for kind in ("node", "node", "edge")]
+    assert_rows(listed.select("path", "kind"), sound + [(path, "corrupt") for path in damaged])
+    quarantine = spark.read.parquet(str(tmp_path / "out/quarantine"))
+    assert quarantine.where("problem LIKE 'unreadable file: _%'").count() == len(damaged)
+    with pytest.raises(CorruptInputError):
+        ingest.load_components(spark, str(tmp_path / "in/*.gz"), strict=True)
+
+
+def test_a_run_skips_undecodable_files_but_not_an_empty_one(spark, tmp_path):
+    damaged, location = write_damaged_files(tmp_path / "in"), str(tmp_path / "in")
+    sound = tmp_path / "in/b.jsonl"
+    sound.write_text("\n".join(component_lines([node(1, valuable=True)], [action(1, 1)])))
+    assert_rows(run_report(spark, str(sound), location, str(tmp_path), format="json"), [(3, 0)])
+    skipped = spark.read.parquet(str(tmp_path / "skipped")).select("path", "side")
+    assert_rows(skipped, [(path, "observed") for path in damaged])
+    (tmp_path / "in/a.jsonl").write_text("")
+    with pytest.raises(SnapshotError, match="has no nodes"):
+        run_report(spark, str(sound), f"{location}/*.jsonl", str(tmp_path / "no"), format="json")
+    assert not (tmp_path / "no").exists()
+
+
+def test_the_parts_of_a_parquet_folder_are_one_snapshot(spark, tmp_path):
+    for name, ids in (("a", [1, 2]), ("b", [3, 4]), ("c", [5])):
+        rows = frame(spark, COMPONENT, [(id, "node", node(id), None) for id in ids])
+        rows.write.option("maxRecordsPerFile", 1).parquet(str(tmp_path / name))
+    # The damaged part is made up for the test.
+    (tmp_path / "a" / "part-9.parquet").write_text("made-up garbage")
+    assert_rows(read_snapshot(spark, str(tmp_path), "parquet").nodes.select("id"), [(3,), (4,)])
+
+
+def test_a_record_is_checked_only_on_a_line_of_its_kind(spark, tmp_path):
+    lines = [
+        '{"edge":["x",{}],"seq":1,"kind":"node","node":{"id":4}}',
+        '{"seq":2,"kind":"edge","node":{"id":"x","props":{}},"edge":{"from_id":4,"to_id":5}}',
+    ]
+    (tmp_path / "a.jsonl").write_text("\n".join(lines))
+    nodes, actions = read_snapshot(spark, str(tmp_path), "json")
+    assert_rows(nodes.select("id").union(actions.select("to_id")), [(4,), (5,)])
 
 
 def test_strict_mode_writes_nothing(spark, awkward_dir, tmp_path):

@@ -4,18 +4,22 @@ from bisect import bisect_right
 from collections import defaultdict
 from itertools import pairwise
 
+import pytest
+
 from tests.support.brute_force import Network, count_outcomes, load
 from tests.support.builders import action, frame, node, write_tables
 from tests.support.compare import assert_rows, rows_of
 from tests.support.settings import AS_IF_LARGE, configured
 from walkmatch.functions.draws import draw
 from walkmatch.operators.terrain import Terrain
+from walkmatch.operators.visits import visited_vertices
 from walkmatch.operators.walks import MergingWalk
 from walkmatch.plans import walks
 from walkmatch.plans.matches import match_sample
 from walkmatch.plans.runs import walk_match_visit_log
 from walkmatch.runtime import limits
 from walkmatch.runtime.scratch import Counted
+from walkmatch.sinks.batches import AppendTable
 
 
 def write_graph(folder, ids, edges, valuable_before, valuable_now, starts) -> str:
@@ -83,6 +87,51 @@ def test_trapped_walkers_reach_a_distant_cap_in_few_legs(spark, tmp_path):
     assert len(list((tmp_path / "out" / "visits").iterdir())) < 12
 
 
+def test_many_small_traps_take_no_more_legs_than_one(spark, tmp_path):
+    ids, legs = range(200), []
+    for rings in (1, 100):
+        edges, starts = [(id, id ^ 1) for id in ids[: 2 * rings]], ids[: 2 * rings : 2]
+        data = write_graph(tmp_path / f"data{rings}", ids, edges, ids, ids[::3], starts)
+        with configured(spark, {limits.TASK_ROWS: "100"}):
+            visits = walk_match_visit_log(spark, data, str(tmp_path / f"out{rings}"))
+        assert_rows(visits, Network.load(data).walk(starts))
+        legs.append(len(list((tmp_path / f"out{rings}" / "visits").iterdir())))
+    assert legs == [5, 5]
+
+
+def test_a_walk_resumes_between_a_small_and_a_large_trap(spark, tmp_path, monkeypatch):
+    ids, write = range(55), AppendTable.write
+    edges = [(0, 1), (1, 0), *pairwise([*ids[2:], 2])]
+    data = write_graph(tmp_path / "data", ids, edges, ids, ids, [0, 2])
+
+    def stop_after_the_trap_check(table, rows, batch):
+        write(table, rows, batch)
+        if batch == 80:
+            raise InterruptedError
+
+    monkeypatch.setattr(AppendTable, "write", stop_after_the_trap_check)
+    with configured(spark, {limits.TASK_ROWS: "20"}):
+        with pytest.raises(InterruptedError):
+            walk_match_visit_log(spark, data, str(tmp_path))
+        assert_rows(walk_match_visit_log(spark, data, str(tmp_path)), Network.load(data).walk([0, 2]))
+
+
+def test_the_legs_of_a_long_walk_are_folded(spark, monkeypatch):
+    monkeypatch.setattr("walkmatch.operators.walks._STEPS_PER_BROADCAST_LEG", 1)
+    monkeypatch.setattr("walkmatch.operators.walks._LEGS_PER_FOLD", 3)
+    terrain = Terrain.build(frame(spark, "src bigint, dst bigint", [(0, 0)]))
+    visits = MergingWalk(terrain).visits(Counted(spark.range(1), 1), max_steps=9).frame
+    assert_rows(visits.select("step"), [(step,) for step in range(10)])
+    assert len({path.rpartition("/")[0] for path in visits.inputFiles()}) == 2
+
+
+def test_the_visited_set_of_a_walk(spark, tmp_path):
+    data = write_graph(tmp_path, [], [(1, 2), (2, 1), (3, 4)], [], [], [1, 3])
+    visited = visited_vertices(walks.random_walk(spark, data, max_steps=2))
+    expected = [(1, 2, 3, 2, True), (2, 1, 2, 1, True), (3, 1, 1, 4, True), (4, 1, 2, None, False)]
+    assert_rows(visited, expected)
+
+
 def test_finishing_in_a_task_equals_walking_by_joins(spark):
     rng = random.Random(2)
     sizes = {1: 4, 2: 6, 3: 40}

@@ -10,6 +10,7 @@ from typing import Any, get_args, get_origin
 from walkmatch.catalog import jobs
 from walkmatch.errors import InputError
 from walkmatch.runtime.session import get_session
+from walkmatch.sinks.output import lasting_folder
 
 
 def _parameters(job: Callable) -> list[inspect.Parameter]:
@@ -68,8 +69,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     options = vars(build_parser().parse_args(argv))
     job = options["job"]
     arguments = {parameter.name: _argument(parameter, options) for parameter in _parameters(job)}
+    spark = get_session(f"walkmatch {job.__name__}")
+    if "output" in arguments and not arguments["output"]:
+        inputs = [options[p.name] for p in _parameters(job) if p.default is p.empty]
+        arguments["output"] = lasting_folder(spark, job.__name__, *inputs)
     try:
-        result = job(get_session(f"walkmatch {job.__name__}"), **arguments)
+        result = job(spark, **arguments)
     except InputError as error:
         print(f"walkmatch: {error}", file=sys.stderr)
         return 1

@@ -1,72 +1,32 @@
 """Finishing walks that cannot leave a small region.
 
-A trapped walker runs to the step cap, which as joins would cost a pass over the graph for every
-one of those steps. If all that it can still reach fits the task limit, a task takes its remaining
-steps instead. The same goes for the many small graphs of separate sites.
+A trapped walker runs to the step cap, which as joins would cost a Spark job for every one of those
+steps. A *region* is a connected piece of what walkers can still reach, or the whole graph of one
+site. If it fits the task limit, a task takes the remaining steps instead. Separate traps are
+separate regions, however many there are.
 """
 
-import hashlib
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 from functools import reduce
-from itertools import batched, groupby
-from operator import itemgetter
+from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from walkmatch.operators.components import lowest_connected
 from walkmatch.operators.paths import shortest_paths
 from walkmatch.operators.sampling import Adjacency
+from walkmatch.operators.stepping import Stepper
 from walkmatch.operators.terrain import Hazards
 from walkmatch.runtime import limits
 from walkmatch.runtime.joins import lookup
-from walkmatch.runtime.scratch import Counted, store
-
-_BATCH_ROWS = 10_000
-
-
-def _visits(rows: Iterable[dict], step: int, seed: int, stop_below: int) -> Iterator[dict]:
-    """The visits of the walkers among the rows of one region."""
-    tables = defaultdict(list)
-    for row in rows:
-        tables[row["part"]].append(row[row["part"]])
-    sources = {source["id"]: source for source in tables["source"]}
-    targets = {edge["slot"]: edge["dst"] for edge in tables["edge"]}
-    hazards = {(hazard["variant"], hazard["id"]): hazard for hazard in tables["hazard"]}
-    decoys = {decoy["rank"] for decoy in tables["decoy"]}
-    lanes = {walker["lane"]: walker for walker in tables["walker"]}
-
-    def draw(tag: str, vertex: int) -> int:
-        return int(hashlib.md5(f"{seed}:{tag}:{step}:{vertex}".encode()).hexdigest()[:15], 16)
-
-    def halts(hazard: dict) -> bool:
-        if hazard["halts"]:
-            return True
-        return hazard["first_match"] + draw("match", hazard["id"]) % hazard["n_matches"] in decoys
-
-    def leave(walker: dict, vertex: int) -> tuple[int | None, str | None]:
-        hazard, source = hazards.get((walker["variant"], vertex)), sources.get(vertex)
-        if hazard and halts(hazard):
-            return None, "halt"
-        if not source:
-            return None, "sink"
-        if stop_below and draw("stop", vertex) < stop_below:
-            return None, "random"
-        target = targets[source["first_slot"] + draw("hop", vertex) % source["degree"]]
-        return target, "cap" if step == walker["cap"] else None
-
-    frontier = {(walker["lane"], walker["id"]) for walker in tables["walker"]}
-    while frontier:
-        arrivals = set()
-        for lane, vertex in frontier:
-            target, reason = leave(lanes[lane], vertex)
-            yield dict(lanes[lane], step=step, id=vertex, next_id=target, stop_reason=reason)
-            if reason is None:
-                arrivals.add((lane, target))
-        frontier, step = arrivals, step + 1
+from walkmatch.runtime.scratch import Counted, Stored, store, store_only
+
+_DECIDES = "valuable AND n_matches > 0"
+_DRAWS = "n_valuable BETWEEN 1 AND n_matches - 1"
 
 
 def _packed_sql(columns: Sequence[str]) -> str:
@@ -74,118 +34,151 @@ def _packed_sql(columns: Sequence[str]) -> str:
     return f"to_json(struct({', '.join(columns)}))" if columns else "''"
 
 
+def _name_sql(*columns: str) -> str:
+    """SQL for a hash that names a vertex or a graph. A collision would only enlarge a region."""
+    return f"xxhash64({', '.join(['0', *columns])})"
+
+
 def _part(rows: DataFrame, name: str, *fields: str) -> DataFrame:
     """The ``fields`` of ``rows`` as the struct ``name``, ready to be united with other parts."""
-    return rows.selectExpr("region", f"'{name}' AS part", f"struct({', '.join(fields)}) AS {name}")
+    return rows.selectExpr("region", f"struct({', '.join(fields)}) AS {name}")
+
+
+def _reachable_pieces(walkers: DataFrame, adjacency: Adjacency) -> DataFrame:
+    """The ``name`` of each vertex that ``walkers`` can reach, and its connected ``region``."""
+    src, dst, here = (_name_sql(*adjacency.by, column) for column in ("src", "dst", "id"))
+    links = adjacency.slots.frame.selectExpr(f"{src} AS src", f"{dst} AS dst", "0 AS weight")
+    seeds = walkers.selectExpr(f"{here} AS id", "0 AS distance", "0L AS origin").distinct()
+    found = shortest_paths(Counted(links, adjacency.slots.rows), seeds)
+    reached = store(found.selectExpr("id AS src"))
+    pieces = lowest_connected(lookup(links, reached, "src", "semi"))
+    labelled = reached.frame.toDF("id").join(pieces, "id", "left")
+    return labelled.selectExpr("id AS name", "coalesce(lowest, id) AS region")
 
 
 @dataclass(frozen=True)
 class Regions:
-    """Walkers and the part of their graph that they are confined to, one region per graph."""
+    """Walkers that are about to take ``step``, and the regions that they are confined to.
+
+    Attributes:
+        pieces: as from ``_reachable_pieces``. Without them, each separate graph is one region.
+    """
 
     walkers: Counted
-    sources: DataFrame
-    slots: DataFrame
+    step: int
+    adjacency: Adjacency
     hazards: Hazards | None
-    by: tuple[str, ...]
+    pieces: Stored | None
 
     @classmethod
     def around(
         cls, walkers: Counted, step: int, adjacency: Adjacency, hazards: Hazards | None
     ) -> "Regions":
-        """The whole graphs at step 0, and later only what their ``walkers`` can still reach.
-
-        The search names a vertex by a hash of its keys. A collision would only enlarge a region.
-        """
-        sources, slots, by = adjacency.sources.frame, adjacency.slots.frame, adjacency.by
-        if step == 0:
-            return cls(walkers, sources, slots, hazards, by)
-
-        def name(column: str) -> str:
-            return f"xxhash64({', '.join([*by, column])})"
-
-        links = slots.selectExpr(f"{name('src')} AS src", f"{name('dst')} AS dst", "0 AS weight")
-        seeds = walkers.frame.selectExpr(f"{name('id')} AS id", "0 AS distance", "0L AS origin")
-        found = shortest_paths(store(links.distinct()), seeds.distinct())
-        reached = store(found.selectExpr("id AS name"))
-
-        def within(rows: DataFrame, column: str) -> DataFrame:
-            return lookup(rows.selectExpr("*", f"{name(column)} AS name"), reached, "name", "semi")
-
-        if hazards:
-            nearby = Counted(within(hazards.vertices.frame, "id"), hazards.vertices.rows)
-            hazards = replace(hazards, vertices=nearby)
-        return cls(walkers, within(sources, "id"), within(slots, "src"), hazards, by)
+        """The whole graphs at step 0, and later the pieces that ``walkers`` can still reach."""
+        pieces = store_only(lambda: _reachable_pieces(walkers.frame, adjacency)) if step else None
+        return cls(walkers, step, adjacency, hazards, pieces)
+
+    def located(self, rows: DataFrame, vertex: str = "id") -> DataFrame:
+        """The rows whose ``vertex`` lies in a region, with that ``region``."""
+        by = self.adjacency.by
+        if not self.pieces:
+            return rows.selectExpr("*", f"{_name_sql(*by)} AS region")
+        named = rows.selectExpr("*", f"{_name_sql(*by, vertex)} AS name")
+        return lookup(named, self.pieces, "name", "inner").drop("name")
 
     def _sizes(self) -> Iterator[DataFrame]:
         """Upper bounds on the rows that each vertex and walker adds to its region's task."""
-        yield self.walkers.frame.selectExpr(*self.by, "1L AS size")
-        yield self.sources.selectExpr(*self.by, "1 + degree")
+        yield self.located(self.walkers.frame).selectExpr("region", "1L AS size", "true AS walks")
+        yield self.located(self.adjacency.sources.frame).selectExpr("region", "1 + degree", "false")
         if self.hazards:
-            yield self.hazards.vertices.frame.selectExpr(*self.by, "1 + n_matches")
+            rules = self.located(self.hazards.vertices.frame.where(_DECIDES))
+            yield rules.selectExpr("region", f"1 + IF({_DRAWS}, n_matches, 0)", "false")
+
+    def split(self) -> tuple["Confined | None", Counted]:
+        """The walkers whose region is within the task limit, if there are any, and the others."""
+        spark = self.walkers.frame.sparkSession
+        limit = limits.task_rows(spark)
+        sizes = reduce(DataFrame.union, self._sizes()).groupBy("region")
+        totals = sizes.agg(F.expr("sum(size) AS size"), F.expr("count_if(walks) AS walkers"))
+        regions = store(
+            totals.selectExpr("*", f"size <= {limit} AND walkers > 0 AS fits"),
+            fitting_rows="sum(IF(fits, size, 0))",
+            others="count_if(NOT fits)",
+            other_walkers="sum(IF(fits, 0, walkers))",
+        )
+        if not regions.metrics["fitting_rows"]:
+            return None, self.walkers
+        others = Counted(regions.frame.where("NOT fits").select("region"), regions.metrics["others"])
+        tasks = max(ceil(regions.metrics["fitting_rows"] / limit), limits.shuffle_partitions(spark))
+        rest = lookup(self.located(self.walkers.frame), others, "region", "semi").drop("region")
+        going_on = store(rest) if regions.metrics["other_walkers"] else Counted(rest, 0)
+        return Confined(self, others, tasks), going_on
 
-    def _lookup_parts(self, confined: Callable[[DataFrame], DataFrame]) -> Iterator[DataFrame]:
-        """The tables that a task looks things up in, for the regions that are ``confined``."""
-        yield _part(confined(self.sources), "source", "id", "first_slot", "degree")
-        yield _part(confined(self.slots), "edge", "slot", "dst")
-        if self.hazards:
-            rules = confined(self.hazards.vertices.frame)
-            yield _part(rules, "hazard", self._variant, "id", "halts", "first_match", "n_matches")
-            if self.hazards.decoys:
-                runs = rules.where("n_matches > 0").select("region", "first_match", "n_matches")
-                ranks = "explode(sequence(first_match, first_match + n_matches - 1)) AS rank"
-                drawable = runs.distinct().selectExpr("region", ranks)
-                yield _part(lookup(drawable, self.hazards.decoys, "rank", "semi"), "decoy", "rank")
+
+@dataclass(frozen=True)
+class Confined:
+    """The walks of all ``regions`` but those ``left_out``, dealt out to ``tasks`` by region."""
+
+    regions: Regions
+    left_out: Counted
+    tasks: int
+
+    def _rows(self, rows: DataFrame, vertex: str = "id") -> DataFrame:
+        located = self.regions.located(rows, vertex)
+        return lookup(located, self.left_out, "region", "anti") if self.left_out.rows else located
 
     @property
-    def _variant(self) -> str:
-        """SQL for the key that a walker shares with the hazards that it meets."""
-        return f"{_packed_sql(self.hazards.by if self.hazards else ())} AS variant"
+    def _carried(self) -> list[str]:
+        return [name for name in self.regions.walkers.frame.columns if name not in ("step", "id")]
+
+    def _parts(self, cap: str) -> Iterator[DataFrame]:
+        """The walkers, and the tables that a task looks things up in."""
+        adjacency, hazards = self.regions.adjacency, self.regions.hazards
+        graph = f"{_packed_sql(adjacency.by)} AS graph"
+        variant = f"{_packed_sql(hazards.by if hazards else ())} AS variant"
+        lane = (f"{_packed_sql(self._carried)} AS lane", f"{cap} AS cap", graph, variant)
+        carried = [f"{name} AS carried_{name}" for name in self._carried]
+        yield _part(self._rows(self.regions.walkers.frame), "walker", "id", *lane, *carried)
+        sources = self._rows(adjacency.sources.frame)
+        yield _part(sources, "source", graph, "id", "first_slot", "degree")
+        yield _part(self._rows(adjacency.slots.frame, "src"), "edge", "slot", "dst AS id")
+        if hazards:
+            rules = self._rows(hazards.vertices.frame.where(_DECIDES))
+            yield _part(rules, "hazard", variant, "id", "first_match", "n_matches", "n_valuable")
+        if hazards and hazards.ranked:
+            ranks = "explode(sequence(first_match, first_match + n_matches - 1)) AS rank"
+            drawable = rules.where(_DRAWS).selectExpr("region", ranks)
+            decoys = hazards.ranked.frame.where("match_valuable IS NOT TRUE")
+            drawable = lookup(drawable, Counted(decoys, hazards.ranked.rows), "rank", "semi")
+            yield _part(drawable, "decoy", "rank")
+
+    def _finish(
+        self, result: Callable, columns: str, cap: str, seed: int, stop_below: int
+    ) -> DataFrame:
+        step = self.regions.step
 
-    def finish(
-        self, step: int, cap: str, seed: int, stop_below: int
-    ) -> tuple[DataFrame | None, Counted]:
-        """Finish the walks whose region is within the task limit, exactly as joins would.
+        def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if held := list(batches):
+                yield from result(Stepper(pa.Table.from_batches(held), step, seed, stop_below))
 
-        Visits leave a task in batches, so a long walk needs no more memory than a short one.
+        parts = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), self._parts(cap))
+        own = StructType.fromDDL(columns)
+        schema = StructType([parts.schema["walker"], *own]).toNullable()
+        finished = parts.repartition(self.tasks, "region").drop("region").mapInArrow(walk, schema)
+        carried = [f"walker.carried_{name} AS {name}" for name in self._carried]
+        return finished.selectExpr(*carried, *own.names)
+
+    def visits(self, cap: str, seed: int, stop_below: int) -> DataFrame:
+        """The remaining visits. They leave a task in batches, so a long walk needs little memory.
 
         Args:
-            step: the step that the walkers are about to take.
             cap: the SQL of a walker's last step.
             stop_below: a walker chooses to finish if its draw for that is below this number.
-
-        Returns:
-            The remaining visits of those walks, or None if there are none, and the other walkers.
         """
-        walkers = self.walkers.frame
-        carried = [column for column in walkers.columns if column not in ("step", "id")]
-        region = f"{_packed_sql(self.by)} AS region"
-        fits = F.expr(f"sum(size) <= {limits.task_rows(walkers.sparkSession)} AS fits")
-        sizes = reduce(DataFrame.union, self._sizes()).groupBy(F.expr(region))
-        regions = store(sizes.agg(fits), too_large="count_if(NOT fits)")
-        large = Counted(regions.frame.where("NOT fits"), regions.metrics["too_large"])
-        if large.rows == regions.rows:
-            return None, self.walkers
+        columns = "step int, id bigint, next_id bigint, stop_reason string"
+        return self._finish(Stepper.visits, columns, cap, seed, stop_below)
 
-        def confined(rows: DataFrame) -> DataFrame:
-            rows = rows.selectExpr("*", region)
-            return lookup(rows, large, "region", "anti") if large.rows else rows
-
-        visit = walkers.selectExpr(*carried, "step", "id", "id AS next_id", "'' AS stop_reason")
-        schema = visit.schema.toNullable()
-
-        def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            records = (record for batch in batches for record in batch.to_pylist())
-            groups = groupby(records, itemgetter("region"))
-            visits = (v for _, group in groups for v in _visits(group, step, seed, stop_below))
-            for batch in batched(visits, _BATCH_ROWS):
-                yield pa.RecordBatch.from_pylist(list(batch), to_arrow_schema(schema))
-
-        lane = (f"{_packed_sql(carried)} AS lane", f"{cap} AS cap", self._variant)
-        parts = _part(confined(walkers), "walker", "id", *carried, *lane)
-        for part in self._lookup_parts(confined):
-            parts = parts.unionByName(part, allowMissingColumns=True)
-        grouped = parts.repartition("region").sortWithinPartitions("region")
-        finished = grouped.mapInArrow(walk, schema)
-        others = lookup(walkers.selectExpr("*", region), large, "region", "semi").drop("region")
-        return finished, store(others) if large.rows else Counted(others, 0)
+    def counts(self, cap: str, seed: int, stop_below: int) -> DataFrame:
+        """Only the partial sums of ``successes`` and ``failures`` among the :meth:`visits`."""
+        columns = "successes bigint, failures bigint"
+        return self._finish(Stepper.counts, columns, cap, seed, stop_below)

@@ -95,16 +95,16 @@ def edge_counts(edges: DataFrame) -> DataFrame:
     return edges.groupBy("src", "dst").agg(F.expr("count(1) AS edges"))
 
 
-def out_neighbors(declared: DataFrame, edges: DataFrame) -> DataFrame:
-    """The ascending array of edge targets of every id; empty for a sink.
+def out_neighbors(pages: DataFrame) -> DataFrame:
+    """The ascending array of edge targets of every id, from its ``Adjacency.pages``.
 
-    A hub's whole list is one row here. ``Adjacency.pages`` holds the same lists in rows of
-    bounded size, and no other operator depends on either.
+    A hub's targets were sorted by many tasks, and one only strings the pages together. The result
+    is still one row per hub, so no other operator depends on it.
     """
-    ends = edges.selectExpr("stack(2, src, dst, dst, CAST(NULL AS BIGINT)) AS (id, target)")
-    mentions = ends.unionByName(declared.select("id"), allowMissingColumns=True)
-    lists = mentions.groupBy("id").agg(F.expr("sort_array(collect_list(target)) AS neighbors"))
-    return lists.selectExpr("id", "neighbors", "CAST(size(neighbors) AS BIGINT) AS out_degree")
+    return pages.groupBy("id").agg(
+        F.expr("flatten(sort_array(collect_list(struct(page, neighbors))).neighbors) AS neighbors"),
+        F.expr("max(out_degree) AS out_degree"),
+    )
 
 
 def degree_histogram(graph: DataFrame) -> DataFrame:

@@ -19,9 +19,9 @@ from walkmatch.functions.similarity import (
     tolerance_sql,
     with_band,
 )
-from walkmatch.operators.ordering import count_in_ranges, numbered, running
+from walkmatch.operators.ordering import count_in_ranges, running, sums_between_ends, sweep_ranges
 from walkmatch.runtime.joins import lookup
-from walkmatch.runtime.scratch import Counted, store
+from walkmatch.runtime.scratch import Counted, store, store_only
 from walkmatch.settings import THRESHOLD
 
 HAS_VALUE = finite_sql("stored_value")
@@ -30,6 +30,8 @@ HAS_VALUE = finite_sql("stored_value")
 _ROWS_PER_SALT = 128
 _MOST_SALTS = 2**16
 
+_COUNTS = ("n_matches", "n_valuable")
+
 
 def similarity_join(
     left: DataFrame, right: DataFrame, threshold: float = THRESHOLD, how: str = "inner"
@@ -79,16 +81,19 @@ def each_threshold_sql(thresholds: Sequence[float]) -> str:
     return f"inline(array({cases}))"
 
 
+def _points(vertices: DataFrame, by: Sequence[str]) -> DataFrame:
+    return vertices.where(HAS_VALUE).selectExpr(
+        *by, "id", "stored_value AS position", "1 AS n_matches", "IF(valuable, 1, 0) AS n_valuable"
+    )
+
+
 def count_within(
     left: DataFrame, right: DataFrame, tolerance: str = "tolerance", by: Sequence[str] = ()
 ) -> DataFrame:
     """:func:`match_counts` for a ``tolerance_sql``, or for a column ``tolerance`` of them."""
-    points = right.where(HAS_VALUE).selectExpr(
-        *by, "id", "stored_value AS position", "1 AS n_matches", "IF(valuable, 1, 0) AS n_valuable"
-    )
     bands = with_band(left, "stored_value", tolerance).drop("tolerance")
-    counts = count_in_ranges(bands, points, ["n_matches", "n_valuable"], by)
-    return counts.withColumnRenamed("n_matches_below", "first_match").drop("n_valuable_below")
+    counts = count_in_ranges(bands, _points(right, by), _COUNTS, by)
+    return counts.drop("n_matches_below", "n_valuable_below")
 
 
 def match_counts(
@@ -96,18 +101,33 @@ def match_counts(
 ) -> DataFrame:
     """Add to each distinct ``left`` row how many ``right`` vertices match its ``stored_value``.
 
-    ``n_matches`` counts them and ``n_valuable`` the valuable ones. They are the ``n_matches``
-    consecutive ranks of :func:`rank_by_value` that begin at ``first_match``.
+    ``n_matches`` counts them and ``n_valuable`` the valuable ones.
     """
     return count_within(left, right, tolerance_sql(threshold), by)
 
 
-def rank_by_value(vertices: DataFrame, by: Sequence[str] = ()) -> Counted:
-    """``rank, match_id, match_valuable`` of the matchable vertices, ordered by value and id."""
-    usable = vertices.where(HAS_VALUE).select(*by, "stored_value", "id", "valuable")
-    ranked = numbered(usable, [*by, "stored_value", "id"], "rank")
-    named = ranked.frame.selectExpr("rank", "id AS match_id", "valuable AS match_valuable")
-    return Counted(named, ranked.rows)
+def index_matches(
+    left: DataFrame, right: DataFrame, thresholds: Sequence[float], by: Sequence[str] = ()
+) -> tuple[Counted, Counted]:
+    """Prepare for drawing matches, with one sort of both sides.
+
+    Returns:
+        The :func:`match_counts` of each ``left`` row at each ``threshold``, without its value. Its
+        matches are the ``n_matches`` consecutive ranks that begin at ``first_match``.
+        And ``rank, match_id, match_valuable`` of the ``right`` vertices, by value and then id.
+    """
+    cases = left.selectExpr("*", each_threshold_sql(thresholds))
+    bands = with_band(cases, "stored_value", "tolerance").drop("tolerance", "stored_value")
+    swept = store_only(
+        lambda: sweep_ranges(bands, _points(right, by), _COUNTS, by, tie="id"),
+        points="count_if(_side = 0)",
+    )
+    ranked = swept.frame.where("_side = 0").selectExpr(
+        "n_matches AS rank", "_tie AS match_id", "n_valuable_own = 1 AS match_valuable"
+    )
+    counts = sums_between_ends(swept.frame, bands.drop("low", "high").columns, _COUNTS)
+    counts = counts.withColumnRenamed("n_matches_below", "first_match").drop("n_valuable_below")
+    return store(counts), Counted(ranked, swept.metrics["points"])
 
 
 def reconcile(observed: DataFrame, baseline: DataFrame, threshold: float = THRESHOLD) -> DataFrame:

@@ -84,6 +84,36 @@ def running(
     return scanned.join(F.broadcast(carried), "_slice", "left").selectExpr(*rows.columns, *combined)
 
 
+def sweep_ranges(
+    ranges: DataFrame, points: DataFrame, weights: Sequence[str], by: Sequence[str], tie: str
+) -> DataFrame:
+    """The sort behind :func:`count_in_ranges`: both ends of each range among the points.
+
+    ``_side`` is -1 or 1 at an end and 0 at a point. Each weight is summed over the earlier points,
+    and a point keeps its own as ``<weight>_own``. Equal points are ordered by the SQL ``tie``,
+    which is kept as ``_tie``.
+    """
+    kept = [column for column in ranges.columns if column not in ("low", "high")]
+    ends = ranges.selectExpr(
+        *kept, "stack(2, low, -1, high, 1) AS (position, _side)", "hash(*) AS _tie"
+    )
+    marks = points.selectExpr(
+        *by, "position", "0 AS _side", f"{tie} AS _tie", *[f"{w} AS {w}_own" for w in weights]
+    )
+    return running(
+        ends.unionByName(marks, allowMissingColumns=True),
+        [*by, "position", "_side", "_tie"],
+        before={weight: ("sum", f"{weight}_own") for weight in weights},
+    )
+
+
+def sums_between_ends(swept: DataFrame, kept: Sequence[str], weights: Sequence[str]) -> DataFrame:
+    """Finish :func:`count_in_ranges` from a sweep of ranges that have the columns ``kept``."""
+    inside = [F.expr(f"sum({w} * _side) AS {w}") for w in weights]
+    below = [F.expr(f"sum({w}) FILTER (WHERE _side < 0) AS {w}_below") for w in weights]
+    return swept.where("_side != 0").groupBy(*kept).agg(*inside, *below)
+
+
 def count_in_ranges(
     ranges: DataFrame, points: DataFrame, weights: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
@@ -104,20 +134,7 @@ def count_in_ranges(
         all points that precede the range in the order of ``by`` and ``position``.
     """
     kept = [column for column in ranges.columns if column not in ("low", "high")]
-    ends = ranges.selectExpr(
-        *kept, "stack(2, low, -1, high, 1) AS (position, _side)", "hash(*) AS _tie"
-    )
-    marks = points.selectExpr(
-        *by, "position", "0 AS _side", "hash(*) AS _tie", *[f"{w} AS {w}_own" for w in weights]
-    )
-    swept = running(
-        ends.unionByName(marks, allowMissingColumns=True),
-        [*by, "position", "_side", "_tie"],
-        before={weight: ("sum", f"{weight}_own") for weight in weights},
-    )
-    inside = [F.expr(f"sum({w} * _side) AS {w}") for w in weights]
-    below = [F.expr(f"sum({w}) FILTER (WHERE _side < 0) AS {w}_below") for w in weights]
-    return swept.where("_side != 0").groupBy(*kept).agg(*inside, *below)
+    return sums_between_ends(sweep_ranges(ranges, points, weights, by, "hash(*)"), kept, weights)
 
 
 def as_of_join(

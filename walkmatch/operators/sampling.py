@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from walkmatch.functions.draws import draw_sql, pick_sql
 from walkmatch.operators.ordering import numbered
 from walkmatch.runtime import limits
-from walkmatch.runtime.joins import lookup, probe
+from walkmatch.runtime.joins import lookup, probe, sparse_lookup
 from walkmatch.runtime.scratch import Counted, store
 from walkmatch.settings import SEED
 
@@ -42,15 +42,26 @@ class Adjacency:
         )
         return cls(Counted(slots.frame.select(*keys, "slot"), slots.rows), store(runs), tuple(by))
 
-    def pages(self, page_size: int) -> DataFrame:
-        """The ascending targets of every source, cut into arrays of at most ``page_size``."""
-        edges = self.slots.frame.withColumnRenamed("src", "id")
-        paged = lookup(edges, self.sources, [*self.by, "id"]).selectExpr(
-            "*", f"(slot - first_slot) DIV {int(page_size)} AS page"
+    def pages(self, declared: DataFrame, page_size: int) -> DataFrame:
+        """The ascending targets of every id, cut into arrays of at most ``page_size``.
+
+        A sink, whether it is ``declared`` or only the end of an edge, has one empty page.
+        """
+        keys, slots = [*self.by, "id"], self.slots.frame
+        ends = slots.selectExpr(
+            *self.by, "stack(2, src, dst, slot, dst, NULL, NULL) AS (id, target, slot)"
+        )
+        mentions = ends.unionByName(declared.select(keys), allowMissingColumns=True)
+        paged = lookup(mentions, self.sources, keys).selectExpr(
+            "*", f"coalesce((slot - first_slot) DIV {int(page_size)}, 0) AS page"
         )
-        return paged.groupBy(*self.by, "id", "page").agg(
-            F.expr("sort_array(collect_list(dst)) AS neighbors"),
-            F.expr("max(degree) AS out_degree"),
+        return (
+            paged.where("slot IS NOT NULL OR degree IS NULL")
+            .groupBy(*keys, "page")
+            .agg(
+                F.expr("sort_array(collect_list(target)) AS neighbors"),
+                F.expr("coalesce(max(degree), 0) AS out_degree"),
+            )
         )
 
 
@@ -106,7 +117,7 @@ def sample_neighbor(rows: Counted, adjacency: Adjacency, number: str) -> DataFra
     located = probe(rows, adjacency.sources, [*adjacency.by, "id"])
     drawn = located.selectExpr("*", f"{pick_sql(number, 'first_slot', 'degree')} AS slot")
     targets = Counted(adjacency.slots.frame.select("slot", "dst"), adjacency.slots.rows)
-    return probe(Counted(drawn, rows.rows), targets, "slot").selectExpr(
+    return probe(Counted(drawn, rows.rows), targets, "slot", sparse_lookup).selectExpr(
         *rows.frame.columns, "coalesce(degree, 0) AS out_degree", "coalesce(dst, id) AS next_id"
     )
 
@@ -115,10 +126,10 @@ def sample_match(rows: Counted, ranked: Counted, number: str) -> DataFrame:
     """Add ``match_id`` and ``match_valuable`` of one uniformly chosen match, or nulls.
 
     Args:
-        rows: rows with the ``first_match`` and ``n_matches`` of ``matching.match_counts``.
-        ranked: the same baseline, as ``matching.rank_by_value`` returns it.
+        rows: rows with the ``first_match`` and ``n_matches`` of ``matching.index_matches``.
+        ranked: the ranked baseline of the same index.
         number: the SQL of the draw that picks the match.
     """
     drawn = rows.frame.selectExpr("*", f"{pick_sql(number, 'first_match', 'n_matches')} AS rank")
-    matched = probe(Counted(drawn, rows.rows), ranked, "rank")
+    matched = probe(Counted(drawn, rows.rows), ranked, "rank", sparse_lookup)
     return matched.select(*rows.frame.columns, "match_id", "match_valuable")

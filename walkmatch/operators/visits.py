@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from walkmatch.functions.records import outcome_sql, record_sql
 from walkmatch.functions.similarity import double_sql, score_sql
-from walkmatch.runtime.joins import flag_present, lookup
+from walkmatch.runtime.joins import flag_present, lookup, sparse_lookup
 from walkmatch.settings import THRESHOLD
 
 WALKER = ("run_id", "walker_id")
@@ -57,7 +57,7 @@ def classify_visits(visits: DataFrame, claimed: DataFrame, confirmed: DataFrame)
     flagged = lookup(visits, claimed.selectExpr("id", "true AS _claimed"), "id")
     matches = confirmed.selectExpr("id AS match_id", "true AS _confirmed")
     outcome = outcome_sql("match_id", "_claimed", "_confirmed")
-    return lookup(flagged, matches, "match_id").selectExpr(
+    return sparse_lookup(flagged, matches, "match_id").selectExpr(
         *visits.columns, f"{outcome} AS outcome", f"{outcome} = 'failure' AS halt"
     )
 
@@ -106,17 +106,23 @@ def merge_frontier(arrivals: DataFrame, **distinct_counts: str) -> DataFrame:
     return arrivals.groupBy("run_id", "step", "id").agg(walkers, *counts)
 
 
-def visited_vertices(log: DataFrame) -> DataFrame:
-    """Per run and id: the steps spent there, and the latest hop number and next hop.
+def visited_vertices(visits: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per id: the steps spent there, and the latest hop number and next hop.
 
-    ``forwarded`` is false for a vertex on which walks only ever ended.
+    ``visits`` has ``step, id, next_id``. It is the output of a walk, or a log, in which the lowest
+    ``event_id`` of a step names its next hop. ``by`` tells runs apart. ``forwarded`` is false for a
+    vertex on which walks only ever ended. Visits with an ``outcome`` also give the ``successes``
+    and ``failures`` of each id.
     """
-    per_step = log.groupBy("run_id", "id", "step").agg(
-        F.expr("min_by(next_id, event_id) AS next_id"),
+    rank = "event_id" if "event_id" in visits.columns else "step"
+    judged = "outcome" in visits.columns
+    per_step = visits.groupBy(*by, "id", "step").agg(
+        *[F.expr(f"min_by({name}, {rank}) AS {name}") for name in ["next_id"] + ["outcome"] * judged],
         F.expr("step = 0 OR count(next_id) > 0 AS forwarded"),
     )
-    return per_step.groupBy("run_id", "id").agg(
+    return per_step.groupBy(*by, "id").agg(
         F.expr("count(1) AS visits"),
+        *map(F.expr, OUTCOME_COUNTS if judged else ()),
         F.expr("max(step) + 1 AS hop"),
         F.expr("max_by(next_id, step) AS next_id"),
         F.expr("max(forwarded) AS forwarded"),

@@ -6,67 +6,32 @@ visit is a failure and ends the walk.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from walkmatch.functions.draws import draw_sql
-from walkmatch.functions.records import outcome_sql
-from walkmatch.operators.matching import count_within, each_threshold_sql, rank_by_value
-from walkmatch.operators.sampling import VertexIndex, sample_match, sample_neighbor
+from walkmatch.operators.matching import each_threshold_sql, index_matches
+from walkmatch.operators.sampling import VertexIndex, sample_neighbor
 from walkmatch.operators.terrain import Hazards, Terrain
-from walkmatch.operators.visits import OUTCOME_COUNTS, outcome_counts
+from walkmatch.operators.visits import OUTCOME_COUNTS
 from walkmatch.operators.walks import MergingWalk
-from walkmatch.runtime.joins import probe
-from walkmatch.runtime.scratch import Counted, store, store_only
+from walkmatch.runtime.scratch import Counted, store
 from walkmatch.runtime.session import concurrently
 from walkmatch.settings import RunSettings
 
 
-@dataclass(frozen=True)
-class Matches:
-    """The matches of observed vertices, indexed so that drawing one costs two lookups.
+def match_hazards(
+    baseline: DataFrame, observed: DataFrame, thresholds: Sequence[float], by: Sequence[str] = ()
+) -> Hazards:
+    """Let a visit to one of the ``observed`` vertices draw a match, and a failure halt it.
 
-    Attributes:
-        ranked: the baseline vertices in value order.
-        counts: one row per observed vertex and ``threshold``, with its run of ranks.
-        by: the columns besides ``id`` that a visit is looked up by; ``threshold`` is among them.
+    Each start of a walk with these hazards needs one of ``thresholds`` as its ``threshold``.
     """
-
-    ranked: Counted
-    counts: Counted
-    by: tuple[str, ...]
-
-    @classmethod
-    def build(
-        cls,
-        baseline: DataFrame,
-        observed: DataFrame,
-        thresholds: Sequence[float],
-        by: Sequence[str] = (),
-    ) -> "Matches":
-        """Index the matches of the ``observed`` vertices at each of ``thresholds``."""
-        cases = observed.selectExpr(
-            *by, "id", "stored_value", "valuable", each_threshold_sql(thresholds)
-        )
-        ranked, counts = concurrently(
-            observed.sparkSession,
-            lambda: rank_by_value(baseline, by),
-            lambda: store_only(lambda: count_within(cases, baseline, by=by).drop("stored_value")),
-        )
-        return cls(ranked, counts, (*by, "threshold"))
-
-    def walk(self, terrain: Terrain, seed: int) -> MergingWalk:
-        """The walk that a failure halts. Each of its starts needs a ``threshold``."""
-        return MergingWalk(terrain, Hazards.failed_matches(self.counts, self.ranked, self.by), seed)
-
-    def classify(self, visits: Counted, seed: int) -> DataFrame:
-        """Add the ``match_id`` that each visit of :meth:`walk` drew, and its ``outcome``."""
-        located = Counted(probe(visits, self.counts, [*self.by, "id"]), visits.rows)
-        matched = sample_match(located, self.ranked, draw_sql(seed, "match", "step", "id"))
-        outcome = outcome_sql("match_id", "valuable", "match_valuable")
-        return matched.selectExpr(*visits.frame.columns, "match_id", f"{outcome} AS outcome")
+    claims = observed.select(*by, "id", "stored_value", "valuable")
+    counts, ranked = index_matches(claims, baseline, thresholds, by)
+    return Hazards(counts, (*by, "threshold"), ranked)
 
 
 def _drop_walkers(
@@ -90,7 +55,7 @@ def _drop_walkers(
     return terrain, store(merged)
 
 
-def _classified_runs(
+def _runs(
     baseline: DataFrame,
     observed: DataFrame,
     edges: DataFrame,
@@ -98,14 +63,14 @@ def _classified_runs(
     walker_counts: Sequence[int],
     settings: RunSettings,
     by: Sequence[str] = (),
-) -> DataFrame:
-    """The visits of the run at each ``threshold`` and number of ``walkers``, all in one walk.
+) -> tuple[MergingWalk, Counted]:
+    """One walk and its starts for the runs at each ``threshold`` and number of ``walkers``.
 
     Only a valuable vertex can be a success or a failure, so no other is matched.
     """
-    matches, (terrain, starts) = concurrently(
+    hazards, (terrain, starts) = concurrently(
         observed.sparkSession,
-        lambda: Matches.build(baseline, observed.where("valuable"), thresholds, by),
+        lambda: match_hazards(baseline, observed.where("valuable"), thresholds, by),
         lambda: _drop_walkers(observed, edges, replace(settings, walkers=max(walker_counts)), by),
     )
     sizes = f"explode(array({', '.join(str(int(n)) for n in walker_counts)})) AS walkers"
@@ -115,9 +80,8 @@ def _classified_runs(
         .selectExpr("*", each_threshold_sql(thresholds))
         .drop("walker", "tolerance")
     )
-    walk = matches.walk(terrain, settings.seed)
-    visits = walk.visits(Counted(runs, starts.rows * len(thresholds) * len(walker_counts)))
-    return matches.classify(visits, settings.seed)
+    rows = starts.rows * len(thresholds) * len(walker_counts)
+    return MergingWalk(terrain, hazards, settings.seed), Counted(runs, rows)
 
 
 def walk_and_match(
@@ -132,7 +96,21 @@ def walk_and_match(
     With ``by``, each group is a separate pair of snapshots with its own walkers and step cap.
     """
     case = [settings.threshold], [settings.walkers]
-    return outcome_counts(_classified_runs(baseline, observed, edges, *case, settings, by), by)
+    walk, starts = _runs(baseline, observed, edges, *case, settings, by)
+    return walk.outcome_counts(starts, by)
+
+
+def run_visits(
+    baseline: DataFrame, observed: DataFrame, edges: DataFrame, settings: RunSettings = RunSettings()
+) -> DataFrame:
+    """``step, id, next_id, stop_reason`` of every visit of the run of :func:`walk_and_match`.
+
+    Its ``outcome`` is ``success``, ``failure`` or null.
+    """
+    case = [settings.threshold], [settings.walkers]
+    walk, starts = _runs(baseline, observed, edges, *case, settings)
+    outcome = "IF(outcome IN ('success', 'failure'), outcome, NULL) AS outcome"
+    return walk.visits(starts).frame.selectExpr("step", "id", "next_id", "stop_reason", outcome)
 
 
 def sweep_settings(
@@ -148,7 +126,8 @@ def sweep_settings(
     All runs share their indexes and their joins. ``settings`` supplies the seed and the visit
     multiple.
     """
-    visits = _classified_runs(baseline, observed, edges, thresholds, walker_counts, settings)
+    walk, starts = _runs(baseline, observed, edges, thresholds, walker_counts, settings)
+    visits = walk.visits(starts).frame
     return visits.groupBy("threshold", "walkers").agg(
         F.expr("count_if(step = 0) AS starts"),
         F.expr("count(1) AS visits"),

@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from walkmatch.functions.records import defaulted_sql
 from walkmatch.operators.graph import build_graph, to_edges, to_vertices
 from walkmatch.runtime.scratch import store
-from walkmatch.sinks.output import OutputFolder
+from walkmatch.sinks.output import OutputFolder, lasting_folder
 from walkmatch.sources.archive import SITE_SIDE, DecodedArchive, read_archive
-from walkmatch.sources.components import read_components, require_sound, split_components
-from walkmatch.sources.native import decode_native, read_native_files
+from walkmatch.sources.components import require_sound, split_components
+from walkmatch.sources.native import decode_native
+from walkmatch.sources.snapshots import decode_location
 from walkmatch.sources.tables import DataFolder
 
 _COMPONENT = ("path", "seq", "kind", "node", "edge")
@@ -59,15 +60,16 @@ def load_components(
     """Load a file, folder or glob of snapshots into node, action and quarantine tables.
 
     ``format`` is ``json``, ``parquet``, ``native``, or ``table`` for an archive with one row per
-    file. Corrupt lines, and binary files that do not decode, go to ``<output>/quarantine``. With
-    ``strict`` they are an error and nothing is written. Returns the main fields of every record.
+    file. Corrupt lines go to ``<output>/quarantine``. So does each file that cannot be read to its
+    end, as one row with its path and the reason, and none of its records is loaded. With ``strict``
+    both are an error and nothing is written. Without ``output`` the tables go to the warehouse.
+    Returns the main fields of every record.
     """
-    if format == "native":
-        return convert_native(read_native_files(spark, path), output, strict)
     if format == "table":
         components = DecodedArchive.decode(read_archive(spark, path)).components
     else:
-        components = store(read_components(spark, path, format, not strict)).frame
+        components = decode_location(spark, path, format)
+    output = output or lasting_folder(spark, "load_components", path)
     return _write_components(components, output, strict)
 
 
@@ -76,12 +78,12 @@ def component_scan(
 ) -> DataFrame:
     """Load the snapshot archive line by line, setting corrupt lines aside and keeping the rest."""
     archive = DataFolder(spark, data_dir).path("snapshot_files")
-    return load_components(spark, archive, output, "table", strict)
+    return load_components(spark, archive, OutputFolder(spark, output).folder, "table", strict)
 
 
 def component_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the sound records of the snapshot archive by kind, each with all of its own fields."""
-    archive = _decoded_archive(spark, data_dir, node_copies=False)
+    archive = _decoded_archive(spark, data_dir, node_copies=True)
     nodes, actions, _ = split_components(archive.components, "kind")
     return nodes.unionByName(actions, allowMissingColumns=True)
 

@@ -87,7 +87,7 @@ def frontier_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def visited_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the vertices that each logged run touched, with the latest hop number and next hop."""
-    return visits.visited_vertices(DataFolder(spark, data_dir).table("visit_log"))
+    return visits.visited_vertices(DataFolder(spark, data_dir).table("visit_log"), by=["run_id"])
 
 
 def walk_paths(spark: SparkSession, data_dir: str) -> DataFrame:

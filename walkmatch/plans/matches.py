@@ -9,8 +9,6 @@ from walkmatch.operators import drift, matching
 from walkmatch.operators.alignment import align
 from walkmatch.operators.edge_matching import confirm_edges
 from walkmatch.operators.sampling import sample_match
-from walkmatch.runtime.scratch import store
-from walkmatch.runtime.session import concurrently
 from walkmatch.settings import SEED, THRESHOLD
 from walkmatch.sources.tables import DataFolder
 
@@ -50,12 +48,7 @@ def match_sample(
     spark: SparkSession, data_dir: str, threshold: float = THRESHOLD, seed: int = SEED
 ) -> DataFrame:
     """Pick one baseline match for each observed vertex, uniformly at random."""
-    observed, baseline = _values(spark, data_dir)
-    counts, ranked = concurrently(
-        spark,
-        lambda: store(matching.match_counts(observed, baseline, threshold)),
-        lambda: matching.rank_by_value(baseline),
-    )
+    counts, ranked = matching.index_matches(*_values(spark, data_dir), [threshold])
     picked = sample_match(counts, ranked, fast_draw_sql(seed, "match", "id"))
     return picked.select("id", "n_matches", "match_id")
 

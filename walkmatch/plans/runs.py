@@ -10,23 +10,39 @@ from pyspark.sql import functions as F
 from walkmatch.operators.audit import require_nodes
 from walkmatch.operators.graph import to_edges, to_vertices
 from walkmatch.operators.terrain import Terrain
-from walkmatch.operators.walk_match import Matches, sweep_settings, walk_and_match
+from walkmatch.operators.walk_match import match_hazards, sweep_settings, walk_and_match
+from walkmatch.operators.walks import MergingWalk, unfinished
 from walkmatch.runtime import files
 from walkmatch.runtime.scratch import Counted, store
 from walkmatch.runtime.session import concurrently
 from walkmatch.schemas import SIDES
 from walkmatch.settings import RunSettings
 from walkmatch.sinks.batches import AppendTable
-from walkmatch.sinks.output import OutputFolder
+from walkmatch.sinks.output import OutputFolder, lasting_folder
 from walkmatch.sinks.reports import write_report, write_reports
 from walkmatch.sources.archive import SITE_SIDE, DecodedArchive, read_archive
 from walkmatch.sources.components import split_components
-from walkmatch.sources.snapshots import read_nodes, read_snapshot
+from walkmatch.sources.snapshots import choose_snapshot
 from walkmatch.sources.tables import DataFolder
 
 VISITS = "step int, id bigint, match_id bigint, outcome string, next_id bigint, stop_reason string"
 
 
+def _load_pair(
+    spark: SparkSession, baseline: str, observed: str, format: str
+) -> tuple[list[DataFrame], dict[str, DataFrame]]:
+    """Both vertex tables and the observed edges; and the table ``skipped``, if files were chosen."""
+    known = choose_snapshot(spark, baseline, format, edges=False)
+    seen = choose_snapshot(spark, observed, format)
+    require_nodes(baseline=known.snapshot.nodes, observed=seen.snapshot.nodes)
+    vertices = [to_vertices(choice.snapshot.nodes) for choice in (known, seen)]
+    graphs = [*vertices, to_edges(seen.snapshot.actions, keep=["seq"])]
+    if seen.skipped is None:
+        return graphs, {}
+    before, now = (c.skipped.withColumn("side", F.lit(s)) for c, s in zip((known, seen), SIDES))
+    return graphs, {"skipped": before.union(now)}
+
+
 def run_report(
     spark: SparkSession,
     baseline: str,
@@ -39,15 +55,13 @@ def run_report(
 
     Returns one row with the numbers of ``successes`` and ``failures``. If a snapshot is missing or
     has no nodes, this raises ``SnapshotError`` and writes nothing. ``format`` is that of
-    ``sources.snapshots.read_snapshot``.
+    ``sources.snapshots.choose_snapshot``, and unreadable files are listed in ``<output>/skipped``.
+    Without ``output`` the results go to the warehouse.
     """
-    known = read_nodes(spark, baseline, format)
-    seen = read_snapshot(spark, observed, format)
-    require_nodes(baseline=known, observed=seen.nodes)
-    edges = to_edges(seen.actions, keep=["seq"])
-    counts = walk_and_match(to_vertices(known), to_vertices(seen.nodes), edges, settings)
-    folder = OutputFolder(spark, output)
-    counts = folder.write("counts", counts)
+    graphs, reports = _load_pair(spark, baseline, observed, format)
+    tables = {"counts": walk_and_match(*graphs, settings), **reports}
+    folder = OutputFolder(spark, output or lasting_folder(spark, "run_report", baseline, observed))
+    counts = folder.write_all(tables)["counts"]
     write_report(counts, folder.folder)
     return counts
 
@@ -60,7 +74,7 @@ def walk_match_report(
 ) -> DataFrame:
     """Count the successes and failures of random walkers, and write them to results.yaml."""
     baseline, observed = (files.child(data_dir, side) for side in SIDES)
-    return run_report(spark, baseline, observed, output, settings)
+    return run_report(spark, baseline, observed, OutputFolder(spark, output).folder, settings)
 
 
 def walk_settings_sweep(
@@ -103,23 +117,20 @@ def walk_match_visit_log(
 
     starts, first_step = data.table("walk_starts").select("id"), 0
     if legs := table.batches():
-        latest = table.read(legs[-1:])
-        last_step = latest.agg(F.max("step")).first()[0]
-        going_on = latest.where((F.col("step") == last_step) & F.isnull("stop_reason"))
-        if going_on.isEmpty():
+        going_on = store(unfinished(table.read(legs[-1:])), step="min(step)")
+        if not going_on.rows:
             return table.read()
-        starts, first_step = going_on.selectExpr("next_id AS id"), last_step + 1
+        starts, first_step = going_on.frame.select("id"), going_on.metrics["step"]
 
-    matches, terrain, frontier = concurrently(
+    hazards, terrain, frontier = concurrently(
         spark,
-        lambda: Matches.build(*map(data.vertices, SIDES), [settings.threshold]),
+        lambda: match_hazards(*map(data.vertices, SIDES), [settings.threshold]),
         lambda: Terrain.build(data.edges("observed", keep=["seq"])),
         lambda: store(starts.distinct().withColumn("threshold", F.lit(float(settings.threshold)))),
     )
-    max_steps = settings.visit_multiple * matches.counts.rows
-    for step, leg in matches.walk(terrain, settings.seed).legs(frontier, max_steps, first_step):
-        visits = Counted(leg.frame.distinct(), leg.rows)
-        table.write(matches.classify(visits, settings.seed), step)
+    walk = MergingWalk(terrain, hazards, settings.seed)
+    for step, leg in walk.legs(frontier, settings.visit_multiple * hazards.vertices.rows, first_step):
+        table.write(leg.frame.distinct(), step)
     return table.read()
 
 
@@ -148,17 +159,18 @@ def run_site_reports(
 
     ``snapshots`` and ``format`` are those of ``sources.archive.read_archive``. Returns one row per
     site, which is also written to ``<output>/sites``. A site whose ``status`` is ``missing`` or
-    ``invalid`` has no counts. The others get a text report in ``<output>/reports``, and unreadable
-    files are listed in ``<output>/skipped``.
+    ``invalid`` has no counts. The others get a text report in ``<output>/reports``. Files that are
+    unreadable or belong to no site are listed in ``<output>/skipped``. Without ``output`` the
+    results go to the warehouse.
     """
     archive = DecodedArchive.decode(read_archive(spark, snapshots, format), node_copies=False)
-    sites = store(_site_status(archive.first_readable())).frame
+    sites = store(_site_status(archive.first_readable().where("site_id IS NOT NULL"))).frame
     chosen = sites.where("status = 'ok'").selectExpr(
         "explode(array(baseline_path, observed_path)) AS path"
     )
     nodes, actions, _ = split_components(archive.components_of(chosen), *SITE_SIDE)
     narrow = nodes.select(*SITE_SIDE, "seq", "id", "stored_value", "valuable")
-    folder = OutputFolder(spark, output)
+    folder = OutputFolder(spark, output or lasting_folder(spark, "run_site_reports", snapshots))
     vertices, _ = concurrently(
         spark,
         lambda: store(to_vertices(narrow, by=SITE_SIDE)).frame,
@@ -184,4 +196,4 @@ def site_reports_from_files(
 ) -> DataFrame:
     """Choose, validate, walk, match and report for every site of the snapshot archive."""
     archive = DataFolder(spark, data_dir).path("snapshot_files")
-    return run_site_reports(spark, archive, output, settings)
+    return run_site_reports(spark, archive, OutputFolder(spark, output).folder, settings)

@@ -74,14 +74,14 @@ def watchlist_membership(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def out_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the adjacency list of the observed graph."""
-    data = DataFolder(spark, data_dir)
-    return graph.out_neighbors(data.table("observed_nodes"), data.edges("observed"))
+    return graph.out_neighbors(out_neighbor_pages(spark, data_dir))
 
 
 def out_neighbor_pages(spark: SparkSession, data_dir: str, page_size: int = 256) -> DataFrame:
     """Build the adjacency list of the observed graph in pages, so that no hub makes a huge row."""
-    edges = DataFolder(spark, data_dir).edges("observed", keep=["seq"])
-    return Adjacency.build(edges).pages(page_size)
+    data = DataFolder(spark, data_dir)
+    adjacency = Adjacency.build(data.edges("observed", keep=["seq"]))
+    return adjacency.pages(data.table("observed_nodes"), page_size)
 
 
 def degree_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """The folder that a job writes its results to."""
 
+import hashlib
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +11,17 @@ from walkmatch.runtime.scratch import scratch_path
 from walkmatch.runtime.session import concurrently
 
 
+def lasting_folder(spark: SparkSession, job: str, *inputs: str) -> str:
+    """Where a job keeps its results if it is given no folder: in the session's warehouse.
+
+    The same inputs give the same folder, so that a rerun replaces or resumes the earlier one.
+    """
+    name = f"{job}-{hashlib.sha256(repr(list(map(str, inputs))).encode()).hexdigest()[:12]}"
+    folder = files.child(spark.conf.get("spark.sql.warehouse.dir"), "walkmatch", name)
+    logging.getLogger(__name__).warning("no output folder given; %s writes to %s", job, folder)
+    return folder
+
+
 class OutputFolder:
     """A folder of named result tables. Without a ``folder``, they go to the scratch folder."""
 

@@ -6,7 +6,6 @@ within its own row, so decoding an archive needs no shuffle.
 
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,11 +13,12 @@ from walkmatch.runtime.joins import lookup
 from walkmatch.runtime.scratch import store
 from walkmatch.schemas import SNAPSHOT_FILES
 from walkmatch.sources.components import blank_sql, decode_line_sql
+from walkmatch.sources.listing import first_readable, read_files, store_readable
 
 SITE_SIDE = ("site_id", "side")
 
 _FILE = ("path", *SITE_SIDE, "written_at")
-_LAYOUT = r"site-(-?\d+)/([^/]+)/[^/]+$"
+_LAYOUT = r"^.*/site-(-?\d+)/([^/]+)/.+$"
 
 # Splitting on one character needs no regular expression, and is several times faster.
 _LINES = "IF(contains(content, '\r'), split(content, '\r?\n'), split(content, '\n'))"
@@ -28,29 +28,21 @@ def read_archive(spark: SparkSession, path: str, format: str = "table") -> DataF
     """The archive in a file, folder or glob.
 
     The format is ``table`` for Parquet with one row per file, or ``json`` for the files themselves,
-    laid out as ``site-<id>/<side>/<name>``. Files outside that layout belong to no site.
+    at any depth below folders ``site-<id>/<side>``. Every file gets a row. One outside those
+    folders has a null site, and one that cannot be read has null content.
     """
     if format == "table":
         return spark.read.schema(SNAPSHOT_FILES).parquet(path)
     if format != "json":
         raise ValueError(f"format must be 'table' or 'json', not {format!r}")
-    raw = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    filled = raw.selectExpr(
-        "_metadata.file_path AS path",
-        "modificationTime AS written_at",
-        "CAST(content AS STRING) AS content",
+    contents, damaged = store_readable(read_files(spark, path), path)
+    site_id = F.regexp_extract("path", _LAYOUT, 1).try_cast("bigint")
+    side = F.when(site_id.isNotNull(), F.regexp_extract("path", _LAYOUT, 2))
+    return (
+        contents.unionByName(damaged, allowMissingColumns=True)
+        .withColumns({"site_id": site_id, "side": side, "content": F.col("content").cast("string")})
+        .select(SNAPSHOT_FILES.names)
     )
-    # Spark lists empty files but does not scan them, and an empty file is a readable snapshot.
-    listed = spark.createDataFrame(pa.table({"path": pa.array(raw.inputFiles(), pa.string())}))
-    listed = listed.select(F.regexp_replace("path", "^([^:/]+):///", "$1:/").alias("path"))
-    empty = listed.join(filled.select("path"), "path", "anti").selectExpr("path", "'' AS content")
-    located = filled.unionByName(empty, allowMissingColumns=True).withColumns(
-        {
-            "site_id": F.regexp_extract("path", _LAYOUT, 1).try_cast("bigint"),
-            "side": F.regexp_extract("path", _LAYOUT, 2),
-        }
-    )
-    return located.where("site_id IS NOT NULL").select(SNAPSHOT_FILES.names)
 
 
 def _use_all_cores(files: DataFrame) -> DataFrame:
@@ -93,7 +85,7 @@ class DecodedArchive:
             "*",
             f"{_count_lines_sql(corrupt)} AS corrupt_lines",
             f"{first} AS first_corrupt_line",
-            "lines IS NOT NULL AND corrupt_lines = 0 AS readable",
+            "site_id IS NOT NULL AND lines IS NOT NULL AND corrupt_lines = 0 AS readable",
             f"IF(readable, {nodes}, 0) AS n_nodes",
             f"IF(readable, {edges}, 0) AS n_edges",
         )
@@ -103,6 +95,7 @@ class DecodedArchive:
             rows = rows.withColumn("c", F.col("c").dropFields("edge.from_node", "edge.to_node"))
         rows = store(rows).frame
         problem = """CASE WHEN readable THEN NULL
+                          WHEN site_id IS NULL THEN 'not in a folder site-<id>/<side>'
                           WHEN corrupt_lines = 0 THEN 'no content'
                           ELSE concat('line ', first_corrupt_line, ': ', c.problem) END"""
         telling_row = "coalesce(line, 0) + 1 = coalesce(first_corrupt_line, 1)"
@@ -119,10 +112,7 @@ class DecodedArchive:
 
     def first_readable(self) -> DataFrame:
         """Per site and side, the lowest ``path`` of a readable file and its ``n_nodes``."""
-        return self.files.groupBy(*SITE_SIDE).agg(
-            F.expr("min(path) FILTER (WHERE readable) AS path"),
-            F.expr("min_by(n_nodes, path) FILTER (WHERE readable) AS n_nodes"),
-        )
+        return first_readable(self.files, SITE_SIDE)
 
     def components_of(self, chosen: DataFrame) -> DataFrame:
         """The components of the files whose ``path`` is in ``chosen``."""

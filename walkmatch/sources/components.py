@@ -13,13 +13,7 @@ from walkmatch.schemas import COMPONENT, EDGE, NODE
 
 FORMATS = ("json", "parquet")
 
-# Spark's JSON reader takes any value for a string and ignores what follows the first object. So
-# `kind` is read as a variant, and a line is parsed inside an envelope that has to end in a marker
-# which the line cannot contain: its own hash.
-_ENVELOPE = (
-    f"items array<struct<seq: bigint, kind: variant, node: {NODE.simpleString()}, "
-    f"edge: {EDGE.simpleString()}>>, rejected string"
-)
+_RECORDS = {"node": NODE, "edge": EDGE}
 _STRICT_JSON = """map('columnNameOfCorruptRecord', 'rejected',
                       'allowSingleQuotes', 'false',
                       'allowNonNumericNumbers', 'false')"""
@@ -50,35 +44,49 @@ def _let_sql(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
+def _parse_sql(text: str, *kinds: str) -> str:
+    """SQL that parses a line, with the records of the given ``kinds``, into ``items, rejected``.
+
+    Spark's JSON reader takes any value for a string and ignores what follows the first object. So
+    ``kind`` is read as a variant, and the line is parsed inside an envelope that has to end in a
+    marker which the line cannot contain: its own hash.
+    """
+    envelope = f"""concat('{{"items":[', {text}, ',{{"seq":', xxhash64({text}), '}}]}}')"""
+    records = "".join(f", {kind}: {_RECORDS[kind].simpleString()}" for kind in kinds)
+    schema = f"items array<struct<seq: bigint, kind: variant{records}>>, rejected string"
+    return f"from_json({envelope}, '{schema}', {_STRICT_JSON})"
+
+
 def decode_line_sql(text: str) -> str:
-    """SQL for the struct of the component on the non-blank JSON line ``text``."""
-    marker = f"xxhash64({text})"
-    envelope = f"""concat('{{"items":[', {text}, ',{{"seq":', {marker}, '}}]}}')"""
+    """SQL for the struct of the component on the non-blank JSON line ``text``.
+
+    ``node`` has to fit its type only on a node line, and ``edge`` only on an edge line.
+    """
     record = "get(parsed.items, 0)"
+    own = " ".join(f"WHEN '{kind}' THEN {_parse_sql(text, kind)}.rejected" for kind in _RECORDS)
     damage = f"""CASE
-        WHEN (size(parsed.items) = 2 AND get(parsed.items, 1).seq = {marker}) IS NOT TRUE
+        WHEN (size(parsed.items) = 2 AND get(parsed.items, 1).seq = xxhash64({text})) IS NOT TRUE
           OR {record} IS NULL THEN 'not one JSON object'
         WHEN parsed.rejected IS NOT NULL
+         AND CASE kind {own} ELSE {_parse_sql(text)}.rejected END IS NOT NULL
           OR schema_of_variant({record}.kind) NOT IN ('STRING', 'VOID') THEN 'mistyped field' END"""
-    component = _component_sql(record, "kind", damage, text)
+    component = _let_sql("damage", damage, _component_sql(record, "kind", "damage", text))
     return _let_sql(
         "parsed",
-        f"from_json({envelope}, '{_ENVELOPE}', {_STRICT_JSON})",
+        _parse_sql(text, *_RECORDS),
         _let_sql("kind", f"CAST({record}.kind AS STRING)", component),
     )
 
 
-def read_components(
-    spark: SparkSession, path: str, format: str = "json", skip_corrupt_files: bool = False
-) -> DataFrame:
+def read_components(spark: SparkSession, path: str, format: str = "json") -> DataFrame:
     """The components in a file, folder or glob, each with the ``path`` of its file.
 
     Large files are split over many tasks. A corrupt record never affects another one. A file that
-    cannot be opened or decompressed is an error unless ``skip_corrupt_files`` is set.
+    cannot be opened or decompressed is an error; ``snapshots.decode_location`` sets those aside.
     """
     if format not in FORMATS:
         raise ValueError(f"format must be one of {FORMATS}, not {format!r}")
-    reader = spark.read.options(recursiveFileLookup=True, ignoreCorruptFiles=skip_corrupt_files)
+    reader = spark.read.options(recursiveFileLookup=True, ignoreCorruptFiles=False)
     origin = "_metadata.file_path AS path"
     if format == "json":
         lines = reader.text(path, lineSep="\n").selectExpr(

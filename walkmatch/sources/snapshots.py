@@ -1,4 +1,6 @@
-"""Loading one snapshot from a location, whatever its format."""
+"""Loading snapshots from a location, whatever their format."""
+
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,12 +11,20 @@ from walkmatch.operators.graph import Snapshot
 from walkmatch.runtime import files
 from walkmatch.runtime.scratch import store
 from walkmatch.schemas import ACTION_ROWS, NODE_ROWS
-from walkmatch.sources.components import read_components, require_sound, split_components
-from walkmatch.sources.native import decode_native, read_native_files
+from walkmatch.sources.components import read_components, split_components
+from walkmatch.sources.listing import first_readable, list_files, read_files, store_readable
+from walkmatch.sources.native import decode_native
 
 FORMATS = ("tables", "json", "parquet", "native")
 
 
+class Choice(NamedTuple):
+    """The snapshot of a location, and ``path, problem`` of the unreadable files there."""
+
+    snapshot: Snapshot
+    skipped: DataFrame | None
+
+
 def _table(spark: SparkSession, location: str, name: str, schema: StructType) -> DataFrame:
     for path in (files.child(location, name), f"{location}_{name}.parquet"):
         if files.exists(spark, path):
@@ -22,46 +32,59 @@ def _table(spark: SparkSession, location: str, name: str, schema: StructType) ->
     raise SnapshotError(f"no table of {name} at {location}")
 
 
-def _first_readable_file(components: DataFrame, location: str) -> DataFrame:
-    decoded = store(components).frame
-    sound = decoded.groupBy("path").agg(F.expr("count(problem) AS corrupt")).where("corrupt = 0")
-    path = sound.agg(F.min("path")).first()[0]
-    if path is None:
-        raise SnapshotError(f"no readable snapshot at {location}")
-    return decoded.where(F.col("path") == path)
+def decode_location(spark: SparkSession, location: str, format: str) -> DataFrame:
+    """The components of all ``json``, ``parquet`` or ``native`` files in a file, folder or glob.
 
+    A file that cannot be read to its end gives one row with its ``problem``, and no other.
+    """
+    if format == "native":
+        contents, damaged = store_readable(read_files(spark, location), location)
+        components = store(decode_native(contents)).frame
+    else:
+        components, damaged = store_readable(read_components(spark, location, format), location)
+    return components.unionByName(damaged, allowMissingColumns=True)
 
-def read_snapshot(spark: SparkSession, location: str, format: str = "tables") -> Snapshot:
+
+def choose_snapshot(
+    spark: SparkSession, location: str, format: str = "tables", edges: bool = True
+) -> Choice:
     """The records of the snapshot at ``location``. Raises :class:`SnapshotError` if there is none.
 
     Formats:
         tables: Parquet tables ``<location>/nodes`` and ``<location>/actions``, or else
-            ``<location>_nodes.parquet`` and ``<location>_actions.parquet``.
-        parquet: Parquet files of components, which together are one snapshot.
-        json, native: a file, folder or glob in which each file is a whole snapshot. The readable
-            one with the lowest path is loaded. Empty files are passed over.
+            ``<location>_nodes.parquet`` and ``<location>_actions.parquet``. Without ``edges``, the
+            second need not exist.
+        json, parquet, native: a file, folder or glob in which each file is a whole snapshot, and so
+            are the ``part-`` files of one Parquet folder together. One is readable if it can be read
+            to its end and has no corrupt record. The readable one with the lowest path is loaded,
+            even if it is empty.
     """
     if format not in FORMATS:
         raise ValueError(f"format must be one of {FORMATS}, not {format!r}")
     if format == "tables":
         nodes = _table(spark, location, "nodes", NODE_ROWS)
-        return Snapshot(nodes, _table(spark, location, "actions", ACTION_ROWS))
+        actions = _table(spark, location, "actions", ACTION_ROWS) if edges else None
+        return Choice(Snapshot(nodes, actions), None)
     if not files.exists(spark, location):
         raise SnapshotError(f"no snapshot at {location}")
-    if format == "parquet":
-        components = read_components(spark, location, format)
-        require_sound(components)
-    elif format == "json":
-        components = _first_readable_file(read_components(spark, location, format), location)
-    else:
-        decoded = decode_native(read_native_files(spark, location))
-        components = _first_readable_file(decoded, location)
-    nodes, actions, _ = split_components(components)
-    return Snapshot(nodes.drop("path"), actions.drop("path"))
+    whole = F.regexp_replace("path", "/part-[^/]*$", "") if format == "parquet" else F.col("path")
+    components = decode_location(spark, location, format).withColumn("path", whole)
+    listed = list_files(spark, location).withColumn("path", whole)
+    verdicts = store(
+        components.unionByName(listed, allowMissingColumns=True)
+        .groupBy("path")
+        .agg(F.expr("min(problem) AS problem"), F.expr("count_if(kind = 'node') AS n_nodes"))
+        .selectExpr("*", "problem IS NULL AS readable")
+    ).frame
+    skipped = verdicts.where("NOT readable").select("path", "problem")
+    path = first_readable(verdicts).first().path
+    if path is None:
+        reasons = [f"{file.path}: {file.problem}" for file in skipped.orderBy("path").take(3)]
+        raise SnapshotError("; ".join([f"no readable snapshot at {location}", *reasons]))
+    nodes, actions, _ = split_components(components.where(F.col("path") == path))
+    return Choice(Snapshot(nodes.drop("path"), actions.drop("path")), skipped)
 
 
-def read_nodes(spark: SparkSession, location: str, format: str = "tables") -> DataFrame:
-    """Only the node records of :func:`read_snapshot`, for a snapshot whose edges are not needed."""
-    if format == "tables":
-        return _table(spark, location, "nodes", NODE_ROWS)
-    return read_snapshot(spark, location, format).nodes
+def read_snapshot(spark: SparkSession, location: str, format: str = "tables") -> Snapshot:
+    """Only the snapshot of :func:`choose_snapshot`."""
+    return choose_snapshot(spark, location, format).snapshot
