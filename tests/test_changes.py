@@ -13,13 +13,23 @@ from walkmatch.sources.tables import DataFolder
 def test_upserts_deletes_and_repeats_survive_compaction(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), "k int, v int", ["k"], compact_every=2)
     assert_rows(table.read(), [])
-    batches = [[(1, 1, False), (2, 1, False)], [(1, 2, True)], [(3, 3, False)], [(2, 4, False)]]
-    for batch in (0, 1, 1, 2, 3, 3):
+    batches = [[(1, 1, False), (2, 1, False)], [(1, 2, True)], [(3, 3, False)], [], [(2, 4, False)]]
+    for batch in (0, 1, 1, 2, 3, 4, 4):
         table.merge(frame(spark, "k int, v int, deleted boolean", batches[batch]), batch)
+        if batch == 1:
+            assert_rows(table.read(before=1, among=frame(spark, "k int", [(1,)])), [(1, 1)])
     assert_rows(table.read(), [(2, 4), (3, 3)])
-    assert all("compacted/batch=3" in path for path in table.read().inputFiles())
-    assert_rows(table.read(before=3), [(2, 1), (3, 3)])
-    assert_rows(table.read(before=1, among=frame(spark, "k int", [(1,)])), [(1, 1)])
+    assert_rows(table.read(before=4), [(2, 1), (3, 3)])
+    left = {str(path.relative_to(tmp_path)) for path in tmp_path.rglob("batch=*")}
+    assert left == {"compacted/compacted/batch=3", "changes/batch=4"}
+
+
+def test_batches_of_an_earlier_run_are_folded_but_not_removed(spark, tmp_path):
+    for value in range(3):
+        table = UpsertTable(spark, str(tmp_path), "k int, v int", ["k"], compact_every=2)
+        table.merge(frame(spark, "k int, v int", [(value % 2, value)]))
+    assert_rows(table.read(), [(0, 2), (1, 1)])
+    assert table.batches() == [1, 2] and len(list(tmp_path.glob("changes/*"))) == 3
 
 
 def test_a_late_older_upsert_does_not_revive_a_deleted_id(spark):

@@ -1,12 +1,15 @@
 import time
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import brute_force
-from tests.support.builders import at, event, node, write_part, write_tables
+from tests.support.builders import at, change, event, node, write_part, write_tables
 from tests.support.compare import assert_matches_sql, assert_rows
+from tests.support.events import recorded
 from walkmatch.catalog import jobs
 from walkmatch.schemas import TABLES
 from walkmatch.sinks.batches import AppendTable
@@ -29,6 +32,23 @@ STREAMS = {
 }
 
 
+@contextmanager
+def following(spark, job: Future) -> Iterator[Callable]:
+    """Gives a function that waits until the job's stream has done a batch, and then stops it."""
+    while not spark.streams.active and not job.done():
+        time.sleep(0.1)
+    (query,) = spark.streams.active
+
+    def wait_for(batch: int) -> None:
+        while not any(done.batchId == batch and done.numInputRows for done in query.recentProgress):
+            query.processAllAvailable()
+
+    try:
+        yield wait_for
+    finally:
+        query.stop()
+
+
 @pytest.fixture
 def interrupted_run(spark, awkward_dir, tmp_path, monkeypatch):
     """Runs a job over three files of shuffled rows, with a stop between a write and its commit."""
@@ -84,29 +104,48 @@ def test_each_snapshot_file_is_ingested_or_rejected_once(
     assert_rows(rejected.select("path"), [(file.path,) for file in files if file not in valid])
 
 
-def test_bounded_state_still_counts_late_events_and_ignores_redelivery(spark, tmp_path):
-    first, pace = event(1, 1, 0), Pace(disorder="1 hour")
+def test_every_event_counts_once_however_far_behind_it_is_read(spark, tmp_path):
+    first = event(1, 1, 0)
     data = write_tables(tmp_path / "data", visit_log=[first, event(2, 1, 600)])
-    stream_outcome_windows(spark, data, str(tmp_path), pace)
-    write_part(data, "visit_log", [first, event(3, 1, 5, arrived_at=at(610))])
-    hours = stream_outcome_windows(spark, data, str(tmp_path), pace)
-    assert_rows(hours, [(at(0), 2, 0, 0, 0, 1), (at(600), 1, 0, 0, 0, 0)])
+    stream_outcome_windows(spark, data, str(tmp_path))
+    write_part(data, "visit_log", [first, event(3, 1, 5, arrived_at=at(610)), event(4, 1, -60_000)])
+    hours = stream_outcome_windows(spark, data, str(tmp_path))
+    expected = [(at(0), 2, 0, 0, 0, 1), (at(600), 1, 0, 0, 0, 0), (at(-60_000), 1, 0, 0, 0, 0)]
+    assert_rows(hours, expected)
+    assert not (tmp_path / "checkpoint" / "state").exists()
+
+
+@pytest.mark.parametrize("name", list(STREAMS)[1:6])
+def test_a_batch_with_one_very_late_row_does_not_read_the_history(spark, tmp_path, name):
+    source, history = STREAMS[name][0], 60_000
+
+    def row(number: int, moment: int) -> dict:
+        if source == "node_changes":
+            return change(number, "upsert", node(1, float(moment), True), moment)
+        walker = {"run_id": moment // 20_000, "walker_id": moment // 4, "step": moment % 4}
+        return event(number, 1, 11 * moment, next_id=1, **walker)
+
+    known = [node(id, float(id)) for id in range(history if source == "node_changes" else 1)]
+    tables = {source: [row(2 * n, n) for n in range(history)], "baseline_nodes": known}
+    data = write_tables(tmp_path / "data", observed_nodes=[node(1, valuable=True)], **tables)
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(jobs()[name], spark, data, None, Pace(interval="100 milliseconds"))
+        with following(spark, job) as wait_for:
+            wait_for(batch=0)
+            with recorded(spark, tmp_path / "log") as work:
+                write_part(data, source, [row(7, 3), row(2 * history, history)])
+                wait_for(batch=1)
+    assert 0 < work.rows_read < history / 4
 
 
 def test_with_an_interval_a_job_follows_its_input_until_stopped(spark, tmp_path):
     data = write_tables(tmp_path / "data", visit_log=[event(1, 1)])
     with ThreadPoolExecutor(1) as pool:
         job = pool.submit(stream_walker_state, spark, data, None, Pace(interval="1 second"))
-        while not spark.streams.active and not job.done():
-            time.sleep(0.1)
-        (query,) = spark.streams.active
-        try:
-            query.processAllAvailable()
+        with following(spark, job) as wait_for:
+            wait_for(batch=0)
             write_part(data, "visit_log", [event(2, 5, step=1)])
-            while sum(progress.numInputRows for progress in query.recentProgress) < 2:
-                query.processAllAvailable()
-        finally:
-            query.stop()
+            wait_for(batch=1)
     assert_rows(job.result(), [(1, 1, 2, 0, None, 0, 5)])
 
 

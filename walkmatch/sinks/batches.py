@@ -6,25 +6,38 @@ doubles a row.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from walkmatch.runtime import files
+from walkmatch.runtime import files, ranges
 from walkmatch.runtime.joins import lookup
+from walkmatch.runtime.session import overridden
 
 MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
+# Parquet keeps no ranges for timestamps in Spark's default encoding.
+_COMPARABLE_TIMESTAMPS = ("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+
 
 class AppendTable:
-    """A table that holds the rows of all its batches."""
+    """A table that holds the rows of all its batches. ``options`` go to the Parquet writer."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        options: Mapping[str, str] | None = None,
+    ) -> None:
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._options = {MARK_COMPLETE: "true", **(options or {})}
+        self._own: set[int] = set()
 
     def _folder(self, batch: int | str) -> str:
         return files.child(self.path, f"batch={batch}")
@@ -36,8 +49,10 @@ class AppendTable:
 
     def write(self, rows: DataFrame, batch: int) -> None:
         """Create or replace one batch."""
-        writer = rows.to(self.schema).write.mode("overwrite").option(MARK_COMPLETE, True)
-        writer.parquet(self._folder(batch))
+        writer = rows.to(self.schema).write.mode("overwrite").options(**self._options)
+        with overridden(rows.sparkSession, *_COMPARABLE_TIMESTAMPS):
+            writer.parquet(self._folder(batch))
+        self._own.add(batch)
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all complete ones."""
@@ -45,17 +60,27 @@ class AppendTable:
         reader = self.spark.read.schema(self.schema)
         return reader.parquet(*map(self._folder, chosen)).select(self.schema.names)
 
+    def expire(self, batches: Sequence[int]) -> None:
+        """Remove those of ``batches`` that this very object wrote. Any others are left alone."""
+        for batch in self._own.intersection(batches):
+            system, location = files.locate(self.spark, self._folder(batch))
+            system.delete(location, True)
+            self._own.remove(batch)
+
 
 class UpsertTable:
     """A table with one current row per ``key``, to which each batch adds upserts and deletes.
 
-    A batch costs only its own rows; versions are resolved when the table is read. To keep reads
-    short, every ``compact_every`` batches are folded into a copy of the whole table. Older folders
-    are not read after that and can be expired at leisure.
+    A batch costs only its own rows; versions are resolved when the table is read. Every folder is
+    sorted, so that a read of some keys skips the rest. Once ``compact_every`` folders of one level
+    are final they are folded into one of the next, so a row is rewritten, and a read opens folders,
+    only logarithmically often. Folded folders are removed if this run wrote them, and else are
+    never read again. So a frame from :meth:`read` may not outlast later merges.
 
     Args:
         version: columns that decide between rows of one key, the greatest winning. Ties, and all
             conflicts if there are none, go to the later batch.
+        layout: the columns that rows are sorted and looked up by, if not the key.
     """
 
     def __init__(
@@ -65,20 +90,43 @@ class UpsertTable:
         schema: StructType | str,
         key: Sequence[str],
         version: Sequence[str] = (),
-        compact_every: int = 32,
+        layout: Sequence[str] = (),
+        compact_every: int = 8,
     ) -> None:
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        stored = StructType(list(schema)).add("deleted", "boolean").add("written_in", "long")
-        self._changes = AppendTable(spark, files.child(path, "changes"), stored)
-        self._copies = AppendTable(spark, files.child(path, "compacted"), stored)
+        self.spark, self._path = spark, path
+        self._stored = StructType(list(schema)).add("deleted", "boolean").add("written_in", "long")
+        self._levels: dict[int, AppendTable] = {}
         self._columns = schema.names
         self._key = list(key)
+        self._order = list(dict.fromkeys([*layout, *key]))
         self._version = [*version, "written_in"]
         self._compact_every = compact_every
 
-    def batches(self) -> list[int]:
-        """The numbers of the batches merged so far."""
-        return sorted({*self._changes.batches(), *self._copies.batches()})
+    def _level(self, level: int) -> AppendTable:
+        if level not in self._levels:
+            path = files.child(self._path, *["compacted"] * level or ["changes"])
+            self._levels[level] = AppendTable(self.spark, path, self._stored, ranges.small_pages())
+        return self._levels[level]
+
+    def _live(self, before: int | None = None) -> dict[int, list[int]]:
+        """By level, the folders that together hold each batch ``before`` a number once.
+
+        A folded folder bears the number of the last batch in it.
+        """
+        top = 0
+        while files.exists(self.spark, self._level(top + 1).path):
+            top += 1
+        live, covered = {}, -1
+        for level in range(top, -1, -1):
+            found = self._level(level).batches()
+            if own := [n for n in found if n > covered and (before is None or n < before)]:
+                live[level], covered = own, own[-1]
+        return live
+
+    def batches(self, before: int | None = None) -> list[int]:
+        """The numbers of the folders that hold all batches so far, or those ``before`` a number."""
+        return sorted(number for own in self._live(before).values() for number in own)
 
     def merge(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add one row per key as a batch. Rows with a true column ``deleted`` remove their key.
@@ -89,37 +137,39 @@ class UpsertTable:
         if batch is None:
             batch = last + 1
         elif batch < last:
-            raise ValueError(f"batch {batch} is older than batch {last} of {self._changes.path}")
+            raise ValueError(f"batch {batch} is older than batch {last} of {self._path}")
         if "deleted" not in rows.columns:
             rows = rows.selectExpr("*", "false AS deleted")
-        self._changes.write(rows.selectExpr("*", f"{int(batch)}L AS written_in"), batch)
-        if len(self._live(batch + 1)[1]) >= self._compact_every:
-            self._copies.write(self._winners(batch + 1), batch)
-
-    def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those as they were ``before`` a batch.
-
-        ``among`` holds distinct values of some key columns, and restricts the result to them.
+        stamped = rows.selectExpr("*", f"{int(batch)}L AS written_in")
+        self._level(0).write(stamped.sortWithinPartitions(*self._order), batch)
+        level = 0
+        while len(final := self._live(batch).get(level, [])) >= self._compact_every:
+            folded = self._winners(self._level(level).read(final)).repartitionByRange(*self._order)
+            self._level(level + 1).write(folded.sortWithinPartitions(*self._order), final[-1])
+            self._level(level).expire(final)
+            level += 1
+
+    def read(
+        self, before: int | None = None, among: DataFrame | None = None, where: str = "true"
+    ) -> DataFrame:
+        """The current rows, or those as they were ``before`` the last or the next batch.
+
+        ``among`` holds distinct values of the first layout columns, and restricts the result to
+        them. It is read more than once. ``where`` is a further condition for the scan. Either must
+        keep, with any version of a row, all later ones.
         """
-        return self._winners(before, among).where("NOT deleted").select(self._columns)
-
-    def _live(self, before: int | None) -> tuple[list[int], list[int]]:
-        """The latest whole copy, if any, and the batches that came after it."""
-        copies, changes = (
-            [batch for batch in table.batches() if before is None or batch < before]
-            for table in (self._copies, self._changes)
-        )
-        return copies[-1:], [batch for batch in changes if batch > max(copies, default=-1)]
-
-    def _winners(self, before: int | None, among: DataFrame | None = None) -> DataFrame:
-        copies, changes = self._live(before)
-        rows = self._changes.read(changes)
-        if copies:
-            rows = rows.unionByName(self._copies.read(copies))
-        if among is not None and copies + changes:
-            rows = lookup(rows, among, among.columns, "semi")
-        if len(copies) + len(changes) <= 1:
-            return rows
+        live = self._live(before)
+        if not live:
+            return self._level(0).read([]).select(self._columns)
+        parts = [self._level(level).read(own) for level, own in live.items()]
+        rows = reduce(DataFrame.unionByName, parts).where(where)
+        if among is not None:
+            rows = lookup(rows.where(ranges.near_sql(among)), among, among.columns, "semi")
+        if sum(map(len, live.values())) > 1:
+            rows = self._winners(rows)
+        return rows.where("NOT deleted").select(self._columns)
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
         values = ", ".join(column for column in rows.columns if column not in self._key)
         winner = F.expr(f"max_by(struct({values}), struct({', '.join(self._version)})) AS winner")
         return rows.groupBy(*self._key).agg(winner).select(*self._key, "winner.*")

@@ -4,5 +4,6 @@ Each job reads what has arrived since it last ran with the same ``output``, upda
 returns the main one. Progress is checkpointed in ``<output>/checkpoint`` and every write is keyed
 by its micro-batch, so a job can be stopped at any moment and started again.
 
-No job sets a watermark on the time of a visit or a change: an event counts however late it arrives.
+No job sets a watermark or keeps streaming state: an event counts however late it arrives. What has
+to be remembered lies in sorted tables, of which a micro-batch reads the ranges that it touches.
 """

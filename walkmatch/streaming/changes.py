@@ -1,21 +1,26 @@
 """Following the feed of machine changes."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from walkmatch.functions.similarity import band_cells_sql, cell_sql, tolerance_sql, with_band
 from walkmatch.operators.changes import VALUABLE_CLAIM, decoy_alerts
 from walkmatch.operators.matching import HAS_VALUE
+from walkmatch.runtime import ranges
 from walkmatch.runtime.joins import lookup
-from walkmatch.runtime.scratch import Counted, store
+from walkmatch.runtime.scratch import store
 from walkmatch.settings import THRESHOLD
-from walkmatch.sinks.batches import AppendTable
+from walkmatch.sinks.batches import AppendTable, UpsertTable
 from walkmatch.sinks.network import VertexTable
 from walkmatch.sinks.output import OutputFolder
 from walkmatch.sources.tables import DataFolder
-from walkmatch.streaming.runner import Pace, drop_redelivered, run_stream
+from walkmatch.streaming.runner import Pace, first_deliveries, run_stream
 
 ALERTS = "change_id bigint, id bigint, changed_at timestamp, n_matches bigint, best_score double"
 
+# A cell as an integer, which ranges can be taken of. Huge values share the outermost ones.
+_WHOLE_CELL = "CAST(greatest(least(cell, 1e18D), -1e18D) AS BIGINT)"
+
 
 def stream_decoy_alerts(
     spark: SparkSession,
@@ -26,25 +31,29 @@ def stream_decoy_alerts(
 ) -> DataFrame:
     """Alert when a changed machine claims valuable data that none of its look-alikes had.
 
-    Alerts are appended to ``alerts``. A micro-batch sorts only the part of the baseline whose
+    Alerts are appended to ``alerts``. A micro-batch reads only the part of the baseline whose
     values lie near its own.
     """
     data, folder = DataFolder(spark, data_dir), OutputFolder(spark, output)
     alerts = AppendTable(spark, folder.path("alerts"), ALERTS)
+    seen = UpsertTable(spark, folder.path("seen"), "change_id bigint", ["change_id"])
     cell = f"{cell_sql('stored_value', threshold)} AS cell"
     matchable = data.vertices("baseline").where(HAS_VALUE)
-    baseline = store(matchable.selectExpr("id", "stored_value", "valuable", cell)).frame
+    placed = matchable.selectExpr("id", "stored_value", "valuable", cell).withColumn("cell", F.expr(_WHOLE_CELL))
+    by_value = placed.repartitionByRange("cell", "id").sortWithinPartitions("cell")
+    baseline = store(by_value, options=ranges.small_pages()).frame
 
     def write_batch(arrived: DataFrame, batch: int) -> None:
-        claims = store(arrived, session=spark)
+        claims = first_deliveries(seen, arrived, "change_id", batch)
         bands = with_band(claims.frame.where(HAS_VALUE), "stored_value", tolerance_sql(threshold))
-        cells = bands.selectExpr(f"explode({band_cells_sql(threshold)}) AS cell").distinct()
-        nearby = lookup(baseline, Counted(cells, 2 * claims.rows), "cell", "semi")
+        cells = bands.selectExpr(f"explode({band_cells_sql(threshold)}) AS cell")
+        cells = store(cells.withColumn("cell", F.expr(_WHOLE_CELL)).distinct())
+        nearby = lookup(baseline.where(ranges.near_sql(cells.frame)), cells, "cell", "semi")
         alerts.write(decoy_alerts(claims.frame, store(nearby).frame, threshold), batch)
 
     claims = data.stream("node_changes", pace.files_per_batch).where(VALUABLE_CLAIM)
-    narrow = claims.select("change_id", "id", "changed_at", "arrived_at", "stored_value")
-    run_stream(drop_redelivered(narrow, "change_id", pace), write_batch, folder, pace)
+    narrow = claims.select("change_id", "id", "changed_at", "stored_value")
+    run_stream(narrow, write_batch, folder, pace)
     return alerts.read()
 
 

@@ -5,7 +5,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from walkmatch.runtime.scratch import scratch_scope
+from walkmatch.runtime import ranges
+from walkmatch.runtime.scratch import Stored, scratch_scope, store
+from walkmatch.sinks.batches import UpsertTable
 from walkmatch.sinks.output import OutputFolder
 
 
@@ -17,21 +19,24 @@ class Pace:
         files_per_batch: the most input files in one micro-batch; by default all that are waiting.
         interval: keep running and look for new files this often, such as ``"1 minute"``. By default
             the job returns once it has caught up.
-        disorder: a promise that no row is first read more than this long, such as ``"1 day"``,
-            behind the latest ``arrived_at`` seen. Ids remembered against redelivery then expire.
-            By default any order is accepted, and they are kept for good.
     """
 
     files_per_batch: int | None = None
     interval: str | None = None
-    disorder: str | None = None
 
 
-def drop_redelivered(stream: DataFrame, key: str, pace: Pace) -> DataFrame:
-    """The first delivery of each ``key``. A redelivered row repeats its first ``arrived_at``."""
-    if pace.disorder:
-        stream = stream.withWatermark("arrived_at", pace.disorder)
-    return stream.dropDuplicates([key, "arrived_at"])
+def first_deliveries(seen: UpsertTable, arrived: DataFrame, key: str, batch: int) -> Stored:
+    """The distinct rows of a micro-batch whose ``key`` is not in ``seen`` yet. It is added there.
+
+    Only the parts of the table around the batch's own keys are read. So a redelivery is recognised
+    however late it is, without state that grows and without a watermark that drops rows.
+    """
+    rows = store(arrived.distinct(), session=seen.spark)
+    if seen.batches(before=batch):
+        known = seen.read(before=batch, where=ranges.near_sql(rows.frame.select(key)))
+        rows = store(rows.frame.join(known, key, "anti"))
+    seen.merge(rows.frame.select(key), batch)
+    return rows
 
 
 def run_stream(

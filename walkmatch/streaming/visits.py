@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from walkmatch.operators.activity import BURST_GAP, hourly_outcomes, visit_bursts
-from walkmatch.operators.visits import WALKER, classify_visits
+from walkmatch.operators.ordering import as_of_join
+from walkmatch.operators.visits import WALKER, classify_visits, distinct_events
 from walkmatch.operators.walkers import pair_hops, walker_tallies
+from walkmatch.runtime import ranges
 from walkmatch.runtime.joins import lookup
 from walkmatch.runtime.scratch import store
 from walkmatch.runtime.session import concurrently
@@ -18,7 +20,7 @@ from walkmatch.schemas import VISIT_LOG
 from walkmatch.sinks.batches import AppendTable, UpsertTable
 from walkmatch.sinks.output import OutputFolder
 from walkmatch.sources.tables import DataFolder
-from walkmatch.streaming.runner import Pace, drop_redelivered, run_stream
+from walkmatch.streaming.runner import Pace, first_deliveries, run_stream
 
 HOURS = """hour_start timestamp, no_match bigint, not_valuable bigint, successes bigint,
            failures bigint, late bigint"""
@@ -27,6 +29,9 @@ WALKERS = """run_id bigint, walker_id bigint, visits bigint, successes bigint, f
 HOPS = "event_id bigint, id bigint, next_id bigint, arrival_event_id bigint, hop_micros bigint"
 BURSTS = "id bigint, first_at timestamp, last_at timestamp, events bigint, runs bigint"
 
+# A burst that grows gets a new key, so all versions of a key cover the same period.
+_BURST = ["id", "first_at", "last_at"]
+
 _STEPS = "event_id bigint, run_id bigint, walker_id bigint, step int, id bigint, outcome string"
 _TIMED = "event_id bigint, run_id bigint, id bigint, visited_at timestamp"
 
@@ -37,18 +42,11 @@ def _valuable_ids(data: DataFolder, *sides: str) -> list[DataFrame]:
     return concurrently(data.spark, *jobs)
 
 
-def _events_of_same_walkers(history: AppendTable, batch: int) -> DataFrame:
-    """The events of a batch, and all earlier events of the walkers in it.
-
-    The range of the batch's runs is pushed down to Parquet, which skips the files of other runs.
-    """
-    new = history.read([batch])
-    earlier = [number for number in history.batches() if number < batch]
-    if not earlier:
-        return new
-    touched = store(new.select(*WALKER).distinct(), first="min(run_id)", last="max(run_id)")
-    same_runs = F.col("run_id").between(touched.metrics["first"], touched.metrics["last"])
-    return new.unionByName(lookup(history.read(earlier).where(same_runs), touched, WALKER, "semi"))
+def _events_of_same_walkers(history: UpsertTable, arrived: DataFrame, batch: int) -> DataFrame:
+    """Add a batch to the history. Returns its events, and all earlier events of its walkers."""
+    new = store(arrived.distinct(), session=history.spark).frame
+    history.merge(new, batch)
+    return new.unionByName(history.read(before=batch, among=new.select(*WALKER).distinct()))
 
 
 def stream_outcome_windows(
@@ -61,10 +59,11 @@ def stream_outcome_windows(
     data, folder = DataFolder(spark, data_dir), OutputFolder(spark, output)
     hours = UpsertTable(spark, folder.path("hours"), HOURS, ["hour_start"])
     quarantine = AppendTable(spark, folder.path("quarantine"), VISIT_LOG)
+    seen = UpsertTable(spark, folder.path("seen"), "event_id bigint", ["event_id"])
     flagged = _valuable_ids(data, "observed", "baseline")
 
-    def write_batch(unseen: DataFrame, batch: int) -> None:
-        events = store(unseen, session=spark).frame
+    def write_batch(arrived: DataFrame, batch: int) -> None:
+        events = first_deliveries(seen, arrived, "event_id", batch).frame
         new = hourly_outcomes(classify_visits(events.where("visited_at IS NOT NULL"), *flagged))
         earlier = hours.read(before=batch, among=new.select("hour_start"))
         sums = [F.expr(f"sum({name}) AS {name}") for name in new.columns[1:]]
@@ -74,8 +73,7 @@ def stream_outcome_windows(
             lambda: quarantine.write(events.where("visited_at IS NULL"), batch),
         )
 
-    log = data.stream("visit_log", pace.files_per_batch)
-    run_stream(drop_redelivered(log, "event_id", pace), write_batch, folder, pace)
+    run_stream(data.stream("visit_log", pace.files_per_batch), write_batch, folder, pace)
     return hours.read()
 
 
@@ -84,13 +82,13 @@ def stream_walker_state(
 ) -> DataFrame:
     """Keep each walker's tally in ``walkers``. A failure voids later steps, even if it is late."""
     data, folder = DataFolder(spark, data_dir), OutputFolder(spark, output)
-    history = AppendTable(spark, folder.path("events"), _STEPS)
+    history = UpsertTable(spark, folder.path("events"), _STEPS, ["event_id"], layout=WALKER)
     walkers = UpsertTable(spark, folder.path("walkers"), WALKERS, WALKER)
     flagged = _valuable_ids(data, "observed", "baseline")
 
     def write_batch(arrived: DataFrame, batch: int) -> None:
-        history.write(classify_visits(arrived, *flagged), batch)
-        walkers.merge(walker_tallies(_events_of_same_walkers(history, batch)), batch)
+        steps = classify_visits(arrived, *flagged).select("event_id", *WALKER, "step", "id", "outcome")
+        walkers.merge(walker_tallies(_events_of_same_walkers(history, steps, batch)), batch)
 
     run_stream(data.stream("visit_log", pace.files_per_batch), write_batch, folder, pace)
     return walkers.read()
@@ -104,34 +102,46 @@ def stream_hop_pairs(
     A departure is listed at once, and completed whenever its arrival turns up.
     """
     data, folder = DataFolder(spark, data_dir), OutputFolder(spark, output)
-    history = AppendTable(spark, folder.path("events"), VISIT_LOG)
+    history = UpsertTable(spark, folder.path("events"), VISIT_LOG, ["event_id"], layout=WALKER)
     hops = UpsertTable(spark, folder.path("hops"), HOPS, ["event_id"])
 
     def write_batch(arrived: DataFrame, batch: int) -> None:
-        history.write(arrived, batch)
-        hops.merge(pair_hops(_events_of_same_walkers(history, batch)), batch)
+        hops.merge(pair_hops(_events_of_same_walkers(history, arrived, batch)), batch)
 
     timed = data.stream("visit_log", pace.files_per_batch).where("visited_at IS NOT NULL")
     run_stream(timed, write_batch, folder, pace)
     return hops.read()
 
 
-def _burst_updates(history: AppendTable, bursts: UpsertTable, batch: int) -> DataFrame:
-    """The bursts that a batch of events makes or changes, and deletes for those they replace."""
-    new = history.read([batch])
-    earlier = [number for number in history.batches() if number < batch]
-    if not earlier:
+def _overlapping_sql(spans: DataFrame, first: str, last: str) -> str:
+    """SQL for a scan to keep the rows from ``first`` to ``last`` that overlap one of ``spans``."""
+    boxes = ranges.covering_boxes(spans, ("unix_micros(first_at)", "unix_micros(last_at)"))
+    overlap = f"{last} >= timestamp_micros({{}}L) AND {first} <= timestamp_micros({{}}L)"
+    return ranges.any_sql([overlap.format(*span) for (span,) in boxes])
+
+
+def _burst_updates(new: DataFrame, history: UpsertTable, bursts: UpsertTable, batch: int) -> DataFrame:
+    """The bursts that ``new`` events make or change, and deletes for those that they replace.
+
+    Only the periods of those events and of the bursts next to them are read. Those may cut through
+    other bursts, so only bursts with a new event are taken from the result.
+    """
+    if not history.batches(before=batch):
         return visit_bursts(new)
-    touched = new.groupBy("id").agg(F.expr("min(visited_at) AS since"))
-    known = lookup(bursts.read(before=batch, among=touched.select("id")), touched, "id")
-    affected = known.where(F.col("last_at") + BURST_GAP >= F.col("since"))
-    affected = store(affected.select("id", "first_at")).frame
-    starts = touched.union(affected).groupBy("id").agg(F.expr("min(since) AS since"))
-    starts = store(starts, earliest="min(unix_micros(since))")
-    earliest = F.timestamp_micros(F.lit(starts.metrics["earliest"]))
-    recent = history.read([*earlier, batch]).where(F.col("visited_at") >= earliest)
-    events = lookup(recent, starts, "id", "inner").where("visited_at >= since")
-    updates = visit_bursts(events).join(affected, ["id", "first_at"], "full")
+    touched, at = store(new.select("id").distinct()), F.col("visited_at")
+    reach = new.select("id", (at - BURST_GAP).alias("first_at"), (at + BURST_GAP).alias("last_at"))
+    nearby = bursts.read(before=batch, where=_overlapping_sql(reach, "first_at", "last_at"))
+    nearby = store(lookup(nearby, touched, "id", "semi").select(_BURST)).frame
+    earlier = history.read(before=batch, where=_overlapping_sql(nearby, "visited_at", "visited_at"))
+    redone = store(visit_bursts(lookup(earlier, touched, "id", "semi").unionByName(new))).frame
+
+    def enclosing(moments: DataFrame) -> DataFrame:
+        return as_of_join(moments, redone, ["id"], "first_at", "burst")
+
+    moments = new.select("id", at.alias("first_at")).distinct()
+    changed = store(enclosing(moments).select("burst").distinct())
+    replaced = lookup(enclosing(nearby), changed, "burst", "semi").select(_BURST)
+    updates = changed.frame.select("burst.*").join(replaced, _BURST, "full")
     return updates.selectExpr("*", "events IS NULL AS deleted")
 
 
@@ -140,13 +150,15 @@ def stream_vertex_bursts(
 ) -> DataFrame:
     """Group the visits to each valuable machine into ``bursts``. A late event may join two."""
     data, folder = DataFolder(spark, data_dir), OutputFolder(spark, output)
-    history = AppendTable(spark, folder.path("events"), _TIMED)
-    bursts = UpsertTable(spark, folder.path("bursts"), BURSTS, ["id", "first_at"])
+    history = UpsertTable(spark, folder.path("events"), _TIMED, ["event_id"], layout=["visited_at"])
+    bursts = UpsertTable(spark, folder.path("bursts"), BURSTS, _BURST, layout=["last_at"])
     (claimed,) = _valuable_ids(data, "observed")
 
     def write_batch(arrived: DataFrame, batch: int) -> None:
-        history.write(lookup(arrived, claimed, "id", "semi"), batch)
-        bursts.merge(_burst_updates(history, bursts, batch), batch)
+        events = distinct_events(lookup(arrived, claimed, "id", "semi"), "run_id", "id", "visited_at")
+        new = store(events, session=spark).frame
+        history.merge(new, batch)
+        bursts.merge(_burst_updates(new, history, bursts, batch), batch)
 
     timed = data.stream("visit_log", pace.files_per_batch).where("visited_at IS NOT NULL")
     run_stream(timed, write_batch, folder, pace)
