@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from walkmatch.llm.columns import named, spare_name, text_of, word_count
+from walkmatch.llm.words import GOLDEN, mix
 from walkmatch.operators.ordering import numbered
 from walkmatch.runtime.joins import lookup
 from walkmatch.runtime.scratch import Stored, store, store_only
@@ -28,6 +29,7 @@ _NEWTON_STEPS = 200
 _LOT_WORDS = 1 << 19
 _ROW_WORDS = 1 << 10
 _LOT_TOLERANCE = 2e-4
+_LOT_ATTEMPTS = 8
 
 
 @dataclass(frozen=True)
@@ -160,30 +162,44 @@ def _duel(sizes: np.ndarray, chances: np.ndarray, draws: np.ndarray) -> tuple[np
     return held / sizes, last
 
 
-def _round_lot(lot: pa.Table) -> pa.Table:
-    """Round the rates of one lot up or down at random, keeping its total of words.
+def _extra_copies(
+    sizes: np.ndarray, chances: np.ndarray, draws: np.ndarray, tolerance: float
+) -> np.ndarray:
+    """Draw 0 or 1 for each document, longest first, so that the one left over is mostly tiny.
 
-    Long documents go first, so the one that is left over is mostly tiny. If it is not, it is
-    rounded to the nearest, and the others are drawn again with chances that make up for that.
+    If it is not, it is rounded to the nearest, and the others are drawn again with chances that make
+    up for that.
     """
-    lot = lot.sort_by([("size", "descending"), ("draw", "ascending")])
-    sizes, rates, draws = (lot[name].to_numpy() for name in ("size", "rate", "draw"))
-    copies = np.floor(rates).astype(np.int32)
-    rows = np.flatnonzero(rates > copies)
-    chances = (rates - copies)[rows]
+    extra, rows = np.zeros(len(sizes), np.int32), np.flatnonzero(chances)
+    chances = chances[rows]
     while len(rows):
         outcome, last = _duel(sizes[rows], chances, draws[rows])
-        extra = np.rint(outcome).astype(np.int32)
-        missed = abs(outcome[last] - extra[last]) * sizes[rows[last]]
-        if missed <= max(sizes[rows[-1]] / 2, _LOT_TOLERANCE * (sizes @ rates)):
-            copies[rows] += extra
+        extra[rows], size = np.rint(outcome), sizes[rows[last]]
+        if abs(outcome[last] - extra[rows[last]]) * size <= max(tolerance, sizes[rows[-1]] / 2):
             break
-        copies[rows[last]] += extra[last]
-        owed = (chances[last] - extra[last]) * sizes[rows[last]]
+        owed = (chances[last] - extra[rows[last]]) * size
         rows, chances = np.delete(rows, last), np.delete(chances, last)
         room = 1 - chances if owed > 0 else chances
         chances = chances + room * owed / max(sizes[rows] @ room, abs(owed), 1e-9)
-    return lot.append_column("copies", pa.array(copies))
+    return extra
+
+
+def _round_lot(lot: pa.Table) -> pa.Table:
+    """Round the rates of one lot up or down at random, keeping its total of words.
+
+    A lot of few long documents may miss that total. It is drawn again, and the nearest draw counts.
+    """
+    lot = lot.sort_by([("size", "descending"), ("hash", "ascending")])
+    sizes, rates, hashes = (lot[name].to_numpy() for name in ("size", "rate", "hash"))
+    whole, bits = np.floor(rates).astype(np.int32), hashes.view(np.uint64)
+    tolerance, attempts = _LOT_TOLERANCE * (sizes @ rates), {}
+    for _ in range(_LOT_ATTEMPTS):
+        bits = mix(bits + GOLDEN)
+        copies = whole + _extra_copies(sizes, rates - whole, bits / 2.0**64, tolerance)
+        attempts.setdefault(abs(sizes @ (copies - rates)), copies)
+        if min(attempts) <= max(tolerance, 0.5):
+            break
+    return lot.append_column("copies", pa.array(attempts[min(attempts)]))
 
 
 def _rounded(docs: DataFrame, weights: Weights, settings: MixSettings, names: dict) -> DataFrame:
@@ -201,9 +217,8 @@ def _rounded(docs: DataFrame, weights: Weights, settings: MixSettings, names: di
     )
     plan = _plan(sized, weights, settings)
     rated = lookup(sized, plan, "key", "inner").select(
-        *("row", "key", "size", "source_size", "target"),
+        *("row", "key", "size", "hash", "source_size", "target"),
         _rate(settings).alias("rate"),
-        F.expr(f"shiftrightunsigned(xxhash64(hash), 11) / {2.0**53}D AS draw"),
         F.expr(f"pmod(hash, ceil((source_size + {_ROW_WORDS} * documents) / {_LOT_WORDS})) AS lot"),
     )
     schema = rated.withColumn("copies", F.lit(None).cast("int")).schema
