@@ -4,7 +4,7 @@ import argparse
 import dataclasses
 import inspect
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any, get_args, get_origin
 
 from walkmatch.catalog import jobs
@@ -32,18 +32,18 @@ def _add_option(parser: argparse.ArgumentParser, name: str, annotation: Any, def
     )
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(offered: Mapping[str, Callable], about: str) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(
         prog="walkmatch",
-        description="Sample, match and reconcile snapshots of directed graphs.",
+        description=about,
         epilog="@FILE reads further arguments from a file, one per line.",
         fromfile_prefix_chars="@",
     )
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in sorted(jobs().items()):
-        about = inspect.getdoc(job)
-        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
+    for name, job in sorted(offered.items()):
+        purpose = inspect.getdoc(job)
+        command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.set_defaults(job=job)
         for parameter in _parameters(job):
             if parameter.default is parameter.empty:
@@ -64,9 +64,13 @@ def _argument(parameter: inspect.Parameter, options: dict[str, Any]) -> Any:
     return dataclasses.replace(parameter.default, **{f.name: options[f.name] for f in fields})
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(
+    argv: Sequence[str] | None = None,
+    offered: Mapping[str, Callable] | None = None,
+    about: str = "Sample, match and reconcile snapshots of directed graphs.",
+) -> int:
     """Run one job, and save its result or show the first rows. Returns the exit status."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(offered or jobs(), about).parse_args(argv))
     job = options["job"]
     arguments = {parameter.name: _argument(parameter, options) for parameter in _parameters(job)}
     spark = get_session(f"walkmatch {job.__name__}")
