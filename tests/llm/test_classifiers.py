@@ -7,6 +7,7 @@ from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashes
 from tests.support.brute_force import load
 from tests.support.builders import frame
 from tests.support.compare import assert_rows, rows_of
+from walkmatch.llm.model_files import load_model, save_model
 from walkmatch.llm.quality_classifier import QualityClassifier
 from walkmatch.llm.queries import quality_scores, table, toxicity_scores
 from walkmatch.llm.toxicity import ToxicityClassifier
@@ -41,7 +42,9 @@ def test_toxic_windows_are_found_at_the_end_of_a_long_text(spark):
 
     def toxic(count: int) -> str:
         # The insults are made up for the test.
-        parts = (f"{prose(rng, 25)} {rng.choice(['Zork', 'grumvix', 'yuck!'])}" for _ in range(count))
+        parts = (
+            f"{prose(rng, 25)} {rng.choice(['Zork', 'grumvix', 'yuck!'])}" for _ in range(count)
+        )
         return " ".join(parts)
 
     texts = [toxic(rng.randint(1, 6)) if n % 4 == 0 else prose(rng, 100) for n in range(300)]
@@ -66,10 +69,12 @@ def test_the_sample_is_bounded_whole_and_free_of_copies(spark):
 
 @pytest.mark.parametrize("classifier", CLASSIFIERS)
 @pytest.mark.parametrize("marks", [[], [1, 1], [0, None, 7], [0, 1, 1, 0, 1, 0, 1, 0]])
-def test_odd_texts_and_scant_labels_give_probabilities(spark, classifier, marks):
+def test_odd_texts_and_scant_labels_give_probabilities(spark, tmp_path, classifier, marks):
     docs = with_clashes(documents(spark, ODD_TEXTS * 2), "score")
     labels = frame(spark, LABELS, [*enumerate(marks), *enumerate(marks), (None, 1)])
     model = classifier.fit(labelled_sample(docs, labels, "mark"))
+    save_model(spark, model, str(tmp_path / "model.json"))
+    assert load_model(spark, classifier, str(tmp_path / "model.json")) == model
     scores = by_id(model.score(docs), "score")
     assert all(0 <= score <= 1 for score in scores) and scores[0] == scores[1]
     assert scores[: len(ODD_TEXTS)] == scores[len(ODD_TEXTS) :]

@@ -60,7 +60,9 @@ def test_passages_or_whole_documents_are_removed(spark):
     cut = cut_passages(docs, benchmark)
     assert cut.columns == docs.columns
     assert by_id(cut, "text") == ["😀 ? é ", " x" * 60, "two plus", None]
-    assert_rows(drop_contaminated(docs.union(docs), benchmark), rows_of(docs.where("doc_id > 0")) * 2)
+    assert_rows(
+        drop_contaminated(docs.union(docs), benchmark), rows_of(docs.where("doc_id > 0")) * 2
+    )
     assert by_id(find_contamination(docs, benchmark), "items") == [[]] * 4
     assert drop_contaminated(docs, benchmark.limit(0)).count() == 4
     assert drop_contaminated(docs.limit(0), benchmark).isEmpty()

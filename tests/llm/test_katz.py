@@ -52,7 +52,9 @@ class PlainKatz:
     def row(self, text: str | None) -> tuple:
         unigrams = self.after[()]
         counts = [unigrams.get(token, 0) for (token,) in grams(text, 1)]
-        base = sum(math.log10((n + 1) / (sum(unigrams.values()) + len(unigrams) + 1)) for n in counts)
+        base = sum(
+            math.log10((n + 1) / (sum(unigrams.values()) + len(unigrams) + 1)) for n in counts
+        )
         distinct = Counter(grams(text, self.order)).items()
         score = sum(n * math.log10(self.probability(gram[:-1], gram[-1])) for gram, n in distinct)
         return len(counts), sum(map(bool, counts)), base, score

@@ -12,10 +12,11 @@ from tests.support.brute_force import load
 from walkmatch.errors import InputError
 from walkmatch.llm.main_text.extractor import MainTextExtractor, decode
 from walkmatch.llm.main_text.layouts import compose, composed_pages
+from walkmatch.llm.model_files import load_model, save_model
 
 MENU = '<ul><li><a href="/">Home</a><li><a href="/n">News</a><li><a href="/a">About us</a></ul>'
 
-# Sites in three styles. {} is filler that does not belong to the article.
+# Sites in four styles. {} is filler that does not belong to the article.
 SITES = [
     """<header><h1>The Site</h1><nav>{menu}</nav></header><div id="cookie-banner"><p>{}</p>
        <button>Accept</button></div><main><article>{title}{first}<aside>{}</aside>
@@ -26,15 +27,18 @@ SITES = [
        <div class="sidebar"><p>{}</p><p>{}</p></div><form><label>{}</label><input></form>
        <div class="comment-list"><div class="content"><p>{}</p></div></div></div>
        <div class="site-footer">{}</div>""",
-    """<table><tr><td>{menu}<td>{title}{first}{rest}<td>{menu}</table><center>&copy; Site</center>""",
+    """<table><tr><td>{menu}<td>{title}{first}{rest}<td>{menu}</table>
+       <center>&copy; Site</center>""",
     """<div class="c1">{menu}</div><div class="c2"><div class="c3">{title}{first}{rest}</div>
        <div class="c4"><h3>More</h3>{menu}</div></div><div class="c5">&copy; Site {menu}</div>""",
 ]
 
 
 @pytest.fixture(scope="module")
-def extract(spark):
-    extractor = MainTextExtractor.fit(composed_pages(spark))
+def extract(spark, tmp_path_factory):
+    path = str(tmp_path_factory.mktemp("model") / "trees.json")
+    save_model(spark, MainTextExtractor.fit(composed_pages(spark)), path)
+    extractor = load_model(spark, MainTextExtractor, path)
 
     def texts_of(pages: list) -> list[str]:
         rows = with_clashes(documents(spark, pages).withColumnRenamed("text", "html"), "text")
@@ -72,7 +76,9 @@ def test_markup_is_resolved_like_a_browser_would(extract):
         <H1>Fish &amp; chips&#33;</H1><p>One  <b>bo<i>ld</b>\n word<p><![bogus]>A&nbsp;&lt;b&gt;
         <!-- no --> tag<span hidden>no</span><style>p {}</style><br>next line</div></p>
         <ul><li>first item<li>second item</ul><p>Cut off in a tag <a href="/x"""
-    lines = ["Fish & chips!", "One bold word", "A <b> tag", "next line", "first item", "second item"]
+    lines = [
+        "Fish & chips!", "One bold word", "A <b> tag", "next line", "first item", "second item"
+    ]
     assert extract([page]) == ["\n".join([*lines, "Cut off in a tag"])]
 
 

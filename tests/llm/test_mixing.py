@@ -42,7 +42,8 @@ def test_sources_meet_their_capped_targets(spark, tmp_path):
     for row in rows:
         source, size = sources[row["doc_id"]], len(words_of(texts[row["doc_id"]]))
         assert (row["size"], row["source_size"]) == (size, sizes[source])
-        assert row["target"] == pytest.approx(wanted[source]) and row["taken"] in (0, size, 2 * size)
+        assert row["target"] == pytest.approx(wanted[source])
+        assert row["taken"] in (0, size, 2 * size)
         taken[source] += row["taken"]
     assert taken == pytest.approx(wanted, rel=0.005)
 
@@ -73,7 +74,9 @@ def test_entropy_over_words_gives_one_rate_per_source(spark):
 
 
 def test_copies_are_rows_with_all_their_columns(spark):
-    rows = [(1, None, "x y"), (1, None, "x y"), (None, None, "z"), (2, "unwanted", "x"), (3, None, "")]
+    rows = [
+        (1, None, "x y"), (1, None, "x y"), (None, None, "z"), (2, "unwanted", "x"), (3, None, "")
+    ]
     docs = with_clashes(frame(spark, "doc_id bigint, source string, text string", rows), "size")
     mixed = mix_sources(docs, {None: 1}, MixSettings(scale=9))
     assert mixed.columns == [*docs.columns, "copy"]

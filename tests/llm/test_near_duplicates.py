@@ -85,13 +85,16 @@ def test_no_link_is_lost_when_groups_are_pruned_and_cut_into_tiles(spark, as_if_
     monkeypatch.setattr(verification, "MEMBER_BLOCK", 1000)
     monkeypatch.setattr(verification, "CROWD", 10)
     texts = hard_texts()
-    assert by_id(near_duplicate_classes(documents(spark, texts)), "class_id") == plain_classes(texts)
+    classes = near_duplicate_classes(documents(spark, texts))
+    assert by_id(classes, "class_id") == plain_classes(texts)
 
 
 def test_texts_that_only_share_a_passage_are_never_paired(spark):
     rng = random.Random(3)
     passage = prose(rng, 60)
-    texts = documents(spark, [f"{passage} only{n} {prose(rng, 40 if n > 1 else 1)}" for n in range(99)])
+    texts = documents(
+        spark, [f"{passage} only{n} {prose(rng, 40 if n > 1 else 1)}" for n in range(99)]
+    )
     roles = ("0L AS group", "doc_id AS id", "doc_id AS class_id", "99L AS size", "true AS probe")
     left = verification.without_hopeless_probes(
         texts.selectExpr(*roles), texts.toDF("id", "text"), shingle=5, threshold=0.8

@@ -6,7 +6,9 @@ import corpus_pipeline
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, prose, with_clashes, write_corpus
 from tests.support.builders import frame
 from tests.support.compare import assert_rows
-from walkmatch.llm import queries
+from walkmatch import cli
+from walkmatch.llm.__main__ import JOBS
+from walkmatch.llm.queries import QUERIES
 from walkmatch.runtime.scratch import store
 
 RNG = random.Random(1)
@@ -45,19 +47,12 @@ def test_stages_take_odd_rows_extra_columns_and_empty_tables(spark, data_dir, na
     assert stage(spark, docs.limit(0), data_dir).isEmpty()
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        queries.quality_scores,
-        queries.toxicity_scores,
-        queries.benchmark_overlap,
-        queries.language_model_scores,
-        queries.source_mix,
-        queries.personal_data,
-        queries.page_texts,
-        queries.rule_verdicts,
-        queries.duplicate_classes,
-    ],
-)
+@pytest.mark.parametrize("query", QUERIES)
 def test_queries_take_empty_tables(spark, tmp_path, query):
     assert not query(spark, write_corpus(tmp_path, [])).collect()
+
+
+def test_the_command_line_saves_a_report(spark, data_dir, tmp_path):
+    assert cli.main(["personal_data", data_dir, "--save", str(tmp_path / "found")], JOBS) == 0
+    found = spark.read.parquet(str(tmp_path / "found")).where("spans != ''")
+    assert_rows(found.select("doc_id", "n_email"), [(6, 1)])

@@ -2,7 +2,15 @@ import random
 import re
 from collections import defaultdict
 
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashes, words_of, write_corpus
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    by_id,
+    documents,
+    prose,
+    with_clashes,
+    words_of,
+    write_corpus,
+)
 from tests.support.brute_force import load
 from tests.support.compare import assert_rows, rows_of
 from walkmatch.llm.quality_rules import Rule, apply_rules, drop_rejected

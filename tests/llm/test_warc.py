@@ -39,7 +39,9 @@ def parsed(spark, **contents: bytes | None):
 
 
 def by_source(derived, kind: str) -> dict[str, tuple[dict, bytes]]:
-    rows = [(dict(warc.header_fields(h)), b) for h, b in rows_of(derived.select("headers", "block"))]
+    rows = [
+        (dict(warc.header_fields(h)), b) for h, b in rows_of(derived.select("headers", "block"))
+    ]
     return {h["WARC-Refers-To"][10:-1]: (h, block) for h, block in rows if h["WARC-Type"] == kind}
 
 
@@ -101,7 +103,9 @@ def test_payloads_of_every_encoding_become_files_of_text(spark, tmp_path):
     chunks = b"".join(b"%x\r\n%s\r\n" % (len(part), part) for part in (packed[:9], packed[9:], b""))
     blocks = {
         "latin": response(PAGE.encode("latin-1"), "text/html; charset=ISO-8859-1"),
-        "chunked": response(chunks, more="Transfer-Encoding: chunked\r\nContent-Encoding: gzip\r\n"),
+        "chunked": response(
+            chunks, more="Transfer-Encoding: chunked\r\nContent-Encoding: gzip\r\n"
+        ),
         "plain": response(b"<p>\xff", "text/plain; charset=unheard-of"),
         "empty": response(b""),
         "image": response(b"\x89PNG", "image/png"),

@@ -26,7 +26,7 @@ _HITS = f"n_words bigint, spans {_SPANS}, items array<string>"
 
 
 def _window_set(items: pa.Table, window: int) -> dict:
-    """The windows of some items by ascending hash, and a bitmap that rules most other hashes out."""
+    """The windows of some items by ascending hash, and a bitmap that rules most others out."""
     words = Words(items["text"].combine_chunks(), AT_PUNCTUATION)
     owners, first, lengths = words.shingles(window)
     hashes = WindowHashes(words).of(first, lengths)
@@ -122,9 +122,8 @@ def _joined_up(spans: Column) -> Column:
         for edge in ("end_word", "end"):
             longer = longer.withField(edge, F.greatest(last[edge], span[edge]))
         touching = span["first_word"] <= last["end_word"]
-        return F.when(touching, F.array_append(F.slice(done, 1, F.size(done) - 1), longer)).otherwise(
-            F.array_append(done, span)
-        )
+        joined = F.array_append(F.slice(done, 1, F.size(done) - 1), longer)
+        return F.when(touching, joined).otherwise(F.array_append(done, span))
 
     return F.aggregate(F.sort_array(spans), F.array().cast(_SPANS), extend)
 
@@ -160,11 +159,11 @@ def find_contamination(
 
     A window is ``window`` consecutive words of an item's ``text``, or all of a shorter item. Adds
     ``n_words``; the ``spans`` of hit words, in words and in code points, with exclusive ends; the
-    distinct ``item_id`` of their ``items``, sorted as strings; ``n_hit``; and ``contaminated``, which
-    says that at least one word and at least ``min_share`` of all words are hit.
+    distinct ``item_id`` of their ``items``, sorted as strings; ``n_hit``; and ``contaminated``,
+    which says that at least one word and at least ``min_share`` of all words are hit.
 
-    A benchmark of up to ``broadcast_bytes`` takes one scan and no shuffle. A larger one is broadcast
-    in parts of that size, with one scan each.
+    A benchmark of up to ``broadcast_bytes`` takes one scan and no shuffle. A larger one is
+    broadcast in parts of that size, with one scan each.
 
     Null and empty texts have no words, on either side, and long ones are read whole. An item
     without an id hits but is not listed. Repeated documents stay and repeated items count once. An

@@ -109,9 +109,10 @@ def derive_records(records: DataFrame) -> DataFrame:
 
     Both name the response in ``WARC-Refers-To`` and carry its address, date and digests beside
     their own digest. The metadata record also names its sibling. It is JSON with all WARC and HTTP
-    headers in order, whether the digests hold, and the title, meta elements and links of a page. The
-    conversion is the whole text of an HTML or plain payload, even if that is empty or very long.
-    Record ids follow from the response's, so reruns and repeated responses give equal records.
+    headers in order, whether the digests hold, and the title, meta elements and links of a page.
+    The conversion is the whole text of an HTML or plain payload, even if that is empty or very
+    long. Record ids follow from the response's, so reruns and repeated responses give equal
+    records.
 
     Other payloads get only metadata, with an ``error`` if they should be text but do not decode.
     Rows that already have an error pass through, and other records give nothing. A null block is

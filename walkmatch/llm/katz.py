@@ -215,7 +215,9 @@ class KatzModel:
             schema = StructType.fromDDL(
                 "n_tokens bigint, n_known bigint, base_score double, score double"
             ).add("id", corpus.chunks.frame.schema["ids"].dataType.elementType)
-            return corpus.map_with(self._wanted(order), partial(_scores, self.summary, order), schema)
+            return corpus.map_with(
+                self._wanted(order), partial(_scores, self.summary, order), schema
+            )
 
         with short_lived_shuffles(docs.sparkSession):
             scores = store_only(build).frame

@@ -100,7 +100,8 @@ def node_features(nodes: list[Node]) -> np.ndarray:
     ancestry = [
         *(tree.above(marks) for marks in (ones, beside, heading, content, hint["comment"])),
         *(tree.above(marks) for marks in (tag["aside"], tag["table"], tag["list"], tag["title"])),
-        *(values for m in (content_here, article_here) for values in (tree.above(m), tree.below(m))),
+        *(tree.above(marks) for marks in (content_here, article_here)),
+        *(tree.below(marks) for marks in (content_here, article_here)),
         *(tree.below(marks)[root] for marks in (content_here, article_here, beside, tag["title"])),
         *(np.where(beside[fence], v[fence], -1) for v in (share, tree.below(content), hints)),
         beside,
@@ -136,7 +137,7 @@ def node_features(nodes: list[Node]) -> np.ndarray:
         group[element],
         leaf[element],
         chars[element] / np.maximum(chars[family], 1),
-        *(values[family] for values in (link_density, text_density, share, has_title, has_controls)),
+        *(own[family] for own in (link_density, text_density, share, has_title, has_controls)),
     ]
     columns = [*tag.values(), *hint.values(), *subtree, *ancestry, *place, *siblings]
     return np.array(columns, np.float32).T

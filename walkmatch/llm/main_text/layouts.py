@@ -133,7 +133,9 @@ class _Composer:
             outer, inner = self.random.choice([("blockquote", "p"), ("figure", "figcaption")])
             return f"<{outer}>{self.block(inner, self.wordiness / 2)}</{outer}>"
         if kind == "table":
-            rows = self.some(lambda: f"<tr>{self.some(lambda: self.block('td', 3), 1, 3)}</tr>", 1, 3)
+            rows = self.some(
+                lambda: f"<tr>{self.some(lambda: self.block('td', 3), 1, 3)}</tr>", 1, 3
+            )
             return f"<table>{rows}</table>"
         if kind == "section":
             tag = self.random.choice(["section", "div"])
@@ -152,7 +154,9 @@ class _Composer:
         body = self.some(lambda: self.passage(style), 1, self.random.choice([2, 6, 12, 40]))
         inner += f"<div{self.name('content')}>{body}</div>" if self.maybe(0.3) else body
         if self.named == 1:
-            inner = self.parts(0.1, "menu") + inner + self.parts(0.15, "social", "footer", "comment")
+            inner = self.parts(0.1, "menu") + inner + self.parts(
+                0.15, "social", "footer", "comment"
+            )
         if self.maybe(self.semantic):
             tag = self.random.choice(["article", "article", "main"])
             return f"<{tag}>{inner}</{tag}>"

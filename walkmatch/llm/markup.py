@@ -13,7 +13,9 @@ BLOCK_TAGS = frozenset(
 BREAK_TAGS = frozenset(["br", "hr"])
 
 # Elements that have no end tag.
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 
 # Elements whose content is not shown as running text.
 UNSEEN_TAGS = frozenset(

@@ -106,28 +106,27 @@ def _tilts(profile: DataFrame, targets: DataFrame, settings: MixSettings) -> Dat
         "tilt": F.when(ratio >= settings.max_copies, top).otherwise(0.0),
     }
     state = store(targets.withColumns(start))
-    words = F.col("copies") * F.col("size") * _rate(settings)
+    words = F.col("count") * F.col("size") * _rate(settings)
     response = F.when(F.col("tilt") * _lever(settings) <= top, words * _lever(settings))
     newton = F.expr("tilt - try_divide(gradient, curvature)")
+    bracketed = F.when(newton.between(F.col("low"), F.col("high")), newton)
     # Twelve digits, so that the order in which a cluster adds up does not reach the result.
-    step = F.format_string(
-        "%.11e", F.when(newton.between(F.col("low"), F.col("high")), newton).otherwise(F.col("mid"))
-    )
+    step = F.format_string("%.11e", bracketed.otherwise(F.expr("(low + high) / 2"))).cast("double")
     for _ in range(_NEWTON_STEPS):
-        sums = (
+        stepped = (
             lookup(profile, state, "key", "inner")
             .groupBy(*state.frame.columns)
             .agg(F.sum(words).alias("words"), F.sum(response).alias("curvature"))
             .withColumn("gradient", F.expr("words - target"))
             .withColumn("low", F.expr("if(gradient < 0, tilt, low)"))
             .withColumn("high", F.expr("if(gradient > 0, tilt, high)"))
-            .withColumn("mid", F.expr("(low + high) / 2"))
             .withColumn("unmet", F.expr("abs(gradient) > 0.01 + 1e-6 * target"))
-            .withColumn("tilt", F.when(F.col("unmet"), step.cast("double")).otherwise(F.col("tilt")))
+            .withColumn("tilt", F.when(F.col("unmet"), step).otherwise(F.col("tilt")))
+            .select(*targets.columns, *start, "unmet")
         )
-        earlier, state = state, store(sums.select(*targets.columns, *start, "unmet"), go="any(unmet)")
+        earlier, state = state, store(stepped, unmet="any(unmet)")
         earlier.release()
-        if not state.metrics["go"]:
+        if not state.metrics["unmet"]:
             return state.frame.select(*targets.columns, "tilt")
     raise ArithmeticError(f"the rates did not meet their targets in {_NEWTON_STEPS} steps")
 
@@ -136,9 +135,9 @@ def _plan(sized: DataFrame, weights: Weights, settings: MixSettings) -> Stored:
     """One row per source, with its documents, words, target and tilt."""
 
     def build() -> DataFrame:
-        profile = store(sized.groupBy("key", "size").agg(F.count("*").alias("copies"))).frame
+        profile = store(sized.groupBy("key", "size").count()).frame
         sources = profile.groupBy("key").agg(
-            F.sum("copies").alias("documents"), F.expr("sum(copies * size) AS source_size")
+            F.sum("count").alias("documents"), F.expr("sum(count * size) AS source_size")
         )
         return _tilts(profile, _targets(_weighted(sources, weights), settings), settings)
 
@@ -167,8 +166,8 @@ def _extra_copies(
 ) -> np.ndarray:
     """Draw 0 or 1 for each document, longest first, so that the one left over is mostly tiny.
 
-    If it is not, it is rounded to the nearest, and the others are drawn again with chances that make
-    up for that.
+    If it is not, it is rounded to the nearest, and the others are drawn again with chances that
+    make up for that.
     """
     extra, rows = np.zeros(len(sizes), np.int32), np.flatnonzero(chances)
     chances = chances[rows]
@@ -202,19 +201,20 @@ def _round_lot(lot: pa.Table) -> pa.Table:
     return lot.append_column("copies", pa.array(attempts[min(attempts)]))
 
 
-def _rounded(docs: DataFrame, weights: Weights, settings: MixSettings, names: dict) -> DataFrame:
+def _rounded(
+    docs: DataFrame, weights: Weights, settings: MixSettings, size: str | None
+) -> DataFrame:
     """Each document as the struct ``row``, beside its numbers."""
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or min(values) < 0:
         raise ValueError(f"need at least one weight, and none below 0: {weights}")
-    source = named(names.get("source", "source")).cast("string")
-    size = named(names["size"]) if "size" in names else word_count(text_of(names.get("text", "text")))
+    source = F.col("source").cast("string")
+    words = named(size) if size else word_count(text_of("text"))
     sized = docs.select(
         F.struct("*").alias("row"),
         F.struct(source.isNull().alias("unnamed"), source.alias("source")).alias("key"),
-        F.greatest(size.cast("long"), F.lit(0)).alias("size"),
-        F.xxhash64(named(names.get("id", "doc_id"))).alias("hash"),
-    )
+        F.greatest(words.cast("long"), F.lit(0)).alias("size"),
+    ).withColumn("hash", F.xxhash64("row.doc_id", "size"))
     plan = _plan(sized, weights, settings)
     rated = lookup(sized, plan, "key", "inner").select(
         *("row", "key", "size", "hash", "source_size", "target"),
@@ -226,13 +226,16 @@ def _rounded(docs: DataFrame, weights: Weights, settings: MixSettings, names: di
 
 
 def plan_mix(
-    docs: DataFrame, weights: Weights, settings: MixSettings = MixSettings(), **names: str
+    docs: DataFrame,
+    weights: Weights,
+    settings: MixSettings = MixSettings(),
+    size: str | None = None,
 ) -> DataFrame:
     """Add ``size``, ``source_size``, ``target``, ``rate``, ``copies`` and the words ``taken``.
 
     ``weights`` maps sources to weights, with 0 for the others. Or it is a sequence that is dealt
-    again and again to the sources in code-point order, null last. ``names`` renames the columns
-    ``id`` (doc_id), ``source`` and ``text``, or gives a ``size`` column to use instead of words.
+    again and again to the sources in code-point order, null last. ``docs`` has ``doc_id``,
+    ``source`` and either ``text`` or a column that ``size`` names, such as a count of tokens.
 
     A null source is a source. A null or empty text has size 0 and gets no copies. Documents are
     never split, so a source of few long ones may miss its target by up to half of one. Draws are
@@ -242,16 +245,19 @@ def plan_mix(
     """
     added = spare_name()
     fields = ["size", "source_size", "target", "rate", "copies", "taken"]
-    rounded = _rounded(docs, weights, settings, names).withColumn("taken", F.expr("copies * size"))
+    rounded = _rounded(docs, weights, settings, size).withColumn("taken", F.expr("copies * size"))
     rows = rounded.select("row.*", F.struct(*fields).alias(added))
     return rows.withColumns({name: F.col(added)[name] for name in fields}).drop(added)
 
 
 def mix_sources(
-    docs: DataFrame, weights: Weights, settings: MixSettings = MixSettings(), **names: str
+    docs: DataFrame,
+    weights: Weights,
+    settings: MixSettings = MixSettings(),
+    size: str | None = None,
 ) -> DataFrame:
     """Each document as often as :func:`plan_mix` says, with ``copy`` numbering its rows from 1."""
-    taken = _rounded(docs, weights, settings, names).where("copies > 0")
+    taken = _rounded(docs, weights, settings, size).where("copies > 0")
     number = spare_name()
     rows = taken.select("row.*", F.explode(F.sequence(F.lit(1), "copies")).alias(number))
     return rows.withColumn("copy", F.col(number)).drop(number)

@@ -32,8 +32,8 @@ _TEXT_OVERHEAD = 64
 class DedupSettings:
     """What counts as similar, and how hard it is searched for.
 
-    A pair of similarity s shares no bucket with chance ``(1 - s ** rows) ** bands``. By default that
-    is 1 in 20,000 right at the threshold, and 1 in 2,000,000 at 0.85.
+    A pair of similarity s shares no bucket with chance ``(1 - s ** rows) ** bands``. By default
+    that is 1 in 20,000 right at the threshold, and 1 in 2,000,000 at 0.85.
 
     Attributes:
         shingle: words in a shingle.
@@ -145,7 +145,9 @@ def near_duplicate_classes(
         for merges in _merges(members, rows, settings):
             classes = _merged(classes, merges)
         classed = lookup(sketches.where(comparable), classes, "fingerprint", "inner")
-        return classed.select("id", "class_id").union(sketches.where(~comparable).select("id", "id"))
+        return classed.select("id", "class_id").union(
+            sketches.where(~comparable).select("id", "id")
+        )
 
     with short_lived_shuffles(docs.sparkSession):
         return store_only(build).frame.select(F.col("id").alias(id), "class_id")

@@ -181,7 +181,9 @@ class Corpus:
         schema = StructType.fromDDL(
             "size bigint, lengths array<bigint>, vocabulary binary, tokens binary"
         ).add("ids", ArrayType(texts.schema["id"].dataType))
-        chunks = texts.mapInArrow(gather, schema).withColumn("chunk", F.monotonically_increasing_id())
+        chunks = texts.mapInArrow(gather, schema).withColumn(
+            "chunk", F.monotonically_increasing_id()
+        )
         return cls(store(chunks, tokens="sum(size)"), chunk_tokens)
 
     @property

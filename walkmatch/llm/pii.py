@@ -30,7 +30,7 @@ _LETTERS = re.compile(r"[^\W\d_]+")
 
 
 def matches_of(pattern: str) -> Proposer:
-    """Propose the leftmost non-overlapping matches of ``pattern``, or of its group if it has one."""
+    """Propose the leftmost non-overlapping matches of ``pattern``, or of its one group."""
     compiled = re.compile(pattern, re.ASCII)
     return lambda text: (match.span(compiled.groups) for match in compiled.finditer(text))
 

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from walkmatch.llm.columns import map_texts, text_of
 from walkmatch.llm.training import Calibration, Sample, SizeMeter
 
-# A long text soon becomes its own best dictionary, so it is compressed in pieces of about this size.
+# A long text soon becomes its own best dictionary, so it is compressed in pieces of about this
+# size.
 _PIECE_BYTES = 1 << 14
 _LEVEL = 3
 _FOLDS = 3
@@ -21,7 +22,9 @@ def _pieces(texts: pa.Array) -> tuple[list[bytes], np.ndarray]:
     pieces, owners = [], []
     for number, text in enumerate(texts.cast(pa.large_binary()).to_pylist()):
         count = len(text) // _PIECE_BYTES + 1
-        pieces += [text[len(text) * i // count : len(text) * (i + 1) // count] for i in range(count)]
+        pieces += [
+            text[len(text) * i // count : len(text) * (i + 1) // count] for i in range(count)
+        ]
         owners += [number] * count
     return pieces, np.array(owners, np.int64)
 

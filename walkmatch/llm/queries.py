@@ -48,7 +48,9 @@ def _classified(
     sample = labelled_sample(docs, table(spark, data_dir, "labels").where(~held_out), label)
     predicted = (F.col("score") >= cutoff).cast("int")
     scored = classifier.fit(sample).score(docs)
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +127,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure each document, and tell whether it is too short or repetitive and whether it stays."""
+    """Measure each document, and tell if it is too short or repetitive and if it stays."""
     return apply_rules(table(spark, data_dir, "documents")).selectExpr(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         "arrays_overlap(broken_rules, array('too_short', 'repetitive')) AS base_failed",
@@ -138,3 +140,16 @@ def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document the lowest id of its copies and near copies, and mark the one to keep."""
     classes = near_duplicate_classes(table(spark, data_dir, "documents"))
     return classes.withColumn("kept", F.expr("doc_id = class_id"))
+
+
+QUERIES = (
+    page_texts,
+    rule_verdicts,
+    quality_scores,
+    toxicity_scores,
+    language_model_scores,
+    duplicate_classes,
+    benchmark_overlap,
+    personal_data,
+    source_mix,
+)

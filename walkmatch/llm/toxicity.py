@@ -20,7 +20,8 @@ from walkmatch.llm.words import AT_PUNCTUATION, Words, portions, ranges
 
 _WINDOW_WORDS = 32
 _CODE_BYTES = 8
-# zstandard stores a block as it is unless compressing saves a margin. This lead-in earns the margin.
+# zstandard stores a block as it is unless compressing saves a margin. This lead-in earns the
+# margin.
 _LEAD_IN = bytes(64)
 _THRESHOLDS = (2, 4, 7, 10)
 # Numbers of consecutive windows that are judged together.
@@ -31,7 +32,7 @@ _CAUTION = 0.7
 
 
 def _term_counts(sample: Sample) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct terms of a sample, and for each the number of [ordinary, toxic] texts with it."""
+    """The distinct terms of a sample, and how many [ordinary, toxic] texts have each."""
     per_text = []
     for portion in portions(sample.texts):
         words = Words(portion, AT_PUNCTUATION)
@@ -109,7 +110,9 @@ def _surprise(hits: np.ndarray, chance: float) -> float:
     for windows in {min(stretch, len(hits)) for stretch in (*_STRETCHES, len(hits))}:
         seen, expected = (sums[windows:] - sums[:-windows]).max(), chance * windows
         if seen > expected:
-            best = max(best, seen * log(seen / expected) - seen + expected - log(len(hits) / windows))
+            best = max(
+                best, seen * log(seen / expected) - seen + expected - log(len(hits) / windows)
+            )
     return best
 
 

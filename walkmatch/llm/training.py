@@ -80,13 +80,10 @@ def labelled_sample(
         .selectExpr("label = 1 AS label", "draw", "text", "octet_length(text) + 1 AS bytes")
         .where(F.col("bytes") <= bound.bytes // _LONGEST_SHARE)
     )
-    sizes = drawn.frame.groupBy("label", "draw").agg(F.sum("bytes").alias("bytes")).toPandas()
-    sizes = sizes.sort_values("draw")
-    fitting = sizes[sizes.groupby("label")["bytes"].cumsum() <= bound.bytes] if len(sizes) else sizes
-    taken = F.lit(False)
-    for value, last in fitting.groupby("label")["draw"].max().items():
-        taken |= (F.col("label") == bool(value)) & (F.col("draw") <= int(last))
-    rows = drawn.frame.where(taken).select("text", "label").toArrow()
+    sizes = drawn.frame.groupBy("label", "draw").agg(F.sum("bytes").alias("bytes"))
+    summed = sizes.selectExpr("*", "sum(bytes) OVER (PARTITION BY label ORDER BY draw) AS total")
+    fitting = summed.where(F.col("total") <= bound.bytes).select("label", "draw")
+    rows = drawn.frame.join(F.broadcast(fitting), ["label", "draw"], "semi").toArrow()
     drawn.release()
     rows = rows.sort_by([("text", "ascending"), ("label", "ascending")])
     texts, values = rows["text"].combine_chunks(), rows["label"].to_numpy().astype(bool)

@@ -32,8 +32,8 @@ def _tile_links(tile: pa.Table, shingle: int, threshold: float) -> pa.Table:
     """Enough links between the classes of a tile to connect all of its similar texts.
 
     An inverted index gives the masses a and b that two texts have on their common shingles. Their
-    similarity is at most ``1 / (1/a + 1/b - 1)``, and is worked out only if that bound allows a link
-    and the two are not connected yet.
+    similarity is at most ``1 / (1/a + 1/b - 1)``, and is worked out only if that bound allows a
+    link and the two are not connected yet.
     """
     shingles = Shingles.of(tile["text"].combine_chunks(), shingle)
     block, low, high = (tile[name].to_numpy() for name in ("block", "low", "high"))
