@@ -5,11 +5,13 @@ but the last return the columns that they were given, extra ones included, and a
 through all of them.
 """
 
+import sys
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from walkmatch import cli
 from walkmatch.llm.columns import spare_name
 from walkmatch.llm.decontamination import drop_contaminated
 from walkmatch.llm.mixing import mix_sources
@@ -71,3 +73,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             earlier.release()
         docs, earlier = written.frame, written
     return docs
+
+
+if __name__ == "__main__":
+    sys.exit(cli.main(offered={"run": run}, about=__doc__))
