@@ -125,6 +125,39 @@ def walk_settings_sweep(data_dir: str):
             yield threshold, walkers, *sizes, *count_outcomes(visits)
 
 
+def run_footprint(data_dir: str):
+    by_id = defaultdict(list)
+    for visit in Network.load(data_dir).run():
+        by_id[visit[1]].append(visit)
+    for vertex, visits in by_id.items():
+        forwarded = any(visit[0] == 0 or visit[4] is not None for visit in visits)
+        step, *_, next_id, _ = visits[-1]
+        yield vertex, len(visits), *count_outcomes(visits), step + 1, next_id, forwarded
+
+
+def decoy_placement(data_dir: str):
+    network, routes, catches = Network.load(data_dir), defaultdict(dict), defaultdict(set)
+    for row in sorted(load(data_dir, "visit_log"), key=lambda row: -row["event_id"]):
+        routes[row["run_id"], row["walker_id"]][row["step"]] = row["id"], row["match_id"]
+    counted, caught = 0, set()
+    for walker, steps in routes.items():
+        confirmed = [
+            s for s, (_, m) in steps.items() if network.baseline.get(m, {}).get("valuable")
+        ]
+        goal = min(
+            (step for step in confirmed if network.is_valuable(steps[step][0])), default=None
+        )
+        counted += goal is not None
+        for step, (vertex, _) in steps.items() if goal is not None else ():
+            if step < goal and vertex in network.observed and not network.is_valuable(vertex):
+                catches[vertex].add(walker)
+    for number in range(1, 21):
+        best = max(sorted(catches), key=lambda vertex: len(catches[vertex] - caught), default=None)
+        if new := catches.get(best, set()) - caught:
+            caught |= new
+            yield number, best, len(new), len(caught) / counted
+
+
 def reachable_from_starts(data_dir: str):
     network = Network.load(data_dir)
     found = search(set(_starts(data_dir)) & set(network.ids), network.targets)
@@ -235,7 +268,9 @@ def parse_line(line: str) -> dict | None:
     if type(record) is not dict:
         return None
     kind = record.get("kind")
-    if not _fits({name: record[name] for name in record if name in ("seq", "kind", kind)}, COMPONENT):
+    if not _fits(
+        {name: record[name] for name in record if name in ("seq", "kind", kind)}, COMPONENT
+    ):
         return None
     keys = {"node": ["id"], "edge": ["from_id", "to_id"]}.get(kind, [])
     required = [record.get("seq"), kind, *((record.get(kind) or {}).get(key) for key in keys)]
@@ -343,6 +378,8 @@ def stream_snapshot_ingest(data_dir: str):
 # Each job that is stated here, with the relative error that its doubles may have.
 TOLERANCES = {
     "walk_settings_sweep": 0.0,
+    "run_footprint": 0.0,
+    "decoy_placement": 0.0,
     "reachable_from_starts": 0.0,
     "trap_vertices": 0.0,
     "cheapest_route_to_valuable": 1e-12,

@@ -22,6 +22,7 @@ from walkmatch.schemas import SIDES
 from walkmatch.settings import RunSettings
 from walkmatch.sinks.batches import MARK_COMPLETE, AppendTable
 from walkmatch.sinks.reports import read_report, write_report, write_reports
+from walkmatch.sources.tables import DataFolder
 
 COUNTS = "run_id bigint, successes bigint, failures bigint"
 
@@ -165,10 +166,14 @@ def test_a_site_beyond_the_task_limit_runs_beside_small_ones(spark, tmp_path):
             nodes = [node(id, id // 2 / 1, rng.random() < 0.8) for id in range(size)]
             edges = [action(*rng.choices(range(size), k=2)) for _ in range(4 * size)]
             content = "\n".join(component_lines(nodes, edges))
-            rows.append({"path": f"{site}{side}", "site_id": site, "side": side, "content": content})
+            rows.append(
+                {"path": f"{site}{side}", "site_id": site, "side": side, "content": content}
+            )
     data = write_tables(tmp_path / "data", snapshot_files=rows)
     with configured(spark, {limits.TASK_ROWS: "60"}), recorded(spark, tmp_path / "log") as work:
-        assert_rows(runs.site_reports_from_files(spark, data), brute_force.site_reports_from_files(data))
+        assert_rows(
+            runs.site_reports_from_files(spark, data), brute_force.site_reports_from_files(data)
+        )
     assert all(any(way in plan for plan in work.plans) for way in ("MapInArrow", "42:hop"))
 
 
@@ -182,6 +187,32 @@ def test_graph_build_replaces_its_tables_and_can_follow_embedded_nodes(spark, tm
         assert_rows(vertices, {(end, end != 1) for edge in edges for end in edge})
 
 
+def test_repair_keeps_every_action_and_changes_nothing_the_second_time(
+    spark, awkward_dir, tmp_path
+):
+    once, twice = str(tmp_path / "once"), str(tmp_path / "twice")
+    snapshots.snapshot_repair(spark, awkward_dir, once)
+    assert snapshots.snapshot_repair(spark, once, twice).where("source != 'unknown'").isEmpty()
+    for name in ("observed_nodes", "observed_actions"):
+        given, first, second = (
+            DataFolder(spark, d).table(name) for d in (awkward_dir, once, twice)
+        )
+        assert first.exceptAll(second).isEmpty() and second.exceptAll(first).isEmpty()
+        assert first.count() == first.select("seq").distinct().count()
+    assert_rows(first.drop("from_node", "to_node"), rows_of(given.drop("from_node", "to_node")))
+    with pytest.raises(ValueError, match="cannot replace"):
+        snapshots.snapshot_repair(spark, once, f"file:{once}/")
+
+
+def test_the_report_and_the_visited_set_come_from_one_walk(spark, awkward_dir, tmp_path):
+    runs.trace_run(spark, f"{awkward_dir}/baseline", f"{awkward_dir}/observed", str(tmp_path))
+    counts = brute_force.count_outcomes(brute_force.Network.load(awkward_dir).run())
+    assert (tmp_path / "results.yaml").read_text() == report(*counts)
+    assert_rows(
+        spark.read.parquet(str(tmp_path / "visited")), brute_force.run_footprint(awkward_dir)
+    )
+
+
 def test_validation_names_the_columns_that_do_not_fit(spark, tmp_path):
     data = write_tables(tmp_path)
     wrong = spark.range(1).selectExpr("CAST(id AS INT) AS seq", "'x' AS id")

@@ -113,7 +113,9 @@ def test_a_walk_resumes_between_a_small_and_a_large_trap(spark, tmp_path, monkey
     with configured(spark, {limits.TASK_ROWS: "20"}):
         with pytest.raises(InterruptedError):
             walk_match_visit_log(spark, data, str(tmp_path))
-        assert_rows(walk_match_visit_log(spark, data, str(tmp_path)), Network.load(data).walk([0, 2]))
+        assert_rows(
+            walk_match_visit_log(spark, data, str(tmp_path)), Network.load(data).walk([0, 2])
+        )
 
 
 def test_the_legs_of_a_long_walk_are_folded(spark, monkeypatch):

@@ -108,7 +108,9 @@ class Regions:
         )
         if not regions.metrics["fitting_rows"]:
             return None, self.walkers
-        others = Counted(regions.frame.where("NOT fits").select("region"), regions.metrics["others"])
+        others = Counted(
+            regions.frame.where("NOT fits").select("region"), regions.metrics["others"]
+        )
         tasks = max(ceil(regions.metrics["fitting_rows"] / limit), limits.shuffle_partitions(spark))
         rest = lookup(self.located(self.walkers.frame), others, "region", "semi").drop("region")
         going_on = store(rest) if regions.metrics["other_walkers"] else Counted(rest, 0)

@@ -46,7 +46,9 @@ class Stepper:
     """Walks exactly as the joins of ``walks.MergingWalk`` would."""
 
     def __init__(self, parts: pa.Table, first_step: int, seed: int, stop_below: int) -> None:
-        self._parts = {name: parts[name].drop_null().combine_chunks() for name in parts.schema.names}
+        self._parts = {
+            name: parts[name].drop_null().combine_chunks() for name in parts.schema.names
+        }
         self._first_step, self._seed, self._stop_below = first_step, seed, stop_below
         ends = [self._field(part, "id") for part in ("walker", "source", "edge", "hazard")]
         self._ids = np.unique(np.concatenate(ends))

@@ -116,8 +116,9 @@ def visited_vertices(visits: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """
     rank = "event_id" if "event_id" in visits.columns else "step"
     judged = "outcome" in visits.columns
+    chosen = ["next_id", "outcome"] if judged else ["next_id"]
     per_step = visits.groupBy(*by, "id", "step").agg(
-        *[F.expr(f"min_by({name}, {rank}) AS {name}") for name in ["next_id"] + ["outcome"] * judged],
+        *[F.expr(f"min_by({name}, {rank}) AS {name}") for name in chosen],
         F.expr("step = 0 OR count(next_id) > 0 AS forwarded"),
     )
     return per_step.groupBy(*by, "id").agg(

@@ -101,7 +101,10 @@ def walk_and_match(
 
 
 def run_visits(
-    baseline: DataFrame, observed: DataFrame, edges: DataFrame, settings: RunSettings = RunSettings()
+    baseline: DataFrame,
+    observed: DataFrame,
+    edges: DataFrame,
+    settings: RunSettings = RunSettings(),
 ) -> DataFrame:
     """``step, id, next_id, stop_reason`` of every visit of the run of :func:`walk_and_match`.
 

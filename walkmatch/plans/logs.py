@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from walkmatch.operators import activity, visits, walkers
+from walkmatch.operators import activity, placement, visits, walkers
 from walkmatch.operators.graph import with_attributes
 from walkmatch.settings import THRESHOLD
 from walkmatch.sinks.output import OutputFolder
@@ -130,3 +130,11 @@ def approx_hot_vertices(spark: SparkSession, data_dir: str, share: float = 0.001
     """
     hot = activity.hot_vertices(DataFolder(spark, data_dir).table("visit_log"), share)
     return hot.withColumnRenamed("events", "estimate")
+
+
+def decoy_placement(spark: SparkSession, data_dir: str, budget: int = 20) -> DataFrame:
+    """Choose ordinary machines that, as decoys, would have stopped the most successful walkers."""
+    data = DataFolder(spark, data_dir)
+    log, observed = data.table("visit_log"), data.vertices("observed")
+    catches, successful = placement.interceptions(log, observed, data.valuable("baseline"))
+    return placement.place_decoys(catches, successful, budget)

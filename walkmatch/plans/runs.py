@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from walkmatch.operators.audit import require_nodes
 from walkmatch.operators.graph import to_edges, to_vertices
 from walkmatch.operators.terrain import Terrain
-from walkmatch.operators.walk_match import match_hazards, sweep_settings, walk_and_match
+from walkmatch.operators.visits import visited_vertices
+from walkmatch.operators.walk_match import match_hazards, run_visits, sweep_settings, walk_and_match
 from walkmatch.operators.walks import MergingWalk, unfinished
 from walkmatch.runtime import files
-from walkmatch.runtime.scratch import Counted, store
+from walkmatch.runtime.scratch import store
 from walkmatch.runtime.session import concurrently
 from walkmatch.schemas import SIDES
 from walkmatch.settings import RunSettings
@@ -27,11 +28,13 @@ from walkmatch.sources.tables import DataFolder
 
 VISITS = "step int, id bigint, match_id bigint, outcome string, next_id bigint, stop_reason string"
 
+_COUNTS = ("successes", "failures")
+
 
 def _load_pair(
     spark: SparkSession, baseline: str, observed: str, format: str
 ) -> tuple[list[DataFrame], dict[str, DataFrame]]:
-    """Both vertex tables and the observed edges; and the table ``skipped``, if files were chosen."""
+    """Both vertex tables and the observed edges, and for file formats the table ``skipped``."""
     known = choose_snapshot(spark, baseline, format, edges=False)
     seen = choose_snapshot(spark, observed, format)
     require_nodes(baseline=known.snapshot.nodes, observed=seen.snapshot.nodes)
@@ -77,6 +80,39 @@ def walk_match_report(
     return run_report(spark, baseline, observed, OutputFolder(spark, output).folder, settings)
 
 
+def trace_run(
+    spark: SparkSession,
+    baseline: str,
+    observed: str,
+    output: str | None = None,
+    settings: RunSettings = RunSettings(),
+    format: str = "tables",
+) -> DataFrame:
+    """Do what ``run_report`` does, and also keep every machine that the walk touched.
+
+    Returns the table ``<output>/visited``, as ``visits.visited_vertices`` describes it.
+    results.yaml holds the sums of its ``successes`` and ``failures``.
+    """
+    graphs, reports = _load_pair(spark, baseline, observed, format)
+    tables = {"visited": visited_vertices(run_visits(*graphs, settings)), **reports}
+    folder = OutputFolder(spark, output or lasting_folder(spark, "trace_run", baseline, observed))
+    visited = folder.write_all(tables)["visited"]
+    totals = visited.selectExpr(*[f"coalesce(sum({name}), 0) AS {name}" for name in _COUNTS])
+    write_report(totals, folder.folder)
+    return visited
+
+
+def run_footprint(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    settings: RunSettings = RunSettings(),
+) -> DataFrame:
+    """List every machine that the main job's walkers touch, and what happened there."""
+    baseline, observed = (files.child(data_dir, side) for side in SIDES)
+    return trace_run(spark, baseline, observed, OutputFolder(spark, output).folder, settings)
+
+
 def walk_settings_sweep(
     spark: SparkSession,
     data_dir: str,
@@ -129,7 +165,9 @@ def walk_match_visit_log(
         lambda: store(starts.distinct().withColumn("threshold", F.lit(float(settings.threshold)))),
     )
     walk = MergingWalk(terrain, hazards, settings.seed)
-    for step, leg in walk.legs(frontier, settings.visit_multiple * hazards.vertices.rows, first_step):
+    for step, leg in walk.legs(
+        frontier, settings.visit_multiple * hazards.vertices.rows, first_step
+    ):
         table.write(leg.frame.distinct(), step)
     return table.read()
 
@@ -181,7 +219,7 @@ def run_site_reports(
     counts = walk_and_match(baseline, observed, edges, settings, by=["site_id"])
     counted = sites.join(counts, "site_id", "left").selectExpr(
         *sites.columns,
-        *[f"IF(status = 'ok', coalesce({n}, 0), NULL) AS {n}" for n in ("successes", "failures")],
+        *[f"IF(status = 'ok', coalesce({n}, 0), NULL) AS {n}" for n in _COUNTS],
     )
     result = folder.write("sites", counted)
     write_reports(result.where("status = 'ok'"), "site_id", folder.path("reports"))

@@ -6,7 +6,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from walkmatch.operators import audit, graph, visits
+from walkmatch.operators.repair import repair
 from walkmatch.operators.sampling import Adjacency
+from walkmatch.runtime import files
 from walkmatch.runtime.session import concurrently
 from walkmatch.schemas import SIDES
 from walkmatch.sinks.output import OutputFolder
@@ -108,3 +110,22 @@ def endpoint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find observed actions whose node copies disagree with their ids or with the vertices."""
     data = DataFolder(spark, data_dir)
     return audit.audit_endpoints(data.table("observed_actions"), data.vertices("observed"))
+
+
+def snapshot_repair(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Recover undeclared machines from the node copies in actions, and correct stale copies.
+
+    ``output`` becomes a data folder with the nodes and actions of both repaired snapshots. Returns
+    the findings of ``repair.repair``.
+    """
+    data, folder = DataFolder(spark, data_dir), OutputFolder(spark, output)
+    if files.same_place(spark, data_dir, folder.folder):
+        raise ValueError("the repaired tables cannot replace those that they are read from")
+    repairs = concurrently(spark, *[partial(repair, data.snapshot(side)) for side in SIDES])
+    tables = {
+        f"{side}_{kind}.parquet": rows
+        for side, repaired in zip(SIDES, repairs)
+        for kind, rows in repaired.snapshot._asdict().items()
+    }
+    folder.write_all(tables)
+    return _for_both(lambda side: repairs[SIDES.index(side)].findings)

@@ -14,6 +14,12 @@ def child(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def same_place(spark: SparkSession, one: str, other: str) -> bool:
+    """Whether two paths are spellings of the same one."""
+    first, second = (locate(spark, str(path)) for path in (one, other))
+    return first[0].makeQualified(first[1]).equals(second[0].makeQualified(second[1]))
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that match ``pattern``; empty if there are none."""
     system, location = locate(spark, pattern)

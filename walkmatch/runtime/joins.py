@@ -52,7 +52,7 @@ def sparse_lookup(facts: DataFrame, table: DataFrame | Counted, on: str) -> Data
 def probe(
     facts: Counted, table: Counted, on: str | Sequence[str], join: Callable = lookup
 ) -> DataFrame:
-    """A left :func:`lookup`, or other ``join``, that only scans a large ``table`` for few ``facts``.
+    """A left ``join`` that only scans a large ``table`` if the ``facts`` are few.
 
     The kept side of an outer join cannot be broadcast. So its keys are, to pick the few rows of the
     table that matter. ``facts`` is read twice and has to be deterministic.

@@ -40,7 +40,8 @@ def fewer_boxes(boxes: Sequence[Box]) -> list[Box]:
 def covering_boxes(rows: DataFrame, *sides: str | tuple[str, str]) -> list[Box]:
     """A bounded number of boxes that cover all ``rows``, which are read twice.
 
-    Each side is the SQL of an integer, or of the two ends of a range. Rows with a null are left out.
+    Each side is the SQL of an integer, or of the two ends of a range. Rows with a null are left
+    out.
     """
     ends = [(side, side) if isinstance(side, str) else side for side in sides]
     named = [f"{end} AS {n}{i}" for i, pair in enumerate(ends) for n, end in zip("ab", pair)]

@@ -7,7 +7,7 @@ import bz2
 import gzip
 import re
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -60,7 +60,9 @@ def read_files(spark: SparkSession, location: str) -> DataFrame:
     Reading them may fail; see :func:`store_readable`.
     """
     raw = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(location)
-    filled = raw.selectExpr("_metadata.file_path AS path", "modificationTime AS written_at", "content")
+    filled = raw.selectExpr(
+        "_metadata.file_path AS path", "modificationTime AS written_at", "content"
+    )
     empty = _listed(raw).join(filled.select("path"), "path", "anti")
     return filled.unionByName(empty.selectExpr("path", "X'' AS content"), allowMissingColumns=True)
 
@@ -83,7 +85,9 @@ def _damaged_files(spark: SparkSession, location: str) -> DataFrame:
         for batch in batches:
             files = zip(batch["path"].to_pylist(), batch["content"])
             problems = [_damage(path, content.as_buffer()) for path, content in files]
-            yield pa.record_batch({"path": batch["path"], "problem": pa.array(problems, pa.string())})
+            yield pa.record_batch(
+                {"path": batch["path"], "problem": pa.array(problems, pa.string())}
+            )
 
     packed = F.col("path").rlike(rf"\.({'|'.join([*_DECOMPRESSORS, 'parquet'])})$")
     files = _scan(spark, location).where(packed & (F.col("length") <= _CHECKED_BYTES))
@@ -97,8 +101,10 @@ def _path_among(files: DataFrame) -> Column:
     return Column(F.col("path")._jc.isInCollection(paths))
 
 
-def store_readable(rows: DataFrame, location: str) -> tuple[DataFrame, DataFrame]:
-    """Store the ``rows`` of those files at ``location`` that can be read to their end.
+def store_readable(
+    rows: DataFrame, location: str, decode: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> tuple[DataFrame, DataFrame]:
+    """``decode`` and store the ``rows`` of the files at ``location`` that read to their end.
 
     Returns them, and ``path, problem`` of the other files, of which no row is kept. Spark's own
     option for corrupt files would keep their beginning and say nothing.
@@ -110,7 +116,8 @@ def store_readable(rows: DataFrame, location: str) -> tuple[DataFrame, DataFrame
     damaged = spark.sql("SELECT '' AS path, '' AS problem LIMIT 0")
     while True:
         try:
-            return store(rows.where(~_path_among(damaged)) if failed else rows).frame, damaged
+            sound = rows.where(~_path_among(damaged)) if failed else rows
+            return store(decode(sound)).frame, damaged
         except (Py4JJavaError, PySparkException) as error:
             culprit = _FAILED_FILE.search(str(error))
             if not culprit or culprit[1] in failed:

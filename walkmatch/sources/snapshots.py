@@ -38,8 +38,7 @@ def decode_location(spark: SparkSession, location: str, format: str) -> DataFram
     A file that cannot be read to its end gives one row with its ``problem``, and no other.
     """
     if format == "native":
-        contents, damaged = store_readable(read_files(spark, location), location)
-        components = store(decode_native(contents)).frame
+        components, damaged = store_readable(read_files(spark, location), location, decode_native)
     else:
         components, damaged = store_readable(read_components(spark, location, format), location)
     return components.unionByName(damaged, allowMissingColumns=True)
@@ -55,9 +54,9 @@ def choose_snapshot(
             ``<location>_nodes.parquet`` and ``<location>_actions.parquet``. Without ``edges``, the
             second need not exist.
         json, parquet, native: a file, folder or glob in which each file is a whole snapshot, and so
-            are the ``part-`` files of one Parquet folder together. One is readable if it can be read
-            to its end and has no corrupt record. The readable one with the lowest path is loaded,
-            even if it is empty.
+            are the ``part-`` files of one Parquet folder together. One is readable if it can be
+            read to its end and has no corrupt record. The readable one with the lowest path is
+            loaded, even if it is empty.
     """
     if format not in FORMATS:
         raise ValueError(f"format must be one of {FORMATS}, not {format!r}")

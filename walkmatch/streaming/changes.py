@@ -39,7 +39,9 @@ def stream_decoy_alerts(
     seen = UpsertTable(spark, folder.path("seen"), "change_id bigint", ["change_id"])
     cell = f"{cell_sql('stored_value', threshold)} AS cell"
     matchable = data.vertices("baseline").where(HAS_VALUE)
-    placed = matchable.selectExpr("id", "stored_value", "valuable", cell).withColumn("cell", F.expr(_WHOLE_CELL))
+    placed = matchable.selectExpr("id", "stored_value", "valuable", cell).withColumn(
+        "cell", F.expr(_WHOLE_CELL)
+    )
     by_value = placed.repartitionByRange("cell", "id").sortWithinPartitions("cell")
     baseline = store(by_value, options=ranges.small_pages()).frame
 

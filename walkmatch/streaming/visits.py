@@ -87,7 +87,9 @@ def stream_walker_state(
     flagged = _valuable_ids(data, "observed", "baseline")
 
     def write_batch(arrived: DataFrame, batch: int) -> None:
-        steps = classify_visits(arrived, *flagged).select("event_id", *WALKER, "step", "id", "outcome")
+        steps = classify_visits(arrived, *flagged).select(
+            "event_id", *WALKER, "step", "id", "outcome"
+        )
         walkers.merge(walker_tallies(_events_of_same_walkers(history, steps, batch)), batch)
 
     run_stream(data.stream("visit_log", pace.files_per_batch), write_batch, folder, pace)
@@ -120,7 +122,9 @@ def _overlapping_sql(spans: DataFrame, first: str, last: str) -> str:
     return ranges.any_sql([overlap.format(*span) for (span,) in boxes])
 
 
-def _burst_updates(new: DataFrame, history: UpsertTable, bursts: UpsertTable, batch: int) -> DataFrame:
+def _burst_updates(
+    new: DataFrame, history: UpsertTable, bursts: UpsertTable, batch: int
+) -> DataFrame:
     """The bursts that ``new`` events make or change, and deletes for those that they replace.
 
     Only the periods of those events and of the bursts next to them are read. Those may cut through
@@ -155,7 +159,9 @@ def stream_vertex_bursts(
     (claimed,) = _valuable_ids(data, "observed")
 
     def write_batch(arrived: DataFrame, batch: int) -> None:
-        events = distinct_events(lookup(arrived, claimed, "id", "semi"), "run_id", "id", "visited_at")
+        events = distinct_events(
+            lookup(arrived, claimed, "id", "semi"), "run_id", "id", "visited_at"
+        )
         new = store(events, session=spark).frame
         history.merge(new, batch)
         bursts.merge(_burst_updates(new, history, bursts, batch), batch)
