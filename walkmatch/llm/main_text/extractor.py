@@ -93,10 +93,10 @@ class MainTextExtractor:
         cls,
         pages: DataFrame,
         max_nodes: int = 200_000,
-        trees: int = 80,
-        depth: int = 6,
-        rate: float = 0.3,
-        rows_per_tree: int = 6000,
+        trees: int = 100,
+        depth: int = 7,
+        rate: float = 0.2,
+        rows_per_tree: int = 10_000,
     ) -> "MainTextExtractor":
         """Learn from pages with their ``html`` and their main ``text``, one line per block.
 

@@ -84,7 +84,8 @@ def node_features(nodes: list[Node]) -> np.ndarray:
     share = chars / np.maximum(chars[root], 1)
     has_title, has_controls = tree.below(tag["title"]) > 0, tree.below(controls) > 0
     subtree = [chars, runs, chars / np.maximum(runs, 1), link_density, text_density, share]
-    subtree += [has_title, has_controls]
+    signed = np.array([any("©" in piece for piece in node.pieces) for node in nodes])
+    subtree += [has_title, has_controls, tree.below(signed) / np.maximum(runs, 1)]
 
     heading = tag["header"] | hint["header"]
     beside = hints & ~(HINT_BITS["content"] | HINT_BITS["header"]) > 0
@@ -110,18 +111,25 @@ def node_features(nodes: list[Node]) -> np.ndarray:
     ]
 
     prose = plain_chars * (within_apart == 0) * (tree.above(heading) == 0)
-    direct = tree.of_children(prose)
     leaf = tree.of_children(~tag["run"]) == 0
-    core = tree.best_of_page(tree.of_children(direct * leaf) + direct * (runs > 1))
+    # The core has the most prose in children that are, or only wrap, one block.
+    blocks = tree.below(leaf & ~tag["run"])
+    core = tree.best_of_page(tree.of_children(tree.below(prose) * (blocks <= 1)) * (runs > 1))
+    # A story is an innermost element with both a heading and prose besides.
+    has_prose = tree.below(prose * (tree.above(tag["title"] | tag["heading"]) == 0)) > 0
+    stories = [has_prose & (tree.below(tag[name]) > 0) for name in ("title", "heading")]
     to_core = tree.nearest(tree.below(core) > 0)
     to_title = tree.nearest(has_title)
     depth = tree.above(ones)
     place = [
         tree.above(core),
+        *(tree.above(story & (tree.below(story) == 1)) for story in stories),
         *(values for to in (to_core, to_title) for values in (depth - depth[to], tag["root"][to])),
         *(link_density[to] for to in (to_core, to_title)),
         tree.below(prose) / np.maximum(tree.below(prose)[root], 1),
         tree.before(core),
+        tree.before(prose),
+        tree.below(prose)[root] - tree.before(prose) - tree.below(prose),
         tree.before(tag["title"]),
         tree.before(own_chars) / np.maximum(chars[root], 1),
     ]

@@ -32,6 +32,8 @@ class _Composer:
         self.semantic = self.random.choice([0, 0.6, 1, 1])
         self.named = self.random.choice([0, 0.8, 1, 1, 1])
         self.wordiness = self.random.choice([4, 15, 40, 40, 90])
+        self.linked = self.random.choice([0, 0, 0.05, 0.3])
+        self.flat = self.maybe(0.1)
 
     def maybe(self, chance: float) -> bool:
         return self.random.random() < chance
@@ -54,7 +56,10 @@ class _Composer:
 
     def name(self, role: str) -> str:
         word = self.random.choice(HINT_WORDS[role].split())
-        return f' class="{word}"' if self.maybe(self.named) else ""
+        # Beside an article that has no element of its own, unmarked prose could not be told from
+        # it.
+        needed = self.flat and role not in ("content", "menu", "social", "footer")
+        return f' class="{word}"' if needed or self.maybe(self.named) else ""
 
     def box(self, role: str, inner: str) -> str:
         tag = _SEMANTIC_TAGS.get(role, "section") if self.maybe(self.semantic) else "div"
@@ -93,6 +98,7 @@ class _Composer:
             inner = heading + self.some(self.teaser, 1, 4)
         elif role in ("sidebar", "footer"):
             pieces = [self.blurb(), self.links(4), self.part("advert")]
+            pieces += [f"&copy; {self.words(8)}"] * 3 if role == "footer" else []
             inner = heading + "".join(self.random.sample(pieces, self.random.randint(1, 2)))
         elif role == "form":
             inner = f"{self.blurb()}<label>{self.words(2)}</label><input><button>Go</button>"
@@ -108,7 +114,9 @@ class _Composer:
     def line(self, mean: float) -> str:
         """The markup of one more line of the main text."""
         if self.maybe(0.75):
-            self.lines.append(self.words(mean))
+            self.lines.append("© " * self.maybe(0.01) + self.words(mean))
+            if self.maybe(self.linked):
+                return f'<a href="#">{self.lines[-1]}</a>'
             return self.lines[-1] if self.maybe(0.85) else f"<b>{self.lines[-1]}</b>"
         before, inner, after = self.words(mean / 2), self.words(2), self.words(mean / 2)
         if self.maybe(0.1) and (name := self.name("advert")):
@@ -144,19 +152,23 @@ class _Composer:
             return self.part(self.random.choice(["advert", "form", "notice", "sidebar", "social"]))
         if style == "br":
             return f"{self.line(self.wordiness)}<br>"
+        if style == "section":
+            return f"<section>{self.block('p', self.wordiness)}</section>"
         return self.block(style, self.wordiness)
 
     def article(self) -> str:
         inner = self.block(self.random.choice(["h1"] * 5 + ["h2"]), 7) if self.maybe(0.9) else ""
         if inner and self.maybe(0.15):
             inner = self.box("header", inner)
-        style = self.random.choice(["p"] * 6 + ["div", "br"])
-        body = self.some(lambda: self.passage(style), 1, self.random.choice([2, 6, 12, 40]))
+        style = self.random.choice(["p"] * 6 + ["div", "br", "section"])
+        body = self.some(lambda: self.passage(style), 1, self.random.choice([1, 3, 6, 12, 12, 70]))
         inner += f"<div{self.name('content')}>{body}</div>" if self.maybe(0.3) else body
         if self.named == 1:
             inner = self.parts(0.1, "menu") + inner + self.parts(
                 0.15, "social", "footer", "comment"
             )
+        if self.flat:
+            return inner
         if self.maybe(self.semantic):
             tag = self.random.choice(["article", "article", "main"])
             return f"<{tag}>{inner}</{tag}>"
@@ -189,7 +201,7 @@ def compose(seed: int) -> dict[str, str]:
     return {"html": composer.page(), "text": "\n".join(composer.lines)}
 
 
-def composed_pages(spark: SparkSession, count: int = 1500) -> DataFrame:
+def composed_pages(spark: SparkSession, count: int = 2500) -> DataFrame:
     """``html, text`` for ``count`` pages, which are the same on every call."""
 
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
