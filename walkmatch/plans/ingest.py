@@ -94,7 +94,8 @@ def scan_skip_corrupt(spark: SparkSession, data_dir: str, output: str | None = N
     Writes the ``components`` of the readable files, and the ``skipped`` files with their problem.
     """
     archive = _decoded_archive(spark, data_dir, node_copies=True)
-    kept = archive.components.where("readable AND kind IN ('node', 'edge')").select(*_COMPONENT)
+    sound = archive.components_of(archive.files.where("readable"))
+    kept = sound.where("kind IN ('node', 'edge')").select(*_COMPONENT)
     OutputFolder(spark, output).write_all({"components": kept, "skipped": archive.skipped()})
     return archive.files.select(
         "path", "readable", "corrupt_lines", "first_corrupt_line", "n_nodes", "n_edges"

@@ -1,7 +1,7 @@
 """Archives of snapshot files from many sites, in which a file is kept or dropped as a whole.
 
-An archive has one row per file, as in ``schemas.SNAPSHOT_FILES``. A file's verdict is reached
-within its own row, so decoding an archive needs no shuffle.
+An archive has one row per file, as in ``schemas.SNAPSHOT_FILES``. Its lines are decoded as rows
+of their own, and only a few counts per file are shuffled to reach the file's verdict.
 """
 
 from dataclasses import dataclass
@@ -51,10 +51,6 @@ def _use_all_cores(files: DataFrame) -> DataFrame:
     return files.repartition(cores, "path") if files.rdd.getNumPartitions() < cores else files
 
 
-def _count_lines_sql(condition: str) -> str:
-    return f"CAST(coalesce(array_size(filter(lines, c -> {condition})), 0) AS BIGINT)"
-
-
 @dataclass(frozen=True)
 class DecodedArchive:
     """An archive whose files have been decoded.
@@ -62,8 +58,7 @@ class DecodedArchive:
     Attributes:
         files: one row per file with ``readable``, the ``problem`` of an unreadable file,
             ``corrupt_lines``, ``first_corrupt_line`` and the ``n_nodes`` and ``n_edges`` kept.
-        components: one row per non-blank line, with its file's columns ``path``, ``site_id``,
-            ``side``, ``readable`` and ``n_nodes``.
+        components: one row per non-blank line, with its file's ``path``, ``site_id`` and ``side``.
     """
 
     files: DataFrame
@@ -75,36 +70,32 @@ class DecodedArchive:
 
         Without ``node_copies``, the nodes embedded in edge records are checked but not kept.
         """
-        line = f"line -> IF({blank_sql('line')}, NULL, {decode_line_sql('line')})"
-        lines = f"transform({_LINES}, {line})"
-        parsed = _use_all_cores(archive).selectExpr(*_FILE, f"explode(array({lines})) AS lines")
-        corrupt = "c.problem IS NOT NULL"
-        nodes, edges = (_count_lines_sql(f"c.kind = '{kind}'") for kind in ("node", "edge"))
-        first = f"nullif(array_position(transform(lines, c -> {corrupt}), true), 0)"
-        counted = parsed.selectExpr(
-            "*",
-            f"{_count_lines_sql(corrupt)} AS corrupt_lines",
-            f"{first} AS first_corrupt_line",
-            "site_id IS NOT NULL AND lines IS NOT NULL AND corrupt_lines = 0 AS readable",
-            f"IF(readable, {nodes}, 0) AS n_nodes",
-            f"IF(readable, {edges}, 0) AS n_edges",
+        lines = _use_all_cores(archive).selectExpr(
+            *_FILE, f"posexplode_outer({_LINES}) AS (line, raw)"
         )
-        per_file = [column for column in counted.columns if column != "lines"]
-        rows = counted.selectExpr(*per_file, "posexplode_outer(lines) AS (line, c)")
+        component = f"IF(NOT {blank_sql('raw')}, {decode_line_sql('raw')}, NULL)"
+        rows = lines.selectExpr(*_FILE, "line", f"inline(array({component}))")
         if not node_copies:
-            rows = rows.withColumn("c", F.col("c").dropFields("edge.from_node", "edge.to_node"))
+            rows = rows.withColumn("edge", F.col("edge").dropFields("from_node", "to_node"))
         rows = store(rows).frame
-        problem = """CASE WHEN readable THEN NULL
-                          WHEN site_id IS NULL THEN 'not in a folder site-<id>/<side>'
-                          WHEN corrupt_lines = 0 THEN 'no content'
-                          ELSE concat('line ', first_corrupt_line, ': ', c.problem) END"""
-        telling_row = "coalesce(line, 0) + 1 = coalesce(first_corrupt_line, 1)"
-        return cls(
-            rows.where(telling_row).selectExpr(*per_file, f"{problem} AS problem"),
-            rows.where("c.kind IS NOT NULL OR c.problem IS NOT NULL").select(
-                "path", *SITE_SIDE, "readable", "n_nodes", "c.*"
-            ),
+        counted = rows.groupBy(*_FILE).agg(
+            F.expr("count(line) AS lines"),
+            F.expr("count(problem) AS corrupt_lines"),
+            F.expr("min(struct(line, problem)) FILTER (WHERE problem IS NOT NULL) AS first"),
+            *[F.expr(f"count_if(kind = '{kind}') AS {kind}s") for kind in ("node", "edge")],
+        )
+        files = counted.selectExpr(
+            *_FILE,
+            "corrupt_lines",
+            "first.line + 1L AS first_corrupt_line",
+            """CASE WHEN site_id IS NULL THEN 'not in a folder site-<id>/<side>'
+                    WHEN lines = 0 THEN 'no content'
+                    ELSE concat('line ', first_corrupt_line, ': ', first.problem) END AS problem""",
+            "problem IS NULL AS readable",
+            *[f"IF(readable, {kept}, 0) AS n_{kept}" for kept in ("nodes", "edges")],
         )
+        components = rows.where("kind IS NOT NULL OR problem IS NOT NULL")
+        return cls(files, components.drop("written_at", "line"))
 
     def skipped(self) -> DataFrame:
         """The unreadable files, each with its ``problem``."""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from walkmatch.runtime.scratch import store
 from walkmatch.runtime.session import concurrently
 from walkmatch.schemas import COMPONENT, SNAPSHOT_FILES
 from walkmatch.sinks.batches import AppendTable, UpsertTable
@@ -50,14 +51,15 @@ def stream_snapshot_ingest(
 
     def write_batch(arrived: DataFrame, batch: int) -> None:
         archive = DecodedArchive.decode(arrived)
-        records = archive.components.where(f"{_VALID} AND kind IN ('node', 'edge')")
-        rejected = archive.files.where(f"NOT ({_VALID})").fillna({"problem": "no nodes"})
-        earlier = catalogue.read(before=batch, among=archive.files.select(*SITE_SIDE).distinct())
+        files = store(archive.files).frame
+        records = archive.components_of(files.where(_VALID)).where("kind IN ('node', 'edge')")
+        rejected = files.where(f"NOT ({_VALID})").fillna({"problem": "no nodes"})
+        earlier = catalogue.read(before=batch, among=files.select(*SITE_SIDE).distinct())
         concurrently(
             spark,
             lambda: components.write(records, batch),
             lambda: quarantine.write(rejected, batch),
-            lambda: catalogue.merge(_catalogue(archive.files, earlier), batch),
+            lambda: catalogue.merge(_catalogue(files, earlier), batch),
         )
 
     stream = DataFolder(spark, data_dir).stream("snapshot_files", pace.files_per_batch)
