@@ -5,11 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from walkmatch.operators.graph import degrees
+from walkmatch.operators.graph import degrees, reverse
 from walkmatch.operators.paths import shortest_paths
 from walkmatch.operators.propagation import open_links
 from walkmatch.runtime.joins import lookup
 from walkmatch.runtime.scratch import Counted, Stored, store, store_only
+from walkmatch.runtime.session import concurrently
 
 _HOPS_PER_CONTRACTION = 4
 
@@ -99,29 +100,22 @@ def _pivots(edges: Counted, level: int, favour_hubs: bool) -> DataFrame:
     """``id, label``, where the label pairs the best-placed ancestor and descendant of the id.
 
     Places are random, or favour well-connected ids, which tend to sit in the largest component.
-    Both directions are one search, over the graph beside its mirror image.
     """
-
-    def sided(column: str) -> str:
-        return f"CAST(struct({column}, forward) AS STRUCT<id: BIGINT, forward: BOOLEAN>)"
-
-    both_ways = "explode(array(true, false)) AS forward"
     spark = edges.frame.sparkSession
     inner = degrees(spark.range(0), edges.frame).where("in_degree > 0 AND out_degree > 0")
     favour = "shiftleft(floor(log2(in_degree) + log2(out_degree)), 32)" if favour_hubs else "0L"
-    seeds = inner.selectExpr("*", both_ways).selectExpr(
-        f"{sided('id')} AS id", f"hash(id, {level}) - {favour} AS distance", "id AS origin"
-    )
-    links = edges.frame.selectExpr("*", both_ways).selectExpr(
-        f"{sided('IF(forward, src, dst)')} AS src",
-        f"{sided('IF(forward, dst, src)')} AS dst",
-        "0L AS weight",
+    seeds = inner.selectExpr("id", f"hash(id, {level}) - {favour} AS distance", "id AS origin")
+
+    def spread(along: DataFrame, name: str) -> DataFrame:
+        links = Counted(along.selectExpr("src", "dst", "0L AS weight"), edges.rows)
+        return shortest_paths(links, seeds).selectExpr("id", f"origin AS {name}")
+
+    ancestors, descendants = concurrently(
+        spark,
+        lambda: spread(edges.frame, "ancestor"),
+        lambda: spread(reverse(edges.frame), "descendant"),
     )
-    label = """named_struct('ancestor', max(origin) FILTER (WHERE forward),
-                            'descendant', max(origin) FILTER (WHERE NOT forward)) AS label"""
-    found = shortest_paths(Counted(links, 2 * edges.rows), seeds).select("id.*", "origin")
-    labels = found.groupBy("id").agg(F.expr(label))
-    return labels.where("label.ancestor IS NOT NULL AND label.descendant IS NOT NULL")
+    return ancestors.join(descendants, "id").selectExpr("id", "(ancestor, descendant) AS label")
 
 
 def _within_pieces(edges: DataFrame, pivots: Counted) -> DataFrame:

@@ -50,4 +50,5 @@ def place_decoys(catches: DataFrame, walkers: int, budget: int) -> DataFrame:
             gains = _gains(gains.frame.unionByName(lost))
             picked = catches.where(F.col("id").isin([pick[1] for pick in picks]))
             caught = Counted(picked.select(*WALKER).distinct(), caught.rows + gain)
-    return catches.sparkSession.createDataFrame(picks, PICKS)
+    rows = F.array(*[F.struct(*map(F.lit, pick)) for pick in picks])
+    return catches.sparkSession.range(1).select(F.inline(rows.cast(f"array<struct<{PICKS}>>")))

@@ -1,7 +1,8 @@
 """Taking the steps of all walkers in some small regions at once, as array operations in one task.
 
 The input is one Arrow table in which each row has one of the structs ``walker``, ``source``,
-``edge``, ``hazard`` and ``decoy``, as ``confined.Confined`` puts it together.
+``edge``, ``hazard`` and ``decoy``, as ``confined.Confined`` puts it together. As on joins, routes
+are drawn a leg at a time and then cut where something stops them.
 """
 
 import hashlib
@@ -15,11 +16,12 @@ import pyarrow.compute as pc
 _REASONS = (None, "halt", "sink", "random", "cap")
 _GOES_ON, _HALT, _SINK, _RANDOM, _CAP = range(len(_REASONS))
 
-_BATCH_ROWS = 10_000
+# Legs double in length while they have no more visits than this.
+_LEG_VISITS = 2**15
 
 
-class _Step(NamedTuple):
-    """The visits of one step. Walkers merge only within a *lane*."""
+class _Visits(NamedTuple):
+    """The visits of one leg. Walkers merge only within a *lane*."""
 
     step: np.ndarray
     lane: np.ndarray
@@ -29,115 +31,128 @@ class _Step(NamedTuple):
     success: np.ndarray
 
 
-class _Lookup:
-    """Columns of integers by an integer key. A key that is absent has zeros."""
-
-    def __init__(self, keys: np.ndarray, *columns: np.ndarray) -> None:
-        order = np.argsort(keys)
-        self._keys = np.append(keys[order], np.iinfo(np.int64).max)
-        self._columns = np.pad(np.array(columns, np.int64)[:, order], ((0, 0), (0, 1)))
-
-    def __getitem__(self, keys: np.ndarray) -> np.ndarray:
-        places = self._keys.searchsorted(keys)
-        return self._columns[:, places] * (self._keys[places] == keys)
-
-
 class Stepper:
-    """Walks exactly as the joins of ``walks.MergingWalk`` would."""
+    """Walks exactly as ``walks.MergingWalk`` does. Vertices are numbered across all graphs."""
 
     def __init__(self, parts: pa.Table, first_step: int, seed: int, stop_below: int) -> None:
+        self._first_step, self._seed, self._stop_below = first_step, seed, stop_below
         self._parts = {
             name: parts[name].drop_null().combine_chunks() for name in parts.schema.names
         }
-        self._first_step, self._seed, self._stop_below = first_step, seed, stop_below
-        ends = [self._field(part, "id") for part in ("walker", "source", "edge", "hazard")]
-        self._ids = np.unique(np.concatenate(ends))
-        lanes = pc.dictionary_encode(self._parts["walker"].field("lane")).indices.to_numpy()
+        self._walkers = self._parts["walker"]
+        lanes = pc.dictionary_encode(self._walkers.field("lane")).indices.to_numpy()
         _, self._leaders, self._lanes = np.unique(lanes, return_index=True, return_inverse=True)
 
+        by_slot = np.argsort(self._field("source", "first_slot"))
+        degrees, graphs = self._field("source", "degree")[by_slot], self._code("source", "graph")
+        graphs = [self._code("walker", "graph"), graphs[by_slot], graphs[by_slot].repeat(degrees)]
+        ids = [self._field("walker", "id"), self._field("source", "id")[by_slot]]
+        ids.append(self._field("edge", "id")[np.argsort(self._field("edge", "slot"))])
+        self._ids, places = np.unique(np.concatenate(ids), return_inverse=True)
+        keys, vertices = np.unique(self._key(np.concatenate(graphs), places), return_inverse=True)
+        self._places = keys % len(self._ids)
+        self._starts, sources, targets = np.split(vertices, np.cumsum([len(lanes), len(degrees)]))
+        # A sink gets a slot that leads back to it, so that every route has the full length.
+        self._targets = np.concatenate([np.arange(len(keys)), targets])
+        self._first_slots, self._degrees = np.arange(len(keys)), np.zeros(len(keys), np.int64)
+        self._first_slots[sources] = len(keys) + np.cumsum(degrees) - degrees
+        self._degrees[sources] = degrees
+
     def _field(self, part: str, name: str) -> np.ndarray:
         if part not in self._parts:
             return np.zeros(0, np.int64)
         return self._parts[part].field(name).to_numpy()
 
-    def _vertices(self, part: str) -> np.ndarray:
-        return self._ids.searchsorted(self._field(part, "id"))
-
-    def _by_vertex(self, part: str, scope: str, *fields: str) -> tuple[_Lookup, np.ndarray]:
-        """The ``fields`` of a part by scope and vertex, and what each lane adds to a vertex."""
-        scopes = self._parts["walker"].field(scope).take(self._leaders)
-        own = self._parts[part].field(scope) if part in self._parts else scopes[:0]
-        of_lanes, of_rows = (
-            pc.index_in(names, scopes).fill_null(-1).to_numpy() * np.int64(len(self._ids))
-            for names in (scopes, own)
-        )
-        columns = [self._field(part, name) for name in fields]
-        return _Lookup(of_rows + self._vertices(part), *columns), of_lanes
-
-    def _draws(self, tag: str, step: int, vertices: np.ndarray, needed: np.ndarray) -> np.ndarray:
-        """``draws.draw_sql`` where it is ``needed``, hashed once for each distinct id."""
-        draws = np.zeros(len(vertices), np.int64)
-        if needed.any():
-            ids, places = np.unique(self._ids[vertices[needed]], return_inverse=True)
-            texts = (f"{self._seed}:{tag}:{step}:{id}".encode() for id in ids.tolist())
-            digests = b"".join(hashlib.md5(text).digest()[:8] for text in texts)
-            draws[needed] = (np.frombuffer(digests, ">u8") >> np.uint64(4))[places]
-        return draws
-
-    def _steps(self) -> Iterator[_Step]:
-        sources, graphs = self._by_vertex("source", "graph", "first_slot", "degree")
-        rule = ("first_match", "n_matches", "n_valuable")
-        hazards, variants = self._by_vertex("hazard", "variant", *rule)
-        targets = _Lookup(self._field("edge", "slot"), self._vertices("edge"))
-        ranks = self._field("decoy", "rank")
-        decoys, caps = _Lookup(ranks, ranks >= 0), self._field("walker", "cap")[self._leaders]
-        step, lane, vertex = self._first_step, self._lanes, self._vertices("walker")
-        while len(lane):
-            lane, vertex = np.divmod(np.unique(lane * len(self._ids) + vertex), len(self._ids))
-            first_match, matches, valuable = hazards[variants[lane] + vertex]
-            doubtful = (valuable > 0) & (valuable < matches)
-            pick = self._draws("match", step, vertex, doubtful) % np.maximum(matches, 1)
-            halted = np.where(doubtful, decoys[first_match + pick][0] > 0, valuable < matches)
-            first_slot, degree = sources[graphs[lane] + vertex]
-            may_stop = (degree > 0) & (self._stop_below > 0)
-            stops = self._draws("stop", step, vertex, may_stop) < self._stop_below
-            hop = self._draws("hop", step, vertex, degree > 1) % np.maximum(degree, 1)
-            (target,) = targets[first_slot + hop]
-            reason = np.where(caps[lane] == step, _CAP, _GOES_ON)
-            reason[stops], reason[degree == 0], reason[halted] = _RANDOM, _SINK, _HALT
-            success = (matches > 0) & ~halted
-            yield _Step(np.full(len(lane), step, np.int32), lane, vertex, target, reason, success)
-            step, lane, vertex = step + 1, lane[reason == _GOES_ON], target[reason == _GOES_ON]
-
-    def _batched_steps(self) -> Iterator[_Step]:
-        steps, rows = [], 0
-        for step in self._steps():
-            if rows >= _BATCH_ROWS:
-                yield _Step(*map(np.concatenate, zip(*steps)))
-                steps, rows = [], 0
-            steps.append(step)
-            rows += len(step.lane)
-        yield _Step(*map(np.concatenate, zip(*steps)))
+    def _code(self, part: str, name: str) -> np.ndarray:
+        """A number for each value of a field that walkers have too; -1 if none has that value."""
+        if part not in self._parts:
+            return np.zeros(0, np.int64)
+        places = pc.index_in(self._parts[part].field(name), self._walkers.field(name))
+        return places.fill_null(-1).to_numpy().astype(np.int64)
+
+    def _key(self, scopes: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """One number for each pair of some number and the place of an id."""
+        return scopes * len(self._ids) + places
+
+    def _draws(self, tag: str, steps: list[int], vertices: np.ndarray) -> np.ndarray:
+        """The values of ``draws.draw_sql`` for some visits."""
+        ids = self._ids[self._places[vertices]].tolist()
+        texts = (f"{self._seed}:{tag}:{step}:{id}".encode() for step, id in zip(steps, ids))
+        digests = b"".join([hashlib.md5(text).digest() for text in texts])
+        return (np.frombuffer(digests, ">u8")[::2] >> 4).astype(np.int64)
+
+    def _routes(self, vertices: np.ndarray, steps: range) -> np.ndarray:
+        """One row per step, and one more, with where each walker would be if nothing stopped it."""
+        rows = [vertices]
+        for step in steps:
+            slots, degrees = self._first_slots[rows[-1]], self._degrees[rows[-1]]
+            if len(forks := (degrees > 1).nonzero()[0]):
+                draws = self._draws("hop", [step] * len(forks), rows[-1][forks])
+                slots[forks] += draws % degrees[forks]
+            rows.append(self._targets[slots])
+        return np.array(rows)
+
+    def _rules(self) -> tuple[np.ndarray, np.ndarray]:
+        """The ascending keys of the hazards, and their numbers. The last entry is no hazard."""
+        ids = self._field("hazard", "id")
+        keys = self._key(self._code("hazard", "variant"), self._ids.searchsorted(ids))
+        keys[~np.isin(ids, self._ids)] = -1
+        order, names = np.argsort(keys), ("first_match", "n_matches", "n_valuable")
+        numbers = [np.append(self._field("hazard", name)[order], 0) for name in names]
+        return np.append(keys[order], np.iinfo(np.int64).max), np.array(numbers)
+
+    def _legs(self) -> Iterator[_Visits]:
+        (hazards, rules), decoys = self._rules(), self._field("decoy", "rank")
+        variants = self._code("walker", "variant")[self._leaders]
+        caps = self._field("walker", "cap")[self._leaders]
+        steps = range(self._first_step, self._first_step + 1)
+        lanes, vertices = self._lanes, self._starts
+        while len(lanes):
+            routes = self._routes(vertices, steps)
+            step, lane, vertex = np.broadcast_arrays(np.array(steps)[:, None], lanes, routes[:-1])
+            keys = self._key(variants[lane], self._places[vertex])
+            found = hazards.searchsorted(keys)
+            first_match, matches, valuable = rules[:, np.where(hazards[found] == keys, found, -1)]
+            halted = valuable < matches
+            drawn = halted & (valuable > 0)
+            picks = self._draws("match", step[drawn].tolist(), vertex[drawn]) % matches[drawn]
+            halted[drawn] = np.isin(first_match[drawn] + picks, decoys)
+            stops = np.full(halted.shape, self._stop_below > 0)
+            whims = self._draws("stop", step[stops].tolist(), vertex[stops])
+            stops[stops.copy()] = whims < self._stop_below
+            ends = [halted, self._degrees[vertex] == 0, stops, step == caps[lane]]
+            reason = np.select(ends, [_HALT, _SINK, _RANDOM, _CAP], _GOES_ON)
+
+            made = np.flatnonzero(np.cumsum(reason, axis=0) == reason)
+            merged = ((step - steps.start) * len(caps) + lane) * len(self._places) + vertex
+            made = made[np.unique(merged.flat[made], return_index=True)[1]]
+            columns = step, lane, vertex, routes[1:], reason, (matches > 0) & ~halted
+            leg = _Visits(*(column.flat[made] for column in columns))
+            yield leg
+            going_on = (leg.step == steps[-1]) & (leg.reason == _GOES_ON)
+            lanes, vertices = leg.lane[going_on], leg.target[going_on]
+            length = min(2 * len(steps), _LEG_VISITS // (len(lanes) + 1) + 1)
+            steps = range(steps.stop, steps.stop + length)
 
     def visits(self) -> Iterator[pa.RecordBatch]:
         """Every visit with a ``walker`` of its lane, in batches of bounded size."""
-        for batch in self._batched_steps():
-            aimless = ~np.isin(batch.reason, (_GOES_ON, _CAP))
+        for leg in self._legs():
+            aimless = ~np.isin(leg.reason, (_GOES_ON, _CAP))
             yield pa.record_batch(
                 {
-                    "walker": self._parts["walker"].take(self._leaders[batch.lane]),
-                    "step": batch.step,
-                    "id": self._ids[batch.vertex],
-                    "next_id": pa.array(self._ids[batch.target], mask=aimless),
-                    "stop_reason": pa.array(_REASONS).take(batch.reason),
+                    "walker": self._walkers.take(self._leaders[leg.lane]),
+                    "step": pa.array(leg.step, pa.int32()),
+                    "id": self._ids[self._places[leg.vertex]],
+                    "next_id": pa.array(self._ids[self._places[leg.target]], mask=aimless),
+                    "stop_reason": pa.array(_REASONS).take(leg.reason),
                 }
             )
 
     def counts(self) -> Iterator[pa.RecordBatch]:
         """A ``walker`` of each lane, with the lane's ``successes`` and ``failures``."""
         successes, failures = np.zeros((2, len(self._leaders)), np.int64)
-        for batch in self._batched_steps():
-            np.add.at(successes, batch.lane[batch.success], 1)
-            np.add.at(failures, batch.lane[batch.reason == _HALT], 1)
-        walkers = self._parts["walker"].take(self._leaders)
+        for leg in self._legs():
+            np.add.at(successes, leg.lane[leg.success], 1)
+            np.add.at(failures, leg.lane[leg.reason == _HALT], 1)
+        walkers = self._walkers.take(self._leaders)
         yield pa.record_batch({"walker": walkers, "successes": successes, "failures": failures})
