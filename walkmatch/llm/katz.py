@@ -25,6 +25,8 @@ from walkmatch.runtime.scratch import Stored, short_lived_shuffles, store, store
 
 CHUNK_TOKENS = 1 << 21
 
+_TOKENS_AT_ONCE = 1 << 16
+
 
 def good_turing(frequencies: Sequence[int]) -> list[float]:
     """Katz's discount factors for the counts 0 to k + 1, of which the last stands for all higher.
@@ -65,16 +67,27 @@ class Summary:
         return kept / (self.tokens + (not freed))
 
 
-def _probabilities(summary: Summary, order: int, chunk: Chunk, found: dict) -> np.ndarray:
-    """The probability of each token of a chunk, given the ``order - 1`` tokens before it."""
-    counts, places = found[f"counts {order}"][0], chunk.grams(order).of_token
+def _backed_off(
+    summary: Summary, order: int, chunk: Chunk, found: dict, tokens: np.ndarray
+) -> np.ndarray:
+    """The probabilities of the ``tokens`` at some positions, given ``order - 1`` before each."""
+    counts = found[f"counts {order}"][0, chunk.grams(order).of_token[tokens]]
     if order == 1:
-        return summary.unigram(counts)[places]
-    totals, weights = found[f"contexts {order}"]
-    contexts = chunk.contexts(order).of_token
-    seen = summary.discounted(order, counts)[places] / np.maximum(totals, 1)[contexts]
-    shorter = _probabilities(summary, order - 1, chunk, found)
-    return np.where(seen > 0, seen, np.where(totals > 0, weights, 1)[contexts] * shorter)
+        return summary.unigram(counts)
+    totals, weights = found[f"contexts {order}"][:, chunk.contexts(order).of_token[tokens]]
+    result, unseen = summary.discounted(order, counts) / np.maximum(totals, 1), counts == 0
+    shorter = _backed_off(summary, order - 1, chunk, found, tokens[unseen])
+    result[unseen] = np.where(totals > 0, weights, 1)[unseen] * shorter
+    return result
+
+
+def _probabilities(summary: Summary, order: int, chunk: Chunk, found: dict) -> np.ndarray:
+    """:func:`_backed_off` for all tokens of a chunk, a few at a time to keep temporaries small."""
+    result = np.empty(chunk.lengths.sum())
+    for start in range(0, len(result), _TOKENS_AT_ONCE):
+        tokens = np.arange(start, min(start + _TOKENS_AT_ONCE, len(result)))
+        result[tokens] = _backed_off(summary, order, chunk, found, tokens)
+    return result
 
 
 def _count(corpus: Corpus, order: int, max_discounted: int) -> Stored:
@@ -103,11 +116,11 @@ def _context_sums(summary: Summary, order: int, chunk: Chunk, found: dict) -> pa
     its term at each occurrence.
     """
     counts, places = found[f"counts {order}"][0], chunk.grams(order).of_token
-    freed = (1 - summary.discounted(order, counts) / counts)[places]
-    covered = _probabilities(summary, order - 1, chunk, found) / counts[places]
     contexts = chunk.contexts(order)
     add = partial(np.bincount, contexts.of_token, minlength=len(contexts.keys))
-    sums = np.array([add(), add(freed), add(covered)])
+    freed = add((1 - summary.discounted(order, counts) / counts)[places])
+    covered = add(_probabilities(summary, order - 1, chunk, found) / counts[places])
+    sums = np.array([add(), freed, covered])
     return blocks(contexts.keys[sums[0] > 0], sums[:, sums[0] > 0], summary.shards)
 
 

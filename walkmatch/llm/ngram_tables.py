@@ -56,6 +56,16 @@ class Grams:
     keys: np.ndarray
     of_token: np.ndarray
 
+    @classmethod
+    def of(cls, keys: np.ndarray) -> "Grams":
+        """Like ``np.unique`` with its inverse, in half the memory. ``keys`` is sorted in place."""
+        order = keys.argsort()
+        keys.sort()
+        new = np.insert(keys[1:] != keys[:-1], 0, True)
+        places = np.empty(len(keys), np.int32)
+        places[order] = new.cumsum(dtype=np.int32) - 1
+        return cls(keys[new], places)
+
 
 class Chunk:
     """The tokens of some documents: the words of each, and then one end mark."""
@@ -67,23 +77,27 @@ class Chunk:
         self.first = np.cumsum(self.lengths) - self.lengths
         vocabulary, tokens = row["vocabulary"][0].as_py(), row["tokens"][0].as_py()
         self._grams = [Grams(_unpack_keys(vocabulary), _unpack(tokens, np.int32))]
+        self._contexts: dict[int, Grams] = {}
 
     def contexts(self, order: int) -> Grams:
         """What precedes each token in its n-gram of this order. Texts are padded at the start."""
-        shorter = self.grams(order - 1)
-        places = np.roll(shorter.of_token, 1) + 1
-        places[self.first] = 0
-        return Grams(np.insert(shorter.keys, 0, _START), places)
+        if order not in self._contexts:
+            shorter = self.grams(order - 1)
+            places = np.roll(shorter.of_token, 1) + 1
+            places[self.first] = 0
+            self._contexts[order] = Grams(np.insert(shorter.keys, 0, _START), places)
+        return self._contexts[order]
 
     def _keys(self, order: int) -> np.ndarray:
         before, last = self.contexts(order), self._grams[0]
-        return mix((mix(before.keys + GOLDEN))[before.of_token] + last.keys[last.of_token])
+        keys = mix(before.keys + GOLDEN)[before.of_token]
+        keys += last.keys[last.of_token]
+        return keys
 
     def grams(self, order: int) -> Grams:
         """The n-gram of this order that ends in each token."""
         while len(self._grams) < order:
-            keys, places = np.unique(self._keys(len(self._grams) + 1), return_inverse=True)
-            self._grams.append(Grams(keys, places.astype(np.int32)))
+            self._grams.append(Grams.of(self._keys(len(self._grams) + 1)))
         return self._grams[order - 1]
 
     def counts(self, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -138,8 +152,8 @@ def add_up(rows: pa.Table, dtype: type) -> tuple[np.ndarray, np.ndarray]:
     keys = [_unpack_keys(packed) for packed in rows["keys"].to_pylist()]
     values = [_unpack(packed, dtype) for packed in rows["values"].to_pylist()]
     columns = np.hstack([own.reshape(-1, len(key)) for key, own in zip(keys, values)])
-    distinct, places = np.unique(np.concatenate(keys), return_inverse=True)
-    return distinct, np.array([np.bincount(places, column) for column in columns]).astype(dtype)
+    grams = Grams.of(np.concatenate(keys))
+    return grams.keys, np.array([np.bincount(grams.of_token, row) for row in columns], dtype)
 
 
 @dataclass(frozen=True)
