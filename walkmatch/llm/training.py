@@ -1,5 +1,6 @@
 """What the two compression classifiers share: their sample, their meter and their calibration."""
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from walkmatch.llm.columns import named, text_of
 from walkmatch.llm.words import WindowHashes, Words, portions
+from walkmatch.runtime.ranges import any_sql
 from walkmatch.runtime.scratch import store
 
 _LONGEST_SHARE = 16
@@ -80,10 +82,14 @@ def labelled_sample(
         .selectExpr("label = 1 AS label", "draw", "text", "octet_length(text) + 1 AS bytes")
         .where(F.col("bytes") <= bound.bytes // _LONGEST_SHARE)
     )
-    sizes = drawn.frame.groupBy("label", "draw").agg(F.sum("bytes").alias("bytes"))
-    summed = sizes.selectExpr("*", "sum(bytes) OVER (PARTITION BY label ORDER BY draw) AS total")
-    fitting = summed.where(F.col("total") <= bound.bytes).select("label", "draw")
-    rows = drawn.frame.join(F.broadcast(fitting), ["label", "draw"], "semi").toArrow()
+    sizes = drawn.frame.groupBy("label", "draw").sum("bytes").collect()
+    taken, last = Counter(), {}
+    for value, draw, size in sorted(sizes):
+        taken[value] += size
+        if taken[value] <= bound.bytes:
+            last[value] = draw
+    fitting = any_sql([f"label = {value} AND draw <= {draw}L" for value, draw in last.items()])
+    rows = drawn.frame.where(fitting).toArrow()
     drawn.release()
     rows = rows.sort_by([("text", "ascending"), ("label", "ascending")])
     texts, values = rows["text"].combine_chunks(), rows["label"].to_numpy().astype(bool)
