@@ -20,9 +20,8 @@ from walkmatch.llm.words import AT_PUNCTUATION, Words, portions, ranges
 
 _WINDOW_WORDS = 32
 _CODE_BYTES = 8
-# zstandard stores a block as it is unless compressing saves a margin. This lead-in earns the
-# margin.
-_LEAD_IN = bytes(64)
+# zstandard stores a block as it is unless compressing saves a margin. This padding earns it.
+_PADDING = bytes(64)
 _THRESHOLDS = (2, 4, 7, 10)
 # Numbers of consecutive windows that are judged together.
 _STRETCHES = (8, 64)
@@ -68,7 +67,7 @@ def _dictionary(terms: np.ndarray, own: np.ndarray, other: np.ndarray, size: int
     rivals = len(total) - np.searchsorted(np.sort(total), total)
     telling = (own * (1 - share) >= 10 * other * share) & (evidence > _CAUTION * np.log(rivals))
     ranked = terms[telling][np.argsort(evidence[telling], kind="stable")]
-    return _LEAD_IN + ranked.tobytes()[-size:] + _LEAD_IN
+    return _PADDING + ranked.tobytes()[-size:] + _PADDING
 
 
 def _dictionaries(parts: list[tuple[np.ndarray, np.ndarray]], size: int) -> tuple[bytes, bytes]:
@@ -88,7 +87,7 @@ def _window_gains(texts: pa.Array, toxic: bytes, ordinary: bytes) -> list[np.nda
         starts = np.repeat(words.first, counts) + ranges(0 * counts, counts) * _WINDOW_WORDS
         ends = np.minimum(starts + _WINDOW_WORDS, np.repeat(words.first + words.counts, counts))
         spans = zip((starts * _CODE_BYTES).tolist(), (ends * _CODE_BYTES).tolist())
-        windows = [_LEAD_IN + coded[start:end] + _LEAD_IN for start, end in spans]
+        windows = [_PADDING + coded[start:end] + _PADDING for start, end in spans]
         saved = as_ordinary.sizes(windows) - as_toxic.sizes(windows)
         gains += np.split(saved, np.cumsum(counts)[:-1])
     return gains
@@ -110,9 +109,8 @@ def _surprise(hits: np.ndarray, chance: float) -> float:
     for windows in {min(stretch, len(hits)) for stretch in (*_STRETCHES, len(hits))}:
         seen, expected = (sums[windows:] - sums[:-windows]).max(), chance * windows
         if seen > expected:
-            best = max(
-                best, seen * log(seen / expected) - seen + expected - log(len(hits) / windows)
-            )
+            ratio = seen * log(seen / expected) - seen + expected
+            best = max(best, ratio - log(len(hits) / windows))
     return best
 
 
