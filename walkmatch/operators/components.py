@@ -14,7 +14,7 @@ from walkmatch.runtime.session import concurrently
 
 _HOPS_PER_CONTRACTION = 4
 
-# Peeling goes on while a round removes an id for every so many edges.
+# Peeling goes on while a pass removes an id for every so many edges.
 _EDGES_PER_PEELED_ID = 16
 
 # The at most two sources and two targets of a peeled id. A single one is named twice.
@@ -167,7 +167,7 @@ def _put_back(peeled: DataFrame, labels: Counted) -> DataFrame:
 def _cycle_labels(edges: DataFrame) -> DataFrame:
     """``id, label``, where a label is the id of a fellow member. Other ids are their own label.
 
-    Chains and rings of any length are peeled off, about a third of their ids per round. When that
+    Chains and rings of any length are peeled off, about a third of their ids per pass. When that
     no longer pays, pivots split the rest: an id whose best-placed ancestor is also its best-placed
     descendant shares that pivot's component, and no component spans ids with different pivots.
     Once no edge is left, the peeled ids are put back in reverse order.
