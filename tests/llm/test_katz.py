@@ -68,15 +68,16 @@ def zipf_texts(seed: int, count: int) -> list[str]:
     ]
 
 
-@pytest.mark.parametrize("order", [1, 2, 3])
-def test_scores_equal_the_textbook_recursion_across_chunks_and_shards(spark, order):
+@pytest.mark.parametrize("order, fan_out", [(1, 99), (2, 99), (3, 99), (2, 2)])
+def test_scores_equal_the_textbook_recursion_however_routed(spark, monkeypatch, order, fan_out):
+    monkeypatch.setattr("walkmatch.llm.ngram_tables.FAN_OUT", fan_out)
     training = zipf_texts(1, 60) + ODD_TEXTS[:6] * 2
     texts = training[:20] + zipf_texts(2, 20) + ODD_TEXTS
     model = KatzModel.fit(documents(spark, training), order, chunk_tokens=100)
     scores = model.score(with_clashes(documents(spark, texts), "score"), chunk_tokens=100)
     plain = PlainKatz(training, order)
     expected = [(id, *plain.row(text)) for id, text in enumerate(texts)]
-    assert model.summary.shards > 3
+    assert model.summary.shards > 4
     assert_rows(scores.drop("perplexity"), expected, tolerance=1e-9)
     vocabulary = [*plain.after[()], " unknown"]
     for context in random.Random(order).choices(list(plain.after), k=5):

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from walkmatch.llm.ngram_tables import BLOCKS, Chunk, Corpus, Table, add_up, blocks
+from walkmatch.llm.ngram_tables import BLOCKS, Chunk, Corpus, Table, blocks
 from walkmatch.runtime import files
 from walkmatch.runtime.scratch import Stored, short_lived_shuffles, store, store_only
 
@@ -92,24 +92,24 @@ def _probabilities(summary: Summary, order: int, chunk: Chunk, found: dict) -> n
 
 def _count(corpus: Corpus, order: int, max_discounted: int) -> Stored:
     """The table of counts of one order, with the number of its n-grams and of the rare ones."""
-    shards, rare = corpus.shards, range(1, max_discounted + 2)
+    first_cut, shards, rare = corpus.first_cut, corpus.shards, range(1, max_discounted + 2)
 
     def tally(chunk: Chunk) -> pa.Table:
         keys, counts = chunk.counts(order)
-        return blocks(keys, counts[None], shards)
+        return blocks(chunk.number, first_cut, keys, counts[None])
 
-    def total(rows: pa.Table) -> pa.Table:
-        keys, counts = add_up(rows, np.int64)
+    def with_census(keys: np.ndarray, counts: np.ndarray) -> pa.Table:
         census = [len(keys), *(np.count_nonzero(counts == count) for count in rare)]
-        return blocks(keys, counts, shards).append_column("census", pa.array([census]))
+        return blocks(0, shards, keys, counts).append_column("census", pa.array([census]))
 
-    by_shard = corpus.map(tally, BLOCKS).groupBy("shard")
+    parts, schema = corpus.map(tally, BLOCKS), f"{BLOCKS}, census array<bigint>"
     sums = ", ".join(f"coalesce(sum(census[{place}]), 0)" for place in (0, *rare))
-    table = by_shard.applyInArrow(total, f"{BLOCKS}, census array<bigint>")
-    return store(table, census=f"array({sums})")
+    return store(corpus.summed(parts, np.int64, with_census, schema), census=f"array({sums})")
 
 
-def _context_sums(summary: Summary, order: int, chunk: Chunk, found: dict) -> pa.Table:
+def _context_sums(
+    summary: Summary, order: int, chunk: Chunk, found: dict
+) -> tuple[np.ndarray, np.ndarray]:
     """A chunk's part of each context's total, its freed count, and its shorter context's mass.
 
     The last two are sums over distinct n-grams. An n-gram that the corpus has c times adds 1/c of
@@ -121,7 +121,7 @@ def _context_sums(summary: Summary, order: int, chunk: Chunk, found: dict) -> pa
     freed = add((1 - summary.discounted(order, counts) / counts)[places])
     covered = add(_probabilities(summary, order - 1, chunk, found) / counts[places])
     sums = np.array([add(), freed, covered])
-    return blocks(contexts.keys[sums[0] > 0], sums[:, sums[0] > 0], summary.shards)
+    return contexts.keys[sums[0] > 0], sums[:, sums[0] > 0]
 
 
 def _scores(summary: Summary, order: int, chunk: Chunk, found: dict) -> pa.Table:
@@ -184,7 +184,7 @@ class KatzModel:
 
     def _wanted(self, order: int) -> dict:
         """What a chunk looks up for its n-grams up to ``order``, the largest table first."""
-        table = partial(Table, shards=self.summary.shards, tokens=self.summary.tokens)
+        table = partial(Table, shards=self.summary.shards)
         wanted = {}
         for n in range(order, 0, -1):
             counts = table(self.counts[n - 1], width=1, dtype=np.int64)
@@ -195,17 +195,19 @@ class KatzModel:
         return wanted
 
     def _weigh_contexts(self, corpus: Corpus, order: int) -> DataFrame:
-        shards = self.summary.shards
+        summary, first_cut = self.summary, corpus.first_cut
 
-        def weigh(rows: pa.Table) -> pa.Table:
-            keys, (totals, freed, covered) = add_up(rows, np.float64)
+        def part(chunk: Chunk, found: dict) -> pa.Table:
+            return blocks(chunk.number, first_cut, *_context_sums(summary, order, chunk, found))
+
+        def weigh(keys: np.ndarray, sums: np.ndarray) -> pa.Table:
+            totals, freed, covered = sums
             totals, freed = totals + (freed == 0), freed + (freed == 0)
             weights = freed / totals / np.maximum(1 - covered, np.finfo(float).eps)
-            return blocks(keys, np.array([totals, weights]), shards)
+            return blocks(0, summary.shards, keys, np.array([totals, weights]))
 
-        sums = partial(_context_sums, self.summary, order)
-        by_shard = corpus.map_with(self._wanted(order), sums, BLOCKS).groupBy("shard")
-        return by_shard.applyInArrow(weigh, BLOCKS)
+        parts = corpus.map_with(self._wanted(order), part, BLOCKS)
+        return corpus.summed(parts, np.float64, weigh, BLOCKS)
 
     def score(
         self,

@@ -4,26 +4,35 @@ A corpus is held in *chunks* of whole documents. An n-gram is known by a 64-bit
 cut into *shards* by ranges of that hash. A chunk sends each shard one packed row with its distinct
 n-grams, either to add to their values or to ask for them. However frequent an n-gram is, it so
 reaches its shard at most once per chunk, and no token is ever a row of its own.
+
+With millions of shards, such rows would dwindle to single n-grams. So nothing is cut into more than
+``FAN_OUT`` rows at once. Beyond that, rows go to *relays*, each of which merges one wide range of
+keys from many chunks and cuts it more finely. Answers travel back the same way.
 """
 
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
+from itertools import pairwise
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from walkmatch.llm.columns import named, text_of
 from walkmatch.llm.words import GOLDEN, Words, batch_portions, mix
-from walkmatch.runtime.scratch import Stored, store
+from walkmatch.runtime.scratch import Stored, store, store_only
+
+BLOCKS = "sender bigint, shard int, keys binary, values binary"
+FAN_OUT = 4096
 
-BLOCKS = "shard int, keys binary, values binary"
+_QUESTIONS = "sender bigint, shard int, keys binary"
+_ANSWERS = "sender bigint, shard int, values binary"
 
 _START, _END = np.uint64(0), np.uint64(1)
 # A small table still gets up to this many shards, of at least this many tokens.
@@ -127,42 +136,82 @@ def _each_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[Chunk]:
     return (Chunk(batch.slice(row, 1)) for batch in batches for row in range(len(batch)))
 
 
-def _cut(keys: np.ndarray, shards: int) -> tuple[pa.Array, list[slice]]:
-    """The shards that the ascending ``keys`` fall in, and the part of the keys for each."""
+def _hops(shards: int) -> list[int]:
+    """Into how many ranges the keys are cut at each hop on their way to ``shards`` shards."""
+    return [*_hops(ceil(shards / FAN_OUT)), shards] if shards > FAN_OUT else [shards]
+
+
+def blocks(
+    sender: int, shards: int, keys: np.ndarray, values: np.ndarray | None = None
+) -> pa.Table:
+    """Cut ascending keys, and one row of ``values`` per value column, into rows of ``BLOCKS``."""
     homes = (keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
     starts = [0, *(np.flatnonzero(homes[1:] != homes[:-1]) + 1).tolist()]
     parts = [slice(start, stop) for start, stop in zip(starts, [*starts[1:], len(keys)])]
-    return pa.array(homes[starts].astype(np.int32)), parts
+    columns = {
+        "sender": [sender] * len(parts),
+        "shard": homes[starts].astype(np.int32),
+        "keys": [_pack_keys(keys[part]) for part in parts],
+    }
+    if values is not None:
+        columns["values"] = [_pack(values[:, part]) for part in parts]
+    return pa.table(columns)
 
 
-def blocks(keys: np.ndarray, values: np.ndarray, shards: int) -> pa.Table:
-    """Rows of ``BLOCKS`` for ascending keys and one row of ``values`` per value column."""
-    homes, parts = _cut(keys, shards)
-    return pa.table(
-        {
-            "shard": homes,
-            "keys": [_pack_keys(keys[part]) for part in parts],
-            "values": [_pack(values[:, part]) for part in parts],
-        }
-    )
+def _keys_of(rows: pa.Table) -> list[np.ndarray]:
+    return [_unpack_keys(packed) for packed in rows["keys"].to_pylist()]
 
 
-def add_up(rows: pa.Table, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+def _add_up(rows: pa.Table, dtype: type) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys of some rows of ``BLOCKS``, and the sums of their values."""
-    keys = [_unpack_keys(packed) for packed in rows["keys"].to_pylist()]
-    values = [_unpack(packed, dtype) for packed in rows["values"].to_pylist()]
+    keys, values = _keys_of(rows), [_unpack(one, dtype) for one in rows["values"].to_pylist()]
     columns = np.hstack([own.reshape(-1, len(key)) for key, own in zip(keys, values)])
     grams = Grams.of(np.concatenate(keys))
     return grams.keys, np.array([np.bincount(grams.of_token, row) for row in columns], dtype)
 
 
+def _relayed_sums(by_relay: GroupedData, shards: int, dtype: type) -> DataFrame:
+    def relay(rows: pa.Table) -> pa.Table:
+        return blocks(rows["receiver"][0].as_py(), shards, *_add_up(rows, dtype))
+
+    return by_relay.applyInArrow(relay, BLOCKS)
+
+
+def _relayed_questions(by_relay: GroupedData, shards: int) -> DataFrame:
+    def relay(rows: pa.Table) -> pa.Table:
+        keys = Grams.of(np.concatenate(_keys_of(rows))).keys
+        return blocks(rows["receiver"][0].as_py(), shards, keys)
+
+    return by_relay.applyInArrow(relay, _QUESTIONS)
+
+
+def _in_key_order(rows: pa.Table, width: int, dtype: type) -> np.ndarray:
+    """The values of rows that are all from different shards."""
+    packed = rows.sort_by("shard")["values"].to_pylist()
+    return np.hstack([_unpack(one, dtype).reshape(width, -1) for one in packed])
+
+
+def _answer(width: int, dtype: type, questions: pa.Table, source: pa.Table) -> pa.Table:
+    """Answer from a shard of a table, or from the answers to the merged questions."""
+    asked, known, values = _keys_of(questions), np.zeros(1, np.uint64), np.zeros((width, 1), dtype)
+    if len(source):
+        is_table = "keys" in source.column_names
+        known = _keys_of(source)[0] if is_table else Grams.of(np.concatenate(asked)).keys
+        values = _in_key_order(source, width, dtype)
+    found = []
+    for keys in asked:
+        places = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+        found.append(_pack(values[:, places] * (known[places] == keys)))
+    askers = questions.select(["sender", "shard"])
+    return askers.append_column("values", pa.array(found, pa.binary()))
+
+
 @dataclass(frozen=True)
 class Table:
-    """``width`` numbers for each n-gram of a corpus of ``tokens``, as one block per shard."""
+    """``width`` numbers for each of some n-grams, as one block per shard."""
 
     frame: DataFrame
     shards: int
-    tokens: int
     width: int
     dtype: type
 
@@ -220,37 +269,46 @@ class Corpus:
 
         return self.chunks.frame.mapInArrow(apply, schema)
 
-    def _answers(self, table: Table, keys_of: Callable[[Chunk], np.ndarray]) -> Stored:
-        """Per chunk and shard, the values of the keys that the chunk asks for; 0 for unknown keys.
-
-        If this corpus is many times the size of the table's, each shard answers in as many lanes.
-        """
-        shards, width, dtype = table.shards, table.width, table.dtype
-        lanes = max(round(self.tokens / max(table.tokens, self.chunk_tokens)), 1)
-
-        def ask(chunk: Chunk) -> pa.Table:
-            keys = keys_of(chunk)
-            homes, parts = _cut(keys, shards)
-            packed = [_pack_keys(keys[part]) for part in parts]
-            return pa.table({"chunk": [chunk.number] * len(parts), "shard": homes, "keys": packed})
-
-        def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
-            known, values = np.zeros(1, np.uint64), np.zeros((width, 1), dtype)
-            if len(shard):
-                known = _unpack_keys(shard["keys"][0].as_py())
-                values = _unpack(shard["values"][0].as_py(), dtype).reshape(width, -1)
-            found = []
-            for keys in map(_unpack_keys, questions["keys"].to_pylist()):
-                places = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-                found.append(_pack(values[:, places] * (known[places] == keys)))
-            askers = questions.select(["chunk", "shard"])
-            return askers.append_column("values", pa.array(found, pa.binary()))
-
-        questions = self.map(ask, "chunk bigint, shard int, keys binary")
-        questions = questions.withColumn("lane", F.expr(f"pmod(hash(chunk), {lanes})"))
-        served = table.frame.withColumn("lane", F.expr(f"explode(sequence(0, {lanes - 1}))"))
-        paired = questions.groupBy("shard", "lane").cogroup(served.groupBy("shard", "lane"))
-        return store(paired.applyInArrow(answer, "chunk bigint, shard int, values binary"))
+    @property
+    def first_cut(self) -> int:
+        """Into how many :func:`blocks` a chunk cuts what it has for :meth:`summed`."""
+        return _hops(self.shards)[0]
+
+    def _lanes(self, ranges: int) -> int:
+        """How many tasks share one of so many ranges, for each to get about a chunk's keys."""
+        return max(round(self.tokens / self.chunk_tokens / ranges), 1)
+
+    def _addressed(self, rows: DataFrame, ranges: int) -> GroupedData:
+        lanes = self._lanes(ranges)
+        receiver = F.expr(f"shard * {lanes}L + pmod(hash(sender), {lanes})")
+        return rows.withColumn("receiver", receiver).groupBy("receiver")
+
+    def summed(self, parts: DataFrame, dtype: type, finish: Callable, schema: str) -> DataFrame:
+        """Add up the chunks' ``parts`` by key, and ``finish`` the keys and sums of each shard."""
+        for ranges, finer in pairwise(_hops(self.shards)):
+            parts = _relayed_sums(self._addressed(parts, ranges), finer, dtype)
+        by_shard = parts.groupBy("shard")
+        return by_shard.applyInArrow(lambda rows: finish(*_add_up(rows, dtype)), schema)
+
+    def _answers(self, table: Table, questions: DataFrame, hops: list[int]) -> DataFrame:
+        """For each row of ``questions``, the values of its keys; 0 for unknown keys."""
+        if hops[1:]:
+            questions = store(questions).frame
+            merged = _relayed_questions(self._addressed(questions, hops[0]), hops[1])
+            source = self._answers(table, merged, hops[1:]).withColumnRenamed("sender", "receiver")
+        else:
+            lanes = self._lanes(table.shards)
+            receivers = f"explode(sequence(shard * {lanes}L, (shard + 1) * {lanes}L - 1))"
+            source = table.frame.withColumn("receiver", F.expr(receivers))
+        paired = self._addressed(questions, hops[0]).cogroup(source.groupBy("receiver"))
+        return paired.applyInArrow(partial(_answer, table.width, table.dtype), _ANSWERS)
+
+    def _look_up(self, table: Table, keys_of: Callable[[Chunk], np.ndarray]) -> Stored:
+        hops = _hops(table.shards)
+        questions = self.map(
+            lambda chunk: blocks(chunk.number, hops[0], keys_of(chunk)), _QUESTIONS
+        )
+        return store_only(partial(self._answers, table, questions, hops))
 
     def map_with(
         self,
@@ -264,16 +322,16 @@ class Corpus:
         """
         layouts = {name: (table.width, table.dtype) for name, (table, _) in wanted.items()}
         answers = [
-            self._answers(*request).frame.withColumn("name", F.lit(name))
+            self._look_up(*request).frame.withColumn("name", F.lit(name))
             for name, request in wanted.items()
         ]
 
         def apply(chunk: pa.Table, found: pa.Table) -> pa.Table:
-            found, values = found.sort_by("shard"), {}
-            for name, (width, dtype) in layouts.items():
-                packed = found.filter(pc.equal(found["name"], name))["values"].to_pylist()
-                values[name] = np.hstack([_unpack(one, dtype).reshape(width, -1) for one in packed])
+            values = {
+                name: _in_key_order(found.filter(pc.equal(found["name"], name)), *layout)
+                for name, layout in layouts.items()
+            }
             return function(Chunk(chunk), values)
 
-        by_chunk = reduce(DataFrame.union, answers).groupBy("chunk")
+        by_chunk = reduce(DataFrame.union, answers).groupBy("sender")
         return self.chunks.frame.groupBy("chunk").cogroup(by_chunk).applyInArrow(apply, schema)
