@@ -73,10 +73,11 @@ class QualityClassifier:
         Each text is measured for calibration with dictionaries that were built without it. With
         only one class every text gets that class's smoothed rate, and with no rows 0.5.
         """
-        folds = list(sample.folds(_FOLDS))
-        measured = [_measure(p.texts, *_dictionaries(rest, dictionary_bytes)) for rest, p in folds]
-        labels = np.concatenate([part.labels for _, part in folds])
-        calibration = Calibration.fit(np.concatenate(measured), labels)
+        measured, labels = [], []
+        for rest, part in sample.folds(_FOLDS):
+            measured.append(_measure(part.texts, *_dictionaries(rest, dictionary_bytes)))
+            labels.append(part.labels)
+        calibration = Calibration.fit(np.concatenate(measured), np.concatenate(labels))
         return cls(*_dictionaries(sample, dictionary_bytes), calibration)
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
