@@ -69,11 +69,12 @@ def links(groups: DataFrame, texts: DataFrame, shingle: int, threshold: float) -
         F.expr("sum(size) FILTER (WHERE probe) AS probe_size"),
         F.expr("coalesce(sum(size) FILTER (WHERE NOT probe), 0) AS other_size"),
     )
+    block = f"least(greatest(probe_size, other_size / 1024, {MEMBER_BLOCK}), {PROBE_BLOCK})"
     layouts = sizes.where("probes > 0").selectExpr(
         "group",
         "probes",
         f"ceil(probe_size / {PROBE_BLOCK}) AS probe_blocks",
-        f"ceil(other_size / least(greatest(probe_size, {MEMBER_BLOCK}), {PROBE_BLOCK})) AS others",
+        f"ceil(other_size / {block}) AS others",
     )
     placed = lookup(groups, layouts, "group", "inner").selectExpr(
         "group",
@@ -83,10 +84,10 @@ def links(groups: DataFrame, texts: DataFrame, shingle: int, threshold: float) -
         "if(probe AND probes = 1, 1, 0) AS first_partner",
         "probe_blocks + if(probe, others, 0) - 1 AS last_partner",
     )
-    paired = lookup(placed.where("first_partner <= last_partner"), texts, "id", "inner").withColumn(
+    paired = placed.where("first_partner <= last_partner").withColumn(
         "partner", F.expr("explode(sequence(first_partner, last_partner))")
     )
-    tiles = paired.selectExpr(
+    tiles = lookup(paired, texts, "id", "inner").selectExpr(
         *("group", "class_id", "text", "block"),
         "least(block, partner) AS low",
         "greatest(block, partner) AS high",
