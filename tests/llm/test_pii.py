@@ -58,6 +58,7 @@ def test_checksums_confirm_and_context_decides(spark):
         "call +1 (415) 555-0100.": "call [PHONE].",
         'api_key = "made1up2key3"': 'api_key = "[SECRET]"',
         'build = "made1up2key3"': None,
+        f"use AKIA{'MADEUPXX' * 2} here": "use [ACCESS_KEY] here",
         "from 2001:db8::1 at 12:30:45": "from [IPV6] at 12:30:45",
         "😀 me@1.2.3.4, 4111-1111-1111-1111": "😀 [EMAIL], [CARD]",
     }

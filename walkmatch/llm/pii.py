@@ -103,7 +103,7 @@ class Recognizer:
         supporting, opposing: lower-case words, separated by spaces, that raise or lower the score
             when they stand near the candidate.
         always: whether confirmed candidates are reported whatever their score.
-        needs: characters of which every candidate has one. Texts without any are not searched.
+        needs: strings of which every candidate has one. Texts without any are not searched.
     """
 
     kind: str
@@ -113,11 +113,13 @@ class Recognizer:
     supporting: str = ""
     opposing: str = ""
     always: bool = False
-    needs: str = string.digits
+    needs: Sequence[str] = string.digits
 
 
 _PHONE_WORDS = "call cell fax mobile phone tel telephone telefon téléphone teléfono"
 _NUMBER_WORDS = "invoice isbn order serial sku tracking"
+# How the access keys and tokens of some well-known services begin.
+_KEY_PREFIXES = ("AIza", "AKIA", "ghp_", "github_pat_", "glpat-", "sk_live_", "xoxb-", "xoxp-")
 
 RECOGNIZERS = (
     Recognizer(
@@ -164,6 +166,13 @@ RECOGNIZERS = (
         supporting=_PHONE_WORDS,
         opposing=_NUMBER_WORDS,
     ),
+    Recognizer(
+        "access_key",
+        matches_of(rf"\b(?:{'|'.join(_KEY_PREFIXES)})[\w-]{{16,}}"),
+        score=0.7,
+        supporting="access key secret token",
+        needs=_KEY_PREFIXES,
+    ),
     Recognizer(
         "secret",
         matches_of(r"""[=:] ?["']?([\w+/-]{8,})"""),
