@@ -20,7 +20,7 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "word",
     "Word",
-    "Ünï code  İ 😀 \x00 \x1f\x85",
+    "Ünï\u00a0code \u2028İ 😀 \x00 \x1f\x85",
     "x" * 70_000,
     "again " * 3000,
 ]

@@ -79,6 +79,7 @@ def test_markup_is_resolved_like_a_browser_would(extract):
     lines = [
         "Fish & chips!", "One bold word", "A <b> tag", "next line", "first item", "second item"
     ]
+    page = page.replace("&#33;", f"&#{'0' * 5000}33;")
     assert extract([page]) == ["\n".join([*lines, "Cut off in a tag"])]
 
 

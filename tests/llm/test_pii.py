@@ -85,4 +85,4 @@ def test_odd_long_and_repeated_rows_pass_through(spark):
 def test_invalid_utf8_does_not_stop_a_job(spark):
     # The first byte is corrupted on purpose.
     docs = spark.sql("SELECT 1 AS doc_id, concat(CAST(X'FF' AS STRING), ' a@b.c') AS text")
-    assert by_id(redact_pii(docs), "text") == ["� [EMAIL]"]
+    assert by_id(redact_pii(docs), "text") == ["\ufffd [EMAIL]"]

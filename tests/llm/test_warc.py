@@ -121,7 +121,7 @@ def test_payloads_of_every_encoding_become_files_of_text(spark, tmp_path):
     )
     assert set(wat) == set(blocks)
     texts = {name: block.decode() for name, (_, block) in wet.items()}
-    assert texts == {"latin": TEXT, "chunked": TEXT, "plain": "<p>�", "empty": ""}
+    assert texts == {"latin": TEXT, "chunked": TEXT, "plain": "<p>\ufffd", "empty": ""}
 
 
 def test_null_fields_and_empty_tables(spark):
@@ -134,3 +134,4 @@ def test_null_fields_and_empty_tables(spark):
 def test_hostile_markup_takes_linear_time():
     for piece in ("<a ", "<!--", '<a b="', "<script>", "<a b='x\"", "<"):
         assert read_page(f"start{piece * 200_000}").text.startswith("start")
+    assert read_page(f"&#{'0' * 5000}65;&#{'9' * 5000};").text == "A\ufffd"

@@ -10,7 +10,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
-from walkmatch.llm.markup import BLOCK_TAGS, BREAK_TAGS, UNSEEN_TAGS, VOID_TAGS
+from walkmatch.llm.markup import BLOCK_TAGS, BREAK_TAGS, UNSEEN_TAGS, VOID_TAGS, with_short_numbers
 
 PAGE, RUN = "#page", "#run"
 
@@ -153,7 +153,7 @@ class _Parser(HTMLParser):
 
     def read(self, html: str) -> None:
         """Parse the whole page."""
-        self.feed(html.removeprefix("\ufeff"))
+        self.feed(with_short_numbers(html).removeprefix("\ufeff"))
         # What is still waiting for its closing bracket is a cut-off tag or comment.
         if not re.match("<[A-Za-z/!?]", self.rawdata):
             self.close()

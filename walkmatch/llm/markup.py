@@ -1,5 +1,7 @@
 """What HTML elements mean for the text of a page."""
 
+import re
+
 # Elements that begin and end a block of text.
 BLOCK_TAGS = frozenset(
     """
@@ -24,3 +26,10 @@ UNSEEN_TAGS = frozenset(
     title video
     """.split()
 )
+
+_ENDLESS_NUMBER = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
+
+def with_short_numbers(html: str) -> str:
+    """Shorten ``&#...;`` without changing its meaning. Python refuses thousands of digits."""
+    return _ENDLESS_NUMBER.sub(r"&#\1", html)

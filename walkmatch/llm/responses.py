@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 
 import zstandard
 
-from walkmatch.llm.markup import BLOCK_TAGS, BREAK_TAGS
+from walkmatch.llm.markup import BLOCK_TAGS, BREAK_TAGS, with_short_numbers
 from walkmatch.llm.warc import header_fields
 
 _HEAD_END = re.compile(rb"\r?\n\r?\n")
@@ -105,7 +105,7 @@ def _tidy(markup: str) -> str:
 
 def read_page(markup: str) -> Page:
     """All text of an HTML page, one line per block, with its title, meta elements and links."""
-    page, parts = Page(), _MARKUP.split(markup)
+    page, parts = Page(), _MARKUP.split(with_short_numbers(markup))
     lines = [[parts[0]]]
     for raw_tag, content, tag, attributes, text in zip(*(parts[at::5] for at in range(1, 6))):
         tag = (tag or raw_tag or "").lower()
