@@ -31,9 +31,10 @@ class _Composer:
         self.lines: list[str] = []
         self.semantic = self.random.choice([0, 0.6, 1, 1])
         self.named = self.random.choice([0, 0.8, 1, 1, 1])
-        self.wordiness = self.random.choice([4, 15, 40, 40, 90])
+        self.wordiness = self.random.choice([1, 4, 15, 40, 40, 90])
         self.linked = self.random.choice([0, 0, 0.05, 0.3])
-        self.flat = self.maybe(0.1)
+        self.clutter = self.random.choice([0, 0.4, 1, 1, 1, 1])
+        self.flat = self.maybe(0.1 if self.clutter else 0.5)
 
     def maybe(self, chance: float) -> bool:
         return self.random.random() < chance
@@ -109,12 +110,12 @@ class _Composer:
         return self.box(role, inner)
 
     def parts(self, chance: float, *roles: str) -> str:
-        return "".join(self.part(role) for role in roles if self.maybe(chance))
+        return "".join(self.part(role) for role in roles if self.maybe(chance * self.clutter))
 
     def line(self, mean: float) -> str:
         """The markup of one more line of the main text."""
         if self.maybe(0.75):
-            self.lines.append("© " * self.maybe(0.01) + self.words(mean))
+            self.lines.append("© " * self.maybe(0.03) + self.words(mean))
             if self.maybe(self.linked):
                 return f'<a href="#">{self.lines[-1]}</a>'
             return self.lines[-1] if self.maybe(0.85) else f"<b>{self.lines[-1]}</b>"
@@ -157,7 +158,8 @@ class _Composer:
         return self.block(style, self.wordiness)
 
     def article(self) -> str:
-        inner = self.block(self.random.choice(["h1"] * 5 + ["h2"]), 7) if self.maybe(0.9) else ""
+        titled = self.maybe(0.9 if self.clutter else 0.4)
+        inner = self.block(self.random.choice(["h1"] * 5 + ["h2"]), 7) if titled else ""
         if inner and self.maybe(0.15):
             inner = self.box("header", inner)
         style = self.random.choice(["p"] * 6 + ["div", "br", "section"])
@@ -192,6 +194,8 @@ class _Composer:
         if self.maybe(0.3):
             tag = "form" if self.maybe(0.1) else "div"
             body = f"<{tag}>{body}</{tag}>"
+        if self.maybe(0.05 if self.clutter else 0.4):
+            return body
         return f"<html><head><title>{self.words(5)}</title></head><body>{body}</body></html>"
 
 
