@@ -89,6 +89,23 @@ def test_no_link_is_lost_when_groups_are_pruned_and_cut_into_tiles(spark, as_if_
     assert by_id(classes, "class_id") == plain_classes(texts)
 
 
+def test_a_large_group_around_a_remote_lowest_id_needs_no_square_of_tiles(spark, monkeypatch):
+    monkeypatch.setattr(verification, "PROBE_BLOCK", 3000)
+    base = [f"w{n}" for n in range(100)]
+    texts = [" ".join([*base, *(f"x{id}_{n}" for n in range(25))]) for id in range(40)]
+    texts += [" ".join([*base, f"y{id}"]) for id in range(600)]
+    links, passes = verification.links, []
+
+    def watched(groups, *terms):
+        passes.append({"thorough": terms[-1], "large": verification.has_many_tiles(groups)})
+        return links(groups, *terms)
+
+    monkeypatch.setattr(verification, "links", watched)
+    classes = near_duplicate_classes(documents(spark, texts))
+    assert by_id(classes, "class_id") == [*range(40), *[40] * 600]
+    assert {done["thorough"] for done in passes if done["large"]} == {False}
+
+
 def test_texts_that_only_share_a_passage_are_never_paired(spark):
     rng = random.Random(3)
     passage = prose(rng, 60)

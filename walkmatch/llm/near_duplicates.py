@@ -6,8 +6,9 @@ connected component of such links.
 
 Pairs within a bucket are never listed. First each member is held against the bucket's lowest id,
 which settles most groups of copies in linear time. Then, wherever a bucket still spans several
-classes, the members outside its largest class are held against all others. So the classes are those
-that verifying every pair of every bucket would give, or coarser by further true links.
+classes, the members outside its largest class are held against all others. If those are very many,
+cheap passes over random blocks first merge what they can. So the classes are those that verifying
+every pair of every bucket would give, or coarser by further true links.
 """
 
 from dataclasses import dataclass
@@ -26,6 +27,8 @@ from walkmatch.runtime.scratch import Counted, Stored, short_lived_shuffles, sto
 
 # What a text weighs in a task beyond its shingles, so that blocks of tiny texts stay short too.
 _TEXT_OVERHEAD = 64
+# Cheap passes go on while each merges away more than this share of the unsettled classes.
+_PAYING_SHARE = 0.1
 
 
 @dataclass(frozen=True)
@@ -76,11 +79,13 @@ def _memberships(originals: DataFrame) -> DataFrame:
     return lookup(entries, shared, "bucket", "inner")
 
 
-def _merged(rows: DataFrame, merges: Counted) -> DataFrame:
-    """Move each row's ``class_id`` on to the class that it was merged into."""
-    moves = Counted(merges.frame.selectExpr("id AS class_id", "lowest AS moved"), merges.rows)
-    moved = lookup(rows, moves, "class_id")
-    return moved.withColumn("class_id", F.coalesce("moved", "class_id")).drop("moved")
+def _merged(rows: DataFrame, merges: list[Stored]) -> DataFrame:
+    """Move each row's ``class_id`` on through the tables of :func:`_merges`."""
+    for table in merges:
+        moves = Counted(table.frame.selectExpr("id AS class_id", "lowest AS moved"), table.rows)
+        moved = lookup(rows, moves, "class_id")
+        rows = moved.withColumn("class_id", F.coalesce("moved", "class_id")).drop("moved")
+    return rows
 
 
 def _stars(members: DataFrame) -> DataFrame:
@@ -89,7 +94,7 @@ def _stars(members: DataFrame) -> DataFrame:
     return members.selectExpr(*roles).distinct()
 
 
-def _unsettled(members: DataFrame, merges: Counted) -> DataFrame:
+def _unsettled(members: DataFrame, merges: list[Stored]) -> DataFrame:
     """Groups for the buckets that still span several classes, pooled by their largest class."""
     rest = _merged(members.where("id != lowest").withColumn("class_id", F.col("id")), merges)
     mixed = (
@@ -111,11 +116,19 @@ def _merges(members: DataFrame, docs: DataFrame, settings: DedupSettings) -> lis
     candidates = store(stars.frame.select("id").distinct())
     texts = store(lookup(docs, candidates, "id", "semi")).frame
     terms = (texts, settings.shingle, settings.threshold)
-    merges = [store_only(lambda: lowest_connected(verification.links(stars.frame, *terms)))]
-    unsettled = store(_unsettled(members, merges[0]))
-    if unsettled.rows:
+
+    def merge(groups: DataFrame, thorough: bool = True) -> Stored:
+        links = verification.links(groups, *terms, thorough)
+        return store_only(lambda: lowest_connected(links), merged="count_if(id != lowest)")
+
+    merges, paying = [merge(stars.frame)], True
+    while (unsettled := store(_unsettled(members, merges))).rows:
         groups = verification.without_hopeless_probes(unsettled.frame, *terms)
-        merges.append(store_only(lambda: lowest_connected(verification.links(groups, *terms))))
+        if not (paying and verification.has_many_tiles(groups)):
+            return [*merges, merge(groups)]
+        merges.append(merge(groups, thorough=False))
+        classes = groups.select("class_id").distinct().count()
+        paying = merges[-1].metrics["merged"] > _PAYING_SHARE * classes
     return merges
 
 
@@ -141,9 +154,8 @@ def near_duplicate_classes(
         firsts = [F.min("id").alias("id"), *[F.first(c).alias(c) for c in ("size", "buckets")]]
         originals = store(sketches.where(comparable).groupBy("fingerprint").agg(*firsts)).frame
         members = store_only(lambda: _memberships(originals)).frame
-        classes = originals.selectExpr("fingerprint", "id AS class_id")
-        for merges in _merges(members, rows, settings):
-            classes = _merged(classes, merges)
+        merges = _merges(members, rows, settings)
+        classes = _merged(originals.selectExpr("fingerprint", "id AS class_id"), merges)
         classed = lookup(sketches.where(comparable), classes, "fingerprint", "inner")
         return classed.select("id", "class_id").union(
             sketches.where(~comparable).select("id", "id")

@@ -24,6 +24,7 @@ MEMBER_BLOCK = 1 << 14
 # A group with more probes than this is pruned first.
 CROWD = 64
 
+_FEW_BLOCKS = 4
 _ROUNDING = 1e-9
 _ENTRIES = ("keys", "ids", "classes", "masses")
 
@@ -58,11 +59,30 @@ def _tile_links(tile: pa.Table, shingle: int, threshold: float) -> pa.Table:
     return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["src", "dst"])
 
 
-def links(groups: DataFrame, texts: DataFrame, shingle: int, threshold: float) -> DataFrame:
+def has_many_tiles(groups: DataFrame) -> bool:
+    """Whether thorough :func:`links` would copy the texts of some group more than a few times."""
+    sizes = groups.where("probe").groupBy("group").agg(F.sum("size").alias("size"))
+    return sizes.where(F.col("size") > _FEW_BLOCKS * PROBE_BLOCK).count() > 0
+
+
+def _partners_sql(thorough: bool) -> str:
+    """SQL for the blocks that a row's ``block`` shares a tile with."""
+    if thorough:
+        return "sequence(0, probe_blocks + IF(probe, others, 0) - 1)"
+    return """CASE WHEN probe THEN array(block, probe_blocks + try_mod(block, others))
+                   WHEN block < 2 * probe_blocks
+                   THEN sequence(block - probe_blocks, probe_blocks - 1, others) END"""
+
+
+def links(
+    groups: DataFrame, texts: DataFrame, shingle: int, threshold: float, thorough: bool = True
+) -> DataFrame:
     """``src, dst`` between classes, enough to connect each probe with all that are similar to it.
 
     A group is cut into blocks, those of its probes first. One task gets a *tile*: a block of probes
-    together with itself or with one later block. It returns fewer links than it has texts.
+    together with itself or with one later block. It returns fewer links than it has texts. Unless
+    ``thorough``, a block of probes meets only itself and one block of other members. That finds
+    just some links, at linear cost.
     """
     sizes = groups.groupBy("group").agg(
         F.expr("count_if(probe) AS probes"),
@@ -77,15 +97,11 @@ def links(groups: DataFrame, texts: DataFrame, shingle: int, threshold: float) -
         f"ceil(other_size / {block}) AS others",
     )
     placed = lookup(groups, layouts, "group", "inner").selectExpr(
-        "group",
-        "id",
-        "class_id",
-        "if(probe, pmod(hash(id), probe_blocks), probe_blocks + pmod(hash(id), others)) AS block",
-        "if(probe AND probes = 1, 1, 0) AS first_partner",
-        "probe_blocks + if(probe, others, 0) - 1 AS last_partner",
+        "*",
+        "IF(probe, pmod(hash(id), probe_blocks), probe_blocks + pmod(hash(id), others)) AS block",
     )
-    paired = placed.where("first_partner <= last_partner").withColumn(
-        "partner", F.expr("explode(sequence(first_partner, last_partner))")
+    paired = placed.selectExpr("*", f"explode({_partners_sql(thorough)}) AS partner").where(
+        "partner IS NOT NULL AND (partner != block OR probes > 1)"
     )
     tiles = lookup(paired, texts, "id", "inner").selectExpr(
         *("group", "class_id", "text", "block"),
