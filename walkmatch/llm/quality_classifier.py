@@ -44,13 +44,17 @@ def _dictionaries(sample: Sample, size: int) -> tuple[bytes, bytes]:
 
 
 def _measure(texts: pa.Array, good: bytes, bad: bytes) -> np.ndarray:
-    """Per text: the normalised difference of its two compressed sizes, and the share saved."""
+    """Per text: the normalised difference of its two sizes, its repetition and its length."""
     pieces, owners = _pieces(texts)
     plain = np.bincount(owners, [len(piece) for piece in pieces])
-    as_good, as_bad = (np.bincount(owners, SizeMeter(d, _LEVEL).sizes(pieces)) for d in (good, bad))
+    as_good, as_bad, alone = (
+        np.bincount(owners, SizeMeter(dictionary, _LEVEL).sizes(pieces))
+        for dictionary in (good, bad, b"\n")
+    )
     difference = (as_bad - as_good) / np.maximum(as_good, as_bad)
-    saved = 1 - np.minimum(as_good, as_bad) / np.maximum(plain, 1)
-    return np.column_stack([difference, np.maximum(saved, 0) ** 4])
+    repetition = np.maximum(1 - alone / np.maximum(plain, 1), 0) ** 4
+    length = np.log1p(np.minimum(plain, _PIECE_BYTES)) / np.log1p(_PIECE_BYTES)
+    return np.column_stack([difference, repetition, length])
 
 
 @dataclass(frozen=True)
@@ -58,8 +62,8 @@ class QualityClassifier:
     """Zstandard dictionaries of good and of bad text, and the calibration of their difference.
 
     A text's evidence is ``(bad size - good size) / larger size``. Sheer repetition compresses well
-    under both dictionaries and cancels out of that, so the calibration also sees how much
-    compression saves at all, raised to a power that mutes the ordinary range.
+    under both dictionaries and cancels out of that. So the calibration also sees the text's length,
+    and what it saves without a dictionary, raised to a power that mutes the ordinary range.
     """
 
     good: bytes
