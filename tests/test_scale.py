@@ -2,6 +2,7 @@
 
 import re
 import tempfile
+from contextlib import ExitStack
 
 import pyarrow.parquet as pq
 import pytest
@@ -27,7 +28,7 @@ from walkmatch.runtime.scratch import (
     store,
     store_only,
 )
-from walkmatch.runtime.session import concurrently
+from walkmatch.runtime.session import concurrently, overridden
 
 EIGHT_PARTITIONS = {**AS_IF_LARGE, "spark.sql.shuffle.partitions": "8"}
 
@@ -168,6 +169,16 @@ def test_a_table_is_measured_again_if_its_observation_is_lost(spark, monkeypatch
     assert (table.rows, table.metrics) == (5, {"total": 10})
 
 
+def test_overlapping_overrides_restore_a_setting_when_the_last_one_ends(spark):
+    key = "spark.sql.shuffle.partitions"
+    earlier = spark.conf.get(key)
+    with ExitStack() as second:
+        with overridden(spark, key, "77"):
+            second.enter_context(overridden(spark, key, "77"))
+        assert spark.conf.get(key) == "77"
+    assert spark.conf.get(key) == earlier
+
+
 def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

@@ -18,10 +18,11 @@ from tests.support.settings import configured
 from walkmatch.errors import CorruptInputError, SnapshotError
 from walkmatch.plans import ingest
 from walkmatch.plans.runs import run_report
+from walkmatch.runtime.files import write_text
 from walkmatch.schemas import COMPONENT
 from walkmatch.sources.archive import read_archive
 from walkmatch.sources.object_stream import StreamError, read_list
-from walkmatch.sources.snapshots import read_snapshot
+from walkmatch.sources.snapshots import decode_location, read_snapshot
 
 LINES = component_lines([node(1), node(2)], [action(1, 2, from_node=node(1), cost=0.5)])
 
@@ -120,6 +121,19 @@ def test_every_file_is_either_loaded_whole_or_reported(spark, tmp_path):
         ingest.load_components(spark, str(tmp_path / "in/*.gz"), strict=True)
 
 
+def test_an_input_error_sets_a_file_aside_in_every_raw_format(spark, tmp_path):
+    folder = tmp_path / "in/site-1/observed"
+    # The file is changed behind its checksum on purpose.
+    write_text(spark, str(folder / "a"), LINES[0])
+    (folder / "a").write_text(LINES[1])
+    for format in ("json", "native"):
+        found = decode_location(spark, str(folder), format)
+        assert_rows(found.selectExpr("problem LIKE 'unreadable file: %Checksum%'"), [(True,)])
+    (folder / "b").write_text(LINES[0])
+    archive = read_archive(spark, str(tmp_path / "in"), "json")
+    assert_rows(archive.select("site_id", "content"), [(1, None), (1, LINES[0])])
+
+
 def test_a_run_skips_undecodable_files_but_not_an_empty_one(spark, tmp_path):
     damaged, location = write_damaged_files(tmp_path / "in"), str(tmp_path / "in")
     sound = tmp_path / "in/b.jsonl"

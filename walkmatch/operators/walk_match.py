@@ -52,10 +52,10 @@ def _drop_walkers(
         *by, "walker", "next_id AS id", f"{settings.visit_multiple} * size AS max_steps"
     )
     merged = starts.groupBy(*by, "id", "max_steps").agg(F.expr("min(walker) AS walker"))
-    # Separate small graphs are mostly walked in tasks, which need no table of hops.
-    stored, _ = concurrently(
-        observed.sparkSession, lambda: store(merged), lambda: by or terrain.hops
-    )
+    if by:
+        # Separate small graphs are mostly walked in tasks, which need no table of hops.
+        return terrain, store(merged)
+    stored, _ = concurrently(observed.sparkSession, lambda: store(merged), lambda: terrain.hops)
     return terrain, stored
 
 

@@ -122,7 +122,8 @@ def store_readable(
             culprit = _FAILED_FILE.search(str(error))
             if not culprit or culprit[1] in failed:
                 raise
-            problem = f"unreadable file: {[*_CAUSE.findall(str(error))[::-1], 'unknown cause'][0]}"
+            causes = _CAUSE.findall(str(error)) or ["unknown cause"]
+            problem = f"unreadable file: {causes[-1]}"
         if not failed:
             damaged = _damaged_files(spark, location)
         failed.add(culprit[1])
