@@ -11,10 +11,14 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Work:
-    """The jobs of a block, the rows that they read from files, and their physical plans."""
+    """The jobs of a block, the data that they read and moved, and their physical plans."""
 
     jobs: int = 0
     rows_read: int = 0
+    rows_written: int = 0
+    rows_read_to_broadcast: int = 0
+    most_task_rows: int = 0
+    bytes_shuffled: int = 0
     plans: list[str] = field(default_factory=list)
 
 
@@ -38,9 +42,18 @@ def recorded(spark: SparkSession, folder: Path) -> Iterator[Work]:
     finally:
         context.removeSparkListener(listener)
         listener.stop()
+    broadcasts = set()
     for event in map(json.loads, (folder / "events").read_text().splitlines()):
         work.jobs += event["Event"] == "SparkListenerJobStart"
+        if (stage := event.get("Stage Info")) and "BroadcastExchange" in str(stage["RDD Info"]):
+            broadcasts.add(stage["Stage ID"])
         if metrics := event.get("Task Metrics"):
-            work.rows_read += metrics["Input Metrics"]["Records Read"]
+            from_files = metrics["Input Metrics"]["Records Read"]
+            rows = from_files + metrics["Shuffle Read Metrics"]["Total Records Read"]
+            work.rows_read += from_files
+            work.rows_written += metrics["Output Metrics"]["Records Written"]
+            work.rows_read_to_broadcast += rows if event["Stage ID"] in broadcasts else 0
+            work.most_task_rows = max(work.most_task_rows, rows)
+            work.bytes_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
         if plan := event.get("physicalPlanDescription"):
             work.plans.append(plan)

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from walkmatch.functions.similarity import double_sql, score_sql
 from walkmatch.operators.matching import HAS_VALUE, mutual_matches, nearest_match
 from walkmatch.runtime.joins import lookup
-from walkmatch.runtime.scratch import store, store_all, store_only
+from walkmatch.runtime.scratch import Counted, store, store_all, store_only
+from walkmatch.runtime.session import concurrently
 from walkmatch.settings import THRESHOLD
 
 
@@ -38,27 +39,67 @@ def _neighborhoods(vertices: DataFrame, edges: DataFrame) -> DataFrame:
         "stack(2, src, dst, true, dst, src, false) AS (anchor, id, outward)"
     )
     values = vertices.where(HAS_VALUE).select("id", "stored_value")
-    return lookup(ends, values, "id", "inner").distinct()
+    return lookup(ends, values.hint("merge"), "id", "inner").distinct()
 
 
 def _unaligned(rows: DataFrame, aligned: DataFrame, side: str) -> DataFrame:
-    return lookup(rows, aligned.selectExpr(f"{side} AS id"), "id", "anti")
+    return lookup(rows, aligned.selectExpr(f"{side} AS id").hint("merge"), "id", "anti")
 
 
-def _grown(aligned: DataFrame, seen: DataFrame, known: DataFrame, matching: str) -> DataFrame:
-    """Add pairs: each vertex asks for its best-voted partner, who accepts the best-voted asker."""
-    anchors = aligned.selectExpr("id AS anchor", "match_id AS known_anchor")
-    asking = lookup(_unaligned(seen, aligned, "id"), anchors, "anchor", "inner").selectExpr(
+def _elected(seen: DataFrame, known: DataFrame, matching: str) -> DataFrame:
+    """New pairs: each vertex asks for its best-voted partner, who accepts the best-voted asker."""
+    asking = seen.where("known_anchor IS NOT NULL").selectExpr(
         "known_anchor AS anchor", "outward", "id", "stored_value"
     )
-    ballots = nearest_match(asking, _unaligned(known, aligned, "match_id"), ["anchor", "outward"])
+    ballots = nearest_match(asking, known, ["anchor", "outward"])
     tally = (F.expr("max(score) AS score"), F.expr("count(1) AS votes"))
     pairs = ballots.where(matching).groupBy("id", "match_id").agg(*tally)
     merit = "struct(votes, id = match_id, score, ~id, ~match_id)"
     best = F.expr(f"max_by(struct(id, match_id, score, votes), {merit}) AS best")
     for side in ("id", "match_id"):
         pairs = pairs.groupBy(side).agg(best).select("best.*")
-    return aligned.unionByName(pairs.selectExpr("*", "'neighbors' AS evidence"))
+    return pairs.selectExpr("*", "'neighbors' AS evidence")
+
+
+def _still_open(seen: DataFrame, known: DataFrame, new: Counted) -> tuple[DataFrame, DataFrame]:
+    """Both neighbourhoods once the ``new`` pairs have turned from candidates into anchors."""
+
+    def pairs(*columns: str) -> DataFrame | Counted:
+        rows = new.frame.selectExpr(*columns)
+        return Counted(rows, new.rows) if new.small else rows.hint("merge")
+
+    waiting = lookup(seen, pairs("id"), "id", "anti")
+    anchored = lookup(waiting, pairs("id AS anchor", "match_id"), "anchor")
+    anchored = anchored.withColumn("known_anchor", F.coalesce("known_anchor", "match_id"))
+    return anchored.drop("match_id"), lookup(known, pairs("match_id AS id"), "id", "anti")
+
+
+def _voted(aligned: DataFrame, seen: DataFrame, known: DataFrame, matching: str) -> DataFrame:
+    """The pairs that votes add to ``aligned``, given the neighbourhoods of both snapshots.
+
+    Each pair is joined to the neighbourhoods only in the pass that finds it. So what is broadcast,
+    and thus passes through the Spark driver, does not multiply with the number of passes.
+    """
+    spark = aligned.sparkSession
+    anchors = aligned.selectExpr("id AS anchor", "match_id AS known_anchor")
+    sides = lookup(seen, anchors.hint("merge"), "anchor"), known
+    voted, spent = Counted(aligned.selectExpr("*", "false AS new").where("false"), 0), []
+
+    def grown(earlier: DataFrame, *neighborhoods: DataFrame) -> DataFrame:
+        new = _elected(*neighborhoods, matching).withColumn("new", F.lit(True))
+        return earlier.withColumn("new", F.lit(False)).unionByName(new)
+
+    while True:
+        tables = concurrently(spark, *[partial(store, side) for side in sides])
+        previous, sides = voted, [table.frame for table in tables]
+        voted = store_only(partial(grown, previous.frame, *sides))
+        added = voted.rows - previous.rows
+        for table in spent if added else spent + tables:
+            table.release()
+        if not added:
+            return voted.frame.drop("new")
+        sides = _still_open(*sides, Counted(voted.frame.where("new"), added))
+        spent = [*tables, voted]
 
 
 def align(
@@ -82,21 +123,12 @@ def align(
         return _unaligned(observed, pairs, "id"), _unaligned(baseline, pairs, "match_id")
 
     left, right = left_over(aligned.frame)
-    seen, known = store_all(
-        _neighborhoods(left, observed_edges), _neighborhoods(right, baseline_edges)
-    )
-    bordering = seen.selectExpr("anchor AS id").distinct()
-    anchors = store(aligned.frame.join(bordering, "id", "semi"))
-    growing = anchors.rows > 0
-    while growing:
-        previous = anchors
-        anchors = store_only(partial(_grown, previous.frame, seen, known, matching))
-        growing = anchors.rows > previous.rows
-        previous.release()
-    voted = aligned.frame.unionByName(anchors.frame.where("evidence = 'neighbors'"))
+    seen, known = _neighborhoods(left, observed_edges), _neighborhoods(right, baseline_edges)
+    voted = aligned.frame.unionByName(_voted(aligned.frame, seen, known, matching))
 
     left, right = left_over(voted)
-    by_id = left.join(right.selectExpr("id", "stored_value AS known"), "id").selectExpr(
+    namesakes = right.selectExpr("id", "stored_value AS known").hint("merge")
+    by_id = left.join(namesakes, "id").selectExpr(
         "id", "id AS match_id", f"{score_sql('stored_value', 'known')} AS score", "0L", "'same_id'"
     )
     pairs = store(voted.union(by_id.where(matching))).frame
