@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from walkmatch.functions.records import record_sql
 from walkmatch.operators.graph import Snapshot, to_vertices
 from walkmatch.operators.ordering import numbered
-from walkmatch.runtime.joins import lookup
+from walkmatch.runtime.joins import lookup, sift
 from walkmatch.runtime.scratch import Counted, store
 from walkmatch.schemas import ATTRIBUTES
 
@@ -27,13 +27,43 @@ class Repair(NamedTuple):
     findings: DataFrame
 
 
-def _ends(actions: DataFrame) -> DataFrame:
-    ends = "stack(2, 0, from_id, from_node, 1, to_id, to_node) AS (side, id, node)"
-    return actions.selectExpr("seq", ends).selectExpr(
-        "id", "struct(seq, side) AS place", f"IF(node IS NULL, NULL, {record_sql('node.')}) AS copy"
+def _with_records(rows: DataFrame, records: DataFrame, count: int, on: str = "id") -> DataFrame:
+    """A left lookup in at most ``count`` records, which are far larger than their files suggest."""
+    table = Counted(records, _RECORD_WIDTH * count)
+    return lookup(rows, table if table.small else records.hint("merge"), on)
+
+
+def _doubtful_ends(actions: DataFrame, declared: Counted) -> DataFrame:
+    """The ends whose id is undeclared, or whose copy is not its record down to a zero's sign."""
+    both = "stack(2, 0, from_id, from_node, 1, to_id, to_node) AS (side, id, node)"
+    ends = actions.selectExpr("seq", both).selectExpr(
+        "id", "seq", "side", f"IF(node IS NULL, NULL, {record_sql('node.')}) AS copy"
+    )
+    exact = """copy = record AND IF(record.stored_value = 0,
+                                    string(copy.stored_value) = string(record.stored_value), true)"""
+    judged = _with_records(ends, declared.frame.select("id", "record"), declared.rows)
+    return judged.where(f"({exact}) IS NOT TRUE").selectExpr(
+        "id", "struct(seq, side) AS place", "copy", "record IS NULL AS undeclared"
     )
 
 
+def _repaired_actions(actions: DataFrame, doubtful: Counted, records: Counted) -> DataFrame:
+    """Put ``records`` into the ``doubtful`` ends. Actions without such an end are not shuffled.
+
+    ``records`` has a row for the id of each doubtful end. Any other id's copies are its record.
+    """
+    places = Counted(doubtful.frame.select("place.seq"), doubtful.rows)
+    suspect, sound = sift(actions, places, "seq")
+    for end in ("from", "to"):
+        node, copy = f"{end}_node", record_sql(f"{end}_node.")
+        by_end = records.frame.selectExpr(f"id AS {end}_id", "record", "true AS _listed")
+        found = _with_records(suspect, by_end, records.rows, f"{end}_id")
+        mended = F.expr(f"IF(_listed, coalesce(record, {node}), {copy})")
+        suspect = found.withColumn(node, mended).select(actions.columns)
+        sound = sound.withColumn(node, F.expr(copy))
+    return suspect.unionByName(sound)
+
+
 def _recovered(undeclared_ends: DataFrame) -> DataFrame:
     """``id, record``: the commonest copy among an id's witnesses, and of those the earliest."""
     votes = (
@@ -58,26 +88,21 @@ def repair(snapshot: Snapshot) -> Repair:
     declared = store(
         vertices.selectExpr("id", f"{record_sql()} AS record", "position"), last="max(position)"
     )
-    ends, known = _ends(snapshot.actions), Counted(declared.frame.select("id"), declared.rows)
-    recovered = numbered(_recovered(lookup(ends, known, "id", "anti")), ["id"], "number")
+    doubtful = store(_doubtful_ends(snapshot.actions, declared))
+    recovered = numbered(_recovered(doubtful.frame.where("undeclared")), ["id"], "number")
     position = f"number + {declared.metrics['last'] or 0}L + 1"
     records = declared.frame.selectExpr("*", "'declared' AS source").union(
         recovered.frame.selectExpr("id", "record", position, "'recovered'")
     )
-    weight = _RECORD_WIDTH * (declared.rows + recovered.rows)
-
-    actions = snapshot.actions
-    for end in ("from", "to"):
-        by_end = Counted(records.selectExpr(f"id AS {end}_id", "record"), weight)
-        found, node = lookup(actions, by_end, f"{end}_id"), f"{end}_node"
-        actions = found.withColumn(node, F.coalesce("record", node)).drop("record")
+    ids = doubtful.frame.select("id").distinct()
+    needed = store(_with_records(ids, records.drop("position"), declared.rows + recovered.rows))
 
-    judged = lookup(ends, Counted(records.select("id", "record"), weight), "id")
+    judged = _with_records(doubtful.frame, needed.frame.select("id", "record"), needed.rows)
     rewritten = F.expr("count_if(record IS NOT NULL AND NOT (copy <=> record)) AS rewritten")
-    findings = judged.groupBy("id").agg(rewritten).join(records, "id", "left")
+    findings = _with_records(judged.groupBy("id").agg(rewritten), needed.frame, needed.rows)
     findings = findings.fillna({"source": "unknown"}).where("source != 'declared' OR rewritten > 0")
     nodes = records.selectExpr("position AS seq", "record.*")
     return Repair(
-        Snapshot(nodes, actions.select(snapshot.actions.columns)),
+        Snapshot(nodes, _repaired_actions(snapshot.actions, doubtful, needed)),
         findings.select("id", "source", "rewritten", *[f"record.{name}" for name in ATTRIBUTES]),
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from walkmatch.runtime import limits
-from walkmatch.runtime.scratch import Counted
+from walkmatch.runtime.scratch import Counted, store
 
 _NO_FEWER_PARTITIONS = 2**31 - 1
 
@@ -69,6 +69,26 @@ def flag_present(facts: DataFrame, keys: DataFrame, name: str) -> DataFrame:
     return lookup(facts, present, keys.columns).withColumn(name, F.expr(f"{name} IS NOT NULL"))
 
 
+def sift(facts: DataFrame, keys: Counted, on: str) -> tuple[DataFrame, DataFrame]:
+    """Split ``facts``, without a shuffle, into those that may have one of ``keys`` and the rest.
+
+    The keys set bits in a Bloom filter, a table of 64-bit words within the broadcast limit. More
+    keys only put more facts into the first part. ``facts`` is read once for each part.
+    """
+    words = min(keys.rows // 4 + 1, limits.broadcast_rows(facts.sparkSession))
+    if words < 1:
+        return facts, facts.where("false")
+    word = f"pmod(xxhash64({on}), {words}) AS _word"
+    bits = " | ".join(f"shiftleft(1L, hash({on}, {n}) & 63)" for n in range(3))
+    marks = keys.frame.groupBy(F.expr(word)).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    marked = lookup(facts.selectExpr("*", word), store(marks), "_word")
+    possible = f"(({bits}) & ~coalesce(_bits, 0L)) = 0"
+    return (
+        marked.where(possible).select(facts.columns),
+        marked.where(f"NOT ({possible})").select(facts.columns),
+    )
+
+
 @contextmanager
 def pinned(table: Counted, *keys: str) -> Iterator[DataFrame]:
     """Hold ``table`` ready for many joins on ``keys``.
