@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from walkmatch.runtime import limits
 from walkmatch.runtime.joins import pinned
-from walkmatch.runtime.scratch import Counted, store
+from walkmatch.runtime.scratch import Counted, Stored, store
 
 
 @dataclass(frozen=True)
@@ -23,38 +23,58 @@ class Links:
     _table: DataFrame
     _hubs: DataFrame | None
 
+    def salted(self, rows: DataFrame) -> DataFrame:
+        """Repeat the rows whose ``id`` is a hub for each ``state_salt`` that its links have.
+
+        Without hubs nothing is added. A state that was grouped by ``id`` and that column lies where
+        its links do, so :meth:`leaving` need not shuffle it again.
+        """
+        if self._hubs is None or "state_salt" in rows.columns:
+            return rows
+        return rows.join(self._hubs, F.expr("id = hub"), "left").selectExpr(
+            *rows.columns, "explode(sequence(0, coalesce(salts, 1) - 1)) AS state_salt"
+        )
+
     def leaving(self, state: DataFrame, how: str = "inner", active: str = "true") -> DataFrame:
         """Join each ``active`` row of ``state``, one row per ``id``, to the links that leave it."""
         condition = f"id = src AND {active}"
         if self._hubs is not None:
-            state = state.join(self._hubs, F.expr("id = hub"), "left").selectExpr(
-                *state.columns, "explode(sequence(0, coalesce(salts, 1) - 1)) AS state_salt"
-            )
             condition += " AND state_salt = salt"
-        return state.join(self._table, F.expr(condition), how)
+        return self.salted(state).join(self._table, F.expr(condition), how)
+
+
+def find_hubs(links: Counted, partitions: int) -> Stored:
+    """Each ``hub`` that more links leave than an average partition holds, with its ``salts``."""
+    fair_share = links.rows // partitions + 1
+    sizes = links.frame.groupBy("src").agg(F.expr("count(1) AS size"))
+    return store(
+        sizes.where(f"size > {fair_share}").selectExpr(
+            "src AS hub", f"CAST(ceil(4 * size / {fair_share}) AS INT) AS salts"
+        )
+    )
 
 
 @contextmanager
-def open_links(links: Counted) -> Iterator[Links]:
+def open_links(links: Counted, cached: bool = True) -> Iterator[Links]:
     """Partition ``links`` once for an iteration, dealing out the links of hubs over several keys.
 
     A hub is a source with more links than an average partition. There are fewer hubs than
     partitions, so the list of them is safe to broadcast.
+
+    Spark does not reuse a shuffle that follows a ``cached`` table. A leg that reads the result of a
+    hop twice should do without the cache. The links are then shuffled once per leg.
     """
     hubs, keys = None, ["src"]
     if not links.small:
-        fair_share = links.rows // limits.shuffle_partitions(links.frame.sparkSession) + 1
-        sizes = links.frame.groupBy("src").agg(F.expr("count(1) AS size"))
-        found = store(
-            sizes.where(f"size > {fair_share}").selectExpr(
-                "src AS hub", f"CAST(ceil(4 * size / {fair_share}) AS INT) AS salts"
-            )
-        )
+        found = find_hubs(links, limits.shuffle_partitions(links.frame.sparkSession))
         if found.rows:
             hubs, keys = F.broadcast(found.frame), ["src", "salt"]
             salted = links.frame.join(hubs, F.expr("src = hub"), "left").selectExpr(
                 *links.frame.columns, "pmod(hash(dst), coalesce(salts, 1)) AS salt"
             )
             links = Counted(salted, links.rows)
+    if not cached:
+        yield Links(links.for_join(), hubs)
+        return
     with pinned(links, *keys) as table:
         yield Links(table, hubs)

@@ -13,28 +13,48 @@ from pyspark.sql import functions as F
 from walkmatch.functions.similarity import double_sql
 from walkmatch.operators.graph import build_graph, edge_counts
 from walkmatch.operators.propagation import Links, open_links
-from walkmatch.runtime.scratch import Stored, store
-from walkmatch.runtime.session import concurrently
+from walkmatch.runtime import limits
+from walkmatch.runtime.joins import lookup
+from walkmatch.runtime.scratch import Counted, Stored, store
 
-_HOPS_PER_LEG = 10
+_HOPS_PER_CHECK = 10
+_HOPS_PER_LEG = 5
 
+# Up to this many ids per partition are joined by a hash table, which saves sorting the links.
+_HASHED_IDS = 1_500_000
 
-def _one_more_hop(state: DataFrame, restarts: DataFrame, links: Links) -> DataFrame:
-    """Pass all visits so far along the edges, and start new walkers behind them."""
-    received = links.leaving(state).selectExpr(
-        "dst AS id",
-        "visits * per_edge * edges AS visits",
-        "(aged + visits) * per_edge * edges AS aged",
-        "newest * per_edge * edges AS newest",
+
+def _leg(state: DataFrame, links: Links, hops: range, join_hint: str) -> DataFrame:
+    """Add the terms of some more ``hops`` to the sums.
+
+    Only the newest term travels along the edges, as one number. The sums stay behind, and are
+    joined to the shuffles of all hops at the end.
+    """
+    keys = [column for column in state.columns if column in ("id", "state_salt")]
+    term = state.select(*keys, "newest").hint(join_hint)
+    for hop in hops:
+        sent = links.leaving(term).selectExpr("dst AS id", "newest * share AS newest")
+        addressed = links.salted(sent) if "state_salt" in keys else sent
+        term = addressed.groupBy(*keys).agg(F.expr("sum(newest) AS newest")).hint(join_hint)
+        state = state.join(term.withColumnRenamed("newest", f"term{hop}"), keys, "left")
+    terms = {hop: f"coalesce(term{hop}, 0D)" for hop in hops}
+    return state.selectExpr(
+        *keys,
+        f"visits + {' + '.join(terms.values())} AS visits",
+        f"aged + {' + '.join(f'{hop + 1} * {terms[hop]}' for hop in hops)} AS aged",
+        f"{terms[hops[-1]]} AS newest",
     )
-    rows = received.unionByName(restarts, allowMissingColumns=True)
-    return rows.groupBy("id").agg(*[F.expr(f"sum({c}) AS {c}") for c in rows.columns if c != "id"])
+
+
+def _once_sql(state: DataFrame) -> str:
+    """SQL that picks one row per id, although a hub may have one for each salt."""
+    return "state_salt = 0" if "state_salt" in state.columns else "true"
 
 
 def _store_state(state: DataFrame) -> Stored:
     return store(
         state,
-        total="sum(visits)",
+        total=f"sum(IF({_once_sql(state)}, visits, 0D))",
         newest_share="max(try_divide(newest, visits))",
         mean_age="max(try_divide(aged, visits))",
     )
@@ -66,25 +86,31 @@ def visit_shares(
         "IF(implicit, 0D, 1D) AS visits",
         f"try_divide({double_sql(1 - restart)}, out_degree) AS per_edge",
     )
-    starts, links = concurrently(
-        edges.sparkSession,
-        lambda: store(vertices, total="sum(visits)"),
-        lambda: store(edge_counts(edges)),
-    )
+    starts = store(vertices, total="sum(visits)")
     if not starts.metrics["total"]:
         return starts.frame.where("false").selectExpr("id", "visits AS visit_share")
 
-    restarts = starts.frame.selectExpr("*", "visits AS aged")
-    state = restarts.selectExpr("*", "visits AS newest")
+    sources = Counted(starts.frame.selectExpr("id AS src", "per_edge"), starts.rows)
+    weighed = lookup(edge_counts(edges), sources, "src", "inner")
+    links = store(weighed.selectExpr("src", "dst", "per_edge * edges AS share"))
+    state = starts.frame.selectExpr("id", "visits", "visits AS aged", "visits AS newest")
+    per_partition = starts.rows / limits.shuffle_partitions(edges.sparkSession)
+    join_hint = "shuffle_hash" if per_partition <= _HASHED_IDS else "merge"
     target = tolerance / (1 + tolerance)
     hops, error, saved = 0, math.inf, None
-    with open_links(links) as opened:
+    with open_links(links, cached=False) as opened:
+        # Sending to every salt of a hub saves a shuffle per hop, unless many links enter hubs.
+        if opened.salted(links.frame.selectExpr("dst AS id")).count() <= 2 * links.rows:
+            state = opened.salted(state)
         while error > target:
             likely_needed = math.log(error / target) / -math.log(1 - restart)
-            for _ in range(math.ceil(min(likely_needed, _HOPS_PER_LEG))):
-                state, hops = _one_more_hop(state, restarts, opened), hops + 1
-            previous, saved = saved, _store_state(state)
-            if previous:
-                previous.release()
-            state, error = saved.frame, _relative_error_bound(saved, hops)
-    return state.selectExpr("id", f"visits / {double_sql(saved.metrics['total'])} AS visit_share")
+            check_at = hops + math.ceil(min(likely_needed, _HOPS_PER_CHECK))
+            while hops < check_at:
+                leg = range(hops + 1, min(hops + _HOPS_PER_LEG, check_at) + 1)
+                previous, saved = saved, _store_state(_leg(state, opened, leg, join_hint))
+                if previous:
+                    previous.release()
+                state, hops = saved.frame, leg[-1]
+            error = _relative_error_bound(saved, hops)
+    share = f"visits / {double_sql(saved.metrics['total'])} AS visit_share"
+    return state.where(_once_sql(state)).selectExpr("id", share)
