@@ -8,7 +8,7 @@ separate regions, however many there are.
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from math import ceil
 
 import pyarrow as pa
@@ -44,12 +44,12 @@ def _part(rows: DataFrame, name: str, *fields: str) -> DataFrame:
     return rows.selectExpr("region", f"struct({', '.join(fields)}) AS {name}")
 
 
-def _reachable_pieces(walkers: DataFrame, adjacency: Adjacency) -> DataFrame:
+def _reachable_pieces(walkers: DataFrame, adjacency: Adjacency, most_ids: int | None) -> DataFrame:
     """The ``name`` of each vertex that ``walkers`` can reach, and its connected ``region``."""
     src, dst, here = (_name_sql(*adjacency.by, column) for column in ("src", "dst", "id"))
     links = adjacency.slots.frame.selectExpr(f"{src} AS src", f"{dst} AS dst", "0 AS weight")
     seeds = walkers.selectExpr(f"{here} AS id", "0 AS distance", "0L AS origin").distinct()
-    found = shortest_paths(Counted(links, adjacency.slots.rows), seeds)
+    found = shortest_paths(Counted(links, adjacency.slots.rows), seeds, most_ids)
     reached = store(found.selectExpr("id AS src"))
     pieces = lowest_connected(lookup(links, reached, "src", "semi"))
     labelled = reached.frame.toDF("id").join(pieces, "id", "left")
@@ -72,11 +72,19 @@ class Regions:
 
     @classmethod
     def around(
-        cls, walkers: Counted, step: int, adjacency: Adjacency, hazards: Hazards | None
+        cls,
+        walkers: Counted,
+        step: int,
+        adjacency: Adjacency,
+        hazards: Hazards | None,
+        most_ids: int | None = None,
     ) -> "Regions":
-        """The whole graphs at step 0, and later the pieces that ``walkers`` can still reach."""
-        pieces = store_only(lambda: _reachable_pieces(walkers.frame, adjacency)) if step else None
-        return cls(walkers, step, adjacency, hazards, pieces)
+        """The whole graphs at step 0, and later the pieces that ``walkers`` can still reach.
+
+        ``most_ids`` is that of ``paths.shortest_paths``.
+        """
+        search = partial(_reachable_pieces, walkers.frame, adjacency, most_ids)
+        return cls(walkers, step, adjacency, hazards, store_only(search) if step else None)
 
     def located(self, rows: DataFrame, vertex: str = "id") -> DataFrame:
         """The rows whose ``vertex`` lies in a region, with that ``region``."""
@@ -181,6 +189,6 @@ class Confined:
         return self._finish(Stepper.visits, columns, cap, seed, stop_below)
 
     def counts(self, cap: str, seed: int, stop_below: int) -> DataFrame:
-        """Only the partial sums of ``successes`` and ``failures`` among the :meth:`visits`."""
-        columns = "successes bigint, failures bigint"
+        """Only each task's part of ``walks.MergingWalk.summary`` for the :meth:`visits`."""
+        columns = "starts bigint, visits bigint, last_step int, successes bigint, failures bigint"
         return self._finish(Stepper.counts, columns, cap, seed, stop_below)

@@ -25,6 +25,10 @@ _DOUBLINGS_PER_LEG = 2
 _FLOAT_NOISE = 1e-13
 
 
+class SearchTooWide(Exception):
+    """A search has reached more ids than its caller has a use for."""
+
+
 def _lowest_labels(labels: DataFrame, margin: float = 0.0) -> DataFrame:
     """Each id's least label. A ``fresh`` one must be better by more than a relative ``margin``."""
     label = "struct(distance, origin, fresh)"
@@ -107,7 +111,7 @@ def _with_longer_jumps(links: DataFrame, jumps: Stored | None) -> tuple[DataFram
     return links, jumps
 
 
-def shortest_paths(links: Counted, seeds: DataFrame) -> DataFrame:
+def shortest_paths(links: Counted, seeds: DataFrame, most_ids: int | None = None) -> DataFrame:
     """The least ``distance`` of every ``id`` that a seed reaches, over paths of any length.
 
     After each leg the links that can no longer improve anything are dropped, so late hops read
@@ -118,6 +122,7 @@ def shortest_paths(links: Counted, seeds: DataFrame) -> DataFrame:
         links: ``src, dst, weight``, with weights of at least 0. Repeated pairs only cost time.
         seeds: ``id, distance, origin``, one row per id. Each result row carries the ``origin`` of
             its nearest seed, the lowest on a tie.
+        most_ids: raise :class:`SearchTooWide` rather than go on from more ids than this.
     """
     labels = _store_labels(seeds.selectExpr("id", "distance", "origin", "true AS fresh"))
     margin = _FLOAT_NOISE if dict(labels.frame.dtypes)["distance"] == "double" else 0.0
@@ -126,6 +131,8 @@ def shortest_paths(links: Counted, seeds: DataFrame) -> DataFrame:
         spent = [labels, remaining] if legs else [labels]
         labels, legs = _search_leg(labels, remaining, margin), legs + 1
         if labels.metrics["fresh"]:
+            if most_ids is not None and labels.rows > most_ids:
+                raise SearchTooWide(f"the seeds reach more than {most_ids} ids")
             candidates = remaining.frame
             if legs > _LEGS_BEFORE_JUMPS:
                 candidates, jumps = _with_longer_jumps(candidates, jumps)

@@ -149,10 +149,22 @@ class Stepper:
             )
 
     def counts(self) -> Iterator[pa.RecordBatch]:
-        """A ``walker`` of each lane, with the lane's ``successes`` and ``failures``."""
-        successes, failures = np.zeros((2, len(self._leaders)), np.int64)
+        """A ``walker`` of each lane, with the lane's part of ``walks.MergingWalk.summary``."""
+        counts = np.zeros((5, len(self._leaders)), np.int64)
+        starts, visits, last_step, successes, failures = counts
         for leg in self._legs():
+            np.add.at(starts, leg.lane[leg.step == 0], 1)
+            np.add.at(visits, leg.lane, 1)
+            np.maximum.at(last_step, leg.lane, leg.step)
             np.add.at(successes, leg.lane[leg.success], 1)
             np.add.at(failures, leg.lane[leg.reason == _HALT], 1)
-        walkers = self._walkers.take(self._leaders)
-        yield pa.record_batch({"walker": walkers, "successes": successes, "failures": failures})
+        yield pa.record_batch(
+            {
+                "walker": self._walkers.take(self._leaders),
+                "starts": starts,
+                "visits": visits,
+                "last_step": pa.array(last_step, pa.int32()),
+                "successes": successes,
+                "failures": failures,
+            }
+        )

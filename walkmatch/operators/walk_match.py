@@ -15,7 +15,6 @@ from walkmatch.functions.draws import draw_sql
 from walkmatch.operators.matching import each_threshold_sql, index_matches
 from walkmatch.operators.sampling import VertexIndex, sample_neighbor
 from walkmatch.operators.terrain import Hazards, Terrain
-from walkmatch.operators.visits import OUTCOME_COUNTS
 from walkmatch.operators.walks import MergingWalk
 from walkmatch.runtime.scratch import Counted, store
 from walkmatch.runtime.session import concurrently
@@ -134,10 +133,4 @@ def sweep_settings(
     multiple.
     """
     walk, starts = _runs(baseline, observed, edges, thresholds, walker_counts, settings)
-    visits = walk.visits(starts).frame
-    return visits.groupBy("threshold", "walkers").agg(
-        F.expr("count_if(step = 0) AS starts"),
-        F.expr("count(1) AS visits"),
-        F.expr("max(step) AS last_step"),
-        *map(F.expr, OUTCOME_COUNTS),
-    )
+    return walk.summary(starts, ["threshold", "walkers"])
