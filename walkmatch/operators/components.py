@@ -21,11 +21,19 @@ _EDGES_PER_PEELED_ID = 16
 _NEIGHBORS = ("first_in", "last_in", "first_out", "last_out")
 
 
+def _with_labels(rows: DataFrame, labels: Counted, on: str, how: str = "left") -> DataFrame:
+    """A lookup that broadcasts by the number of ``labels``, never by the size of their files.
+
+    Labels repeat, so millions of them fit a few megabytes, but take far more as a hash table.
+    """
+    return lookup(rows, labels if labels.small else labels.frame.hint("merge"), on, how)
+
+
 def _label_ends(edges: DataFrame, labels: Counted, how: str = "inner") -> DataFrame:
     """Add ``src_label`` and ``dst_label`` from a table of ``id, label``."""
     for end in ("src", "dst"):
         named = labels.frame.selectExpr(f"id AS {end}", f"label AS {end}_label")
-        edges = lookup(edges, Counted(named, labels.rows), end, how)
+        edges = _with_labels(edges, Counted(named, labels.rows), end, how)
     return edges
 
 
@@ -158,7 +166,8 @@ def _put_back(peeled: DataFrame, labels: Counted) -> DataFrame:
     rows = peeled.dropna()
     for end in _NEIGHBORS:
         named = Counted(labels.frame.withColumnRenamed("id", end), labels.rows)
-        rows = lookup(rows, named, end).withColumn(end, F.coalesce("label", end)).drop("label")
+        rows = _with_labels(rows, named, end)
+        rows = rows.withColumn(end, F.coalesce("label", end)).drop("label")
     label = """CASE WHEN first_in IN (first_out, last_out) THEN first_in
                     WHEN last_in IN (first_out, last_out) THEN last_in END AS label"""
     return rows.selectExpr("id", label).where("label IS NOT NULL")
@@ -204,7 +213,7 @@ def strong_components(ids: DataFrame, edges: DataFrame) -> DataFrame:
     Returns ``id``, the group's lowest id as ``group_id``, ``group_size``, whether a walker can
     circle in the group (``cyclic``) and whether no edge leaves it (``closed``).
     """
-    labelled = ids.join(_cycle_labels(edges), "id", "left")
+    labelled = ids.join(_cycle_labels(edges).hint("merge"), "id", "left")
     members = store(labelled.selectExpr("id", "coalesce(label, id) AS label"))
     leaving = _label_ends(edges, members).selectExpr(
         "src_label AS label", "src_label = dst_label AS stays"
