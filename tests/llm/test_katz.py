@@ -1,5 +1,6 @@
 import math
 import random
+import zlib
 from collections import Counter, defaultdict
 
 import pytest
@@ -7,6 +8,7 @@ import pytest
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, lowered, with_clashes, words_of
 from tests.support.builders import frame
 from tests.support.compare import assert_rows, rows_of
+from tests.support.events import recorded
 from walkmatch.llm.katz import KatzModel, good_turing
 from walkmatch.llm.queries import language_model_scores
 
@@ -84,6 +86,40 @@ def test_scores_equal_the_textbook_recursion_however_routed(spark, monkeypatch,
         assert sum(plain.probability(context, token) for token in vocabulary) == pytest.approx(1)
 
 
+@pytest.mark.parametrize("order, fan_out", [(1, 99), (3, 99), (2, 2)])
+def test_training_scores_equal_the_textbook_recursion(spark, monkeypatch, order, fan_out):
+    monkeypatch.setattr("walkmatch.llm.ngram_tables.FAN_OUT", fan_out)
+    texts = zipf_texts(1, 60) + ODD_TEXTS[:6] * 2
+    model = KatzModel.fit(documents(spark, texts), order, chunk_tokens=100, score_training=True)
+    plain = PlainKatz(texts, order)
+    expected = [(id, *plain.row(text)) for id, text in enumerate(texts)]
+    assert_rows(model.training_scores.drop("perplexity"), expected, tolerance=1e-9)
+
+
+def test_fitting_sends_the_n_grams_to_their_shards_once(spark, tmp_path):
+    rng = random.Random(4)
+    texts = [" ".join(f"w{rng.randrange(1000)}" for _ in range(1000)) for _ in range(100)]
+    bigrams = len({gram for text in texts for gram in grams(text, 2)})
+    with recorded(spark, tmp_path / "log") as work:
+        KatzModel.fit(documents(spark, texts).coalesce(1))
+    # A key takes about 7 bytes, and a token on the way to its answers 2.
+    assert work.bytes_shuffled < 12 * bigrams
+
+
+def test_every_row_is_scored_once_whatever_its_id_and_text(spark, tmp_path):
+    rows = [*enumerate(zipf_texts(5, 40) + [None, ""])]
+    rows += [*rows[:15], (None, "w1 unheard"), (None, None)]
+    docs = frame(spark, "doc_id bigint, text string", rows)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    held_out = {id: None if id is None else zlib.crc32(b"%d" % id) % 7 == 2 for id, _ in rows}
+    plain = PlainKatz([text for id, text in rows if held_out[id] is False], 2)
+    assert_rows(
+        language_model_scores(spark, str(tmp_path)).drop("train_tokens", "perplexity"),
+        [(id, held_out[id], *plain.row(text)) for id, text in rows],
+        tolerance=1e-9,
+    )
+
+
 def test_discounts_free_the_mass_of_the_singletons():
     seen = [1000, 300, 150, 90, 60, 40]
     freed = sum((1 - good_turing(seen)[count]) * count * n for count, n in enumerate(seen, 1))
@@ -104,6 +140,7 @@ def test_a_saved_model_scores_alike_whatever_the_ids(spark, tmp_path):
 def test_a_model_of_nothing_knows_only_the_unknown_word(spark):
     docs = documents(spark, ["some words"])
     assert by_id(KatzModel.fit(docs.limit(0)).score(docs), "n_known", "score") == [(0, 0.0)]
+    assert KatzModel.fit(docs.limit(0), score_training=True).training_scores.isEmpty()
 
 
 def test_held_out_texts_are_likelier_than_under_add_one_unigrams(spark, sample_dir):

@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from walkmatch.llm.ngram_tables import BLOCKS, Chunk, Corpus, Table, blocks
+from walkmatch.llm.ngram_tables import BLOCKS, Answers, Chunk, Corpus, Sums, Table, blocks
 from walkmatch.runtime import files
-from walkmatch.runtime.scratch import Stored, short_lived_shuffles, store, store_only
+from walkmatch.runtime.scratch import short_lived_shuffles, store_only
 
 CHUNK_TOKENS = 1 << 21
 
@@ -70,14 +70,19 @@ class Summary:
 def _backed_off(
     summary: Summary, order: int, chunk: Chunk, found: dict, tokens: np.ndarray
 ) -> np.ndarray:
-    """The probabilities of the ``tokens`` at some positions, given ``order - 1`` before each."""
+    """The probabilities of the ``tokens`` at some positions, given ``order - 1`` before each.
+
+    A training text has no unseen n-gram, so its chunk is told the contexts' totals but no weights.
+    """
     counts = found[f"counts {order}"][0, chunk.grams(order).of_token[tokens]]
     if order == 1:
         return summary.unigram(counts)
-    totals, weights = found[f"contexts {order}"][:, chunk.contexts(order).of_token[tokens]]
-    result, unseen = summary.discounted(order, counts) / np.maximum(totals, 1), counts == 0
-    shorter = _backed_off(summary, order - 1, chunk, found, tokens[unseen])
-    result[unseen] = np.where(totals > 0, weights, 1)[unseen] * shorter
+    contexts = found[f"contexts {order}"][:, chunk.contexts(order).of_token[tokens]]
+    result, unseen = summary.discounted(order, counts) / np.maximum(contexts[0], 1), counts == 0
+    if unseen.any():
+        totals, weights = contexts[:, unseen]
+        shorter = _backed_off(summary, order - 1, chunk, found, tokens[unseen])
+        result[unseen] = np.where(totals > 0, weights, 1) * shorter
     return result
 
 
@@ -90,7 +95,7 @@ def _probabilities(summary: Summary, order: int, chunk: Chunk, found: dict) -> n
     return result
 
 
-def _count(corpus: Corpus, order: int, max_discounted: int) -> Stored:
+def _count(corpus: Corpus, order: int, max_discounted: int) -> Sums:
     """The table of counts of one order, with the number of its n-grams and of the rare ones."""
     first_cut, shards, rare = corpus.first_cut, corpus.shards, range(1, max_discounted + 2)
 
@@ -98,13 +103,14 @@ def _count(corpus: Corpus, order: int, max_discounted: int) -> Stored:
         keys, counts = chunk.counts(order)
         return blocks(chunk.number, first_cut, keys, counts[None])
 
-    def with_census(keys: np.ndarray, counts: np.ndarray) -> pa.Table:
+    def with_census(keys: np.ndarray, counts: np.ndarray) -> tuple[pa.Table, np.ndarray]:
         census = [len(keys), *(np.count_nonzero(counts == count) for count in rare)]
-        return blocks(0, shards, keys, counts).append_column("census", pa.array([census]))
+        block = blocks(0, shards, keys, counts).append_column("census", pa.array([census]))
+        return block, counts[0]
 
     parts, schema = corpus.map(tally, BLOCKS), f"{BLOCKS}, census array<bigint>"
     sums = ", ".join(f"coalesce(sum(census[{place}]), 0)" for place in (0, *rare))
-    return store(corpus.summed(parts, np.int64, with_census, schema), census=f"array({sums})")
+    return corpus.summed(parts, np.int64, with_census, schema, census=f"array({sums})")
 
 
 def _context_sums(
@@ -120,8 +126,7 @@ def _context_sums(
     add = partial(np.bincount, contexts.of_token, minlength=len(contexts.keys))
     freed = add((1 - summary.discounted(order, counts) / counts)[places])
     covered = add(_probabilities(summary, order - 1, chunk, found) / counts[places])
-    sums = np.array([add(), freed, covered])
-    return contexts.keys[sums[0] > 0], sums[:, sums[0] > 0]
+    return contexts.keys, np.array([add(), freed, covered])
 
 
 def _scores(summary: Summary, order: int, chunk: Chunk, found: dict) -> pa.Table:
@@ -139,6 +144,11 @@ def _scores(summary: Summary, order: int, chunk: Chunk, found: dict) -> pa.Table
     )
 
 
+def _with_perplexity(scores: DataFrame, id: str) -> DataFrame:
+    perplexity = F.expr("pow(10, -score / n_tokens) AS perplexity")
+    return scores.select(F.col("id").alias(id), *scores.columns[:-1], perplexity)
+
+
 @dataclass(frozen=True)
 class KatzModel:
     """A trained model.
@@ -146,11 +156,13 @@ class KatzModel:
     Attributes:
         counts: for each order from 1, the count of every n-gram.
         contexts: for each order from 2, the total and the backoff weight of every context.
+        training_scores: the :meth:`score` of the training texts, if :meth:`fit` was asked for it.
     """
 
     summary: Summary
     counts: list[DataFrame]
     contexts: list[DataFrame]
+    training_scores: DataFrame | None = None
 
     @classmethod
     def fit(
@@ -161,12 +173,16 @@ class KatzModel:
         id: str = "doc_id",
         text: str = "text",
         chunk_tokens: int = CHUNK_TOKENS,
+        score_training: bool = False,
     ) -> "KatzModel":
         """Count every n-gram up to ``order`` in every whole text. None is pruned.
 
         Tokens are the words between ASCII white space, with A-Z lower-cased, and then an end mark.
         A null or empty text is only that mark. Repeated rows count each time. A model of no texts
         knows only the unknown word, which has probability 1.
+
+        ``score_training`` fills in ``training_scores``. That costs far less than scoring the same
+        texts afterwards, because they are already tokenised and know their counts.
         """
         if order < 1 or max_discounted < 1:
             raise ValueError("order and max_discounted have to be at least 1")
@@ -176,9 +192,15 @@ class KatzModel:
             census = [list(table.metrics["census"]) for table in counts]
             summary = Summary(corpus.tokens, census[0][0], corpus.shards, [c[1:] for c in census])
             model = cls(summary, [table.frame.drop("census") for table in counts], [])
+            known = {"counts 1": counts[0].answers}
             for n in range(2, order + 1):
-                contexts = store_only(partial(model._weigh_contexts, corpus, n))
+                known[f"counts {n}"] = counts[n - 1].answers
+                contexts = model._weigh_contexts(corpus, n, known)
+                known[f"contexts {n}"] = contexts.answers
                 model = replace(model, contexts=[*model.contexts, contexts.frame])
+            if score_training:
+                scores = store_only(partial(model._score_chunks, corpus, known)).frame
+                model = replace(model, training_scores=_with_perplexity(scores, id))
             corpus.chunks.release()
         return model
 
@@ -194,21 +216,27 @@ class KatzModel:
             wanted[f"contexts {n}"] = contexts, lambda chunk, n=n: chunk.contexts(n).keys
         return wanted
 
-    def _weigh_contexts(self, corpus: Corpus, order: int) -> DataFrame:
+    def _weigh_contexts(self, corpus: Corpus, order: int, known: dict[str, Answers]) -> Sums:
         summary, first_cut = self.summary, corpus.first_cut
 
         def part(chunk: Chunk, found: dict) -> pa.Table:
             return blocks(chunk.number, first_cut, *_context_sums(summary, order, chunk, found))
 
-        def weigh(keys: np.ndarray, sums: np.ndarray) -> pa.Table:
+        def weigh(keys: np.ndarray, sums: np.ndarray) -> tuple[pa.Table, np.ndarray]:
             totals, freed, covered = sums
             totals, freed = totals + (freed == 0), freed + (freed == 0)
             weights = freed / totals / np.maximum(1 - covered, np.finfo(float).eps)
-            return blocks(0, summary.shards, keys, np.array([totals, weights]))
+            return blocks(0, summary.shards, keys, np.array([totals, weights])), totals
 
-        parts = corpus.map_with(self._wanted(order), part, BLOCKS)
+        parts = corpus.map_with(known, part, BLOCKS)
         return corpus.summed(parts, np.float64, weigh, BLOCKS)
 
+    def _score_chunks(self, corpus: Corpus, known: dict[str, Answers]) -> DataFrame:
+        schema = StructType.fromDDL(
+            "n_tokens bigint, n_known bigint, base_score double, score double"
+        ).add("id", corpus.chunks.frame.schema["ids"].dataType.elementType)
+        return corpus.map_with(known, partial(_scores, self.summary, len(self.counts)), schema)
+
     def score(
         self,
         docs: DataFrame,
@@ -223,21 +251,15 @@ class KatzModel:
         add-one unigrams, to compare with. There is one row per input row, also for null and
         repeated ids, and none for an empty table. Other columns are ignored.
         """
-        order = len(self.counts)
+        wanted = self._wanted(len(self.counts))
 
         def build() -> DataFrame:
             corpus = Corpus.encode(docs, id, text, chunk_tokens)
-            schema = StructType.fromDDL(
-                "n_tokens bigint, n_known bigint, base_score double, score double"
-            ).add("id", corpus.chunks.frame.schema["ids"].dataType.elementType)
-            return corpus.map_with(
-                self._wanted(order), partial(_scores, self.summary, order), schema
-            )
+            known = {name: corpus.look_up(*request) for name, request in wanted.items()}
+            return self._score_chunks(corpus, known)
 
         with short_lived_shuffles(docs.sparkSession):
-            scores = store_only(build).frame
-        perplexity = F.expr("pow(10, -score / n_tokens) AS perplexity")
-        return scores.select(F.col("id").alias(id), *scores.columns[:-1], perplexity)
+            return _with_perplexity(store_only(build).frame, id)
 
     def save(self, folder: str) -> None:
         """Write the model to a new folder, with its tables partitioned by kind and order."""

@@ -3,7 +3,8 @@
 A corpus is held in *chunks* of whole documents. An n-gram is known by a 64-bit hash, and a table is
 cut into *shards* by ranges of that hash. A chunk sends each shard one packed row with its distinct
 n-grams, either to add to their values or to ask for them. However frequent an n-gram is, it so
-reaches its shard at most once per chunk, and no token is ever a row of its own.
+reaches its shard at most once per chunk, and no token is ever a row of its own. A shard that adds
+up values answers their senders in the same pass, so that they need not send those keys again.
 
 With millions of shards, such rows would dwindle to single n-grams. So nothing is cut into more than
 ``FAN_OUT`` rows at once. Beyond that, rows go to *relays*, each of which merges one wide range of
@@ -94,7 +95,10 @@ class Chunk:
             shorter = self.grams(order - 1)
             places = np.roll(shorter.of_token, 1) + 1
             places[self.first] = 0
-            self._contexts[order] = Grams(np.insert(shorter.keys, 0, _START), places)
+            keys = np.insert(shorter.keys, 0, _START)
+            used = np.zeros(len(keys), bool)
+            used[places] = True
+            self._contexts[order] = Grams(keys[used], (used.cumsum(dtype=np.int32) - 1)[places])
         return self._contexts[order]
 
     def _keys(self, order: int) -> np.ndarray:
@@ -162,17 +166,18 @@ def _keys_of(rows: pa.Table) -> list[np.ndarray]:
     return [_unpack_keys(packed) for packed in rows["keys"].to_pylist()]
 
 
-def _add_up(rows: pa.Table, dtype: type) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys of some rows of ``BLOCKS``, and the sums of their values."""
+def _add_up(rows: pa.Table, dtype: type) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The distinct keys of rows of ``BLOCKS``, their sums, and the places of each row's keys."""
     keys, values = _keys_of(rows), [_unpack(one, dtype) for one in rows["values"].to_pylist()]
     columns = np.hstack([own.reshape(-1, len(key)) for key, own in zip(keys, values)])
     grams = Grams.of(np.concatenate(keys))
-    return grams.keys, np.array([np.bincount(grams.of_token, row) for row in columns], dtype)
+    sums = np.array([np.bincount(grams.of_token, row) for row in columns], dtype)
+    return grams.keys, sums, np.split(grams.of_token, np.cumsum([len(key) for key in keys])[:-1])
 
 
 def _relayed_sums(by_relay: GroupedData, shards: int, dtype: type) -> DataFrame:
     def relay(rows: pa.Table) -> pa.Table:
-        return blocks(rows["receiver"][0].as_py(), shards, *_add_up(rows, dtype))
+        return blocks(rows["receiver"][0].as_py(), shards, *_add_up(rows, dtype)[:2])
 
     return by_relay.applyInArrow(relay, BLOCKS)
 
@@ -216,6 +221,24 @@ class Table:
     dtype: type
 
 
+@dataclass(frozen=True)
+class Answers:
+    """``width`` numbers for each key that a chunk has sent, in rows addressed to that chunk."""
+
+    frame: DataFrame
+    width: int
+    dtype: type
+
+
+@dataclass(frozen=True)
+class Sums:
+    """A table that was added up from chunks, its aggregates, and the answers to those chunks."""
+
+    frame: DataFrame
+    metrics: dict
+    answers: Answers
+
+
 @dataclass(frozen=True)
 class Corpus:
     """Tokenised documents, stored as chunks."""
@@ -283,12 +306,36 @@ class Corpus:
         receiver = F.expr(f"shard * {lanes}L + pmod(hash(sender), {lanes})")
         return rows.withColumn("receiver", receiver).groupBy("receiver")
 
-    def summed(self, parts: DataFrame, dtype: type, finish: Callable, schema: str) -> DataFrame:
-        """Add up the chunks' ``parts`` by key, and ``finish`` the keys and sums of each shard."""
+    def summed(
+        self, parts: DataFrame, dtype: type, finish: Callable, schema: str, **metrics: str
+    ) -> Sums:
+        """Add up the chunks' ``parts`` by key, store the table, and answer each chunk.
+
+        ``finish`` takes the keys and sums of a shard. It returns the shard's row of the table, and
+        for each key the one number that its senders get back.
+        """
+
+        def add_and_answer(rows: pa.Table) -> pa.Table:
+            keys, sums, places = _add_up(rows, dtype)
+            block, told = finish(keys, sums)
+            found = pa.array([_pack(told[own]) for own in places], pa.binary())
+            answers = rows.select(["sender", "shard"]).append_column("values", found)
+            return pa.concat_tables([block, answers], promote_options="default")
+
+        relayed = {}
         for ranges, finer in pairwise(_hops(self.shards)):
-            parts = _relayed_sums(self._addressed(parts, ranges), finer, dtype)
-        by_shard = parts.groupBy("shard")
-        return by_shard.applyInArrow(lambda rows: finish(*_add_up(rows, dtype)), schema)
+            relayed[ranges] = store(parts)
+            parts = _relayed_sums(self._addressed(relayed[ranges].frame, ranges), finer, dtype)
+        both = parts.groupBy("shard").applyInArrow(add_and_answer, schema)
+        stored = store(both.selectExpr("*", "keys IS NULL AS is_answer"), **metrics)
+        answers = stored.frame.where("is_answer").select("sender", "shard", "values")
+        for ranges, sent in reversed(relayed.items()):
+            by_relay = answers.withColumnRenamed("sender", "receiver").groupBy("receiver")
+            paired = self._addressed(sent.frame.drop("values"), ranges).cogroup(by_relay)
+            answers = store(paired.applyInArrow(partial(_answer, 1, dtype), _ANSWERS)).frame
+            sent.release()
+        table = stored.frame.where("NOT is_answer").drop("is_answer")
+        return Sums(table, stored.metrics, Answers(answers, 1, dtype))
 
     def _answers(self, table: Table, questions: DataFrame, hops: list[int]) -> DataFrame:
         """For each row of ``questions``, the values of its keys; 0 for unknown keys."""
@@ -303,28 +350,27 @@ class Corpus:
         paired = self._addressed(questions, hops[0]).cogroup(source.groupBy("receiver"))
         return paired.applyInArrow(partial(_answer, table.width, table.dtype), _ANSWERS)
 
-    def _look_up(self, table: Table, keys_of: Callable[[Chunk], np.ndarray]) -> Stored:
+    def look_up(self, table: Table, keys_of: Callable[[Chunk], np.ndarray]) -> Answers:
+        """Ask a table for the ascending keys that each chunk wants."""
         hops = _hops(table.shards)
         questions = self.map(
             lambda chunk: blocks(chunk.number, hops[0], keys_of(chunk)), _QUESTIONS
         )
-        return store_only(partial(self._answers, table, questions, hops))
+        answers = store_only(partial(self._answers, table, questions, hops))
+        return Answers(answers.frame, table.width, table.dtype)
 
     def map_with(
         self,
-        wanted: Mapping[str, tuple[Table, Callable[[Chunk], np.ndarray]]],
+        known: Mapping[str, Answers],
         function: Callable[[Chunk, dict[str, np.ndarray]], pa.Table],
         schema: StructType | str,
     ) -> DataFrame:
-        """Like :meth:`map`, but first look up the ascending keys that each chunk wants in tables.
+        """Like :meth:`map`, with each chunk's answers from :meth:`look_up` or :meth:`summed`.
 
-        ``function`` also gets, under the same names, the values in the order of those keys.
+        ``function`` also gets, under the same names, the values in the order of the keys sent.
         """
-        layouts = {name: (table.width, table.dtype) for name, (table, _) in wanted.items()}
-        answers = [
-            self._look_up(*request).frame.withColumn("name", F.lit(name))
-            for name, request in wanted.items()
-        ]
+        layouts = {name: (one.width, one.dtype) for name, one in known.items()}
+        answers = [one.frame.withColumn("name", F.lit(name)) for name, one in known.items()]
 
         def apply(chunk: pa.Table, found: pa.Table) -> pa.Table:
             values = {

@@ -79,8 +79,9 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each document with a backoff model of the corpus, of which a seventh is held out."""
     docs, held_out = table(spark, data_dir, "documents"), _in_fold(7, 2)
-    model = KatzModel.fit(docs.where(~held_out))
-    return model.score(docs).select(
+    model = KatzModel.fit(docs.where(~held_out), score_training=True)
+    other_scores = model.score(docs.where(held_out | held_out.isNull()))
+    return model.training_scores.unionByName(other_scores).select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",
