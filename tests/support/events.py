@@ -18,6 +18,7 @@ class Work:
     rows_written: int = 0
     rows_read_to_broadcast: int = 0
     most_task_rows: int = 0
+    rows_shuffled: int = 0
     bytes_shuffled: int = 0
     plans: list[str] = field(default_factory=list)
 
@@ -54,6 +55,7 @@ def recorded(spark: SparkSession, folder: Path) -> Iterator[Work]:
             work.rows_written += metrics["Output Metrics"]["Records Written"]
             work.rows_read_to_broadcast += rows if event["Stage ID"] in broadcasts else 0
             work.most_task_rows = max(work.most_task_rows, rows)
+            work.rows_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
             work.bytes_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
         if plan := event.get("physicalPlanDescription"):
             work.plans.append(plan)

@@ -22,13 +22,15 @@ def test_numbers_follow_the_order_across_slices(spark):
     assert_rows(result.frame, [(*row, number) for number, row in enumerate(sorted(rows))])
 
 
-def test_running_aggregates_leave_out_the_row_itself(spark):
+@pytest.mark.parametrize("size", [None, 0, 300, 30_000])
+def test_running_aggregates_leave_out_the_row_itself(spark, size):
     rows = sorted(keyed_rows(2, 300))
     result = running(
         frame(spark, "k int, t int, n int", rows),
         ["k", "t", "n"],
         before={"total": ("sum", "n"), "most": ("max", "n")},
         after={"least": ("min", "n")},
+        size=size,
     )
     n = [row[2] for row in rows]
     expected = [
@@ -38,7 +40,8 @@ def test_running_aggregates_leave_out_the_row_itself(spark):
     assert_rows(result, expected)
 
 
-def test_ranges_include_both_ends_and_stay_in_their_group(spark):
+@pytest.mark.parametrize("size", [None, 500])
+def test_ranges_include_both_ends_and_stay_in_their_group(spark, size):
     points = keyed_rows(3, 300)
     ranges = [(k, n, t, t + n % 5) for k, t, n in keyed_rows(4, 100)]
     result = count_in_ranges(
@@ -46,6 +49,7 @@ def test_ranges_include_both_ends_and_stay_in_their_group(spark):
         frame(spark, "k int, position int, weight int", points),
         ["weight"],
         by=["k"],
+        size=size,
     )
     expected = [
         (name, sum(w for key, position, w in points if key == k and low <= position <= high))

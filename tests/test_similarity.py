@@ -9,6 +9,8 @@ from hypothesis import strategies as st
 from tests.support.brute_force import is_match
 from tests.support.builders import frame
 from tests.support.compare import assert_rows, rows_of
+from tests.support.events import recorded
+from tests.support.settings import AS_IF_LARGE, configured
 from walkmatch.functions.similarity import (
     band_cells_sql,
     cell_sql,
@@ -100,6 +102,40 @@ def test_crowded_values_are_joined_and_counted_in_full(spark, either_size):
     )
 
 
+@pytest.mark.parametrize("sizes", [(200, 300), (0, 20), (20, 0)])
+def test_a_sweep_accounts_for_every_vertex_whatever_its_value(spark, either_size, sizes):
+    odd = [None, None, math.nan, math.inf, -math.inf, 0.0, -0.0, 1e-30, 1e300]
+    seen, known = ((odd + crowded_values(seed, 300))[:size] for seed, size in enumerate(sizes))
+    thresholds = [-math.inf, 0.9, 0.999, 0.999, 1.0]
+
+    def row(threshold: float) -> tuple:
+        n = [sum(is_match(a, b, threshold) for b in known) for a in seen]
+        return threshold, sum(n), n.count(0), n.count(1), sum(k > 1 for k in n), max(n, default=0)
+
+    swept = matching.sweep_thresholds(vertices(spark, seen), vertices(spark, known), thresholds)
+    assert_rows(swept, map(row, set(thresholds)))
+
+
+def test_a_sweep_sorts_each_end_of_a_band_once_and_no_empty_band(spark, as_if_large, tmp_path):
+    many, one = vertices(spark, [n / 7 for n in range(5000)]), vertices(spark, [0.0])
+    with recorded(spark, tmp_path / "log") as work:
+        swept = matching.sweep_thresholds(many, one, [0.99, 1.0]).toArrow()
+    assert_rows(swept, [(0.99, 1, 4999, 1, 0, 1), (1.0, 0, 5000, 0, 0, 0)])
+    # A value moves once to be counted, as two ends, and once more as its number of matches.
+    assert work.rows_shuffled < 5 * 5000
+
+
+def test_a_sweep_spreads_equal_points_and_equal_ends_over_tasks(spark, tmp_path):
+    ids = spark.range(8000, numPartitions=8)
+    tiny = ids.selectExpr("id", "id * 1e-30D AS stored_value", "true AS valuable")
+    clones = ids.selectExpr("id", "0D AS stored_value", "true AS valuable")
+    eight_slices = {**AS_IF_LARGE, "spark.sql.shuffle.partitions": "8"}
+    with configured(spark, eight_slices), recorded(spark, tmp_path / "log") as work:
+        swept = matching.sweep_thresholds(tiny, clones, [0.9]).toArrow()
+    assert_rows(swept, [(0.9, 8000 * 8000, 0, 0, 8000, 8000)])
+    assert work.most_task_rows < 5000
+
+
 def test_nearest_match_prefers_the_lower_value_and_the_lowest_id(spark, either_size):
     left, right = vertices(spark, [2.0, 1.0, 9.0, math.inf]), vertices(spark, [3.0, 1.0, 1.0])
     nearest = matching.nearest_match(left, right).select("id", "match_id", "score")

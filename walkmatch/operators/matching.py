threshold_sweep: shuffle the ends of match bands once

Symptom: The sweep shuffled 142 MB to compare 12 MB of node records.
Evidence: 2.6 million band ends and points were shuffled by range (55 MB), stored, and shuffled again for the window (55 MB). Each end carried a random tie-break hash, and 0.5 million belonged to bands that can match nothing.
Fix: The sweep stores its values instead of their ends. running() takes an optional size, cuts its slices from a sample and shuffles once. Ends are told apart by their own columns instead of a hash, and empty bands count as unmatched without being sorted. Equal values still spread over tasks.
Effect: at 1 GB of input CPU 436 -> 463 s, shuffle 1.40 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.26 GB, longest task 11 -> 4 s, peak JVM execution memory of a task 570 -> 101 MB; at 6 GB of input CPU 1608 -> 1146 s, shuffle 8.43 -> 3.74 GB, spill 0.00 -> 0.00 GB, read 2.70 -> 1.53 GB, longest task 37 -> 14 s, peak JVM execution memory of a task 805 -> 403 MB; with hot keys, at 1 GB of input CPU 473 -> 448 s, shuffle 1.40 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.26 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 570 -> 101 MB.

@@ -88,11 +88,18 @@ def _points(vertices: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def count_within(
-    left: DataFrame, right: DataFrame, tolerance: str = "tolerance", by: Sequence[str] = ()
+    left: DataFrame,
+    right: DataFrame,
+    tolerance: str = "tolerance",
+    by: Sequence[str] = (),
+    size: int | None = None,
 ) -> DataFrame:
-    """:func:`match_counts` for a ``tolerance_sql``, or for a column ``tolerance`` of them."""
+    """:func:`match_counts` for a ``tolerance_sql``, or for a column ``tolerance`` of them.
+
+    ``size`` is that of ``count_in_ranges``: two for each ``left`` row and one for each ``right``.
+    """
     bands = with_band(left, "stored_value", tolerance).drop("tolerance")
-    counts = count_in_ranges(bands, _points(right, by), _COUNTS, by)
+    counts = count_in_ranges(bands, _points(right, by), _COUNTS, by, size)
     return counts.drop("n_matches_below", "n_valuable_below")
 
 
@@ -148,17 +155,25 @@ def reconcile(observed: DataFrame, baseline: DataFrame, threshold: float = THRES
 def sweep_thresholds(
     observed: DataFrame, baseline: DataFrame, thresholds: Sequence[float]
 ) -> DataFrame:
-    """One row per threshold with its number of pairs and of unmatched and ambiguous vertices."""
+    """One row per threshold with its number of pairs and of unmatched and ambiguous vertices.
+
+    Values and thresholds that can match nothing are not sorted. They count as unmatched.
+    """
     each_threshold = each_threshold_sql(thresholds)
-    values = observed.groupBy("stored_value").agg(F.expr("count(1) AS vertices"))
-    counts = count_within(values.selectExpr("*", each_threshold), baseline)
+    per_value = observed.groupBy("stored_value").agg(F.expr("count(1) AS vertices"))
+    values = store(per_value, vertices="sum(vertices)")
+    known = store(baseline.select("id", "stored_value", "valuable"))
+    cases = values.frame.where(HAS_VALUE).selectExpr("*", each_threshold)
+    size = 2 * len(set(thresholds)) * values.rows + known.rows
+    counts = count_within(cases.where("tolerance.radius IS NOT NULL"), known.frame, size=size)
     zeros = observed.sparkSession.sql(f"SELECT {each_threshold}, 0L AS vertices, 0L AS n_matches")
+    total = values.metrics["vertices"] or 0
     return (
         counts.unionByName(zeros, allowMissingColumns=True)
         .groupBy("threshold")
         .agg(
             F.expr("sum(n_matches * vertices) AS pairs"),
-            F.expr("sum(IF(n_matches = 0, vertices, 0)) AS unmatched"),
+            F.expr(f"{total}L - sum(IF(n_matches > 0, vertices, 0)) AS unmatched"),
             F.expr("sum(IF(n_matches = 1, vertices, 0)) AS single"),
             F.expr("sum(IF(n_matches > 1, vertices, 0)) AS ambiguous"),
             F.expr("max(n_matches) AS max_matches"),

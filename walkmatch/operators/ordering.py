@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from walkmatch.runtime import limits
 from walkmatch.runtime.scratch import Counted, store
 
 # An aggregate function (sum, min or max) and the SQL expression that it is applied to.
@@ -22,6 +23,9 @@ _COMBINE = {"sum": "{} + coalesce({}, 0)", "min": "least({}, {})", "max": "great
 # monotonically_increasing_id() counts a partition's rows in its low 33 bits.
 _ROW_BITS = 33
 
+# The sample that slices are cut from is as large as that of Spark's own range partitioner.
+_SAMPLE_PER_SLICE, _LARGEST_SAMPLE = 300, 3_000_000
+
 
 def _earlier_rows_sql(order: Sequence[str], direction: str, partition: str = "") -> str:
     ordering = ", ".join(f"{column} {direction}" for column in order)
@@ -50,24 +54,51 @@ def numbered(rows: DataFrame, order: Sequence[str], name: str) -> Counted:
     return Counted(shifted.selectExpr(*rows.columns, f"{name} + _offset AS {name}"), sliced.rows)
 
 
+def _sliced_in_place(rows: DataFrame, order: Sequence[str], size: int, slices: int) -> DataFrame:
+    """Give about ``size`` rows their ``_slice``, by binary search among quantiles of ``order``.
+
+    The quantiles come from a sample. It decides only how even the slices are.
+    """
+    key = F.struct(*order)
+    share = min(_SAMPLE_PER_SLICE * slices, _LARGEST_SAMPLE, size) / max(size, 1)
+    sample = rows.sample(share, seed=0).select(key.alias("key"))
+    tiles = sample.selectExpr("key", f"ntile({slices}) OVER (ORDER BY key) AS tile")
+    firsts = tiles.where("tile > 1").groupBy("tile").agg(F.expr("min(key) AS key"))
+    cuts = store(firsts.selectExpr("sort_array(collect_list(key)) AS cuts")).frame.scalar()
+    sliced, here = rows.withColumn("_slice", F.lit(0)), F.col("_slice")
+    for bit in reversed(range(slices.bit_length())):
+        later = here + 2**bit
+        reached = F.get(cuts, later - 1) <= key
+        sliced = sliced.withColumn("_slice", F.when(reached, later).otherwise(here))
+    return sliced
+
+
 def running(
     rows: DataFrame,
     order: Sequence[str],
     before: Mapping[str, Aggregate] | None = None,
     after: Mapping[str, Aggregate] | None = None,
+    size: int | None = None,
 ) -> DataFrame:
     """Add aggregates over all rows strictly ``before`` and strictly ``after`` each row.
 
     Both map new column names to aggregates. A sum over no rows is 0. Rows that are equal in
     ``order`` share a slice, so it should end in a column that tells rows apart.
+
+    If ``rows`` are deterministic and cheap to read three times, give their rough number as
+    ``size``. They are then shuffled once, instead of being shuffled, stored and shuffled again.
     """
     wanted = [(name, *aggregate, "ASC") for name, aggregate in (before or {}).items()]
     wanted += [(name, *aggregate, "DESC") for name, aggregate in (after or {}).items()]
-    sliced = store(
-        rows.repartitionByRange(*order).selectExpr("*", "spark_partition_id() AS _slice"),
-        last_slice="max(_slice)",
-    )
-    slices = (sliced.metrics["last_slice"] or 0) + 1
+    if size is None:
+        stored = store(
+            rows.repartitionByRange(*order).selectExpr("*", "spark_partition_id() AS _slice"),
+            last_slice="max(_slice)",
+        )
+        sliced, slices = stored.frame, (stored.metrics["last_slice"] or 0) + 1
+    else:
+        slices = limits.shuffle_partitions(rows.sparkSession)
+        sliced = _sliced_in_place(rows, order, size, slices)
 
     inside, summaries, outside, combined = [], [], [], []
     for name, function, value, direction in wanted:
@@ -77,33 +108,37 @@ def running(
         outside.append(f"{function}({name}) {_earlier_rows_sql(['_slice'], direction)} AS _{name}")
         combined.append(f"{_COMBINE[function].format(name, f'_{name}')} AS {name}")
 
-    scanned = sliced.frame.repartitionById(slices, "_slice").selectExpr("*", *inside)
+    scanned = sliced.repartitionById(slices, "_slice").selectExpr("*", *inside)
     if slices == 1:
         return scanned.drop("_slice")
-    carried = sliced.frame.groupBy("_slice").agg(*summaries).selectExpr("_slice", *outside)
+    carried = sliced.groupBy("_slice").agg(*summaries).selectExpr("_slice", *outside)
     return scanned.join(F.broadcast(carried), "_slice", "left").selectExpr(*rows.columns, *combined)
 
 
 def sweep_ranges(
-    ranges: DataFrame, points: DataFrame, weights: Sequence[str], by: Sequence[str], tie: str
+    ranges: DataFrame,
+    points: DataFrame,
+    weights: Sequence[str],
+    by: Sequence[str],
+    tie: str,
+    size: int | None = None,
 ) -> DataFrame:
     """The sort behind :func:`count_in_ranges`: both ends of each range among the points.
 
     ``_side`` is -1 or 1 at an end and 0 at a point. Each weight is summed over the earlier points,
     and a point keeps its own as ``<weight>_own``. Equal points are ordered by the SQL ``tie``,
-    which is kept as ``_tie``.
+    which is kept as ``_tie``. Equal ends are ordered by the other columns of their ranges.
     """
     kept = [column for column in ranges.columns if column not in ("low", "high")]
-    ends = ranges.selectExpr(
-        *kept, "stack(2, low, -1, high, 1) AS (position, _side)", "hash(*) AS _tie"
-    )
+    ends = ranges.selectExpr(*kept, "stack(2, low, -1, high, 1) AS (position, _side)")
     marks = points.selectExpr(
         *by, "position", "0 AS _side", f"{tie} AS _tie", *[f"{w} AS {w}_own" for w in weights]
     )
     return running(
         ends.unionByName(marks, allowMissingColumns=True),
-        [*by, "position", "_side", "_tie"],
+        [*by, "position", "_side", "_tie", *[column for column in kept if column not in by]],
         before={weight: ("sum", f"{weight}_own") for weight in weights},
+        size=size,
     )
 
 
@@ -115,7 +150,11 @@ def sums_between_ends(swept: DataFrame, kept: Sequence[str], weights: Sequence[s
 
 
 def count_in_ranges(
-    ranges: DataFrame, points: DataFrame, weights: Sequence[str], by: Sequence[str] = ()
+    ranges: DataFrame,
+    points: DataFrame,
+    weights: Sequence[str],
+    by: Sequence[str] = (),
+    size: int | None = None,
 ) -> DataFrame:
     """Sum the weights of the points inside each range, without pairing ranges with points.
 
@@ -128,13 +167,15 @@ def count_in_ranges(
         points: rows with a non-null ``position``, the ``weights`` columns and any columns that
             tell equal points apart.
         by: columns of both sides; a range sees only the points that agree with it on them.
+        size: the rough number of ends and points together, as for :func:`running`.
 
     Returns:
         ``ranges`` without its ends, with each weight's sum and, as ``<weight>_below``, its sum over
         all points that precede the range in the order of ``by`` and ``position``.
     """
     kept = [column for column in ranges.columns if column not in ("low", "high")]
-    return sums_between_ends(sweep_ranges(ranges, points, weights, by, "hash(*)"), kept, weights)
+    swept = sweep_ranges(ranges, points, weights, by, "hash(*)", size)
+    return sums_between_ends(swept, kept, weights)
 
 
 def as_of_join(
