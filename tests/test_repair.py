@@ -1,12 +1,17 @@
 """Repairing a snapshot whose records are too many to broadcast."""
 
+import math
+
 import pytest
 
-from tests.support.builders import action, node, write_tables
+from tests.support.builders import action, frame, node, write_tables
+from tests.support.compare import assert_rows
 from tests.support.events import recorded
 from tests.support.settings import AS_IF_LARGE, configured
+from walkmatch.operators.graph import Snapshot
 from walkmatch.operators.repair import repair
 from walkmatch.runtime import limits
+from walkmatch.schemas import ACTION_ROWS, NODE_ROWS
 from walkmatch.sources.tables import DataFolder
 
 
@@ -42,3 +47,45 @@ def test_copies_become_their_record_and_unknown_ends_stay(spark, tmp_path, broad
     ends = [(row["from_node"], row["to_node"]) for row in written.sort_by("seq").to_pylist()]
     assert ends == [(zero, plain), (plain, plain), (plain, stranger), (plain, node(4))]
     assert repr(ends[0][0]["stored_value"]) == "0.0"
+
+
+def test_the_findings_take_one_comparison_with_the_records(spark, as_if_large, tmp_path):
+    nodes = [node(id, id / 7) for id in range(10_000)]
+    actions = [copying(node(n % 10, -1.0), node(-1)) for n in range(500)]
+    data = write_tables(tmp_path, observed_nodes=nodes, observed_actions=actions)
+    with recorded(spark, tmp_path / "repair") as repairing:
+        repaired = repair(DataFolder(spark, data).snapshot("observed"))
+    with recorded(spark, tmp_path / "report") as reporting:
+        found = repaired.findings.select("id", "rewritten").toArrow()
+    assert_rows(found, [(-1, 0), *((id, 50) for id in range(10))])
+    # The nodes are read once and their records once. All other tables are far smaller.
+    assert repairing.rows_read < 3 * len(nodes)
+    assert (reporting.rows_read, reporting.bytes_shuffled) == (len(found), 0)
+
+
+def test_null_ids_repeated_rows_and_tied_witnesses(spark, either_size):
+    plain = node(1)
+    actions = [
+        copying(node(2, -0.0), node(2, 5.0)),
+        copying(node(2, 5.0), node(2, 0.0)),
+        copying(node(3, 7.0), node(3, math.nan)),
+        copying(node(3, math.nan), node(1, None)),
+        {**copying(plain, plain), "from_id": 3, "to_node": None},
+        {**copying(plain, plain), "from_id": None, "to_id": 4},
+    ]
+    nodes = frame(spark, NODE_ROWS, [{**plain, "seq": 7}] * 2)
+    twice = frame(spark, ACTION_ROWS, [{**row, "seq": seq} for seq, row in enumerate(actions)] * 2)
+    repaired = repair(Snapshot(nodes, twice))
+    assert_rows(
+        repaired.findings.selectExpr("id", "source", "rewritten", "string(stored_value)"),
+        [
+            (None, "unknown", 0, None),
+            (1, "declared", 4, "0.01"),
+            (2, "recovered", 4, "-0.0"),
+            (3, "recovered", 4, "NaN"),
+            (4, "unknown", 0, None),
+        ],
+    )
+    assert_rows(repaired.snapshot.nodes.select("seq", "id"), [(7, 1), (8, 2), (9, 3)])
+    assert repaired.snapshot.actions.count() == 2 * len(actions)
+    assert_rows(repair(repaired.snapshot).findings.select("id"), [(None,), (4,)])
