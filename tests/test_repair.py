@@ -32,6 +32,18 @@ def test_sound_actions_are_written_without_a_shuffle(spark, tmp_path):
     assert work.bytes_shuffled < len(actions)
 
 
+def test_actions_are_not_split_by_a_filter_that_is_full(spark, tmp_path):
+    plain = node(1)
+    actions = [copying(plain, node(1, -1.0)), copying(plain, node(1, valuable=None))] * 500
+    data = write_tables(tmp_path, observed_nodes=[plain], observed_actions=actions)
+    with configured(spark, {**AS_IF_LARGE, limits.BROADCAST_ROWS: "2"}):
+        repaired = repair(DataFolder(spark, data).snapshot("observed"))
+        with recorded(spark, tmp_path / "log") as work:
+            written = repaired.snapshot.actions.toArrow()
+    assert written["to_node"].to_pylist() == [plain] * len(actions)
+    assert work.rows_read < 2 * len(actions)
+
+
 @pytest.mark.parametrize("broadcast_rows", ["0", "1", "1000"])
 def test_copies_become_their_record_and_unknown_ends_stay(spark, tmp_path, broadcast_rows):
     zero, plain, stranger = node(1, 0.0), node(2), node(9, valuable=None)

@@ -12,6 +12,9 @@ from walkmatch.runtime.scratch import Counted, store
 
 _NO_FEWER_PARTITIONS = 2**31 - 1
 
+# A Bloom filter that lets this share of all other keys through is not worth a scan.
+_FULL_FILTER = 0.99
+
 
 def _forget_partitioning(frame: DataFrame) -> DataFrame:
     return frame.coalesce(_NO_FEWER_PARTITIONS)
@@ -73,7 +76,8 @@ def sift(facts: DataFrame, keys: Counted, on: str) -> tuple[DataFrame, DataFrame
     """Split ``facts``, without a shuffle, into those that may have one of ``keys`` and the rest.
 
     The keys set bits in a Bloom filter, a table of 64-bit words within the broadcast limit. More
-    keys only put more facts into the first part. ``facts`` is read once for each part.
+    keys only put more facts into the first part. ``facts`` is read once for each part, unless the
+    filter is so full that it rules out next to nothing. The first part is then all of them.
     """
     words = min(keys.rows // 4 + 1, limits.broadcast_rows(facts.sparkSession))
     if words < 1:
@@ -81,7 +85,10 @@ def sift(facts: DataFrame, keys: Counted, on: str) -> tuple[DataFrame, DataFrame
     word = f"pmod(xxhash64({on}), {words}) AS _word"
     bits = " | ".join(f"shiftleft(1L, hash({on}, {n}) & 63)" for n in range(3))
     marks = keys.frame.groupBy(F.expr(word)).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    marked = lookup(facts.selectExpr("*", word), store(marks), "_word")
+    stored = store(marks, passing=f"sum(pow(bit_count(_bits) / 64, 3)) / {words}")
+    if (stored.metrics["passing"] or 0) >= _FULL_FILTER:
+        return facts, facts.where("false")
+    marked = lookup(facts.selectExpr("*", word), stored, "_word")
     possible = f"(({bits}) & ~coalesce(_bits, 0L)) = 0"
     return (
         marked.where(possible).select(facts.columns),
