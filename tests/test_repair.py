@@ -75,6 +75,15 @@ def test_the_findings_take_one_comparison_with_the_records(spark, as_if_large, t
     assert (reporting.rows_read, reporting.bytes_shuffled) == (len(found), 0)
 
 
+def test_only_witnesses_are_sorted_to_be_counted(spark, tmp_path):
+    actions = [copying(node(1, -1.0), node(2)), {**copying(node(1), node(1)), "to_id": 2}]
+    data = write_tables(tmp_path, observed_nodes=[node(1)], observed_actions=actions)
+    with recorded(spark, tmp_path / "log") as work:
+        repair(DataFolder(spark, data).snapshot("observed"))
+    sorting = [plan for plan in work.plans if "SortAggregate" in plan]
+    assert sorting and all("isnotnull(witness" in plan for plan in sorting)
+
+
 def test_null_ids_repeated_rows_and_tied_witnesses(spark, either_size):
     plain = node(1)
     actions = [
